@@ -89,12 +89,15 @@ def approx_frequent_commands(
             F.expr(f"approx_top_k_accumulate(command_text, {_TRACKED_TEXTS}) AS sketch"),
             F.count("*").alias("n"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {_TRACKED_TEXTS}) AS sketch", "sum(n) AS total")
+        .groupBy(F.lit("all lanes"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TEXTS}) AS sketch"),
+            F.sum("n").alias("total"),
+        )
     )
     top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / reported_from)}))"
     return (
-        sketch.where("total > 0")
-        .selectExpr(top, "total")
+        sketch.selectExpr(top, "total")
         .toDF("command_text", "approx_count", "total_rows")
         .where(F.col("approx_count") >= F.col("total_rows") * reported_from)
     )

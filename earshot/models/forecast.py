@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import day_of
@@ -25,8 +26,9 @@ def forecast_command_volume(
 ) -> DataFrame:
     """Forecast a week of hourly commands for each device type, next to the actual numbers.
 
-    The forecast is the type's recent weekly volume times the share of a week that falls into the
-    hour. Small types borrow those shares from all types together.
+    An hour's rate is the type's recent weekly volume times the share of a week that falls into the
+    hour. Small types borrow those shares from all types together. The forecast is the median count
+    at that rate, which has the least absolute error.
     """
     start = f"DATE '{first_day.isoformat()}'"
     speakers = read_table(spark, source, USERS).select("user_id", "device_type")
@@ -58,11 +60,16 @@ def forecast_command_volume(
             "type.device_type",
             F.expr(f"CAST({start} AS timestamp_ntz) + make_dt_interval(0, hour) AS hour_start"),
             F.zeroifnull("count").alias("actual_commands"),
-            (F.col("recent") / weeks * share).alias("forecast_commands"),
+            _poisson_median(F.col("recent") / weeks * share).alias("forecast_commands"),
         )
     )
 
 
+def _poisson_median(rate: Column) -> Column:
+    """The usual closed-form approximation; the median is 0 up to a rate of ln 2."""
+    return F.when(rate > math.log(2), F.floor(rate + 1 / 3 - 0.02 / rate)).otherwise(0.0)
+
+
 def _common_pattern(past: DataFrame) -> tuple[list[float], float]:
     """The share of each hour of the week over all types, and the weeks of history behind a level."""
     hours = past.groupBy("week_hour").agg(F.sum("count"), F.min("hour")).collect()

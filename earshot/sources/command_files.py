@@ -33,7 +33,7 @@ def write_command_files(commands: DataFrame, folder: str) -> None:
 
 
 def stream_command_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = 0
 ) -> DataFrame:
     """The records of a folder's files, with the `file` they came from.
 

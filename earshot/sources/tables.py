@@ -71,7 +71,7 @@ def verify_schema(table: Table, schema: StructType) -> None:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 0
 ) -> DataFrame:
     """A delivered table as a stream of its files, under the declared schema."""
     reader = spark.readStream.schema(table.ddl)

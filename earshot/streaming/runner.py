@@ -22,10 +22,10 @@ class Pace:
     """How a stream takes its input.
 
     Without an `interval` it works off the files that are there and stops, which suits a scheduler.
-    With one, such as '1 minute', it keeps running.
+    With one, such as '1 minute', it keeps running. `files_per_batch` of 0 sets no limit.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 0
     interval: str | None = None
 
 
