@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from earshot.functions.outcomes import failed, succeeded
 from earshot.functions.text import words
 from earshot.functions.times import floor_time, minutes
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, matching
 from earshot.operators.ordering import in_order, last_before
 from earshot.operators.similarity import similar_sets
 from earshot.schema import VOICE_COMMANDS
+from earshot.session import materialize
 from earshot.sources.tables import Source, read_distinct, read_table
 
 RETRY_MINUTES = 1
@@ -21,7 +22,8 @@ RETRY_MINUTES = 1
 
 def command_transitions(spark: SparkSession, source: Source, gap_minutes: int = 30) -> DataFrame:
     """Measure which command tends to follow which within `gap_minutes`, to suggest the next one."""
-    ordered = in_order(_spoken(spark, source), "user_id", "command_ts", "command_id")
+    commands = read_distinct(spark, source, VOICE_COMMANDS, "user_id", "command_ts", "command_text")
+    ordered = in_order(commands.dropna(), "user_id", "command_ts", "command_id")
     steps = ordered.scan("user_id", before=last_before(F.struct("command_ts", "command_text"))).rows
     counts = (
         steps.where(F.col("command_ts") - F.col("before.command_ts") <= minutes(gap_minutes))
@@ -39,36 +41,44 @@ def failed_command_retries(spark: SparkSession, source: Source) -> DataFrame:
     """Find the commands that people repeat within a minute of failing, and how often that helps.
 
     A retry lies later in the same clock minute, or early enough in the next. So each minute of a
-    user and text is reduced to its last command and to the first of the following minute, and a
-    failure is compared with those two, however many commands a burst holds.
+    user and text is reduced to its first and last command, and a failure is compared with two such
+    minutes, however many commands a burst holds.
     """
-    commands = _spoken(spark, source, "success_status").withColumn(
-        "minute", floor_time("command_ts", RETRY_MINUTES)
-    )
-    place = F.struct("command_ts", "command_id")
     slot = ["user_id", "command_text", "minute"]
-    seen_twice = commands.withColumn("is_next", F.explode(F.lit([False, True]))).withColumn(
-        "minute", F.col("minute") - minutes(RETRY_MINUTES) * F.col("is_next").cast("int")
+    commands = (
+        read_table(spark, source, VOICE_COMMANDS)
+        .withColumn("minute", floor_time("command_ts", RETRY_MINUTES))
+        .dropna(subset=slot)
     )
+    place, window = F.struct("command_ts", "command_id"), minutes(RETRY_MINUTES)
+    own_and_next = F.explode(F.array("minute", F.col("minute") + window))
+    failures = commands.where(failed()).select(*slot, "command_ts", "command_id").distinct()
+    searches = materialize(failures).withColumn("minute", own_and_next)
 
-    def bounds(name: str, counts: Column) -> list[Column]:
+    def ends(name: str, counts: Column) -> list[Column]:
         return [
-            F.max(F.when(counts & ~F.col("is_next"), place)).alias(f"last_{name}"),
-            F.min(F.when(counts & F.col("is_next"), F.col("command_ts"))).alias(f"next_{name}"),
+            F.min(F.when(counts, F.col("command_ts"))).alias(f"first_{name}"),
+            F.max(F.when(counts, place)).alias(f"last_{name}"),
         ]
 
-    def followed_by(name: str) -> Column:
-        in_time = F.col(f"next_{name}") - F.col("command_ts") <= minutes(RETRY_MINUTES)
-        return (F.col(f"last_{name}") > place) | in_time
+    def found(name: str) -> Column:
+        in_time = F.col(f"first_{name}") - F.col("command_ts") <= window
+        return F.bool_or(in_time & (F.col(f"last_{name}") > place)).alias(name)
 
-    slots = seen_twice.groupBy(slot).agg(*bounds("any", F.lit(True)), *bounds("ok", succeeded()))
+    slots = (
+        matching(commands, searches, slot)
+        .groupBy(slot)
+        .agg(*ends("retry", F.lit(True)), *ends("success", succeeded()))
+    )
     return (
-        lookup(commands.where(failed()), slots, slot, "inner")
+        lookup(searches, slots, slot, "inner")
+        .groupBy("command_text", "command_id")
+        .agg(found("retry"), found("success"))
         .groupBy("command_text")
         .agg(
             F.count("*").alias("n_failed"),
-            F.count_if(followed_by("any")).alias("n_retried"),
-            F.count_if(followed_by("ok")).alias("n_recovered"),
+            F.count_if("retry").alias("n_retried"),
+            F.count_if("success").alias("n_recovered"),
         )
     )
 
@@ -80,13 +90,8 @@ def similar_command_texts(
 
     Case and spacing are ignored. See `earshot.operators.similarity` for what can be missed.
     """
-    texts = read_table(spark, source, VOICE_COMMANDS).select("command_text").distinct()
+    # Written down first, or Spark would fold the case of every command rather than of every text.
+    texts = materialize(read_table(spark, source, VOICE_COMMANDS).select("command_text").distinct())
     phrases = texts.select(F.array_join(words("command_text"), " ").alias("phrase")).distinct()
     sets = phrases.where("phrase != ''").select("phrase", F.array_distinct(F.split("phrase", " ")))
     return similar_sets(sets, threshold).toDF("phrase_a", "phrase_b", "similarity")
-
-
-def _spoken(spark: SparkSession, source: Source, *more: str) -> DataFrame:
-    """The commands that have a speaker, a time and a text."""
-    needed = ["user_id", "command_ts", "command_text"]
-    return read_distinct(spark, source, VOICE_COMMANDS, *needed, *more).dropna(subset=needed)

@@ -67,6 +67,7 @@ def onboarding_funnel(spark: SparkSession, source: Source) -> DataFrame:
     successes = read_table(spark, source, VOICE_COMMANDS).where(succeeded())
     spoke = (
         successes.select("user_id", day_of("command_ts").alias("day"))
+        .distinct()
         .join(registered, "user_id")
         .where("day >= registration_date")
         .groupBy("user_id")

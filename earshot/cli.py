@@ -12,7 +12,7 @@ from typing import Any
 
 from earshot.jobs import JOBS, Job
 from earshot.operators.constraints import ConstraintError
-from earshot.session import get_session
+from earshot.session import get_session, temporary_scratch
 from earshot.sources.store import Store
 from earshot.sources.tables import SchemaError
 
@@ -24,14 +24,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = get_session(f"earshot {chosen.job.__name__}")
     store = Store(spark, chosen.source)
     try:
-        result = chosen.job(spark, store if store.version else chosen.source, **options)
+        with temporary_scratch(spark):
+            result = chosen.job(spark, store if store.version else chosen.source, **options)
+            if chosen.save:
+                result.write.parquet(chosen.save)
+            else:
+                result.show(chosen.show, truncate=60)
     except (ConstraintError, SchemaError) as error:
         print(f"earshot: {error}", file=sys.stderr)
         return 1
-    if chosen.save:
-        result.write.parquet(chosen.save)
-    else:
-        result.show(chosen.show, truncate=60)
     return 0
 
 

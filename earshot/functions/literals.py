@@ -22,9 +22,8 @@ SPELLINGS = {
 }
 
 
-def parse_literal(column: str, type_name: str) -> Column:
-    """The value that a text column spells; null if it is misspelled, out of range or no real day."""
+def parse_literal(text: Column, type_name: str) -> Column:
+    """The value that a text spells; null if it is misspelled, out of range or no real day."""
     if type_name == "string":
-        return F.col(column)
-    spelled = rf"{column} RLIKE r'\A *{SPELLINGS[type_name]} *\z'"
-    return F.expr(f"CASE WHEN {spelled} THEN try_cast(trim({column}) AS {type_name}) END")
+        return text
+    return F.when(text.rlike(rf"\A *{SPELLINGS[type_name]} *\z"), F.trim(text).try_cast(type_name))

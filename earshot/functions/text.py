@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def too_long(column: str, limit: int) -> Column:
+def too_long(text: Column | str, limit: int) -> Column:
     """Whether text exceeds `limit` characters, trailing spaces aside. Null text gives null."""
-    return F.expr(f"length(rtrim({column})) > {limit}")
+    return F.length(F.rtrim(text)) > limit
 
 
 def cut_excess_spaces(column: str, limit: int) -> Column:

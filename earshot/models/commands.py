@@ -26,7 +26,7 @@ from earshot.sources.tables import Source, read_distinct, read_table
 CUTOFF = datetime(2026, 11, 1)
 
 MAX_CATEGORIES = 256
-HASHED_WORDS = 2**16
+HASHED_WORDS = 2**15
 CONTEXT_TOKENS = 512
 
 

@@ -11,7 +11,7 @@ from earshot.functions.outcomes import NOT_UNDERSTOOD
 from earshot.functions.text import terms
 from earshot.models.features import fit_vocabulary
 from earshot.operators.frames import top_per_group, union_all
-from earshot.operators.joins import flag_known
+from earshot.operators.joins import flag_known, matching
 from earshot.schema import INTERACTIONS, SKILL_USAGE, VOICE_COMMANDS
 from earshot.session import materialize
 from earshot.sources.tables import Source, read_distinct, read_table
@@ -70,7 +70,7 @@ def _unmet_wordings(spark: SparkSession, source: Source) -> DataFrame:
     handled = union_all(
         [
             interactions.where(F.isnotnull("skill_id")),
-            interactions.where(F.isnull("skill_id")).join(used, "interaction_id", "left_semi"),
+            matching(interactions.where(F.isnull("skill_id")), used, "interaction_id"),
         ]
     )
     commands = read_distinct(spark, source, VOICE_COMMANDS, "command_text", "success_status")

@@ -1,11 +1,12 @@
 """The declared constraints, as expressions on a row and as searches through whole tables.
 
-Each search returns violations as (table_name, constraint_name, row_key, n), where n counts rows.
+Each search returns findings as (table_name, constraint_name, row_key, n), where n counts rows.
+`tally` puts any number of searches together, with one row for each key and a single shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from earshot.functions.keys import row_key
 from earshot.functions.text import cut_excess_spaces, too_long
 from earshot.operators.frames import union_all
-from earshot.schema import ForeignKey, Table, citing
+from earshot.operators.joins import lookup
+from earshot.schema import TABLES, ForeignKey, Table, citing
 
 
 class ConstraintError(ValueError):
@@ -66,54 +68,63 @@ def as_stored(table: Table, columns: Collection[str] | None = None) -> dict[str,
     }
 
 
-def _report(counts: DataFrame, table: Table, constraint: Column, *key: str) -> DataFrame:
-    return counts.select(
-        F.lit(table.name).alias("table_name"),
-        constraint.alias("constraint_name"),
-        row_key(*key).alias("row_key"),
-        F.col("count").alias("n"),
-    )
+def tally(findings: Iterable[DataFrame]) -> DataFrame:
+    """The findings of several searches, with one row for each table, constraint and key."""
+    grouped = union_all(findings).groupBy("table_name", "constraint_name", "row_key")
+    return grouped.agg(F.sum("n").alias("n"))
 
 
 def primary_key_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """Keys that several rows share or that hold a null."""
+    """Keys that several rows share or that hold a null, each once."""
     key = table.primary_key
     bad = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in key)])
-    counts = rows.groupBy(*key).count().where(bad)
-    return _report(counts, table, F.lit(primary_key_name(table)), *key)
+    return _found(rows.groupBy(*key).count().where(bad), table, primary_key_name(table), key, "count")
 
 
 def unique_violations(table: Table, rows: DataFrame, column: str) -> DataFrame:
-    """Non-null values of a unique column that several rows share."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
-    return _report(counts, table, F.lit(unique_key_name(table, column)), column)
+    """Non-null values of a unique column that several rows share, each once."""
+    counts = rows.where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
+    return _found(counts, table, unique_key_name(table, column), [column], "count")
 
 
 def rule_violations(table: Table, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """The keys of the rows that break each of `rules`, found in one scan."""
+    """The rows that break each of `rules`, found in one scan."""
     flags = [part for name, broken in rules.items() for part in (F.lit(name), broken)]
     stacked = rows.select(
         *table.primary_key, F.stack(F.lit(len(rules)), *flags).alias("rule", "broken")
     )
-    counts = stacked.where("broken").groupBy("rule", *table.primary_key).count()
-    return _report(counts, table, F.col("rule"), *table.primary_key)
+    return _found(stacked.where("broken"), table, F.col("rule"), table.primary_key)
 
 
 def orphans(table: Table, rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """The keys of the rows that cite a parent which `parents` lacks. A null cites nothing."""
-    lost = rows.where(F.col(key.column).isNotNull()).join(parents, key.column, "left_anti")
-    counts = lost.groupBy(*table.primary_key).count()
-    return _report(counts, table, F.lit(key.name), *table.primary_key)
+    """The rows that cite a parent which `parents` lacks. A null cites nothing."""
+    known = keys_of(TABLES[key.parent], parents)
+    lost = lookup(rows.where(F.isnotnull(key.column)), known, key.column, "left_anti")
+    return _found(lost, table, key.name, table.primary_key)
 
 
 def still_cited(table: Table, old_keys: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Those of a table's `old_keys` that must not change, because other rows cite them."""
-    return union_all(
-        _report(
-            tables[child.name].join(old_keys, key.column, "left_semi").groupBy(key.column).count(),
-            child,
-            F.lit(key.name),
-            key.column,
-        )
-        for child, key in citing(table)
+    """The rows that keep one of a table's distinct `old_keys` from changing, under that key."""
+
+    def citers(child: Table, key: ForeignKey) -> DataFrame:
+        rows = lookup(tables[child.name], old_keys, key.column, "left_semi")
+        return _found(rows, child, key.name, [key.column])
+
+    return union_all(citers(child, key) for child, key in citing(table))
+
+
+def keys_of(table: Table, rows: DataFrame) -> DataFrame:
+    """The keys of a table's rows, with a shuffle only if a row can have been delivered twice."""
+    keys = rows.select(table.key)
+    return keys.distinct() if table.redelivered else keys
+
+
+def _found(
+    rows: DataFrame, table: Table, constraint: Column | str, key: Sequence[str], count: str = "1L"
+) -> DataFrame:
+    return rows.select(
+        F.expr(f"'{table.name}' AS table_name"),
+        F.lit(constraint).alias("constraint_name"),
+        row_key(*key).alias("row_key"),
+        F.expr(f"{count} AS n"),
     )

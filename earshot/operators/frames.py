@@ -32,7 +32,9 @@ def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply; adaptive execution would merge them by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def top_per_group(

@@ -52,7 +52,7 @@ def frequent_sets(
         )
         frequent = materialize(counts.where(F.col("owners") >= min_owners))
         found.append(frequent.select(F.array(*members).alias("items"), "owners"))
-        sets = sets.join(frequent, members, "left_semi")
+        sets = lookup(sets, frequent, members, "left_semi")
     return union_all(found)
 
 

@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a hot join key over many tasks, but only under three conditions: the join
+shuffles both sides itself, nothing after it relies on its partitioning, and the hot side is not the
+right one of an outer, semi or anti join. A plain join often meets them. These helpers always do.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +14,28 @@ from pyspark.sql import functions as F
 
 from earshot.operators.frames import spread
 
+Keys = str | Sequence[str]
+
 
-def lookup(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows with a hot key to a summary that was just aggregated by that key.
+def lookup(rows: DataFrame, summary: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Join rows that may have a hot key to a frame that has few rows for each key.
 
-    Adaptive execution splits a hot key over many tasks only if the join shuffles both of its sides.
-    An aggregate is already partitioned by its key and would not be shuffled, so the key is passed
-    through an expression that leaves its value alone and hides that partitioning.
+    The key passes through an expression that leaves its value alone. That hides from the planner
+    how the inputs and the result are partitioned.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    keys = _listed(on)
+    hidden = {key: F.greatest(key, key) for key in keys}
+    return rows.withColumns(hidden).join(summary.withColumns(hidden), keys, how).withColumns(hidden)
+
+
+def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key occurs in `others`. Either side may repeat a key any number of times."""
+    return lookup(rows, others.select(_listed(on)).distinct(), on, "left_semi").select(rows.columns)
+
+
+def unmatched(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """The rows that `matching` leaves out, those with a null key among them."""
+    return lookup(rows, others.select(_listed(on)).distinct(), on, "left_anti").select(rows.columns)
 
 
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
@@ -44,3 +59,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 256
     )
     sides = [spread(side.drop("_tiles"), key, "_tile") for side in (visiting, dealt)]
     return sides[0].join(sides[1], [key, "_tile"]).drop("_tile")
+
+
+def _listed(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -1,48 +1,63 @@
-"""Weighted PageRank as repeated joins and sums."""
+"""Weighted PageRank by power iteration, with one join and one sum for each step.
+
+What does not flow along an edge goes to an extra vertex, the hub, which hands it on evenly. Among
+the real vertices this walk has the same proportions as PageRank. It needs no total between steps,
+so several steps run as one job.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import flag_known, lookup
+from earshot.operators.frames import from_rows
+from earshot.operators.joins import lookup
 from earshot.session import materialize
 
 STEPS_PER_JOB = 8
 
+# The hub is the null vertex. It keeps a part of its score, lest the score swing back and forth.
+_HUB_KEEPS = 0.5
+
 
 def pagerank(
-    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-7
 ) -> DataFrame:
-    """(vertex, score) for distinct `vertices` and `edges` of (source, target, weight) among them.
+    """(vertex, score) for distinct bigint `vertices` and `edges` of (source, target, weight).
 
-    Teleports, and vertices without a way out, add the same amount to every vertex. That amount only
-    scales the solution, so it is held fixed while several steps run as one job, and is set anew
-    between jobs. The run ends when a step moves less than `tolerance` of the total score.
+    The run ends when a whole job of steps changes no score by more than `tolerance` of itself.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges = edges.toDF("vertex", "target", "weight")
-    outflow = edges.groupBy("vertex").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(lookup(edges, outflow, "vertex", "inner").select("vertex", "target", share))
-    vertices = materialize(flag_known(vertices.toDF("vertex"), links, "vertex", "passes_on"))
-
+    vertices = vertices.toDF("vertex")
+    links = materialize(_links(vertices, edges.toDF("vertex", "target", "weight"), damping))
     scores = vertices.withColumn("score", F.lit(1.0))
-    previous = vertices.withColumn("score", F.lit(0.0))
     while True:
-        compared = scores.join(previous.selectExpr("vertex", "score AS previous"), "vertex")
-        total, moved, even_share = compared.agg(
-            F.sum("score"),
-            F.sum(F.abs(F.col("score") - F.col("previous"))),
-            F.avg(F.col("score") * F.when(F.col("passes_on"), 1 - damping).otherwise(1)),
-        ).collect()[0]
-        if total is None or moved <= tolerance * STEPS_PER_JOB * total:
-            return scores.select("vertex", (F.col("score") / (total or 1)).alias("score"))
-        previous, evenly = scores, vertices.withColumn("score", F.lit(even_share))
+        before = scores.toDF("vertex", "before")
         for _ in range(STEPS_PER_JOB):
-            passed = links.join(scores, "vertex").selectExpr("target", "false", "score * share")
-            scores = evenly.union(passed).groupBy("vertex").agg(
-                F.max("passes_on").alias("passes_on"), F.sum("score").alias("score")
+            scores = (
+                links.join(scores, F.expr("source <=> vertex"))
+                .groupBy(F.expr("target AS vertex"))
+                .agg(F.expr("sum(score * share) AS score"))
             )
         scores = materialize(scores)
+        compared = scores.join(before, "vertex")
+        total, change = compared.selectExpr("sum(score)", "max(abs(1 - before / score))").collect()[0]
+        if total is None or change <= tolerance:
+            return scores.dropna(subset="vertex").withColumn("score", F.col("score") / total)
+
+
+def _links(vertices: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """(source, target, share), where the shares of each source add up to 1."""
+    outflows = edges.groupBy("vertex").agg(F.sum("weight").alias("outflow"))
+    along_edges = lookup(edges, outflows, "vertex", "inner").selectExpr(
+        "vertex", "target", f"{damping}D * weight / outflow"
+    )
+    to_hub = f"IF(outflow IS NULL, 1, 1 - {damping}D)"
+    from_hub = (1 - _HUB_KEEPS) / max(vertices.count(), 1)
+    via_hub = vertices.join(outflows, "vertex", "left").selectExpr(
+        f"stack(2, vertex, NULL, {to_hub}, NULL, vertex, {from_hub}D)"
+    )
+    ddl = "source bigint, target bigint, share double"
+    kept = from_rows(vertices.sparkSession, [(None, None, _HUB_KEEPS)], ddl)
+    return kept.union(along_edges).union(via_hub).hint("rebalance")

@@ -14,6 +14,7 @@ from earshot.functions.keys import row_key
 from earshot.functions.times import instant
 from earshot.operators.cascade import affected_tables, removals_by_step
 from earshot.operators.frames import count_rows, from_rows, union_all
+from earshot.operators.joins import unmatched
 from earshot.plans.statements import delete_keys
 from earshot.schema import (
     BUSINESS_TABLES,
@@ -78,11 +79,8 @@ def purge_expired_commands(
     tables = affected_tables([VOICE_COMMANDS])
     store = open_store(spark, source, store_dir, tables)
     before = {f"{table.name} before": store[table.name] for table in tables}
-    expired = (
-        store[VOICE_COMMANDS.name]
-        .where(F.col("command_ts") < instant(retained_from))
-        .join(read_requests(spark, source, HOLD, VOICE_COMMANDS), "command_id", "left_anti")
-    )
+    old = store[VOICE_COMMANDS.name].where(F.col("command_ts") < instant(retained_from))
+    expired = unmatched(old, read_requests(spark, source, HOLD, VOICE_COMMANDS), "command_id")
     with store.change() as change:
         delete_keys(change, {VOICE_COMMANDS: expired})
     counts = count_rows(before | {table.name: store[table.name] for table in tables})

@@ -52,7 +52,8 @@ def renumber_keys(spark: SparkSession, source: Source, store_dir: str | None = N
 def _renumbered(table: Table, rows: DataFrame, maps: Mapping[str, DataFrame]) -> DataFrame:
     mapped_by = {key.column: key.parent for key in table.foreign_keys}
     if table.has_sequence:
-        rows, mapped_by[table.key] = rows.distinct(), table.name
+        # The table's own key comes first, as dropping the copies has just partitioned by it.
+        rows, mapped_by = rows.dropDuplicates([table.key]), {table.key: table.name} | mapped_by
     for column, name in mapped_by.items():
         rows = rows.join(maps[name].toDF(column, "new_id"), column, "left")
         rows = rows.withColumn(column, F.col("new_id")).select(table.columns)

@@ -58,7 +58,7 @@ def load_coerce_types(
     Malformed rows and rows with a bad column are kept, as they came, in `unconverted_<table>`.
     """
     table = TABLES[table_name]
-    rows = typed_rows(read_inserts(spark, source, table), [table])
+    rows = typed_rows(read_inserts(spark, source, table), table)
     flawed = rows.where(F.isnotnull("flaw"))
     with Store(spark, store_dir).change() as change:
         change.replace(

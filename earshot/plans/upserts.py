@@ -76,7 +76,7 @@ def _upsert(
     """Merge the feed rows not taken yet, one by one; those unusable or orphaned are quarantined."""
     parents = [TABLES[key.parent] for key in table.foreign_keys]
     store = open_store(spark, source, store_dir, [table, *parents])
-    rows = typed_rows(store.unseen(read_inserts(spark, source, table), LEDGER, "row_id"), [table])
+    rows = typed_rows(store.unseen(read_inserts(spark, source, table), LEDGER, "row_id"), table)
     for key in table.foreign_keys:
         rows = flag_known(rows, store[key.parent], key.column, key.name)
     orphaned = first_broken({key.name: ~F.col(key.name) for key in table.foreign_keys})

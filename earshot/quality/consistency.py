@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import lookup
 from earshot.schema import DEVICE_COMMANDS, DEVICES, INTERACTIONS, SKILL_USAGE, VOICE_COMMANDS
 from earshot.sources.tables import Source, read_distinct, read_table
 
@@ -27,7 +28,7 @@ def check_owner_consistency(spark: SparkSession, source: Source) -> DataFrame:
     linked = linked.union(links("device", used_on, "device_id"))
     speakers = read_distinct(spark, source, VOICE_COMMANDS, "user_id")
     return (
-        linked.join(speakers.withColumnRenamed("user_id", "speaker_id"), "command_id")
+        lookup(linked, speakers.withColumnRenamed("user_id", "speaker_id"), "command_id", "inner")
         .where(F.col("linked_user_id") != F.col("speaker_id"))
         .select(*linked.columns, "speaker_id")
         .distinct()

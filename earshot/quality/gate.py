@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from earshot.operators.constraints import (
     ConstraintError,
+    orphans,
     primary_key_name,
+    primary_key_violations,
     row_rules,
     unique_key_name,
+    unique_violations,
 )
-from earshot.operators.frames import from_rows, union_all
-from earshot.schema import BUSINESS_TABLES, ENTITY_TABLES, Table, citing
+from earshot.operators.frames import union_all
+from earshot.schema import BUSINESS_TABLES, Table
 from earshot.sources.store import Store
 from earshot.sources.tables import Source, read_business_tables
 
 REPORT = "constraint_report"
-_TALLY = "table_name string, constraint_name string, rows_checked bigint, bad_rows bigint"
 
 
 def check_all_constraints(
@@ -31,7 +33,7 @@ def check_all_constraints(
     """
     output = Store(spark, output_dir)
     with output.change() as change:
-        change.replace(REPORT, constraint_report(spark, read_business_tables(spark, source)))
+        change.replace(REPORT, constraint_report(read_business_tables(spark, source)))
     report = output[REPORT]
     if strict and (failures := report.where(~F.col("passed")).collect()):
         names = sorted(f"{row.table_name}.{row.constraint_name}" for row in failures)
@@ -39,20 +41,19 @@ def check_all_constraints(
     return report
 
 
-def constraint_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, for each constraint on its own, the rows checked and the rows that break it."""
-    declared = [
-        (table.name, name, 0, 0) for table in BUSINESS_TABLES for name in _constraint_names(table)
-    ]
-    tallies = [from_rows(spark, declared, _TALLY)]
+    tallies = []
     for table in BUSINESS_TABLES:
-        tallies.append(_tally_by_key(table, tables[table.name]))
-        tallies += [_tally_shared(table, tables[table.name], name) for name in table.unique_columns]
-    tallies += [_tally_orphans(parent, tables) for parent in ENTITY_TABLES]
+        rows = tables[table.name]
+        findings = [unique_violations(table, rows, column) for column in table.unique_columns]
+        findings += [orphans(table, rows, key, tables[key.parent]) for key in table.foreign_keys]
+        findings += [primary_key_violations(table, rows)]
+        tallies += [_tally_rows(table, rows), *findings]
     return (
         union_all(tallies)
         .groupBy("table_name", "constraint_name")
-        .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("bad_rows").alias("bad_rows"))
+        .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("n").alias("bad_rows"))
         .withColumn("passed", F.col("bad_rows") == 0)
     )
 
@@ -66,42 +67,13 @@ def _constraint_names(table: Table) -> list[str]:
     ]
 
 
-def _labels(table: Table, constraint: str) -> list[Column]:
-    return [F.expr(f"'{table.name}' AS table_name"), F.expr(f"'{constraint}' AS constraint_name")]
-
-
-def _tally_by_key(table: Table, rows: DataFrame) -> DataFrame:
-    """One scan gives the table's size, its bad primary keys, and its missing and overlong values."""
-    rules = row_rules(table)
-    keys = rows.groupBy(*table.primary_key).agg(
-        F.count("*").alias("n"), *(F.count_if(broken).alias(name) for name, broken in rules.items())
+def _tally_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """A row for each constraint with the table's size, and with the rows that break it on their own."""
+    broken = {name: F.count_if(condition) for name, condition in row_rules(table).items()}
+    entries = [part for name in _constraint_names(table) for part in (name, broken.get(name, 0))]
+    totals = rows.agg(
+        F.count("*").alias("rows_checked"), F.create_map(*map(F.lit, entries)).alias("broken")
     )
-    bad_key = " OR ".join(["n > 1", *(f"{column} IS NULL" for column in table.primary_key)])
-    bad_rows = {name: f"sum({name})" for name in rules}
-    bad_rows[primary_key_name(table)] = f"sum(IF({bad_key}, n, 0))"
-    entries = ", ".join(f"'{name}', {bad_rows.get(name, 0)}" for name in _constraint_names(table))
-    totals = keys.selectExpr("sum(n) AS rows_checked", f"map({entries}) AS bad")
     return totals.selectExpr(
-        f"'{table.name}' AS table_name", "rows_checked", "explode(bad) AS (constraint_name, bad_rows)"
-    )
-
-
-def _tally_shared(table: Table, rows: DataFrame, column: str) -> DataFrame:
-    shared = rows.where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
-    labels = _labels(table, unique_key_name(table, column))
-    return shared.select(*labels, F.col("count").alias("bad_rows"))
-
-
-def _tally_orphans(parent: Table, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All foreign keys to one parent share a join, after counting the rows that cite each key."""
-    citations = union_all(
-        tables[child.name].select(*_labels(child, key.name), key.column)
-        for child, key in citing(parent)
-    )
-    return (
-        citations.where(F.isnotnull(parent.key))
-        .groupBy(citations.columns)
-        .agg(F.count("*").alias("bad_rows"))
-        .join(tables[parent.name], parent.key, "left_anti")
-        .drop(parent.key)
+        f"'{table.name}' AS table_name", "rows_checked", "explode(broken) AS (constraint_name, n)"
     )

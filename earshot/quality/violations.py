@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import constraints
 from earshot.operators.frames import union_all
+from earshot.operators.joins import matching
 from earshot.schema import BUSINESS_TABLES, ENTITY_TABLES, LINK_TABLES, USERS, Table
 from earshot.sources.requests import REKEY, read_requests
 from earshot.sources.tables import Source, read_business_tables, read_table
@@ -45,7 +46,7 @@ def check_string_length(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find rows that cite a parent which does not exist."""
     tables = read_business_tables(spark, source)
-    return union_all(
+    return constraints.tally(
         constraints.orphans(table, tables[table.name], key, tables[key.parent])
         for table in BUSINESS_TABLES
         for key in table.foreign_keys
@@ -59,10 +60,10 @@ def check_key_update(spark: SparkSession, source: Source) -> DataFrame:
     def blocked(table: Table) -> DataFrame:
         requests = read_requests(spark, source, REKEY, table)
         asked = requests.where(F.col("new_id") != F.col(table.key))
-        existing = tables[table.name].select(table.key).join(asked, table.key, "left_semi")
-        return constraints.still_cited(table, existing, tables)
+        existing = matching(tables[table.name], asked, table.key)
+        return constraints.still_cited(table, constraints.keys_of(table, existing), tables)
 
-    return union_all(map(blocked, ENTITY_TABLES))
+    return constraints.tally(map(blocked, ENTITY_TABLES))
 
 
 def _key_violations(spark: SparkSession, source: Source, tables: tuple[Table, ...]) -> DataFrame:
@@ -75,7 +76,7 @@ def _key_violations(spark: SparkSession, source: Source, tables: tuple[Table, ..
 def _rule_violations(
     spark: SparkSession, source: Source, rules_of: Callable[[Table], dict[str, Column]]
 ) -> DataFrame:
-    return union_all(
+    return constraints.tally(
         constraints.rule_violations(table, read_table(spark, source, table), rules)
         for table in BUSINESS_TABLES
         if (rules := rules_of(table))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import lookup, matching
 from earshot.reports.views import owned_devices
 from earshot.schema import DEVICES, INTERACTIONS, SKILLS, USERS, VOICE_COMMANDS
 from earshot.sources.tables import Source, read_table
@@ -49,8 +50,7 @@ def interaction_sample(spark: SparkSession, source: Source, rows: int = SAMPLE_R
     """Show a few example rows of a user, a device of theirs and the length of an interaction."""
     interactions = read_table(spark, source, INTERACTIONS)
     return (
-        owned_devices(spark, source)
-        .join(interactions, "user_id")
+        lookup(interactions, owned_devices(spark, source), "user_id", "inner")
         .select("user_id", F.col("name").alias("user_name"), "device_name", "last_used", "duration")
         .limit(rows)
     )
@@ -68,12 +68,10 @@ def distinct_user_device_commands(
     commands = read_table(spark, source, VOICE_COMMANDS).select("user_id", "command_text")
     pair = F.struct(F.col("name").alias("user_name"), "device_name").alias("pair")
     owners = owned_devices(spark, source).select("user_id", pair)
-    speakers = commands.select("user_id").distinct()
-    chosen = owners.join(speakers, "user_id", "left_semi").select("pair").distinct()
+    pairs = matching(owners, commands, "user_id").select("pair").distinct()
+    chosen = owners.join(pairs.orderBy("pair").limit(rows), "pair", "left_semi").distinct()
     return (
-        owners.join(chosen.orderBy("pair").limit(rows), "pair", "left_semi")
-        .distinct()
-        .join(commands, "user_id")
+        lookup(commands, chosen, "user_id", "inner")
         .select("pair.*", "command_text")
         .distinct()
         .orderBy("user_name", "device_name", "command_text")

@@ -36,13 +36,18 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. `first_id` is where its key sequence starts; link tables and feeds have none."""
+    """A table or feed.
+
+    `first_id` is where its key sequence starts; link tables and feeds have none. A row of a
+    `redelivered` table can arrive any number of times, always as an exact copy.
+    """
 
     name: str
     fields: tuple[Field, ...]
     primary_key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
     first_id: int | None = None
+    redelivered: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -62,6 +67,12 @@ class Table:
     def unique_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.unique]
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The columns that are part of a primary, foreign or unique key."""
+        keyed = {*self.primary_key, *self.unique_columns, *(key.column for key in self.foreign_keys)}
+        return [name for name in self.columns if name in keyed]
+
     @property
     def has_sequence(self) -> bool:
         return self.first_id is not None
@@ -130,6 +141,7 @@ VOICE_COMMANDS = Table(
     primary_key=("command_id",),
     foreign_keys=(ForeignKey("fk_user", "user_id", "users"),),
     first_id=200,
+    redelivered=True,
 )
 
 INTERACTIONS = Table(
@@ -149,6 +161,7 @@ INTERACTIONS = Table(
         ForeignKey("fk_skill", "skill_id", "skills", cascades=False),
     ),
     first_id=1,
+    redelivered=True,
 )
 
 USER_SKILLS = Table(
@@ -232,6 +245,7 @@ USER_UPDATES = Table(
         Field("location", "string"),
     ),
     primary_key=("update_id",),
+    redelivered=True,
 )
 
 DEVICE_UPDATES = Table(
@@ -246,6 +260,7 @@ DEVICE_UPDATES = Table(
         Field("last_used", "timestamp_ntz"),
     ),
     primary_key=("update_id",),
+    redelivered=True,
 )
 
 ADMIN_REQUESTS = Table(
@@ -262,6 +277,7 @@ ADMIN_REQUESTS = Table(
         Field("new_id", "bigint"),
     ),
     primary_key=("request_id",),
+    redelivered=True,
 )
 
 INSERT_ROWS = Table(

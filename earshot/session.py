@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.sources.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -20,10 +23,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs many similar stages, so reuse their generated code and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_RUN_FOLDER = f"earshot-{uuid.uuid4().hex}"
+_run_folders = [f"earshot-{uuid.uuid4().hex}"]
 
 
 def get_session(app_name: str = "earshot", settings: dict[str, str] | None = None) -> SparkSession:
@@ -49,7 +56,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_run_folders[-1]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder, and remove that folder when the block ends.
+
+    Frames that the jobs return may read from it, so use or save them inside the block.
+    """
+    _run_folders.append(f"earshot-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        own_folder = f"{shared_folder(spark)}/{_run_folders.pop()}"
+        FileSystem(spark, own_folder).remove(own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

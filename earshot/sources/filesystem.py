@@ -33,6 +33,10 @@ class FileSystem:
         modified = self._hadoop.getFileStatus(location).getModificationTime()
         return f"{self.qualified(path)} {size} {modified}"
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has made, with all that is in it."""
+        self._hadoop.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

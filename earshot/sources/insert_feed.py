@@ -1,14 +1,20 @@
-"""Typed rows from the feed of insert statements, whose values arrive as text."""
+"""Typed rows from the feed of insert statements, whose values arrive as text.
+
+All tables agree on the type and limit of a column name. So a row can be judged literal by literal,
+in one pass over the feed, whatever mix of tables it targets.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.literals import parse_literal
-from earshot.schema import INSERT_ROWS, Table
+from earshot.functions.text import too_long
+from earshot.schema import INSERT_ROWS, Field, Table
 from earshot.sources.tables import Source, read_table
 
 
@@ -18,9 +24,14 @@ def read_inserts(spark: SparkSession, source: Source, *tables: Table) -> DataFra
     return feed.where(F.col("table_name").isin([table.name for table in tables]))
 
 
+def is_for(table: Table) -> Column:
+    """Whether a row's `table_name` is that of `table`."""
+    return F.expr(f"table_name = '{table.name}'")
+
+
 def by_table(tables: Sequence[Table], value: Callable[[Table], Column]) -> Column:
     """An expression that depends on the row's target table; null for any other target."""
-    return F.coalesce(*(F.when(F.expr(f"table_name = '{t.name}'"), value(t)) for t in tables))
+    return F.coalesce(*(F.when(is_for(table), value(table)) for table in tables))
 
 
 def supplies(column: str) -> Column:
@@ -30,48 +41,69 @@ def supplies(column: str) -> Column:
 
 def well_formed(tables: Sequence[Table]) -> Column:
     """Whether a row names distinct columns of one of `tables` and has one literal for each."""
-    declared = by_table(tables, lambda table: F.split(F.lit(",".join(table.columns)), ","))
-    named = F.array_size("column_names")
-    fits = (F.array_size(F.array_intersect("column_names", declared)) == named) & (
-        F.array_size("literals") == named
-    )
-    return F.coalesce(fits, F.lit(False))
-
-
-def typed_rows(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Add the columns of `tables` to feed rows, typed and with defaults filled in.
-
-    Tables agree on the type of a column name, so one projection serves any mix of targets. An
-    omitted column takes its default or null. Also added are `bad_columns`, the names whose literal
-    does not fit, and `flaw`, which says why a row is not usable and is null if it is.
-    """
-    fields = {field.name: field for table in tables for field in table.fields}
-    texts = feed.selectExpr(
-        "*",
-        *(
-            f"get(literals, CAST(array_position(column_names, '{name}') AS int) - 1) AS _{name}"
-            for name in fields
-        ),
-    )
-    values = {name: parse_literal(f"_{name}", field.type) for name, field in fields.items()}
-    for name, field in fields.items():
-        if field.defaults_to_now:
-            values[name] = F.when(supplies(name), values[name]).otherwise(F.col("issued_at"))
-    misfits = ", ".join(
-        f"IF(_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)"
-        for name in sorted(fields)
-        if fields[name].type != "string"
-    )
-    flaw = F.when(~well_formed(tables), "malformed").otherwise(
-        F.concat(F.lit("bad_literal:"), "bad_columns")
+    declared = by_table(tables, lambda table: F.expr(f"split('{','.join(table.columns)}', ',')"))
+    known, named = F.array_size(F.array_intersect("column_names", declared)), F.size("column_names")
+    return F.coalesce((known == named) & (F.array_size("literals") == named), F.lit(False))
+
+
+def with_flaws(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Add `bad_columns`, the names whose literal does not fit, and the `flaw` of an unusable row."""
+    misfits = _names_where(
+        tables,
+        trait=lambda field: field.type != "string" and field.type,
+        fails=lambda text, type_name: text.isNotNull() & parse_literal(text, type_name).isNull(),
     )
+    flaw = F.when(well_formed(tables), F.expr("'bad_literal:' || bad_columns")).otherwise("malformed")
     return (
-        texts.withColumns(values)
-        .withColumn("bad_columns", F.expr(f"nullif(concat_ws(',', {misfits}), '')"))
-        .select(*feed.columns, *fields, "bad_columns", flaw.alias("flaw"))
+        feed.withColumn("bad_columns", F.array_join(F.sort_array(misfits), ","))
+        .withColumn("bad_columns", F.expr("nullif(bad_columns, '')"))
+        .withColumn("flaw", flaw)
     )
 
 
+def overlong_columns(tables: Sequence[Table]) -> Column:
+    """The names whose literal is longer than their column allows."""
+    return _names_where(tables, trait=lambda field: field.limit, fails=too_long)
+
+
+def with_values(feed: DataFrame, fields: Iterable[Field]) -> DataFrame:
+    """Add typed columns. An omitted one takes its default or null, and a misfit gives null."""
+    texts, values = {}, {}
+    for field in fields:
+        place = f"CAST(array_position(column_names, '{field.name}') AS int)"
+        texts[field.name] = F.expr(f"get(literals, {place} - 1)")
+        value = parse_literal(F.col(field.name), field.type)
+        if field.defaults_to_now:
+            value = F.when(supplies(field.name), value).otherwise(F.col("issued_at"))
+        values[field.name] = value
+    return feed.withColumns(texts).withColumns(values)
+
+
+def typed_rows(feed: DataFrame, table: Table) -> DataFrame:
+    """Feed rows for one table, with their flaws and that table's columns."""
+    return with_values(with_flaws(feed, [table]), table.fields)
+
+
 def usable_rows(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """The typed feed rows for one table that are well formed and whose literals all fit."""
-    return typed_rows(read_inserts(spark, source, table), [table]).where(F.isnull("flaw"))
+    return typed_rows(read_inserts(spark, source, table), table).where(F.isnull("flaw"))
+
+
+def _names_where(
+    tables: Sequence[Table],
+    trait: Callable[[Field], Hashable],
+    fails: Callable[[Column, Hashable], Column],
+) -> Column:
+    """The names in a row whose column has a trait, such as a limit, that their literal fails."""
+    names = defaultdict(set)
+    for table in tables:
+        for field in filter(trait, table.fields):
+            names[trait(field)].add(field.name)
+
+    def is_bad(name: Column, place: Column) -> Column:
+        text = F.get("literals", place)
+        return F.coalesce(
+            *(F.when(name.isin(sorted(alike)), fails(text, value)) for value, alike in names.items())
+        )
+
+    return F.filter("column_names", is_bad)

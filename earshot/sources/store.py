@@ -14,6 +14,7 @@ has one writer at a time, and nothing in it is ever overwritten or removed.
 from __future__ import annotations
 
 import json
+import operator
 import threading
 import uuid
 from collections import Counter
@@ -217,7 +218,8 @@ class Change:
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add `rows` to a table, which need not exist yet.
 
-        Stored rows are rewritten only to compact a partition that many appends have fragmented.
+        Stored rows are rewritten only to compact a partition that many appends have fragmented, or
+        once, to give a table the layout that it lacked.
         """
         stored = self.store.contents.get(name)
         if not stored:
@@ -225,11 +227,11 @@ class Change:
             return
         pieces = Counter(filter(None, stored.folders.values()))
         fragmented = [part for part, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION]
-        if fragmented:
-            self.replace(name, self.store.read(name, fragmented).unionByName(rows), None, fragmented)
+        if fragmented or (layout and not stored.layout):
+            rewritten = self.store.read(name, fragmented)
+            self.replace(name, rewritten.unionByName(rows), stored.layout or layout, fragmented)
         else:
-            rows = rows.to(StructType.fromDDL(stored.schema))
-            self._add(name, rows, stored.layout or layout, stored.folders)
+            self._add(name, rows.to(StructType.fromDDL(stored.schema)), stored.layout, stored.folders)
 
     def replace_annotated(self, table: Table, rows: DataFrame, annotated_name: str) -> None:
         """Replace a table by rows with extra columns, which show only under `annotated_name`."""
@@ -298,7 +300,7 @@ class Change:
 
     def run(self) -> dict[str, Contents]:
         """Carry out the writes side by side."""
-        results = in_parallel(self.store.spark, lambda write: write(), self._writes.values())
+        results = in_parallel(self.store.spark, operator.call, self._writes.values())
         return {name: contents for result in results for name, contents in result.items()}
 
     def _plan(self, name: str, write: Callable[[], dict[str, Contents]]) -> None:

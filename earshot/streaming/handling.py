@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import day_of
 from earshot.operators.frames import union_all
+from earshot.operators.joins import unmatched
 from earshot.schema import INTERACTIONS, VOICE_COMMANDS
 from earshot.sources.store import Change, Store
 from earshot.sources.tables import stream_table
@@ -68,8 +69,9 @@ def _rematch(change: Change, batch: DataFrame) -> None:
     interactions = with_stored(store, _INTERACTIONS, interactions, weeks and _and_next(weeks))
 
     delay = F.datediff("interaction_date", day_of("command_ts"))
-    matches = (F.col("command_id") == F.col("handled_id")) & delay.between(0, MAX_DELAY_DAYS)
-    pairs = commands.join(interactions.withColumnRenamed("command_id", "handled_id"), matches, "left")
+    # An outer join could not split a command with very many interactions; an inner one can.
+    matches = commands.join(interactions, "command_id").where(delay.between(0, MAX_DELAY_DAYS))
+    pairs = union_all([matches, unmatched(commands, matches, "command_id")])
     change.replace(HANDLING, pairs.select(*_COMMAND, *_INTERACTION), by_week("command_ts"), weeks)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.outcomes import failed, measured
 from earshot.functions.times import floor_time, minutes
+from earshot.operators.joins import matching
 from earshot.schema import USERS, VOICE_COMMANDS
 from earshot.sources.store import Change, Store
 from earshot.sources.tables import read_table, stream_table
@@ -100,8 +101,7 @@ def stream_failure_alerts(
         weeks = touched(store, seen, fresh.select(F.explode(F.array(*reach)).alias("command_ts")))
         commands = fresh
         if seen in store:
-            earlier = store.read(seen, weeks).join(fresh, "user_id", "left_semi")
-            commands = fresh.unionByName(earlier)
+            commands = fresh.unionByName(matching(store.read(seen, weeks), fresh, "user_id"))
         alerts = (
             commands.groupBy("user_id", window.start.alias("window_start"))
             .agg(F.count("*").alias("n_commands"), F.count_if("failed").alias("n_failed"))

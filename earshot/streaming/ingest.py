@@ -45,6 +45,7 @@ def stream_ingest_commands(
         valid = judged.where(F.isnull("verdict")).drop("verdict")
         change.append(COMMANDS, valid.withColumns(as_stored(VOICE_COMMANDS)), by_day("command_ts"))
         change.append(REFUSED_COMMANDS, judged.dropna(subset="verdict"), by_week("command_ts"))
+        change.move_sequence_past(VOICE_COMMANDS, judged)
 
     stream = stream_table(spark, source, VOICE_COMMANDS, pace.files_per_batch)
     run_stream(store, "ingest_commands", stream, ingest, pace)
@@ -71,6 +72,7 @@ def load_command_files(
         fresh = store.unseen(commands.distinct(), COMMANDS, "command_id", days)
         change.append(COMMANDS, fresh, by_day("command_ts"))
         change.append(UNREADABLE_RECORDS, records.where(~readable))
+        change.move_sequence_past(VOICE_COMMANDS, commands)
 
     stream = stream_command_files(spark, str(source), pace.files_per_batch)
     run_stream(store, "command_files", stream, load, pace)

@@ -13,7 +13,7 @@ from earshot.analytics.accounts import USER_DOCUMENTS, export_user_documents
 from earshot.operators.frames import from_rows
 from earshot.plans.refresh import load_typed_table
 from earshot.schema import DEVICES
-from earshot.session import materialize, shared_folder
+from earshot.session import materialize, shared_folder, temporary_scratch
 from earshot.sources import store as store_module
 from earshot.sources.store import Layout, StaleStoreError, Store
 from earshot.sources.tables import SchemaError
@@ -117,3 +117,13 @@ def test_an_export_takes_the_place_of_the_one_before(spark, awkward, tmp_path, s
 def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = os.path.normpath(shared_folder(spark).removeprefix("file:"))
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_temporary_scratch_removes_its_own_files_and_no_others(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    outside = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        inside = materialize(spark.range(3))
+    assert exists(outside) and not exists(inside)
