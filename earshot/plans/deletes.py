@@ -46,7 +46,10 @@ WIPE_ORDER = (
 
 
 def delete_cascade(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
-    """Carry out all delete requests, with every dependent row, and list the keys that went."""
+    """Carry out all delete requests, with every dependent row, and list the keys that went.
+
+    The store's `removed_rows` keeps the lists of all runs, under the version that each one made.
+    """
     store = open_store(spark, source, store_dir, STORED_TABLES)
     targets = {table: read_requests(spark, source, DELETE, table) for table in ENTITY_TABLES}
     with store.change() as change:
@@ -57,8 +60,9 @@ def delete_cascade(spark: SparkSession, source: Source, store_dir: str | None =
             )
             for table in cascade.tables
         )
-        change.replace(REMOVED_ROWS, removed.groupBy(removed.columns).agg(F.count("*").alias("n")))
-    return store[REMOVED_ROWS]
+        counts = removed.groupBy(removed.columns).agg(F.count("*").alias("n"))
+        change.append(REMOVED_ROWS, counts.withColumn("version", F.lit(store.version + 1)))
+    return store[REMOVED_ROWS].where(F.col("version") == store.version).drop("version")
 
 
 def delete_set_null(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:

@@ -94,6 +94,7 @@ class Store(Mapping[str, DataFrame]):
         self.counters: dict[str, int] = {}
         self.progress: dict[str, Any] = {}
         self._publishing = threading.RLock()
+        self._last_reads: dict[str, tuple[tuple, DataFrame]] = {}
         if self.version:
             saved = json.loads(self.files.read_text(self._version_path(self.version)))
             self.contents = {name: Contents.from_json(one) for name, one in saved["tables"].items()}
@@ -112,14 +113,20 @@ class Store(Mapping[str, DataFrame]):
         return len(self.contents)
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table, or only those of its folders that can hold rows of the given partitions."""
+        """A table, or only those of its folders that can hold rows of the given partitions.
+
+        Published folders never change, so reading the same ones again does not list them again.
+        """
         if name not in self:
             raise KeyError(f"the store at {self.root} has no table {name!r}")
         contents = self.contents[name]
-        reader = self.spark.read.format(contents.format).schema(contents.schema)
-        rows = reader.load(self.folders(name, partitions))
-        if name in TABLES:
-            verify_schema(TABLES[name], rows.schema)
+        wanted = (contents.format, contents.schema, self.folders(name, partitions))
+        last_wanted, rows = self._last_reads.get(name, (None, None))
+        if wanted != last_wanted:
+            rows = self.spark.read.load(wanted[2], contents.format, contents.schema)
+            if name in TABLES:
+                verify_schema(TABLES[name], rows.schema)
+            self._last_reads[name] = wanted, rows
         return rows
 
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:

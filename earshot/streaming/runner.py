@@ -8,6 +8,7 @@ that its rows touch, and it publishes its results together with its batch number
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -51,9 +52,14 @@ def run_stream(
     """Call `step` for each micro-batch of `stream` that `store` has not published yet.
 
     Spark's checkpoint knows which files make up a batch, and repeats the last batch after a stop.
-    The store knows whether that batch was published.
+    The store knows whether that batch was published. It also names the checkpoint, so after a full
+    refresh, which drops the stream's tables, the stream starts over.
     """
-    checkpoint, last_batch = f"{store.root}/checkpoints/{name}", f"last_batch_of_{name}"
+    checkpoint_id, last_batch = f"checkpoint_of_{name}", f"last_batch_of_{name}"
+    if checkpoint_id not in store.progress:
+        with store.change() as change:
+            change.progress[checkpoint_id] = uuid.uuid4().hex
+    checkpoint = f"{store.root}/checkpoints/{name}-{store.progress[checkpoint_id]}"
     if last_batch in store.progress and not store.files.exists(checkpoint):
         raise FileNotFoundError(f"the stream cannot go on without its checkpoint at {checkpoint}")
 
