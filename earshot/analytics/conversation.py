@@ -15,18 +15,22 @@ from earshot.operators.ordering import in_order, last_before
 from earshot.operators.similarity import similar_sets
 from earshot.schema import VOICE_COMMANDS
 from earshot.session import materialize
-from earshot.sources.tables import Source, read_distinct, read_table
+from earshot.sources.tables import Source, read_table
 
 RETRY_MINUTES = 1
 
 
 def command_transitions(spark: SparkSession, source: Source, gap_minutes: int = 30) -> DataFrame:
-    """Measure which command tends to follow which within `gap_minutes`, to suggest the next one."""
-    commands = read_distinct(spark, source, VOICE_COMMANDS, "user_id", "command_ts", "command_text")
-    ordered = in_order(commands.dropna(), "user_id", "command_ts", "command_id")
-    steps = ordered.scan("user_id", before=last_before(F.struct("command_ts", "command_text"))).rows
+    """Measure which command tends to follow which within `gap_minutes`, to suggest the next one.
+
+    The sort puts the copies of a command side by side, so dropping them needs no shuffle of its own.
+    """
+    spoken = ["user_id", "command_ts", "command_id", "command_text"]
+    ordered = in_order(read_table(spark, source, VOICE_COMMANDS).select(spoken).dropna(), *spoken[:3])
+    steps = ordered.scan("user_id", before=last_before(F.struct(*spoken[1:]))).rows
     counts = (
-        steps.where(F.col("command_ts") - F.col("before.command_ts") <= minutes(gap_minutes))
+        steps.where("command_id != before.command_id")
+        .where(F.col("command_ts") - F.col("before.command_ts") <= minutes(gap_minutes))
         .selectExpr("before.command_text AS from_text", "command_text AS to_text")
         .groupBy("from_text", "to_text")
         .agg(F.count("*").alias("n"))

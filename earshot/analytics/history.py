@@ -1,4 +1,4 @@
-"""Accounts as they were at a point in time, rebuilt from the feed of updates."""
+"""Accounts and devices as they were at a point in time, rebuilt from the feeds of updates."""
 
 from __future__ import annotations
 
@@ -8,39 +8,45 @@ from pyspark.sql import functions as F
 from earshot.functions.times import month_of
 from earshot.operators.frames import union_all
 from earshot.operators.ordering import count_before, first_after, in_order, last_before
-from earshot.operators.updates import UPDATE_FEEDS, UPDATE_ORDER, assigns
-from earshot.schema import USER_UPDATES, USERS, VOICE_COMMANDS, Table
+from earshot.operators.updates import UPDATE_ORDER, assigns, judge_updates
+from earshot.schema import DEVICE_UPDATES, DEVICES, USER_UPDATES, USERS, VOICE_COMMANDS
 from earshot.sources.tables import Source, read_table
 
 
 def user_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """Turn account updates into the periods during which each name was valid."""
-    return value_history(spark, source, USERS, "name")
+    users = read_table(spark, source, USERS)
+    updates = read_table(spark, source, USER_UPDATES).distinct().join(users, "user_id", "left_semi")
+    return value_history(users, updates, "user_id", "name")
 
 
-def value_history(spark: SparkSession, source: Source, table: Table, column: str) -> DataFrame:
-    """The numbered versions of one column, starting from the stored value.
+def device_ownership_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Turn device transfers into the periods during which each owner had the device.
+
+    Only updates that a store would apply count, so the last owner is the one it would hold.
+    """
+    tables = {table.name: read_table(spark, source, table) for table in (DEVICES, USERS)}
+    transfers = read_table(spark, source, DEVICE_UPDATES).where(assigns("user_id")).distinct()
+    applied = judge_updates(DEVICES, transfers, tables).where(F.isnull("reason"))
+    return value_history(tables[DEVICES.name], applied, "device_id", "user_id")
+
+
+def value_history(rows: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:
+    """The numbered versions of one column of `rows`, as distinct `updates` of those rows change it.
 
     Only an update that changes the value opens a version. The first version has no `valid_from`
     and the last no `valid_to`.
     """
-    rows = read_table(spark, source, table).select(table.key, column)
-    updates = (
-        read_table(spark, source, UPDATE_FEEDS[table])
-        .where(assigns(column))
-        .select(table.key, column, *UPDATE_ORDER)
-        .distinct()
-        .join(rows, table.key, "left_semi")
-    )
+    changes = updates.where(assigns(column)).select(key, column, *UPDATE_ORDER)
     # A stored row has no time, and so sorts before its updates.
     versions = (
-        in_order(union_all([rows, updates]), table.key, *UPDATE_ORDER)
-        .scan(table.key, before=last_before(F.struct(column)))
+        in_order(union_all([rows.select(key, column), changes]), key, *UPDATE_ORDER)
+        .scan(key, before=last_before(F.struct(column)))
         .where(F.expr(f"before IS NULL OR NOT before.{column} <=> {column}"))
-        .scan(table.key, earlier=count_before(F.lit(True)), valid_to=first_after(F.col("issued_at")))
+        .scan(key, earlier=count_before(F.lit(True)), valid_to=first_after(F.col("issued_at")))
     )
     return versions.rows.selectExpr(
-        table.key, "earlier + 1 AS version_no", column, "issued_at AS valid_from", "valid_to"
+        key, "earlier + 1 AS version_no", column, "issued_at AS valid_from", "valid_to"
     )
 
 
@@ -48,7 +54,8 @@ def commands_by_location_as_of(spark: SparkSession, source: Source) -> DataFrame
     """Credit each command to the city its speaker lived in at that moment, and total by month.
 
     Moves and commands are merged into one timeline, along which the last move is carried forward.
-    A join on time ranges would instead multiply an account's commands by its moves.
+    A join on time ranges would instead multiply an account's commands by its moves. The copies of a
+    command are neighbours on that timeline, and only the first counts.
     """
     moves = (
         read_table(spark, source, USER_UPDATES)
@@ -58,11 +65,11 @@ def commands_by_location_as_of(spark: SparkSession, source: Source) -> DataFrame
     commands = read_table(spark, source, VOICE_COMMANDS).selectExpr(
         "user_id", "command_ts AS at", "command_id AS id"
     )
-    events = union_all([moves, commands.dropna()]).distinct()
-    timeline = in_order(events, "user_id", "at", F.isnull("move"), "id")
+    timeline = in_order(union_all([moves, commands.dropna()]), "user_id", "at", F.isnull("move"), "id")
+    command_id = F.when(F.isnull("move"), F.col("id"))
     stays = (
-        timeline.scan("user_id", last_move=last_before(F.col("move")))
-        .rows.where(F.isnull("move"))
+        timeline.scan("user_id", last_move=last_before(F.col("move")), last_id=last_before(command_id))
+        .rows.where("move IS NULL AND NOT id <=> last_id")
         .groupBy("user_id", "last_move", month_of("at").alias("month_start"))
         .count()
     )

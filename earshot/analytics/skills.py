@@ -100,8 +100,10 @@ def frequent_skill_sets(
 def skill_handoff_rank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
     """Rank skills by PageRank over the steps that users take from one skill to the next in a day."""
     skills = read_table(spark, source, SKILLS).select("skill_id")
+    # Copies of an interaction may stay: they are neighbours with the same skill, which makes no step.
     visits = (
-        read_distinct(spark, source, INTERACTIONS, "user_id", "interaction_date", "skill_id")
+        read_table(spark, source, INTERACTIONS)
+        .select("user_id", "interaction_date", "interaction_id", "skill_id")
         .dropna()
         .join(skills, "skill_id", "left_semi")
     )

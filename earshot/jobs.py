@@ -109,6 +109,7 @@ JOBS: tuple[Job, ...] = (
     conversation.failed_command_retries,
     conversation.similar_command_texts,
     history.user_name_history,
+    history.device_ownership_history,
     history.commands_by_location_as_of,
     estimates.approx_active_users,
     estimates.approx_response_percentiles,

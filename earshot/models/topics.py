@@ -1,23 +1,26 @@
-"""Themes among the requests that the service could not meet."""
+"""Themes among the requests that the service could not meet.
+
+Utterances are too short for distance-based clustering: most share no word, so they are all equally
+far apart. They are grouped by frequent term sets instead (Beil, Ester and Xu, "Frequent term-based
+text clustering", 2002), which also finds the number of topics and gives each a name.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.outcomes import NOT_UNDERSTOOD
 from earshot.functions.text import terms
-from earshot.models.features import fit_vocabulary
 from earshot.operators.frames import top_per_group, union_all
-from earshot.operators.joins import flag_known, matching
+from earshot.operators.joins import flag_known, lookup, matching
 from earshot.schema import INTERACTIONS, SKILL_USAGE, VOICE_COMMANDS
 from earshot.session import materialize
 from earshot.sources.tables import Source, read_distinct, read_table
 
-NO_TOPIC = -1
-TOPIC_WORDS = 1000
+NO_TOPIC = "(other)"
+TERMS_PER_TOPIC = 2
 TERMS_SHOWN = 6
 
 # Words of politeness and hesitation, which say nothing about a request.
@@ -25,46 +28,44 @@ FILLERS = ("please", "um", "uh", "er", "hey")
 
 
 def discover_unmet_request_topics(
-    spark: SparkSession, source: Source, topics: int = 24, seed: int = 0
+    spark: SparkSession, source: Source, min_share: float = 0.004
 ) -> DataFrame:
-    """Cluster the commands that were not understood or that no skill handled, to find gaps.
+    """Group the commands that were not understood or that no skill handled, to show the gaps.
 
-    Each topic has its leading terms, its most frequent wording, its unmet commands by cause, and
-    their share of all commands with the same wordings. Every unmet command is counted: topic -1
-    holds those without any common word.
+    A topic holds at least `min_share` of the unmet commands, and the rest are counted as '(other)'.
+    Each comes with its leading terms, its most frequent wording and its unmet commands by cause.
+    `unmet_share` compares those with all commands on the topic: near 1, a skill is missing.
     """
-    fillers = [*StopWordsRemover.loadDefaultStopWords("english"), *FILLERS]
-    content = F.array_except(terms("command_text"), F.split(F.lit(" ".join(fillers)), " "))
-    wordings = materialize(_unmet_wordings(spark, source).withColumn("tokens", content))
-    assigned = materialize(_with_topics(wordings, topics, seed))
+    ignored = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *FILLERS])
+    content = F.array_except(terms("command_text"), F.split(F.lit(ignored), " "))
+    wordings = materialize(_wordings(spark, source).withColumn("terms", content))
+    unmet = wordings.agg(F.sum("n_unmet")).collect()[0][0] or 0
+    assigned = _with_topics(wordings, min_unmet=unmet * min_share)
 
-    weights = (
-        assigned.select("topic", F.explode("tokens").alias("term"), "weight")
-        .groupBy("topic", "term")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    mentions = assigned.where("n_unmet > 0").select("topic", F.explode("terms").alias("term"), "n_unmet")
+    weights = mentions.groupBy("topic", "term").agg(F.sum("n_unmet").alias("weight"))
     leading = (
         top_per_group(weights, ["topic"], [F.desc("weight"), "term"], TERMS_SHOWN)
         .groupBy("topic")
-        .agg(F.expr("sort_array(collect_list(struct(rank, term))).term AS terms"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, weight, term))) AS ranked"))
+        .selectExpr("topic", "filter(ranked, one -> one.weight * 50 >= ranked[0].weight).term AS terms")
     )
     totals = assigned.groupBy("topic").agg(
-        F.expr("min(struct(-weight, command_text)).command_text AS example_text"),
-        F.count("*").alias("n_wordings"),
-        F.sum("weight").alias("n_unmet"),
-        F.sum("not_understood").alias("n_not_understood"),
-        F.sum("unhandled").alias("n_unhandled"),
-        (F.sum("weight") / F.sum("spoken")).alias("unmet_share"),
+        F.expr("min(struct(command_text IS NULL, -n_unmet, command_text)).command_text AS example_text"),
+        *(F.sum(name).alias(name) for name in ("n_unmet", "n_not_understood", "n_unhandled")),
+        (F.sum("n_unmet") / F.sum("n_spoken")).alias("unmet_share"),
     )
+    name = F.when(F.size("topic") > 0, F.concat_ws(" ", "topic")).otherwise(NO_TOPIC)
     return (
-        totals.join(leading, "topic", "left")
-        .select("topic", F.concat_ws(" ", "terms").alias("top_terms"), *totals.columns[1:])
+        totals.where("n_unmet > 0")
+        .join(leading, "topic", "left")
+        .select(name.alias("topic"), F.concat_ws(" ", "terms").alias("top_terms"), *totals.columns[1:])
         .orderBy(F.desc("n_unmet"), "topic")
     )
 
 
-def _unmet_wordings(spark: SparkSession, source: Source) -> DataFrame:
-    """One row for each text with an unmet command; `weight` is the number of those."""
+def _wordings(spark: SparkSession, source: Source) -> DataFrame:
+    """One row for each text, with how often it was spoken and how often it was not met."""
     interactions = read_table(spark, source, INTERACTIONS)
     used = read_table(spark, source, SKILL_USAGE).dropna(subset="skill_id")
     handled = union_all(
@@ -79,31 +80,26 @@ def _unmet_wordings(spark: SparkSession, source: Source) -> DataFrame:
         flag_known(commands, handled, "command_id", "handled")
         .groupBy("command_text")
         .agg(
-            F.count("*").alias("spoken"),
-            F.count_if(misheard | unhandled).alias("weight"),
-            F.count_if(misheard).alias("not_understood"),
-            F.count_if(unhandled).alias("unhandled"),
+            F.count("*").alias("n_spoken"),
+            F.count_if(misheard | unhandled).alias("n_unmet"),
+            F.count_if(misheard).alias("n_not_understood"),
+            F.count_if(unhandled).alias("n_unhandled"),
         )
-        .where("weight > 0")
     )
 
 
-def _with_topics(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Add `topic`, by weighted k-means on the angle between word vectors."""
-    encoder = fit_vocabulary(wordings, TOPIC_WORDS)
-    vocabulary = F.split(F.lit(" ".join(encoder.vocabulary)), " ")
-    has_words = F.arrays_overlap("tokens", vocabulary)
-    wordless = wordings.where(~has_words).withColumn("topic", F.lit(NO_TOPIC))
-    worded = encoder.transform(wordings.where(has_words))
-    if worded.isEmpty():
-        return wordless
-    vectors = Normalizer(inputCol="features", outputCol="direction").transform(worded)
-    means = KMeans(
-        k=topics,
-        featuresCol="direction",
-        weightCol="weight",
-        predictionCol="topic",
-        distanceMeasure="cosine",
-        seed=seed,
+def _with_topics(wordings: DataFrame, min_unmet: float) -> DataFrame:
+    """Add `topic`: a text's most frequently unmet terms, or fewer where that group is too small."""
+    mentions = wordings.select("command_text", "n_unmet", F.explode("terms").alias("term"))
+    weights = mentions.groupBy("term").agg(F.sum("n_unmet").alias("weight"))
+    heaviest = f"slice(sort_array(collect_list(struct(-weight, term))).term, 1, {TERMS_PER_TOPIC})"
+    topics = lookup(mentions, weights, "term").groupBy("command_text").agg(F.expr(f"{heaviest} AS topic"))
+    assigned = materialize(
+        wordings.join(topics, "command_text", "left").withColumn("topic", F.coalesce("topic", F.array()))
     )
-    return means.fit(vectors).transform(vectors).select(wordless.columns).union(wordless)
+    for shorter in reversed(range(TERMS_PER_TOPIC)):
+        sizes = assigned.groupBy("topic").agg(F.sum("n_unmet").alias("size"))
+        topic = F.when(F.isnull("size"), F.slice("topic", 1, shorter)).otherwise(F.col("topic"))
+        checked = lookup(assigned, sizes.where(F.col("size") >= min_unmet), "topic")
+        assigned = materialize(checked.withColumn("topic", topic).drop("size"))
+    return assigned

@@ -105,12 +105,21 @@ def orphans(table: Table, rows: DataFrame, key: ForeignKey, parents: DataFrame)
 
 def still_cited(table: Table, old_keys: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that keep one of a table's distinct `old_keys` from changing, under that key."""
+    citations = union_all(
+        tables[child.name].selectExpr(
+            f"'{child.name}' AS table_name", f"'{key.name}' AS constraint_name", key.column
+        )
+        for child, key in citing(table)
+    )
+    return lookup(citations, old_keys, table.key, "left_semi").select(
+        "table_name", "constraint_name", row_key(table.key).alias("row_key"), F.expr("1L AS n")
+    )
 
-    def citers(child: Table, key: ForeignKey) -> DataFrame:
-        rows = lookup(tables[child.name], old_keys, key.column, "left_semi")
-        return _found(rows, child, key.name, [key.column])
 
-    return union_all(citers(child, key) for child, key in citing(table))
+def flag_stored(rows: DataFrame, table: Table, stored: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: whether the `stored` rows of `table` have the key that a row names."""
+    keys = keys_of(table, stored).withColumn(flag, F.lit(True))
+    return lookup(rows, keys, table.key).select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def keys_of(table: Table, rows: DataFrame) -> DataFrame:

@@ -123,14 +123,18 @@ class OrderedRows:
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range bounds are sampled anew by each evaluation, so the slices are written down once."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Range bounds are sampled anew by each evaluation, so the slices are written down once.
+
+    Ties are broken by where a row comes from, so that even the copies of one row can fill many slices.
+    """
+    order = [*order, "_source"]
+    ordered = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order)
     places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(places))
+    return materialize(ordered.sortWithinPartitions(*order).withColumns(places).drop("_source"))
 
 
 def in_order(rows: DataFrame, leading: str, *order: Column | str) -> OrderedRows:
-    """Slice rows along a total order. Scans are cheapest if their key is the leading column."""
+    """Slice rows along an order in which only copies tie. Scans by the leading column are cheapest."""
     sliced = _sliced(rows, [leading, *order])
     bounds = sliced.groupBy(SLICE).agg(F.min(leading)).collect()
     return OrderedRows(sliced, len(bounds), {leading: [value for _, value in sorted(bounds)[1:]]})

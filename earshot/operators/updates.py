@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.constraints import first_broken, row_rules
-from earshot.operators.joins import flag_known
+from earshot.operators.constraints import first_broken, flag_stored, row_rules
 from earshot.operators.ordering import in_order, last_before, number_rows
 from earshot.schema import (
     DEVICE_UPDATES,
     DEVICE_USAGE_AUDIT,
     DEVICES,
+    TABLES,
     USER_AUDIT_LOG,
     USER_UPDATES,
     USERS,
@@ -77,10 +77,10 @@ def assignment_rules(table: Table) -> dict[str, Column]:
 
 def judge_updates(table: Table, updates: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add the `reason` for which an update must be skipped; it is null for those that apply."""
-    judged = flag_known(updates, tables[table.name], table.key, "_has_target")
+    judged = flag_stored(updates, table, tables[table.name], "_has_target")
     rules = {"unknown_row": ~F.col("_has_target")} | assignment_rules(table)
     for key in table.foreign_keys:
-        judged = flag_known(judged, tables[key.parent], key.column, f"_{key.name}")
+        judged = flag_stored(judged, TABLES[key.parent], tables[key.parent], f"_{key.name}")
         rules[key.name] = assigns(key.column) & ~F.col(f"_{key.name}")
     return judged.select(*updates.columns, first_broken(rules).alias("reason"))
 

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.constraints import first_broken
-from earshot.operators.joins import flag_known
+from earshot.operators.constraints import first_broken, flag_stored
 from earshot.plans.inserts import LEDGER, record_taken
 from earshot.schema import DEVICE_COMMANDS, TABLES, USER_SKILLS, Table
 from earshot.session import materialize
@@ -78,7 +77,7 @@ def _upsert(
     store = open_store(spark, source, store_dir, [table, *parents])
     rows = typed_rows(store.unseen(read_inserts(spark, source, table), LEDGER, "row_id"), table)
     for key in table.foreign_keys:
-        rows = flag_known(rows, store[key.parent], key.column, key.name)
+        rows = flag_stored(rows, TABLES[key.parent], store[key.parent], key.name)
     orphaned = first_broken({key.name: ~F.col(key.name) for key in table.foreign_keys})
     judged = materialize(rows.withColumn("reason", F.coalesce("flaw", orphaned))).withColumns(
         {"accepted": F.isnull("reason"), "id": F.lit(None).cast("bigint")}

@@ -21,10 +21,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder, sorted."""
-        entries = self._hadoop.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return sorted(entry.getPath().toString() for entry in found)
 
     def signature(self, path: str) -> str:
         """Text that changes when the file or folder at `path` is delivered anew."""

@@ -141,6 +141,17 @@ class Store(Mapping[str, DataFrame]):
         """The partitions in which a laid-out table has rows."""
         return set(filter(None, self.contents[name].folders.values()))
 
+    def obsolete_folders(self) -> list[str]:
+        """The store's own table folders that this version does not use.
+
+        They hold earlier versions, deleted rows included, and the output of stopped jobs. Whoever
+        runs the store can remove them while no job is writing and no reader needs an old version.
+        """
+        used = {folder for name in self for folder in self.folders(name)}
+        used |= {folder.rpartition("/")[0] for folder in used}
+        written = self.files.matching(f"{self.root}/{{tables,loads/*/tables}}/*/*")
+        return [folder for folder in written if folder not in used]
+
     def next_id(self, table: Table, above: int | None = None) -> int:
         """The next id of a table's sequence, moved past `above`. A sequence never goes back."""
         next_id = self.counters.get(table.name, table.first_id)
@@ -336,12 +347,8 @@ class Change:
         rows.write.parquet(folder, partitionBy=partition_by)
         if not partition_by:
             return {folder: None}
-        prefix = f"{partition_by}="
-        return {
-            f"{folder}/{child}": child.removeprefix(prefix)
-            for child in self.store.files.names(folder)
-            if child.startswith(prefix)
-        }
+        parts = self.store.files.matching(f"{folder}/{partition_by}=*")
+        return {part: part.rpartition("=")[2] for part in parts}
 
     def _new_folder(self, name: str) -> str:
         return f"{self.store.root}/tables/{name}/{uuid.uuid4().hex}"

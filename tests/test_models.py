@@ -149,17 +149,19 @@ def test_topics_separate_planted_themes(spark, tmp_path):
     # Made-up utterances. Every other one is handled by a skill.
     texts = [f"Water the garden {plant}" for plant in ("roses", "beans", "ferns")] * 4
     texts += [f"Book a taxi to {place} please" for place in ("town", "work", "school")] * 2
-    texts += ["the", "the", None, None]
+    texts += [f"Ring {name}" for name in ("Ana", "Bo", "Cy", "Di", "Ed", "Flo")]
+    texts += ["the", "the", "Snooze", "Snooze", None, None]
     tables = {
         "voice_commands": [{"command_id": n, "command_text": t} for n, t in enumerate(texts)],
         "interactions": [{"interaction_id": n, "command_id": n} for n in range(len(texts))],
         "skill_usage": [{"interaction_id": n, "skill_id": 1} for n in range(0, len(texts), 2)],
     }
-    topics = records(discover_unmet_request_topics(spark, write_delivery(tmp_path, tables), topics=2))
-    assert [(row["top_terms"].split()[:2], row["n_unmet"], row["unmet_share"]) for row in topics] == [
-        (["garden", "water"], 6, 0.5),
-        (["book", "taxi"], 3, 0.5),
-        ([], 2, 0.5),
+    topics = discover_unmet_request_topics(spark, write_delivery(tmp_path, tables), min_share=0.15)
+    assert tuples(topics.select("topic", "n_unmet", "unmet_share")) == [
+        ("garden water", 6, 0.5),
+        ("(other)", 3, 0.5),
+        ("book taxi", 3, 0.5),
+        ("ring", 3, 0.5),
     ]
 
 

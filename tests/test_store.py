@@ -89,6 +89,17 @@ def test_replacing_one_partition_leaves_the_files_of_the_others(spark, store_dir
     assert bag(store["numbers"]) == bag([(7,), (2,), (None,)])
 
 
+def test_obsolete_folders_are_those_that_the_version_does_not_use(spark, store_dir):
+    store = Store(spark, store_dir)
+    with store.change() as change:
+        change.replace("kept", spark.range(2), BY_PARITY)
+        change.replace("rewritten", spark.range(2))
+    superseded = store.folders("rewritten")
+    with store.change() as change:
+        change.replace("rewritten", spark.range(1))
+    assert store.obsolete_folders() == superseded
+
+
 def test_appends_compact_a_fragmented_partition(spark, store_dir, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
     store = Store(spark, store_dir)
