@@ -125,6 +125,6 @@ def _with_distances(members: DataFrame, counts: DataFrame) -> DataFrame:
         lookup(shares, means, ["segment", "skill_category"], "inner")
         .groupBy(members.columns)
         .agg(F.expr("sum(share * (share - 2 * mean)) AS own"))
-        .join(F.broadcast(norms), "segment")
+        .join(norms, "segment")
         .selectExpr(*members.columns, "sqrt(greatest(norm + own, 0)) AS distance")
     )

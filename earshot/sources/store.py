@@ -157,13 +157,11 @@ class Store(Mapping[str, DataFrame]):
         next_id = self.counters.get(table.name, table.first_id)
         return next_id if above is None else max(next_id, above + 1)
 
-    def unseen(
-        self, rows: DataFrame, ledger: str, key: str, partitions: Collection[str] | None = None
-    ) -> DataFrame:
+    def unseen(self, rows: DataFrame, ledger: str, key: str) -> DataFrame:
         """Those of `rows` whose key the table `ledger` lacks; all, if it does not exist yet."""
         if ledger not in self:
             return rows
-        return rows.join(self.read(ledger, partitions), key, "left_anti").select(rows.columns)
+        return rows.join(self[ledger], key, "left_anti").select(rows.columns)
 
     @contextmanager
     def change(self, from_scratch: bool = False) -> Iterator[Change]:

@@ -11,7 +11,7 @@ from earshot.session import materialize
 from earshot.sources.command_files import UNPARSED, stream_command_files
 from earshot.sources.store import Change, Store
 from earshot.sources.tables import read_table, stream_table
-from earshot.streaming.runner import Pace, by_day, by_week, run_stream, stored_or_empty, touched
+from earshot.streaming.runner import Pace, by_day, by_week, not_in, run_stream, stored_or_empty
 
 COMMANDS = VOICE_COMMANDS.name
 REFUSED_COMMANDS = "refused_commands"
@@ -36,9 +36,7 @@ def stream_ingest_commands(
     )
 
     def ingest(change: Change, batch: DataFrame) -> None:
-        fresh = batch.distinct()
-        for table in (COMMANDS, REFUSED_COMMANDS):
-            fresh = store.unseen(fresh, table, "command_id", touched(store, table, batch))
+        fresh = not_in(store, [COMMANDS, REFUSED_COMMANDS], batch, "command_id")
         judged = materialize(
             fresh.join(users, "user_id", "left").select(*batch.columns, verdict.alias("verdict"))
         )
@@ -68,9 +66,7 @@ def load_command_files(
         records = materialize(batch)
         readable = F.isnull(UNPARSED) & F.isnotnull("command_id")
         commands = records.where(readable).select(VOICE_COMMANDS.columns)
-        days = touched(store, COMMANDS, commands)
-        fresh = store.unseen(commands.distinct(), COMMANDS, "command_id", days)
-        change.append(COMMANDS, fresh, by_day("command_ts"))
+        change.append(COMMANDS, not_in(store, [COMMANDS], commands, "command_id"), by_day("command_ts"))
         change.append(UNREADABLE_RECORDS, records.where(~readable))
         change.move_sequence_past(VOICE_COMMANDS, commands)
 

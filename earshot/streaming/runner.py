@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from earshot.operators.frames import from_rows
+from earshot.operators.joins import matching
 from earshot.session import materialize
 from earshot.sources.store import Change, Layout, Store
 
@@ -87,15 +89,23 @@ def with_stored(
     return rows.unionByName(store.read(table, partitions)) if table in store else rows
 
 
-def first_deliveries(
-    change: Change, ledger: str, rows: DataFrame, key: str, layout: Layout
-) -> DataFrame:
-    """The rows that arrive for the first time, which are also added to the table `ledger`.
+def not_in(store: Store, tables: Collection[str], rows: DataFrame, key: str) -> DataFrame:
+    """One copy of each row whose key none of the tables has.
 
     Copies are equal in every column and thus share a partition, so no other partition is searched.
+    The stored keys are first narrowed to the batch's, which for a small batch spares their shuffle.
     """
-    rows = rows.distinct()
-    fresh = materialize(change.store.unseen(rows, ledger, key, touched(change.store, ledger, rows)))
+    fresh = rows.distinct()
+    for table in tables:
+        if table in store:
+            stored = matching(store.read(table, touched(store, table, rows)), rows, key)
+            fresh = fresh.join(stored, key, "left_anti")
+    return fresh.select(rows.columns)
+
+
+def first_deliveries(change: Change, ledger: str, rows: DataFrame, key: str, layout: Layout) -> DataFrame:
+    """The rows that arrive for the first time, which are also added to the table `ledger`."""
+    fresh = materialize(not_in(change.store, [ledger], rows, key))
     change.append(ledger, fresh, layout)
     return fresh
 
@@ -115,4 +125,4 @@ def merge_into(
 
 def stored_or_empty(store: Store, table: str, ddl: str) -> DataFrame:
     """A table that the first micro-batch creates; without rows if there has been none."""
-    return store[table] if table in store else store.spark.createDataFrame([], ddl)
+    return store[table] if table in store else from_rows(store.spark, [], ddl)
