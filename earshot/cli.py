@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from earshot.jobs import JOBS, Job
 from earshot.operators.constraints import ConstraintError
 from earshot.session import get_session, temporary_scratch
-from earshot.sources.store import Store
+from earshot.sources.store import MissingTableError, Store
 from earshot.sources.tables import SchemaError
 
 
@@ -30,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.write.parquet(chosen.save)
             else:
                 result.show(chosen.show, truncate=60)
-    except (ConstraintError, SchemaError) as error:
+    except (AnalysisException, ConstraintError, MissingTableError, SchemaError) as error:
         print(f"earshot: {error}", file=sys.stderr)
         return 1
     return 0

@@ -36,6 +36,10 @@ NULL_PARTITION = "none"
 MAX_FOLDERS_PER_PARTITION = 32
 
 
+class MissingTableError(KeyError):
+    """A store has no table of the given name."""
+
+
 class StaleStoreError(RuntimeError):
     """Another writer published a version after this `Store` was opened."""
 
@@ -118,7 +122,7 @@ class Store(Mapping[str, DataFrame]):
         Published folders never change, so reading the same ones again does not list them again.
         """
         if name not in self:
-            raise KeyError(f"the store at {self.root} has no table {name!r}")
+            raise MissingTableError(f"the store at {self.root} has no table {name!r}")
         contents = self.contents[name]
         wanted = (contents.format, contents.schema, self.folders(name, partitions))
         last_wanted, rows = self._last_reads.get(name, (None, None))
@@ -293,10 +297,10 @@ class Change:
         self._plan(table.name, write)
 
     def declare(self, table: Table) -> None:
-        """Start a table without rows."""
+        """Start a table without rows, and its sequence from the beginning."""
         self._plan(table.name, lambda: {table.name: Contents(table.ddl)})
         if table.has_sequence:
-            self.counters[table.name] = self.store.next_id(table)
+            self.counters[table.name] = table.first_id
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace a table by JSON lines."""

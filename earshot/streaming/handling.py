@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,17 +63,12 @@ def _rematch(change: Change, batch: DataFrame) -> None:
     days = commands.select(day_of("command_ts")).union(interactions.selectExpr(possible_days))
     weeks = touched(store, HANDLING, days.toDF("command_ts"))
     commands = with_stored(store, _COMMANDS, commands, weeks)
-    interactions = with_stored(store, _INTERACTIONS, interactions, weeks and _and_next(weeks))
+    # The interactions of a week's last commands can fall into the next week.
+    reach = days.toDF("day").selectExpr("explode(array(day, day + 7)) AS interaction_date")
+    interactions = with_stored(store, _INTERACTIONS, interactions, touched(store, _INTERACTIONS, reach))
 
     delay = F.datediff("interaction_date", day_of("command_ts"))
     # An outer join could not split a command with very many interactions; an inner one can.
     matches = commands.join(interactions, "command_id").where(delay.between(0, MAX_DELAY_DAYS))
     pairs = union_all([matches, unmatched(commands, matches, "command_id")])
     change.replace(HANDLING, pairs.select(*_COMMAND, *_INTERACTION), by_week("command_ts"), weeks)
-
-
-def _and_next(weeks: Sequence[str]) -> set[str]:
-    """The weeks, and those after them, into which their last commands' interactions may fall."""
-    starts = [date.fromisoformat(week) for week in weeks]
-    week = timedelta(days=7)
-    return {*weeks, *((start + week).isoformat() for start in starts if start <= date.max - week)}

@@ -55,6 +55,12 @@ def test_a_strict_gate_fails_after_writing_its_report(spark, awkward, store_dir,
     assert Store(spark, store_dir)["constraint_report"].count() == 42
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["all_users", str(tmp_path)]) == 1
+    (message,) = capsys.readouterr().err.splitlines()
+    assert "users.parquet" in message
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

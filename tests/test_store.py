@@ -4,6 +4,7 @@ import json
 import os
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -130,6 +131,12 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_temporary_scratch_removes_its_own_files_and_no_others(spark):
     def exists(rows):
         return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
