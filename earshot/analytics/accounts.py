@@ -12,6 +12,7 @@ from earshot.operators.components import connected_components
 from earshot.operators.frames import top_per_group, union_all
 from earshot.operators.joins import lookup
 from earshot.schema import DEVICE_COMMANDS, DEVICES, INTERACTIONS, USER_SKILLS, USERS, VOICE_COMMANDS
+from earshot.session import materialize
 from earshot.sources.store import Store
 from earshot.sources.tables import Source, read_distinct, read_table
 
@@ -115,7 +116,7 @@ def duplicate_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     value with it, which connects the same groups as linking every pair.
     """
     cleaned = {name: fold_ascii(F.trim(name)) for name in ("email", "name", "location")}
-    users = read_table(spark, source, USERS).withColumns(cleaned).replace("", None)
+    users = materialize(read_table(spark, source, USERS).withColumns(cleaned)).replace("", None)
 
     def links(*columns: str) -> DataFrame:
         matchable = users.select("user_id", *columns).dropna()

@@ -57,7 +57,7 @@ def failed_command_retries(spark: SparkSession, source: Source) -> DataFrame:
     place, window = F.struct("command_ts", "command_id"), minutes(RETRY_MINUTES)
     own_and_next = F.explode(F.array("minute", F.col("minute") + window))
     failures = commands.where(failed()).select(*slot, "command_ts", "command_id").distinct()
-    searches = materialize(failures).withColumn("minute", own_and_next)
+    searches = failures.withColumn("minute", own_and_next)
 
     def ends(name: str, counts: Column) -> list[Column]:
         return [

@@ -33,4 +33,4 @@ def words(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """Lower-case runs of letters, for models. Numbers and punctuation go; null text has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}']+"), "")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}']+"), 0)

@@ -38,7 +38,5 @@ def month_of(column: str) -> Column:
 
 
 def floor_time(column: str, width_minutes: int) -> Column:
-    """The start of the period that holds a time. The width must divide a day."""
-    minute = f"(hour({column}) * 60 + minute({column})) div {width_minutes} * {width_minutes}"
-    midnight = f"CAST(CAST({column} AS date) AS timestamp_ntz)"
-    return F.expr(f"{midnight} + make_dt_interval(0, 0, CAST({minute} AS int))")
+    """The start of the clock period that holds a time. Using it drops the rows without a time."""
+    return F.window(column, f"{width_minutes} minutes").start

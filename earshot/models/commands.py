@@ -77,9 +77,7 @@ def predict_command_failure(
         .agg(F.count("*").alias("weight"))
     )
     encoder = fit_vocabulary(examples, CONTEXT_TOKENS)
-    scored = with_probability(
-        encoder.transform(examples), encoder.transform(future), "failure_probability", 0.003
-    )
+    scored = with_probability(encoder.transform(examples), encoder.transform(future), "failure_probability")
     return scored.select("command_id", "failed", "failure_probability")
 
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +24,18 @@ def fit_vocabulary(examples: DataFrame, size: int) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
 
 
-def with_probability(
-    examples: DataFrame, rows: DataFrame, name: str, regularization: float
-) -> DataFrame:
+def with_probability(examples: DataFrame, rows: DataFrame, name: str, prior: float = 5.0) -> DataFrame:
     """Add to `rows` the chance that `label` is 1, by logistic regression on weighted `examples`.
 
+    With few features, reweighted least squares needs only a handful of passes over the examples.
+    `prior` pulls the coefficients towards 0, and counts for less the more examples there are.
     Examples of one outcome alone give that outcome, and no examples give one half.
     """
-    rate = examples.selectExpr("try_divide(sum(label * weight), sum(weight))").collect()[0][0]
+    totals = examples.selectExpr("try_divide(sum(label * weight), sum(weight))", "sum(weight)")
+    rate, weight = totals.collect()[0]
     if rate in (None, 0, 1):
         return rows.withColumn(name, F.lit(0.5 if rate is None else float(rate)))
-    regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=40, tol=1e-4)
-    scored = regression.fit(examples).transform(rows)
-    return scored.withColumn(name, vector_to_array("probability")[1])
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", predictionCol=name, regParam=prior / weight, tol=0.02
+    )
+    return regression.fit(examples).transform(rows)

@@ -36,8 +36,8 @@ def discover_unmet_request_topics(
     Each comes with its leading terms, its most frequent wording and its unmet commands by cause.
     `unmet_share` compares those with all commands on the topic: near 1, a skill is missing.
     """
-    ignored = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *FILLERS])
-    content = F.array_except(terms("command_text"), F.split(F.lit(ignored), " "))
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *FILLERS]
+    content = F.array_distinct(F.filter(terms("command_text"), lambda term: ~term.isin(ignored)))
     wordings = materialize(_wordings(spark, source).withColumn("terms", content))
     unmet = wordings.agg(F.sum("n_unmet")).collect()[0][0] or 0
     assigned = _with_topics(wordings, min_unmet=unmet * min_share)

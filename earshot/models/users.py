@@ -43,9 +43,7 @@ def predict_user_churn(
     examples = materialize(
         _habits(earlier).select("features", F.col("churned").cast("double").alias("label"))
     )
-    scored = with_probability(
-        examples.withColumn("weight", F.lit(1)), _habits(activity), "churn_probability", 0.01
-    )
+    scored = with_probability(examples.withColumn("weight", F.lit(1)), _habits(activity), "churn_probability")
     return scored.select("user_id", "churned", "churn_probability")
 
 

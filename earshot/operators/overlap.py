@@ -27,14 +27,9 @@ def most_overlapping(
     holdings = materialize(holdings.toDF("owner", "item"))
     wide_owners = holdings.groupBy("owner").count().where(F.col("count") > wide_basket)
     holdings = lookup(holdings, wide_owners.select("owner", F.lit(True).alias("wide")), "owner")
-    # A 128-bit digest stands for the set of wide owners, which can be too large for one row.
-    digest = [F.expr(f"bit_xor(IF(wide, xxhash64({half}, owner), NULL))") for half in (1, 2)]
-    items = materialize(
-        holdings.groupBy("item").agg(
-            F.count("*").alias("owners"),
-            F.when(F.max("wide"), F.concat_ws(":", *digest)).alias("kind"),
-        )
-    )
+    # A digest stands for the set of wide owners, which can be too large for one row.
+    kind = F.expr("bit_xor(IF(wide, xxhash64(owner), NULL)) AS kind")
+    items = materialize(holdings.groupBy("item").agg(F.count("*").alias("owners"), kind))
     others = items.toDF("other", "other_owners", "other_kind")
 
     pairs = _narrow_overlaps(holdings.where(F.isnull("wide")))
@@ -52,9 +47,7 @@ def most_overlapping(
             .withColumn("shared", F.col("shared") + F.zeroifnull("wide_shared"))
             .where(F.col("shared") >= min_shared)
         )
-    scored = pairs.withColumn("similarity", F.expr("shared / (owners + other_owners - shared)"))
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], top)
-    return best.select("item", "rank", "other", "shared", "similarity")
+    return _ranked(pairs, top).select("item", "rank", "other", "shared", "similarity")
 
 
 def _narrow_overlaps(holdings: DataFrame) -> DataFrame:
@@ -81,10 +74,17 @@ def _best_by_kind(items: DataFrame, by_kind: DataFrame, top: int, min_shared: in
     """The pairs that could rank through wide owners alone.
 
     Among the items of one kind, fewer owners mean a higher similarity. So only the `top` smallest
-    can rank, and one more in case the item itself is among them.
+    can rank, and one more in case the item itself is among them. Narrow owners can only raise a
+    similarity, so of those offers, again only each item's `top` best can rank without them.
     """
     smallest = top_per_group(items.dropna(subset="kind"), ["kind"], ["owners", "item"], top + 1)
     offers = by_kind.where(F.col("wide_shared") >= min_shared).join(
-        smallest.selectExpr("kind AS other_kind", "item AS other"), "other_kind"
+        smallest.drop("rank").toDF("other", "other_owners", "other_kind"), "other_kind"
     )
-    return items.join(offers, "kind").where("item != other").selectExpr("item", "other", "0L")
+    pairs = items.join(offers.withColumnRenamed("wide_shared", "shared"), "kind").where("item != other")
+    return _ranked(pairs, top).selectExpr("item", "other", "0L")
+
+
+def _ranked(pairs: DataFrame, top: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", F.expr("shared / (owners + other_owners - shared)"))
+    return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], top)
