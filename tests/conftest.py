@@ -9,13 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from earshot.session import get_session
+from earshot.session import get_session, temporary_scratch
 from tests.awkward import awkward_tables
 from tests.support import settings, write_delivery
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark() -> Iterator[SparkSession]:
     session = get_session(
         "earshot tests",
         {
@@ -29,7 +29,8 @@ def spark() -> SparkSession:
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture

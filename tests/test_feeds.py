@@ -7,6 +7,7 @@ import pytest
 from earshot.plans import inserts, typed_inserts, updates, upserts
 from earshot.plans.device_upkeep import LOOKUPS, sync_device_last_used, touch_device
 from earshot.plans.refresh import load_full_refresh
+from earshot.plans.replay import replay_statement_log
 from earshot.quality.gate import check_all_constraints
 from earshot.reference_sql import reference_sql
 from earshot.schema import STORED_TABLES
@@ -65,6 +66,17 @@ def test_appending_keeps_a_valid_store_valid_and_accounts_for_every_row(spark, s
     assert Store(spark, store_dir).version == store.version
 
 
+@pytest.mark.parametrize("job", [inserts.load_append, replay_statement_log])
+def test_the_largest_key_does_not_use_up_a_sequence(spark, tmp_path, store_dir, job):
+    feed = [
+        {"row_id": n, "batch_id": n, "issued_at": datetime(2026, 6, 1), "table_name": "skills"}
+        | {"column_names": ["skill_id"] * len(literals), "literals": literals}
+        for n, literals in enumerate([["500"], [str(2**63 - 1)], []])
+    ]
+    job(spark, write_delivery(tmp_path, {"insert_rows": feed}), store_dir)
+    assert sorted(row[0] for row in tuples(Store(spark, store_dir)["skills"])) == [500, 501, 2**63 - 1]
+
+
 def test_a_feed_merged_in_two_runs_gives_the_same_audit_trail(spark, awkward, tmp_path, store_dir):
     tables = awkward_tables(seed=1)
     early = [row for row in tables["device_updates"] if row["issued_at"] < datetime(2026, 10, 10)]
