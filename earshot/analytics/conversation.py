@@ -25,9 +25,10 @@ def command_transitions(spark: SparkSession, source: Source, gap_minutes: int =
 
     The sort puts the copies of a command side by side, so dropping them needs no shuffle of its own.
     """
-    spoken = ["user_id", "command_ts", "command_id", "command_text"]
-    ordered = in_order(read_table(spark, source, VOICE_COMMANDS).select(spoken).dropna(), *spoken[:3])
-    steps = ordered.scan("user_id", before=last_before(F.struct(*spoken[1:]))).rows
+    commands = read_table(spark, source, VOICE_COMMANDS)
+    spoken = commands.select("user_id", "command_ts", "command_id", "command_text").dropna()
+    previous = last_before(F.struct("command_ts", "command_id", "command_text"))
+    steps = in_order(spoken, "user_id", "command_ts", "command_id").scan("user_id", before=previous).rows
     counts = (
         steps.where("command_id != before.command_id")
         .where(F.col("command_ts") - F.col("before.command_ts") <= minutes(gap_minutes))

@@ -23,10 +23,12 @@ class ConstraintError(ValueError):
 
 
 def primary_key_name(table: Table) -> str:
+    """What reports and quarantines call a table's primary key."""
     return f"{table.name}_pkey"
 
 
 def unique_key_name(table: Table, column: str) -> str:
+    """What reports and quarantines call the uniqueness of a column."""
     return f"{table.name}_{column}_key"
 
 

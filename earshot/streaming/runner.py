@@ -33,14 +33,17 @@ class Pace:
 
 
 def by_day(column: str) -> Layout:
+    """One partition for each calendar day."""
     return Layout("day", f"CAST({column} AS date)")
 
 
 def by_week(column: str) -> Layout:
+    """One partition for each week, named after its Monday."""
     return Layout("week", f"trunc(CAST({column} AS date), 'week')")
 
 
 def by_hash(column: str, buckets: int) -> Layout:
+    """A fixed number of partitions of about the same size."""
     return Layout("bucket", f"pmod(xxhash64({column}), {buckets})")
 
 
@@ -73,7 +76,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    writer.start(queryName=f"{name} into {store.root}", checkpointLocation=checkpoint).awaitTermination()
 
 
 def touched(store: Store, table: str, rows: DataFrame) -> list[str] | None:

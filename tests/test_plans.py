@@ -1,6 +1,7 @@
 """The physical plans have the properties that let them scale."""
 
 import re
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from earshot.analytics import accounts, conversation, devices, growth, history, service, skills
 from earshot.jobs import JOBS
 from earshot.operators.joins import flag_known, lookup, matching, unmatched
+from earshot.plans.updates import audit_device_usage
 from earshot.quality import consistency, violations
+from earshot.reference_sql import reference_sql
 from earshot.reports import standard
 from earshot.schema import BUSINESS_TABLES
 from earshot.sources.tables import read_table
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 
 SPLIT_EAGERLY = {
     "spark.sql.shuffle.partitions": "16",
@@ -130,3 +133,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates(scattered, join):
 def test_jobs_split_a_key_that_holds_a_third_of_the_rows(scattered, lopsided, job):
     with settings(scattered, SPLIT_EAGERLY):
         assert "skew=true" in final_plan_of(job(scattered, lopsided))
+
+
+def test_numbered_results_survive_the_loss_of_shuffle_output(scattered, awkward):
+    tracker = scattered.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = scattered.conf.get("spark.executor.id")
+    losses = [Timer(delay, tracker.removeOutputsOnExecutor, [executor]) for delay in (1.0, 1.9, 2.8)]
+    for loss in losses:
+        loss.start()
+    try:
+        trail = audit_device_usage(scattered, awkward)
+    finally:
+        for loss in losses:
+            loss.join()
+    assert_matches_sql(trail, awkward, reference_sql("plans", "device_audit_trail"))
