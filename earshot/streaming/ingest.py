@@ -67,7 +67,7 @@ def load_command_files(
         readable = F.isnull(UNPARSED) & F.isnotnull("command_id")
         commands = records.where(readable).select(VOICE_COMMANDS.columns)
         change.append(COMMANDS, not_in(store, [COMMANDS], commands, "command_id"), by_day("command_ts"))
-        change.append(UNREADABLE_RECORDS, records.where(~readable))
+        change.append(UNREADABLE_RECORDS, records.where(~readable), by_week("command_ts"))
         change.move_sequence_past(VOICE_COMMANDS, commands)
 
     stream = stream_command_files(spark, str(source), pace.files_per_batch)
