@@ -70,8 +70,8 @@ class Gru:
         """An untrained network that predicts the given probabilities, whatever came before."""
         network, random = cls(shape), np.random.default_rng(0)
         weights = network.weights
-        for matrix in (weights.embedding, weights.from_input, weights.from_state):
-            matrix[:] = random.normal(0, 0.5 / np.sqrt(matrix.shape[1]), matrix.shape)
+        for matrix, gain in ((weights.embedding, 0.5), (weights.from_input, 1.5), (weights.from_state, 0.5)):
+            matrix[:] = random.normal(0, gain / np.sqrt(matrix.shape[1]), matrix.shape)
         # The units start with memories from about two symbols to about fifty.
         weights.gate_bias[: shape.hidden, 0] = np.linspace(0, 4, shape.hidden)
         chances = chances.reshape(shape.classes, shape.class_size).clip(min=1e-18)
@@ -105,7 +105,7 @@ class Gru:
         length = -(-len(symbols) // lanes)
         inputs, targets = (np.resize(row, (lanes, length)).T for row in (np.roll(symbols, 1), symbols))
         state = np.zeros((self.shape.hidden, lanes), self.parameters.dtype)
-        optimizer = Adam(self.parameters, epsilon=0.5 / (window * lanes))
+        optimizer = Adam(self.parameters, epsilon=0.05 / (window * lanes))
         for at in range(0, length, window):
             gradient, state = self.gradient(inputs[at : at + window], targets[at : at + window], state)
             gradient /= max(1.0, np.linalg.norm(gradient))

@@ -45,7 +45,7 @@ class Schedule:
     shard_tokens: int = 1 << 20
     updates: int = 256
     window: int = 16
-    rate: float = 0.03
+    rate: float = 0.04
 
 
 def score_documents(
