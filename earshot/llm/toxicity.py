@@ -38,8 +38,8 @@ class Smoothing:
     """
 
     discount: float = 0.75
-    contrast: float = 3.0
-    rare: float = 1.0
+    contrast: float = 5.0
+    rare: float = 1.25
 
     def with_shared(self, counts: np.ndarray) -> np.ndarray:
         """For each class: the shared counts of both, plus its own, scaled to the size of both."""
