@@ -79,4 +79,7 @@ def _with_originals(responses: DataFrame) -> DataFrame:
 
 
 def _gathered(kind: str) -> Column:
-    return F.sort_array(F.collect_set(F.when(F.col("record_type") == kind, F.col("record"))))
+    """A capture's records of one type, in the order of their ids, and each id once."""
+    own = F.when(F.col("record_type") == kind, F.struct("record_id", "record"))
+    records = F.sort_array(F.collect_set(own))["record"]
+    return F.filter(records, lambda one, place: ~one["record_id"].eqNullSafe(F.get(records, place - 1)["record_id"]))
