@@ -1,14 +1,16 @@
 """Exact results of a `tokenizers` file, with the library called once for each distinct fragment.
 
-A fragment runs from one space that precedes a letter or digit to the next. Tokenizers that split at
-white space before they merge never look across such a place, so a text's tokens are those of its
-fragments in a row. Special strings inside a text count as special tokens, as by the library's default.
+Texts are cut into fragments before each space or line break that precedes a word, and before punctuation
+that follows one. Tokenizers that split into words before they merge never look across such a place, so a
+text's tokens are those of its fragments in a row. Special strings inside a text count as special tokens,
+as by the library's default.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable
 from functools import cached_property
 
@@ -25,7 +27,11 @@ from earshot.sources.filesystem import FileSystem
 
 # ASCII letters and digits, and the first bytes of those UTF-8 blocks that hold no white space.
 _WORD_START = byte_classes(rb"[0-9A-Za-z\xC3-\xE0\xE4-\xED]").astype(bool)
-_PROBE = "It's a  test of\n 12 spaced words, in New York été 中文 and so on. "
+_WORD_END = byte_classes(rb"[0-9A-Za-z]").astype(bool)
+_SPACE, _PUNCTUATION = 1, 2
+_CUT_BYTES = byte_classes(rb"[ \n]", rb"[.,;:!?]")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = "It's a  test of\n 12 spaced words, in New York \u00e9t\u00e9 \u4e2d\u6587 and so on.\n\nAt 3.5: end! "
 _MEMO_BYTES = 32 << 20
 _CALLS_AT_ONCE = 1 << 14
 
@@ -47,13 +53,13 @@ class FragmentTokenizer:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._ids = _Memo(pa.list_(pa.uint32()))
-        self._pre_tokens = _Memo(pa.list_(pa.string()))
+        self._pre_tokens = _Memo(pa.list_(pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text in them."""
-        fragments = _fragments(texts)
-        ids = self._ids.apply(self._encode_all, fragments.distinct)
-        places, bounds = _expanded(fragments, ids)
+        pre_tokens = self.pre_tokenize(texts)
+        ids = self._ids.apply(self._merge_all, pre_tokens.distinct)
+        places, bounds = _expanded(pre_tokens, ids)
         return ids.flatten().to_numpy()[places], bounds
 
     def pre_tokenize(self, texts: pa.Array) -> Terms:
@@ -66,47 +72,67 @@ class FragmentTokenizer:
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of tokens that each pre-token becomes."""
-        tokenize, special = self._library.model.tokenize, self._special_strings
-        counts = (1 if one in special else len(tokenize(one)) for one in pre_tokens.to_pylist())
+        tokenize, special = self._library.model.tokenize, self._special_ids
+        counts = (1 if one in special else len(tokenize(one)) for one in pre_tokens.to_numpy(False))
         return pa.array(counts, pa.int64())
 
     def splits_at_spaces(self) -> bool:
         """Whether fragments can be tokenized apart, going by the added tokens and a trial text."""
         added = self._library.get_added_tokens_decoder().values()
-        if any(one.lstrip or one.rstrip or re.match(r"\w|.* \w", one.content) for one in added):
+        if any(one.lstrip or one.rstrip or re.search(r"^\w|\s\w|\w[.,;:!?]", one.content) for one in added):
             return False
-        return self.encode(pa.array([_PROBE]))[0].tolist() == self._encode_all([_PROBE])[0]
+        expected = self._library.encode(_PROBE, add_special_tokens=False).ids
+        return self._library.pre_tokenizer is not None and self.encode(pa.array([_PROBE]))[0].tolist() == expected
 
     @cached_property
     def _library(self) -> Tokenizer:
-        # A task has one core, and the library would otherwise start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = Tokenizer.from_str(self._definition)
         library.no_truncation()
         library.no_padding()
         return library
 
     @cached_property
-    def _special_strings(self) -> frozenset[str]:
-        return frozenset(token.content for token in self._library.get_added_tokens_decoder().values())
-
-    def _encode_all(self, fragments: list[str]) -> list[list[int]]:
-        return [one.ids for one in self._library.encode_batch_fast(fragments, add_special_tokens=False)]
+    def _special_ids(self) -> dict[str, int]:
+        return {token.content: number for number, token in self._library.get_added_tokens_decoder().items()}
 
-    def _pre_tokenize_all(self, fragments: list[str]) -> list[list[str]]:
-        normalizer, pre_tokenizer = self._library.normalizer, self._library.pre_tokenizer
-        longest_first = sorted(self._special_strings, key=len, reverse=True)
+    @cached_property
+    def _spellings(self) -> dict[int, str] | None:
+        """How the library spells a space and each Latin letter, if it keeps a word of them in one piece."""
+        spellings = {letter: "".join(self._split(letter)) for letter in _LETTERS}
+        spellings[" "] = "".join(self._split(" a")).removesuffix(spellings["a"])
+        table = str.maketrans(spellings)
+        return table if all(self._split(one) == [one.translate(table)] for one in (_LETTERS, f" {_LETTERS}")) else None
+
+    def _split(self, text: str) -> list[str]:
+        normalizer = self._library.normalizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [pre_token for pre_token, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _merge_all(self, pre_tokens: pa.Array) -> pa.Array:
+        tokenize, special = self._library.model.tokenize, self._special_ids
+        ids, offsets = [], [0]
+        for one in pre_tokens.to_numpy(zero_copy_only=False):
+            ids += [special[one]] if one in special else [token.id for token in tokenize(one)]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+
+    def _pre_tokenize_all(self, fragments: pa.Array) -> pa.Array:
+        """Most fragments are plain words, which need only be spelled as the library spells them."""
+        plain = pc.match_substring_regex(fragments, f"^ ?[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        plain = plain & (self._spellings is not None)
+        fragments = fragments.to_numpy(zero_copy_only=False)
+        spelled = pa.array([one.translate(self._spellings) for one in fragments[plain]], pa.large_string())
+        words = pa.ListArray.from_arrays(np.arange(len(spelled) + 1), spelled)
+
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
         special = re.compile("(" + "|".join([*map(re.escape, longest_first), "(?!)"]) + ")")
 
-        def ordinary(part: str) -> list[str]:
-            part = normalizer.normalize_str(part) if normalizer is not None else part
-            return [pre_token for pre_token, _ in pre_tokenizer.pre_tokenize_str(part)]
-
-        def mixed(fragment: str) -> list[str]:
+        def split(fragment: str) -> list[str]:
             parts = enumerate(special.split(fragment))
-            return [one for number, part in parts for one in ([part] if number % 2 else ordinary(part))]
+            return [one for number, part in parts for one in ([part] if number % 2 else self._split(part))]
 
-        return [mixed(one) if special.search(one) else ordinary(one) for one in fragments]
+        others = pa.array(map(split, fragments[~plain]), words.type)
+        return pa.concat_arrays([words, others]).take(np.argsort(np.argsort(~plain, kind="stable")))
 
 
 class _Memo:
@@ -116,16 +142,13 @@ class _Memo:
         self._strings = pa.array([], pa.large_string())
         self._results = pa.array([], result_type)
 
-    def apply(self, function: Callable[[list[str]], list], distinct: pa.Array) -> pa.Array:
+    def apply(self, function: Callable[[pa.Array], pa.Array], distinct: pa.Array) -> pa.Array:
         if self._strings.nbytes + self._results.nbytes > _MEMO_BYTES:
             self._strings, self._results = self._strings[:0], self._results[:0]
         places = pc.index_in(distinct, self._strings).fill_null(-1).to_numpy().copy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._strings) + np.arange(len(new))
-        results = (
-            pa.array(function(new[at : at + _CALLS_AT_ONCE].to_numpy(False).tolist()), self._results.type)
-            for at in range(0, len(new), _CALLS_AT_ONCE)
-        )
+        results = (function(new[at : at + _CALLS_AT_ONCE]) for at in range(0, len(new), _CALLS_AT_ONCE))
         self._results = pa.concat_arrays([self._results, *results])
         self._strings = pa.concat_arrays([self._strings, new])
         return self._results.take(places)
@@ -133,9 +156,12 @@ class _Memo:
 
 def _fragments(texts: pa.Array) -> Terms:
     data, byte_bounds = text_bytes(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    kinds = np.frombuffer(data[1:-1].tobytes().translate(_CUT_BYTES.tobytes()), np.uint8)
+    spaces, marks = (np.flatnonzero(kinds == kind) + 1 for kind in (_SPACE, _PUNCTUATION))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[_WORD_START[data[spaces + 1]]]] = True
+    is_cut[byte_bounds - 1] = False
+    is_cut[marks[_WORD_END[data[marks - 1]]]] = True
     is_cut[byte_bounds] = True
     cuts = np.flatnonzero(is_cut)
     coded = as_strings(data, cuts).dictionary_encode()
