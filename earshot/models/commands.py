@@ -8,9 +8,8 @@ merged into one weighted row before any fitting.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +17,17 @@ from pyspark.sql import functions as F
 from earshot.functions.outcomes import failed, succeeded
 from earshot.functions.text import terms
 from earshot.functions.times import instant
-from earshot.models.features import fit_vocabulary, most_common, with_probability
+from earshot.models.features import SOLVER_STEPS, with_hashed_features, with_probability
+from earshot.operators.joins import lookup, matching
 from earshot.schema import INTERACTIONS, SKILLS, USERS, VOICE_COMMANDS
 from earshot.session import materialize
 from earshot.sources.tables import Source, read_distinct, read_table
 
 CUTOFF = datetime(2026, 11, 1)
 
-MAX_CATEGORIES = 256
-HASHED_WORDS = 2**15
-CONTEXT_TOKENS = 512
+WORD_SLOTS = 2**17
+CONTEXT_SLOTS = 2**14
+ADDED_COUNT = 0.05
 
 
 def classify_command_category(
@@ -49,63 +49,97 @@ def classify_command_category(
     examples = materialize(
         past.dropna().groupBy("command_text", "actual_category").agg(F.count("*").alias("weight"))
     )
-    known = most_common(examples, "actual_category", MAX_CATEGORIES)
-    names = F.lit(known).cast("array<string>")
-
-    def encoded(rows: DataFrame) -> DataFrame:
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WORDS)
-        return hashing.setBinary(True).transform(rows.withColumn("tokens", terms("command_text")))
-
-    if len(known) > 1:
-        labelled = examples.withColumn("label", F.array_position(names, F.col("actual_category")) - 1)
-        bayes = NaiveBayes(weightCol="weight", smoothing=0.05)
-        future = bayes.fit(encoded(labelled.where("label >= 0"))).transform(encoded(future))
-    else:
-        future = future.withColumn("prediction", F.lit(0))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_category")
-    return future.select("command_id", "actual_category", predicted)
+    future = materialize(future)
+    predicted = _likeliest_categories(examples, future.select("command_text").distinct())
+    routed = lookup(future, predicted, "command_text")
+    return routed.select("command_id", "actual_category", "predicted_category")
 
 
 def predict_command_failure(
-    spark: SparkSession, source: Source, cutoff: datetime = CUTOFF
+    spark: SparkSession, source: Source, cutoff: datetime = CUTOFF, word_slots: int = WORD_SLOTS
 ) -> DataFrame:
-    """Learn how likely a command is to fail, from what is known at the moment it is spoken."""
+    """Learn how likely a command is to fail, from what is known at the moment it is spoken.
+
+    Every word is a feature, hashed into one of `word_slots`. The context has slots of its own.
+    """
     past, future = _split(_in_context(spark, source).withColumn("failed", failed()), cutoff)
     examples = materialize(
         past.where(F.isnotnull("failed"))
-        .groupBy("tokens", F.col("failed").cast("double").alias("label"))
+        .groupBy("words", "context", F.col("failed").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    encoder = fit_vocabulary(examples, CONTEXT_TOKENS)
-    scored = with_probability(encoder.transform(examples), encoder.transform(future), "failure_probability")
+    encoded = partial(with_hashed_features, words=word_slots, context=CONTEXT_SLOTS)
+    scored = with_probability(encoded(examples), encoded(future), "failure_probability")
     return scored.select("command_id", "failed", "failure_probability")
 
 
 def predict_response_time(
-    spark: SparkSession, source: Source, cutoff: datetime = CUTOFF
+    spark: SparkSession, source: Source, cutoff: datetime = CUTOFF, word_slots: int = WORD_SLOTS
 ) -> DataFrame:
     """Learn the response time to expect for a successful command, as a yardstick for slow answers.
 
-    The regression is on the logarithm, so it predicts a typical time that outliers barely move.
+    The regression is on the logarithm, so it predicts a typical time that outliers barely move. Its
+    features are those of `predict_command_failure`.
     """
     timed = _in_context(spark, source).where(succeeded() & (F.col("response_time") >= 0))
     past, future = _split(timed, cutoff)
     examples = materialize(
-        past.groupBy("tokens").agg(
+        past.groupBy("words", "context").agg(
             F.avg(F.log1p("response_time")).alias("label"), F.count("*").alias("weight")
         )
     )
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).fillna(0).collect()[0]
+    lowest, highest, weight = examples.agg(F.min("label"), F.max("label"), F.sum("weight")).fillna(0).first()
     if highest - lowest < 1e-6:
         future = future.withColumn("prediction", F.lit(lowest))
     else:
-        encoder = fit_vocabulary(examples, CONTEXT_TOKENS)
-        regression = LinearRegression(weightCol="weight", regParam=0.003, solver="normal")
-        future = regression.fit(encoder.transform(examples)).transform(encoder.transform(future))
+        encoded = partial(with_hashed_features, words=word_slots, context=CONTEXT_SLOTS)
+        regression = LinearRegression(
+            weightCol="weight",
+            regParam=2 / weight,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=SOLVER_STEPS,
+        )
+        future = regression.fit(encoded(examples)).transform(encoded(future))
     plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return future.select("command_id", "response_time", F.expm1(plausible).alias("predicted_response"))
 
 
+def _likeliest_categories(examples: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `predicted_category` of each distinct `command_text`.
+
+    The model is a table of counts by word and category, so neither is limited in number. A text is
+    scored for the categories that share a word with it. Without any, it gets the most common one.
+    """
+    word = F.explode(F.array_distinct(terms("command_text"))).alias("word")
+    counts = materialize(
+        examples.select("actual_category", "weight", word)
+        .groupBy("word", "actual_category")
+        .agg(F.sum("weight").alias("uses"))
+    )
+    sizes = materialize(examples.groupBy("actual_category").agg(F.sum("weight").alias("commands")))
+    commonest = sizes.orderBy(F.desc("commands"), "actual_category").first()
+    unseen_mass = ADDED_COUNT * counts.select("word").distinct().count()
+    log_unseen = F.log(ADDED_COUNT / (F.sum("uses") + unseen_mass)).alias("log_unseen")
+    categories = counts.groupBy("actual_category").agg(log_unseen).join(sizes, "actual_category")
+
+    known = materialize(matching(texts.select("command_text", word), counts, "word"))
+    shared = (
+        lookup(known, counts, "word", "inner")
+        .groupBy("command_text", "actual_category")
+        .agg(F.sum(F.log1p(F.col("uses") / ADDED_COUNT)).alias("lift"))
+        .join(known.groupBy("command_text").count(), "command_text")
+    )
+    score = F.log("commands") + F.col("count") * F.col("log_unseen") + F.col("lift")
+    best = (
+        lookup(shared, categories, "actual_category", "inner")
+        .groupBy("command_text")
+        .agg(F.min_by("actual_category", F.struct(-F.round(score, 9), "actual_category")).alias("best"))
+    )
+    predicted = F.coalesce("best", F.lit(commonest and commonest.actual_category)).alias("predicted_category")
+    return texts.join(best, "command_text", "left").select("command_text", predicted)
+
+
 def _split(commands: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The commands before the cutoff and those from it on. One without a time is in neither."""
     before = F.col("command_ts") < instant(cutoff)
@@ -113,7 +147,7 @@ def _split(commands: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]
 
 
 def _in_context(spark: SparkSession, source: Source) -> DataFrame:
-    """Each command once, with `tokens` for its words, its hour, its voice and its speaker's device."""
+    """Each command once, with its `words`, and its hour, voice and speaker's device as its `context`."""
     speakers = read_table(spark, source, USERS).select("user_id", "device_type")
     context = F.expr(
         "array(concat_ws('=', 'hour', hour(command_ts)), concat_ws('=', 'voice=', voice_profile),"
@@ -123,5 +157,5 @@ def _in_context(spark: SparkSession, source: Source) -> DataFrame:
         read_table(spark, source, VOICE_COMMANDS)
         .distinct()
         .join(speakers, "user_id", "left")
-        .withColumn("tokens", F.concat(terms("command_text"), context))
+        .withColumns({"words": terms("command_text"), "context": context})
     )

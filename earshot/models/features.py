@@ -2,40 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+SOLVER_STEPS = 30
 
-def most_common(values: DataFrame, column: str, count: int) -> list:
-    """The `count` values of a column with the greatest total `weight`, heaviest first."""
-    totals = values.groupBy(column).agg(F.sum("weight").alias("weight"))
-    return [row[0] for row in totals.orderBy(F.desc("weight"), column).take(count)]
 
+def with_hashed_features(rows: DataFrame, **widths: int) -> DataFrame:
+    """Add sparse 0/1 `features`. Each named column of tokens is hashed into a range of its own."""
+    hashed = [f"_hashed_{name}" for name in widths]
+    for (name, width), output in zip(widths.items(), hashed, strict=True):
+        rows = HashingTF(inputCol=name, outputCol=output, numFeatures=width, binary=True).transform(rows)
+    return VectorAssembler(inputCols=hashed, outputCol="features").transform(rows).drop(*hashed)
 
-def fit_vocabulary(examples: DataFrame, size: int) -> CountVectorizerModel:
-    """An encoder of `tokens` as 0/1 `features`, over the `size` tokens with the most `weight`.
 
-    Unlike `CountVectorizer.fit`, it heeds weights, breaks ties repeatably and accepts no tokens.
-    """
-    tokens = examples.select(F.explode(F.array_distinct("tokens")).alias("token"), "weight")
-    vocabulary = most_common(tokens, "token", size) or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from ascending indices and their values. Its JSON form spares a Python function."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def with_probability(examples: DataFrame, rows: DataFrame, name: str, prior: float = 5.0) -> DataFrame:
     """Add to `rows` the chance that `label` is 1, by logistic regression on weighted `examples`.
 
-    With few features, reweighted least squares needs only a handful of passes over the examples.
-    `prior` pulls the coefficients towards 0, and counts for less the more examples there are.
-    Examples of one outcome alone give that outcome, and no examples give one half.
+    The solver takes sparse vectors of any width. `prior` pulls the coefficients towards 0, and counts
+    for less the more examples there are. Examples of one outcome alone give that outcome, and no
+    examples give one half.
     """
     totals = examples.selectExpr("try_divide(sum(label * weight), sum(weight))", "sum(weight)")
     rate, weight = totals.collect()[0]
     if rate in (None, 0, 1):
         return rows.withColumn(name, F.lit(0.5 if rate is None else float(rate)))
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", predictionCol=name, regParam=prior / weight, tol=0.02
+    regression = LogisticRegression(
+        weightCol="weight", regParam=prior / weight, standardization=False, maxIter=SOLVER_STEPS, tol=1e-4
     )
-    return regression.fit(examples).transform(rows)
+    return regression.fit(examples).transform(rows).withColumn(name, vector_to_array(F.col("probability"))[1])

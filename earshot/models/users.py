@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import day_of
-from earshot.models.features import most_common, with_probability
+from earshot.models.features import sparse_vector, with_probability
 from earshot.operators.joins import lookup
+from earshot.operators.ordering import number_rows
 from earshot.schema import SKILLS, USER_SKILLS, USERS, VOICE_COMMANDS
 from earshot.session import in_parallel, materialize
 from earshot.sources.tables import Source, read_table
@@ -19,7 +20,6 @@ from earshot.sources.tables import Source, read_table
 CHURN_CUTOFF = date(2026, 11, 1)
 LOOKBACK_DAYS = (7, 30, 90)
 
-PROFILE_CATEGORIES = 64
 CLUSTERING_STARTS = 3
 
 
@@ -68,8 +68,8 @@ def _habits(activity: DataFrame) -> DataFrame:
 def segment_users(spark: SparkSession, source: Source, segments: int = 8, seed: int = 0) -> DataFrame:
     """Divide users into marketing segments by the categories of the skills that they enable.
 
-    A profile is the share of a user's skills in each category. K-means works on the most common
-    categories, which bounds the model. `distance` to the segment's mean profile uses all of them.
+    A profile is the share of a user's skills in each category, as a sparse vector over all of them.
+    K-means groups the profiles, and `distance` is that to the segment's mean profile.
     """
     categories = read_table(spark, source, SKILLS).select("skill_id", "skill_category").dropna()
     counts = materialize(
@@ -81,25 +81,33 @@ def segment_users(spark: SparkSession, source: Source, segments: int = 8, seed:
         .agg(F.count("*").alias("weight"))
         .join(read_table(spark, source, USERS), "user_id", "left_semi")
     )
-    shares = [
-        F.sum(F.when(F.col("skill_category") == category, F.col("weight")).otherwise(0))
-        / F.sum("weight")
-        for category in most_common(counts, "skill_category", PROFILE_CATEGORIES)
-    ]
-    profiles = counts.groupBy("user_id").agg(
-        F.sum("weight").alias("n_skills"), F.array(*shares).cast("array<double>").alias("profile")
+    places, size = number_rows(counts.select("skill_category").distinct(), "place", ["skill_category"], 0)
+    entries = F.sort_array(F.collect_list(F.struct("place", "weight")))
+    profiles = materialize(
+        lookup(counts, places, "skill_category", "inner")
+        .groupBy("user_id")
+        .agg(F.sum("weight").alias("n_skills"), entries.alias("entries"))
+        .selectExpr(
+            "user_id",
+            "n_skills",
+            "entries.place AS places",
+            "transform(entries.weight, weight -> weight / n_skills) AS shares",
+        )
     )
-    members = materialize(_clustered(profiles, segments, seed).select("user_id", "n_skills", "segment"))
+    members = materialize(_clustered(profiles, size, segments, seed).select("user_id", "n_skills", "segment"))
     return _with_distances(members, counts)
 
 
-def _clustered(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add the `segment` of each `profile`, from the best of a few k-means runs."""
-    features = array_to_vector("profile")
-    distinct = materialize(profiles.groupBy("profile").count()).withColumn("features", features)
-    if len(distinct.take(2)) < 2:
+def _clustered(profiles: DataFrame, size: int, segments: int, seed: int) -> DataFrame:
+    """Add the `segment` of each profile, from the best of a few k-means runs."""
+    features = sparse_vector(size, F.col("places"), F.col("shares"))
+    distinct = materialize(
+        profiles.groupBy("places", "shares").count().select(features.alias("features"), "count")
+    )
+    segments = distinct.limit(segments).count()
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
-    means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.003)
+    means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.003, solver="row")
     models = in_parallel(
         profiles.sparkSession,
         lambda start: means.copy({means.seed: seed + start}).fit(distinct),

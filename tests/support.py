@@ -29,6 +29,17 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
+# The DuckDB types that stand for each Spark type. DuckDB widens sums, and counts only in 64 bits.
+SQL_TYPES = {
+    "bigint": {"BIGINT", "HUGEINT"},
+    "int": {"INTEGER", "BIGINT"},
+    "double": {"DOUBLE"},
+    "boolean": {"BOOLEAN"},
+    "string": {"VARCHAR"},
+    "date": {"DATE"},
+    "timestamp_ntz": {"TIMESTAMP"},
+    "array<bigint>": {"BIGINT[]"},
+}
 
 
 class SimulatedStop(Exception):
@@ -73,18 +84,19 @@ def snapshot(store: Store, names: Iterable[str]) -> dict[str, Counter]:
     return {name: bag(store[name]) for name in names}
 
 
-def run_sql(delivery: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB finds over a delivery."""
+def run_sql(delivery: str, sql: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns, with their types, and the rows that DuckDB finds over a delivery."""
     with duckdb.connect() as database:
         for table in BUSINESS_TABLES + FEEDS:
             database.sql(f"CREATE VIEW {table.name} AS FROM '{delivery}/{table.name}.parquet'")
         result = database.sql(sql)
-        return list(result.columns), result.fetchall()
+        return dict(zip(result.columns, map(str, result.types), strict=True)), result.fetchall()
 
 
 def assert_matches_sql(frame: DataFrame, delivery: str, sql: str) -> None:
     columns, rows = run_sql(delivery, sql)
-    assert frame.columns == columns
+    assert frame.columns == list(columns)
+    assert [name for name, type_name in frame.dtypes if columns[name] not in SQL_TYPES[type_name]] == []
     assert bag(frame) == bag(rows)
 
 

@@ -75,13 +75,28 @@ def test_users_who_own_nearly_everything_get_what_is_left(scattered, awkward):
     checked_suggestions(scattered, awkward)
 
 
+def with_true(column, frame, delivery, sql):
+    """The predictions whose outcome is known, after checking that outcome against SQL."""
+    truth = dict(run_sql(delivery, sql)[1])
+    predictions = tuples(frame)
+    assert [row[1] for row in predictions] == [truth.get(row[0]) for row in predictions]
+    return pd.DataFrame(predictions, columns=frame.columns).dropna(subset=column)
+
+
 def test_categories(spark, delivery):
-    labelled = table_of(classify_command_category(spark, delivery)).dropna(subset="actual_category")
+    labelled = with_true(
+        "actual_category",
+        classify_command_category(spark, delivery),
+        delivery,
+        "SELECT command_id, arg_min(skill_category, interaction_id) FROM interactions"
+        " JOIN skills USING (skill_id) WHERE skill_category IS NOT NULL GROUP BY ALL",
+    )
     assert (labelled.actual_category == labelled.predicted_category).mean() >= 0.8
 
 
 def test_failures(spark, delivery):
-    judged = table_of(predict_command_failure(spark, delivery)).dropna(subset="failed")
+    outcomes = "SELECT command_id, success_status != 'ok' FROM voice_commands"
+    judged = with_true("failed", predict_command_failure(spark, delivery), delivery, outcomes)
     assert area_under_curve(judged.failed, judged.failure_probability) >= 0.62
     assert judged.failure_probability.mean() == pytest.approx(judged.failed.mean(), abs=0.03)
 
@@ -98,14 +113,18 @@ def test_response_times(spark, delivery):
 
 
 def test_churn(spark, delivery):
-    users = table_of(predict_user_churn(spark, delivery))
+    silent = (
+        "SELECT user_id, count(*) FILTER (command_ts >= '2026-11-01' AND command_ts < '2026-12-01') = 0"
+        " FROM voice_commands GROUP BY ALL"
+    )
+    users = with_true("churned", predict_user_churn(spark, delivery), delivery, silent)
     assert area_under_curve(users.churned, users.churn_probability) >= 0.7
 
 
 def checked_segments(spark, delivery):
     """The spread within the segments, as a share of the spread among all users."""
     columns, pairs = run_sql(delivery, f"SELECT DISTINCT user_id, skill_id, skill_category FROM {ENABLED}")
-    pairs = pd.DataFrame(pairs, columns=columns).dropna()
+    pairs = pd.DataFrame(pairs, columns=list(columns)).dropna()
     counts = pd.crosstab(pairs.user_id, pairs.skill_category)
     profiles = counts.div(counts.sum(axis=1), axis=0)
     users = table_of(segment_users(spark, delivery)).set_index("user_id").sort_index()
@@ -126,6 +145,57 @@ def test_segments_of_odd_categories(scattered, awkward):
     assert checked_segments(scattered, awkward) < 1
 
 
+def word(number):
+    return "".join("abcdefghij"[int(digit)] for digit in f"{number:04d}")
+
+
+def segments_of(spark, folder, baskets):
+    """The segment of each basket of skills, when every skill is a category of its own."""
+    tables = {
+        "users": [{"user_id": user} for user in range(len(baskets))],
+        "skills": [{"skill_id": skill, "skill_category": word(skill)} for skill in range(300)],
+        "user_skills": [
+            {"user_id": user, "skill_id": skill} for user, own in enumerate(baskets) for skill in own
+        ],
+    }
+    return [row[2] for row in sorted(tuples(segment_users(spark, write_delivery(folder, tables))))]
+
+
+def test_groups_that_differ_only_in_rare_categories_are_told_apart(spark, tmp_path):
+    segments = segments_of(spark, tmp_path, [range(100)] * 6 + [[200, 201]] * 3 + [[202, 203]] * 3)
+    assert sorted(Counter(segments).values()) == [3, 3, 6]
+
+
+def test_fewer_dense_profiles_than_segments(spark, tmp_path):
+    segments = segments_of(spark, tmp_path, [set(range(12)) - {user % 3} for user in range(30)])
+    assert segments == segments[:3] * 10 and len(set(segments)) == 3
+
+
+def test_every_one_of_many_categories_can_be_predicted(spark, tmp_path):
+    rows = [
+        {"command_id": n, "interaction_id": n, "skill_id": n % 300, "skill_category": word(n % 300)}
+        | {"command_text": f"Open {word(n % 300)}", "command_ts": datetime(2026, 10 + n // 300, 5)}
+        for n in range(600)
+    ]
+    delivery = write_delivery(tmp_path, {"voice_commands": rows, "interactions": rows, "skills": rows[:300]})
+    assert sorted(
+        row[2] for row in tuples(classify_command_category(spark, delivery))
+    ) == list(map(word, range(300)))
+
+
+@pytest.mark.parametrize("model", [predict_command_failure, predict_response_time])
+def test_a_word_that_is_rarer_than_hundreds_of_others_still_counts(spark, tmp_path, model):
+    texts = [word(number) for number in range(700)] * 21 + ["jinx"] * 20 + ["jinx", word(1)]
+    rows = [
+        {"command_id": n, "command_text": text, "command_ts": datetime(2026, 10 + (n >= len(texts) - 2), 5)}
+        | {"response_time": 5000 if text == "jinx" else 100}
+        | {"success_status": "timeout" if text == "jinx" and model is predict_command_failure else "ok"}
+        for n, text in enumerate(texts)
+    ]
+    jinxed, plain = sorted(tuples(model(spark, write_delivery(tmp_path, {"voice_commands": rows}))))
+    assert jinxed[2] > 10 * plain[2]
+
+
 def test_forecast(spark, delivery):
     _, levels = run_sql(
         delivery,
