@@ -93,7 +93,7 @@ def similar_command_texts(
 ) -> DataFrame:
     """Find differently worded versions of one command, by the share of words they have in common.
 
-    Case and spacing are ignored. See `earshot.operators.similarity` for what can be missed.
+    Case and spacing are ignored. Every pair at or above the threshold is found.
     """
     # Written down first, or Spark would fold the case of every command rather than of every text.
     texts = materialize(read_table(spark, source, VOICE_COMMANDS).select("command_text").distinct())

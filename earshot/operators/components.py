@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from earshot.operators.joins import lookup
 from earshot.session import materialize
 
+EDGES_AT_ONCE = 1 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each vertex with an edge to another: its `component`, the lowest id in it, and `size`.
@@ -51,12 +53,20 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """(vertex, leader) for one pass. Rebalancing bounds a task's edges, also around a hub."""
+    """(vertex, leader) for one pass. Rebalancing evens out the tasks' edges, also around a hub."""
+    edges_at_once = EDGES_AT_ONCE
 
     def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+        held, count = [], 0
+        for batch in batches:
+            held, count = [*held, batch], count + batch.num_rows
+            if count >= edges_at_once:
+                yield leaders_among(held)
+                held, count = [], 0
+        if held:
+            yield leaders_among(held)
+
+    def leaders_among(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, priority_a, priority_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
         vertices, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_priority = np.argsort(np.r_[priority_a, priority_b][first], kind="stable")
@@ -69,7 +79,7 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
             apart = root[left] != root[right]
             left, right = root[left[apart]], root[right[apart]]
         vertices = vertices[by_priority]
-        yield pa.record_batch({"vertex": vertices, "leader": vertices[root]})
+        return pa.record_batch({"vertex": vertices, "leader": vertices[root]})
 
     offers = (
         edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")

@@ -1,7 +1,8 @@
 """Frequent item sets up to a given size, grown one item at a time. The counts are exact.
 
 MLlib's FP-growth has no size limit, so a few owners of the same hundred items would make it list
-all of their subsets. Here a basket extends only those of its sets that proved frequent.
+all of their subsets. Here an owner's candidate is the union of two of its frequent sets that differ
+only in their last item (Agrawal and Srikant, 1994), so an item that pairs with nothing drops out early.
 """
 
 from __future__ import annotations
@@ -37,12 +38,7 @@ def frequent_sets(
 
     items = holdings.groupBy("item").agg(F.count("*").alias("n"), F.bit_or("bit").alias("mask"))
     kept = lookup(holdings.where("bit = 0"), items.where(F.col("n") >= min_owners), "item", "inner")
-    basket = F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("basket")
-    baskets = materialize(spread(kept, "owner").groupBy("owner").agg(basket).select("basket"))
-
-    sets = baskets.selectExpr("basket", "posexplode(basket) AS (place, last)").selectExpr(
-        "basket", "place", "last.mask AS mask", "last.item AS item_1"
-    )
+    sets = kept.selectExpr("owner", "mask", "item AS item_1")
     members, found = ["item_1"], []
     for size in range(2, max_size + 1):
         sets = _extended(sets, members, f"item_{size}")
@@ -57,16 +53,19 @@ def frequent_sets(
 
 
 def _extended(sets: DataFrame, members: list[str], added: str) -> DataFrame:
-    """Each set, once with every item that comes later in its basket."""
-    later = "explode(sequence(place + 1, size(basket) - 1)) AS place"
+    """Each owner's candidates with one more item. A row holds just the owner, the mask and the items."""
+    *prefix, last = members
+    endings = F.sort_array(F.collect_list(F.struct(F.col(last).alias("item"), "mask"))).alias("endings")
+    families = spread(sets, "owner", *prefix).groupBy("owner", *prefix).agg(endings)
     return (
-        sets.where("place + 1 < size(basket)")
-        .selectExpr("basket", "mask", *members, later)
+        materialize(families.where("size(endings) > 1"))
+        .selectExpr("*", "explode(sequence(0, size(endings) - 2)) AS one")
+        .selectExpr("*", "explode(sequence(one + 1, size(endings) - 1)) AS other")
         .selectExpr(
-            "basket",
-            "place",
-            "mask & basket[place].mask AS mask",
-            *members,
-            f"basket[place].item AS {added}",
+            "owner",
+            "endings[one].mask & endings[other].mask AS mask",
+            *prefix,
+            f"endings[one].item AS {last}",
+            f"endings[other].item AS {added}",
         )
     )

@@ -1,13 +1,11 @@
 """Pairs of word sets with a high Jaccard similarity, without comparing all sets that share a word.
 
-Candidates come from three joins, and each is then measured exactly:
+No pair is missed. Candidates come from two joins, both tiled so that the fillings of one template spread
+over many tasks, and each candidate is then measured:
 
 * Short sets may differ by one word each at most. They meet on what is left after dropping it, and
   everything that meets is a result.
-* Long sets meet in MinHash bands. Only this step can miss a pair: 0.3 percent of those at a
-  similarity of 0.8, fewer above it, and none with equal sets.
-* Long sets in a crowded band, such as fillings of one template, are not paired there. They meet on
-  their rarest words, which misses nothing (Xiao et al., "Efficient similarity joins", 2008).
+* Long sets meet on their rarest words (Xiao et al., "Efficient similarity joins", 2008).
 """
 
 from __future__ import annotations
@@ -18,16 +16,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.frames import spread, union_all
 from earshot.operators.joins import lookup, tiled_join
 from earshot.session import materialize
 
-HASHES_PER_BAND = 8
-MISS_RATE = 0.003
-CROWDED_BAND = 32
 
-
-def similar_sets(sets: DataFrame, threshold: Fraction, crowded_band: int = CROWDED_BAND) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """(label_a, label_b, similarity), with label_a < label_b, for pairs at or above `threshold`.
 
     `sets` has a distinct label and a non-empty array of distinct words in each row.
@@ -45,14 +38,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, crowded_band: int = CROWD
     long_size = math.ceil(2 / (1 - threshold))
     short = sets.where(F.col("size") < long_size)
     near_long = sets.where(F.col("size") >= math.ceil(long_size * threshold))
-    banded, crowded = _sharing_a_band(near_long, threshold, crowded_band)
-    candidates = union_all(
-        [
-            _one_word_apart(short, threshold),
-            banded,
-            _sharing_a_rare_word(sets.join(crowded, "id", "left_semi"), threshold),
-        ]
-    )
+    candidates = _one_word_apart(short, threshold).union(_sharing_a_rare_word(near_long, threshold))
     pairs = candidates.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return (
         pairs.distinct()
@@ -82,40 +68,17 @@ def _one_word_apart(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("*", "explode(words) AS word")
         .selectExpr("id", "xxhash64(array_remove(words, word))", "size - 1", "1")
     )
-    cores = whole.union(reduced)
+    cores = materialize(whole.union(reduced))
     spare = f"{_part_of('core_size', (1 - threshold) / threshold)} - dropped"
-    seeking = cores.selectExpr(
-        "id AS a", "core", f"explode(sequence(0, least(dropped, {spare}))) AS dropped"
-    )
-    return seeking.join(cores, ["core", "dropped"]).selectExpr("a", "id AS b")
-
-
-def _sharing_a_band(sets: DataFrame, threshold: Fraction, crowded: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs within small MinHash buckets, and the ids of the sets in larger buckets."""
-    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**HASHES_PER_BAND))
-    minima = [f"min(xxhash64(word, band, {number}))" for number in range(HASHES_PER_BAND)]
-    buckets = materialize(
-        spread(sets, "id")
-        .selectExpr("id", "explode(transform(words, word -> xxhash64(word))) AS word")
-        .selectExpr("id", "word", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("id", "band")
-        .agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket"))
-        .drop("band")
-    )
-    shared = lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
-    small = shared.where(F.col("count") <= crowded).groupBy("bucket")
-    pairs = (
-        small.agg(F.collect_list("id").alias("ids"))
-        .selectExpr("explode(ids) AS a", "ids")
-        .selectExpr("a", "explode(ids) AS b")
-    )
-    return pairs, shared.where(F.col("count") > crowded).select("id")
+    seeking = cores.selectExpr("id", "core", f"explode(sequence(0, least(dropped, {spare}))) AS dropped")
+    key = "xxhash64(core, dropped) AS key"
+    return tiled_join(seeking.selectExpr("id AS a", key), cores.selectExpr("id AS b", key), "key").drop("key")
 
 
 def _sharing_a_rare_word(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair sets on their rarest words, taking one more than either set could lack in the other."""
     words = sets.selectExpr("id", "size", "explode(words) AS word")
-    rarest_first = (
+    rarest_first = materialize(
         lookup(words, words.groupBy("word").count(), "word", "inner")
         .groupBy("id", "size")
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
@@ -126,4 +89,5 @@ def _sharing_a_rare_word(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return rarest_first.selectExpr(f"id AS {side}", f"size AS size_{side}", chosen)
 
     larger, smaller = rarest("a", 1 - threshold), rarest("b", (1 - threshold) / (1 + threshold))
-    return tiled_join(larger, smaller, "word").where("size_a >= size_b").select("a", "b")
+    close = f"size_a >= size_b AND size_b * {threshold.denominator}L >= size_a * {threshold.numerator}L"
+    return tiled_join(larger, smaller, "word").where(close).select("a", "b")

@@ -7,9 +7,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.analytics.conversation import similar_command_texts
 from earshot.analytics.skills import skill_handoff_rank
+from earshot.operators import components, similarity
 from earshot.operators.components import connected_components
 from earshot.operators.frames import from_rows
 from earshot.operators.itemsets import frequent_sets
@@ -37,7 +39,8 @@ def owners_by_item(holdings):
     return owners
 
 
-def test_components_of_a_long_chain_a_star_and_odd_edges(scattered):
+def test_components_of_a_long_chain_a_star_and_odd_edges(scattered, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", 100)
     chain = random.Random(1).sample(range(1000, 1400), 400)
     star = [(-(2**63), leaf) for leaf in range(200)]
     odd = [(500, 500), (2**63 - 1, 600), (600, 2**63 - 1)]
@@ -116,8 +119,7 @@ def all_similar(sets, threshold):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])
-@pytest.mark.parametrize("crowded_band", [1, 32])
-def test_similar_sets_of_every_size(spark, threshold, crowded_band):
+def test_similar_sets_of_every_size(spark, threshold):
     chance, sets = random.Random(7), {}
     for size in [*range(1, 16), 30, 90]:
         core = set(chance.sample(range(200), size))
@@ -126,12 +128,19 @@ def test_similar_sets_of_every_size(spark, threshold, crowded_band):
             sets[f"{size}.{variant}"] = kept | set(chance.sample(range(200), chance.randint(0, 2)))
     rows = [(label, list(map(str, words))) for label, words in sets.items()]
     frame = from_rows(spark, rows, "label string, words array<string>")
-    found, expected = tuples(similar_sets(frame, threshold, crowded_band)), all_similar(sets, threshold)
+    assert bag(similar_sets(frame, threshold)) == bag(all_similar(sets, threshold))
 
-    assert len(found) == len(set(found)) >= 0.99 * len(expected)
-    assert set(found) <= expected
-    for a, b, similarity in expected - set(found):
-        assert similarity < 1 and max(len(sets[a]), len(sets[b])) * (1 - threshold) >= 2
+
+def test_the_fillings_of_one_template_are_paired_in_many_tasks(scattered, monkeypatch):
+    joins = []
+    monkeypatch.setattr(
+        similarity, "tiled_join", lambda *sides: joins.append(tiled_join(*sides, 16)) or joins[-1]
+    )
+    rows = [(str(number), [*"abcdefgh", str(number)]) for number in range(400)]
+    pairs = similar_sets(from_rows(scattered, rows, "label string, words array<string>"), Fraction(4, 5))
+    assert pairs.count() == 400 * 399 // 2
+    by_task = [count for _, count in tuples(joins[0].groupBy(F.spark_partition_id()).count())]
+    assert max(by_task) < sum(by_task) / 2
 
 
 def test_similar_texts_ignore_only_spacing_and_ascii_case(spark, tmp_path):
