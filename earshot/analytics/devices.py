@@ -11,9 +11,9 @@ from earshot.functions.outcomes import measured
 from earshot.functions.times import day_of
 from earshot.operators.frames import top_per_group
 from earshot.operators.joins import flag_known, lookup
-from earshot.reports.views import owned_devices
 from earshot.schema import DEVICE_COMMANDS, DEVICES, INTERACTIONS, USERS, VOICE_COMMANDS
 from earshot.sources.tables import Source, read_distinct, read_table
+from earshot.sources.views import owned_devices
 
 REPORT_DAY = date(2026, 12, 2)
 

@@ -6,8 +6,8 @@ import argparse
 import dataclasses
 import inspect
 import sys
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -18,11 +18,13 @@ from earshot.session import get_session, temporary_scratch
 from earshot.sources.store import MissingTableError, Store
 from earshot.sources.tables import SchemaError
 
+_OPTIONAL_TYPES = {"str | None": str, "int | None": int, "datetime | None": datetime.fromisoformat}
 
-def main(arguments: Sequence[str] | None = None) -> int:
+
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> int:
     """Run one job, and show or save its result. Bad input ends with status 1."""
-    chosen = _parser().parse_args(arguments)
-    options = {name: _value(chosen, name, default) for name, default in _defaults(chosen.job).items()}
+    chosen = _parser(jobs).parse_args(arguments)
+    options = {option.name: _value(chosen, option) for option in _options(chosen.job)}
     spark = get_session(f"earshot {chosen.job.__name__}")
     store = Store(spark, chosen.source)
     try:
@@ -38,48 +40,50 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("earshot", description="Voice-assistant analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("source", help="the folder of a delivery or of a store")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or print these")
-        for name, default in _defaults(job).items():
-            _add_option(command, name, default)
+        for option in _options(job):
+            _add_option(command, option)
     return parser
 
 
-def _defaults(job: Job) -> dict[str, Any]:
-    """A job's parameters after the session and the source."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
-    return {parameter.name: parameter.default for parameter in parameters}
+def _options(job: Callable, skipped: int = 2) -> list[inspect.Parameter]:
+    """The parameters of a job, after the session and the source."""
+    return list(inspect.signature(job).parameters.values())[skipped:]
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     """Add an option of the default's type. A dataclass gives one option for each of its fields."""
+    default = option.default
     if dataclasses.is_dataclass(default):
-        for field, value in dataclasses.asdict(default).items():
-            _add_option(command, field, value)
+        for field in _options(type(default), skipped=0):
+            _add_option(command, field)
         return
-    if isinstance(default, bool):
+    if default is None:
+        reading = {"type": _OPTIONAL_TYPES[option.annotation]}
+    elif isinstance(default, bool):
         reading = {"action": "store_true"}
     elif isinstance(default, tuple):
         reading = {"nargs": "+"}
     elif isinstance(default, date):
         reading = {"type": type(default).fromisoformat}
     else:
-        reading = {"type": str if default is None else type(default)}
-    flag = f"--{name.replace('_', '-')}"
+        reading = {"type": type(default)}
+    flag = f"--{option.name.replace('_', '-')}"
     command.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
-def _value(chosen: argparse.Namespace, name: str, default: Any) -> Any:
-    if dataclasses.is_dataclass(default):
-        fields = dataclasses.asdict(default).items()
-        return type(default)(**{field: _value(chosen, field, value) for field, value in fields})
-    value = getattr(chosen, name)
-    return tuple(value) if isinstance(default, tuple) else value
+def _value(chosen: argparse.Namespace, option: inspect.Parameter) -> Any:
+    if dataclasses.is_dataclass(option.default):
+        kind = type(option.default)
+        return kind(**{field.name: _value(chosen, field) for field in _options(kind, skipped=0)})
+    value = getattr(chosen, option.name)
+    return tuple(value) if isinstance(option.default, tuple) else value

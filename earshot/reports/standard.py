@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import lookup, matching
-from earshot.reports.views import owned_devices
 from earshot.schema import DEVICES, INTERACTIONS, SKILLS, USERS, VOICE_COMMANDS
 from earshot.sources.tables import Source, read_table
+from earshot.sources.views import owned_devices
 
 CAMPAIGN_LOCATIONS = ("Port Averil", "Sant Oriel")
 DISCONTINUED_DEVICE = "Orvane Puck 2"

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,7 +31,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_run_folders = [f"earshot-{uuid.uuid4().hex}"]
+_run_folder = ContextVar("run_folder", default=f"earshot-{uuid.uuid4().hex}")
 
 
 def get_session(app_name: str = "earshot", settings: dict[str, str] | None = None) -> SparkSession:
@@ -56,20 +57,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{_run_folders[-1]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_run_folder.get()}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder, and remove that folder when the block ends.
 
-    Frames that the jobs return may read from it, so use or save them inside the block.
+    Frames that the jobs return may read from it, so use or save them inside the block. Other threads
+    keep their own scratch folders, except for those of `in_parallel`.
     """
-    _run_folders.append(f"earshot-{uuid.uuid4().hex}")
+    name = f"earshot-{uuid.uuid4().hex}"
+    outer = _run_folder.set(name)
     try:
         yield
     finally:
-        own_folder = f"{shared_folder(spark)}/{_run_folders.pop()}"
+        _run_folder.reset(outer)
+        own_folder = f"{shared_folder(spark)}/{name}"
         FileSystem(spark, own_folder).remove(own_folder)
 
 
@@ -90,5 +94,7 @@ def in_parallel(
 ) -> list[Result]:
     """Call `work` on each item in its own thread, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
     return [job.result() for job in running]

@@ -26,12 +26,14 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(entry.getPath().toString() for entry in found)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def signature(self, path: str) -> str:
         """Text that changes when the file or folder at `path` is delivered anew."""
-        location = self._path(path)
-        size = self._hadoop.getContentSummary(location).getLength()
-        modified = self._hadoop.getFileStatus(location).getModificationTime()
-        return f"{self.qualified(path)} {size} {modified}"
+        modified = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return f"{self.qualified(path)} {self.size(path)} {modified}"
 
     def remove(self, folder: str) -> None:
         """Remove a folder that the caller has made, with all that is in it."""

@@ -8,7 +8,7 @@ the folders of every table, along with the id counters and the job's progress:
     <root>/versions/<number>.json
 
 Readers follow the highest number. A job that stops before publishing has changed nothing. A store
-has one writer at a time, and nothing in it is ever overwritten or removed.
+has one writer at a time. Nothing in it is overwritten, and no run removes what another has written.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,10 +31,14 @@ from earshot.schema import AUDIT_TABLES, TABLES, Table
 from earshot.session import in_parallel, scratch_folder
 from earshot.sources.filesystem import FileSystem
 from earshot.sources.tables import Source, read_verified, table_path, verify_schema
+from earshot.sources.views import VIEWED_TABLES, define_views
 
 NULL_PARTITION = "none"
 MAX_FOLDERS_PER_PARTITION = 32
 
+# No sequence will ever hand out this many ids.
+_SEQUENCE_REACH = 2**60
+
 
 class MissingTableError(KeyError):
     """A store has no table of the given name."""
@@ -86,9 +90,20 @@ class Store(Mapping[str, DataFrame]):
 
     `counters` holds the next id of each sequence. `progress` holds what jobs have noted about their
     own work. Without a `root`, the store is a new one in the session's shared folder.
+
+    Opening the latest version of a store with a `root` defines its `views` in the session, and so does
+    every change to their tables that is published through this object.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        version: int | None = None,
+        views: bool = True,
+    ) -> None:
+        self.lasting = bool(root)
+        self._keeps_views = views and self.lasting and version is None
         root = str(root or scratch_folder(spark, "store"))
         self.spark = spark
         self.files = FileSystem(spark, root)
@@ -98,11 +113,13 @@ class Store(Mapping[str, DataFrame]):
         self.counters: dict[str, int] = {}
         self.progress: dict[str, Any] = {}
         self._publishing = threading.RLock()
+        self._own_folders: set[str] = set()
         self._last_reads: dict[str, tuple[tuple, DataFrame]] = {}
         if self.version:
             saved = json.loads(self.files.read_text(self._version_path(self.version)))
             self.contents = {name: Contents.from_json(one) for name, one in saved["tables"].items()}
             self.counters, self.progress = saved["counters"], saved["progress"]
+        self._update_views(before={})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -145,6 +162,16 @@ class Store(Mapping[str, DataFrame]):
         """The partitions in which a laid-out table has rows."""
         return set(filter(None, self.contents[name].folders.values()))
 
+    def partitions_of(self, name: str, rows: DataFrame) -> list[str] | None:
+        """The partitions of a table into which `rows` fall; None if it has no partitions yet."""
+        layout = self.contents[name].layout if name in self else None
+        return layout and [row[0] for row in rows.selectExpr(layout.label).distinct().collect()]
+
+    def fragmented(self, name: str) -> list[str]:
+        """The partitions of a table that have so many folders that the next write should merge them."""
+        pieces = Counter(filter(None, self.contents[name].folders.values()))
+        return [part for part, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION]
+
     def obsolete_folders(self) -> list[str]:
         """The store's own table folders that this version does not use.
 
@@ -152,9 +179,31 @@ class Store(Mapping[str, DataFrame]):
         runs the store can remove them while no job is writing and no reader needs an old version.
         """
         used = {folder for name in self for folder in self.folders(name)}
-        used |= {folder.rpartition("/")[0] for folder in used}
-        written = self.files.matching(f"{self.root}/{{tables,loads/*/tables}}/*/*")
-        return [folder for folder in written if folder not in used]
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        obsolete = []
+        for folder in self.files.matching(f"{self.root}/{{tables,loads/*/tables}}/*/*"):
+            parts = self.files.matching(f"{folder}/*=*") if folder in partly_used else [folder]
+            obsolete += [part for part in parts if part not in used]
+        return obsolete
+
+    def remove_own_obsolete_folders(self) -> None:
+        """Remove the obsolete folders that this object wrote. Versions that used them become unreadable."""
+        for folder in self.obsolete_folders():
+            if self._own_folders & {folder, folder.rpartition("/")[0]}:
+                self.files.remove(folder)
+
+    def new_folder(self, name: str) -> str:
+        """A path for one write to a table."""
+        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def within_reach(self, table: Table, key: Column) -> Column:
+        """Whether a table's sequence could ever come to a key.
+
+        It need not move past any other, so one absurd key cannot use it up.
+        """
+        return key <= min(self.next_id(table) + _SEQUENCE_REACH, 2**63 - 1)
 
     def next_id(self, table: Table, above: int | None = None) -> int:
         """The next id of a table's sequence, moved past `above`. A sequence never goes back."""
@@ -194,8 +243,15 @@ class Store(Mapping[str, DataFrame]):
                 self.files.create_text(self._version_path(self.version + 1), text)
             except FileExistsError as error:
                 raise StaleStoreError(f"{self.root} has changed; open it again") from error
+            before = self.contents
             self.contents, self.counters, self.progress = contents, counters, progress
             self.version += 1
+            self._update_views(before)
+
+    def _update_views(self, before: Mapping[str, Contents]) -> None:
+        viewable = self._keeps_views and all(name in self for name in VIEWED_TABLES)
+        if viewable and any(self.contents[name] != before.get(name) for name in VIEWED_TABLES):
+            define_views(self.spark, self)
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
@@ -238,20 +294,24 @@ class Change:
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add `rows` to a table, which need not exist yet.
 
-        Stored rows are rewritten only to compact a partition that many appends have fragmented, or
-        once, to give a table the layout that it lacked.
+        Stored rows are rewritten only to compact what many appends have fragmented, or once, to give a
+        table the layout that it lacked. A table without partitions merges the smaller half of its folders.
         """
-        stored = self.store.contents.get(name)
+        store, stored = self.store, self.store.contents.get(name)
         if not stored:
             self._add(name, rows, layout, {})
             return
-        pieces = Counter(filter(None, stored.folders.values()))
-        fragmented = [part for part, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION]
+        fragmented = store.fragmented(name)
         if fragmented or (layout and not stored.layout):
-            rewritten = self.store.read(name, fragmented)
+            rewritten = store.read(name, fragmented)
             self.replace(name, rewritten.unionByName(rows), stored.layout or layout, fragmented)
-        else:
-            self._add(name, rows.to(StructType.fromDDL(stored.schema)), stored.layout, stored.folders)
+            return
+        rows, kept = rows.to(StructType.fromDDL(stored.schema)), stored.folders
+        if not stored.layout and len(kept) >= MAX_FOLDERS_PER_PARTITION:
+            merged = sorted(kept, key=store.files.size)[: len(kept) // 2]
+            rows = store.spark.read.load(merged, stored.format, stored.schema).unionByName(rows)
+            rows, kept = rows.hint("rebalance"), {path: None for path in kept if path not in merged}
+        self._add(name, rows, stored.layout, kept)
 
     def replace_annotated(self, table: Table, rows: DataFrame, annotated_name: str) -> None:
         """Replace a table by rows with extra columns, which show only under `annotated_name`."""
@@ -282,13 +342,16 @@ class Change:
         self._plan(table.name, write)
 
     def take(self, table: Table, source: Source) -> None:
-        """Take a table from `source` as it stands. A delivery's files are referred to, not copied."""
+        """Take a table from `source` as it stands.
+
+        A lasting store copies it. One in scratch space ends with the run, and refers to a delivery's files.
+        """
         spark = self.store.spark
 
         def write() -> dict[str, Contents]:
             rows = read_verified(spark, source, table)
             self.move_sequence_past(table, rows)
-            if isinstance(source, Mapping):
+            if self.store.lasting or isinstance(source, Mapping):
                 folders = self._write(table.name, rows)
             else:
                 folders = {FileSystem(spark, str(source)).qualified(table_path(source, table)): None}
@@ -306,7 +369,7 @@ class Change:
         """Replace a table by JSON lines."""
 
         def write() -> dict[str, Contents]:
-            folder = self._new_folder(name)
+            folder = self.store.new_folder(name)
             rows.write.json(folder, ignoreNullFields=False)
             return {name: Contents(_schema_of(name, rows), {folder: None}, format="json")}
 
@@ -315,7 +378,8 @@ class Change:
     def move_sequence_past(self, table: Table, rows: DataFrame) -> None:
         """Make sure that the table's sequence, if it has one, never hands out a key of `rows`."""
         if table.has_sequence:
-            highest = rows.agg(F.max(table.key)).collect()[0][0]
+            reachable = rows.where(self.store.within_reach(table, F.col(table.key)))
+            highest = reachable.agg(F.max(table.key)).collect()[0][0]
             self.counters[table.name] = self.store.next_id(table, above=highest)
 
     def run(self) -> dict[str, Contents]:
@@ -345,16 +409,13 @@ class Change:
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None = None
     ) -> dict[str, str | None]:
-        folder = self._new_folder(name)
+        folder = self.store.new_folder(name)
         rows.write.parquet(folder, partitionBy=partition_by)
         if not partition_by:
             return {folder: None}
         parts = self.store.files.matching(f"{folder}/{partition_by}=*")
         return {part: part.rpartition("=")[2] for part in parts}
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.store.root}/tables/{name}/{uuid.uuid4().hex}"
-
 
 def _schema_of(name: str, rows: DataFrame) -> str:
     if name in TABLES:
@@ -367,8 +428,7 @@ def open_store(
 ) -> Store:
     """The store at `root`, with any of `tables` that it lacks taken from `source` as they stand.
 
-    A delivery's files must then stay in place until a job rewrites the table. Audit tables start
-    empty. Each sequence starts above the ids that are in use.
+    Audit tables start empty. Each sequence starts above the ids that are in use.
     """
     store = Store(spark, root)
     if missing := [table for table in tables if table.name not in store]:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from earshot.plans.business_cases import CaseParameters, rebuild_and_report, run_business_cases
+from earshot.plans.device_upkeep import retire_device
 from earshot.reference_sql import reference_sql
 from earshot.reports import standard
 from earshot.schema import BUSINESS_TABLES
@@ -85,16 +86,26 @@ def test_a_run_stopped_at_the_update_audits_once(spark, ten_of_each, store_dir,
     assert len(finished) == 13 and all(reports[name] == finished[name] for name in finished)
 
 
+def test_a_finished_run_is_repeated_only_after_the_store_has_changed(spark, ten_of_each, store_dir):
+    def run():
+        return tuples(run_business_cases(spark, ten_of_each, store_dir, parameters=CHOSEN))[9:12]
+
+    assert run() == run() == [(10, 10, 10, 10, 0), (11, 1, 9, 9, 0), (12, 1, 9, 9, 1)]
+    retire_device(spark, ten_of_each, store_dir, "Device 5")
+    assert run() == [(10, 8, 8, 8, 1), (11, 0, 8, 8, 1), (12, 1, 8, 8, 2)]
+
+
 def test_a_stopped_rebuild_goes_on_and_a_second_one_gives_the_same(spark, sample, store_dir):
+    timed = CaseParameters(run_at=datetime(2026, 12, 3))
     with stopping_at_publish(store_dir, 4, published=True):
-        rebuild_and_report(spark, sample, store_dir)
+        rebuild_and_report(spark, sample, store_dir, parameters=timed)
     loaded_users = Store(spark, store_dir).folders("users")
-    report = rebuild_and_report(spark, sample, store_dir)
+    report = rebuild_and_report(spark, sample, store_dir, parameters=timed)
     assert_matches_sql(report, sample, reference_sql("plans", "rebuilt_model_counts"))
     first = Store(spark, store_dir)
     assert first.folders("users") == loaded_users
 
-    assert tuples(rebuild_and_report(spark, sample, store_dir)) == tuples(report)
+    assert tuples(rebuild_and_report(spark, sample, store_dir, parameters=timed)) == tuples(report)
     second = Store(spark, store_dir)
     assert second.folders("users") != loaded_users
     assert snapshot(second, second) == snapshot(first, first)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from earshot.analytics.accounts import USER_DOCUMENTS, export_user_documents
 from earshot.operators.frames import from_rows
 from earshot.plans.refresh import load_typed_table
-from earshot.schema import DEVICES
+from earshot.plans.statements import delete_where, update_where
+from earshot.schema import DEVICES, USERS
 from earshot.session import materialize, shared_folder, temporary_scratch
 from earshot.sources import store as store_module
-from earshot.sources.store import Layout, StaleStoreError, Store
+from earshot.sources.store import Layout, StaleStoreError, Store, open_store
 from earshot.sources.tables import SchemaError
 from tests.support import bag, settings, tuples, write_delivery
 
@@ -145,3 +147,44 @@ def test_temporary_scratch_removes_its_own_files_and_no_others(spark):
     with temporary_scratch(spark):
         inside = materialize(spark.range(3))
     assert exists(outside) and not exists(inside)
+
+
+def test_temporary_scratch_leaves_the_files_of_other_threads(spark):
+    with temporary_scratch(spark), ThreadPoolExecutor(1) as pool:
+        elsewhere = pool.submit(materialize, spark.range(3)).result()
+    assert elsewhere.count() == 3
+
+
+def test_a_named_store_owns_its_data(spark, tmp_path, store_dir):
+    open_store(spark, write_delivery(tmp_path, {"devices": [{"device_id": 1}]}), store_dir, [DEVICES])
+    write_delivery(tmp_path, {"devices": [{"device_id": 2}]})
+    assert tuples(Store(spark, store_dir)["devices"].select("device_id")) == [(1,)]
+
+
+def test_appends_compact_a_table_without_partitions_but_spare_its_bulk(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 4)
+    store = Store(spark, store_dir)
+    for size in (5000, 1, 1, 1, 1, 1, 1):
+        with store.change() as change:
+            change.append("numbers", spark.range(size))
+    assert store["numbers"].count() == 5006 and len(store.folders("numbers")) <= 4
+    assert Store(spark, store_dir, version=1).folders("numbers")[0] in store.folders("numbers")
+
+
+def test_views_follow_the_store_also_into_a_new_session(spark, tmp_path, store_dir):
+    def names(session):
+        both = "SELECT name FROM user_devices UNION ALL SELECT user_name FROM user_device_info"
+        return sorted(name for (name,) in session.sql(both).collect())
+
+    rows = [{"user_id": number, "device_id": number, "name": name} for number, name in enumerate("AB")]
+    store = open_store(
+        spark, write_delivery(tmp_path, {"users": rows, "devices": rows}), store_dir, [USERS, DEVICES]
+    )
+    assert names(spark) == list("AABB")
+    with store.change() as change:
+        update_where(change, USERS, F.col("name") == "A", {"name": F.lit("C")})
+    assert names(spark) == list("BBCC")
+    with store.change() as change:
+        delete_where(change, USERS, F.col("name") == "B")
+    Store(spark, store_dir, version=1)
+    assert names(spark) == names(Store(spark.newSession(), store_dir).spark) == list("CC")
