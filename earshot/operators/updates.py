@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.constraints import first_broken, flag_stored, row_rules
+from earshot.operators.joins import lookup, matching
 from earshot.operators.ordering import in_order, last_before, number_rows
 from earshot.schema import (
     DEVICE_UPDATES,
@@ -85,6 +86,26 @@ def judge_updates(table: Table, updates: DataFrame, tables: Mapping[str, DataFra
     return judged.select(*updates.columns, first_broken(rules).alias("reason"))
 
 
+def yielding_to(merged: DataFrame, table: Table, rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates, unable to undo any of the `merged` ones that was issued after them.
+
+    Where such a one has set a column, the late update assigns the value that the row has. So it still
+    counts and is audited, as an update that changes nothing.
+    """
+    columns, issued = assignable(table), F.struct(*UPDATE_ORDER)
+    newest = (
+        matching(merged, updates, table.key)
+        .groupBy(table.key)
+        .agg(*(F.max(F.when(assigns(name), issued)).alias(f"_set_{name}") for name in columns))
+        .join(rows.select(table.key, F.struct(*columns).alias("_stored")), table.key)
+    )
+    values = {
+        name: F.when(issued < F.col(f"_set_{name}"), F.col(f"_stored.{name}")).otherwise(F.col(name))
+        for name in columns
+    }
+    return lookup(updates, newest, table.key).withColumns(values).select(updates.columns)
+
+
 def apply_updates(table: Table, rows: DataFrame, updates: DataFrame, on: str) -> DataFrame:
     """The rows after all updates, matched by `on`: each column has its last assigned value.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.constraints import first_broken, flag_stored
-from earshot.plans.inserts import LEDGER, record_taken
+from earshot.plans.inserts import UPSERT, open_rows, record_taken
 from earshot.schema import DEVICE_COMMANDS, TABLES, USER_SKILLS, Table
 from earshot.session import materialize
 from earshot.sources.insert_feed import read_inserts, supplies, typed_rows
@@ -75,7 +75,7 @@ def _upsert(
     """Merge the feed rows not taken yet, one by one; those unusable or orphaned are quarantined."""
     parents = [TABLES[key.parent] for key in table.foreign_keys]
     store = open_store(spark, source, store_dir, [table, *parents])
-    rows = typed_rows(store.unseen(read_inserts(spark, source, table), LEDGER, "row_id"), table)
+    rows = typed_rows(open_rows(store, UPSERT, read_inserts(spark, source, table)), table)
     for key in table.foreign_keys:
         rows = flag_stored(rows, TABLES[key.parent], store[key.parent], key.name)
     orphaned = first_broken({key.name: ~F.col(key.name) for key in table.foreign_keys})
@@ -86,5 +86,5 @@ def _upsert(
     annotated = f"last_merge_of_{table.name}"
     with store.change() as change:
         change.replace_annotated(table, merged, annotated)
-        record_taken(change, judged)
+        record_taken(change, UPSERT, judged)
     return store[annotated]

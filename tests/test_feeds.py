@@ -1,5 +1,6 @@
 """What merging the feeds leaves in the store, and that no row of a feed takes effect twice."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -17,6 +18,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     records,
+    run_sql,
     snapshot,
     stopping_at_publish,
     tuples,
@@ -122,3 +124,55 @@ def test_a_sequence_goes_on_from_its_saved_id(spark, awkward, store_dir):
     assert len(first) == len(second) and not first & second
     highest = max(new_id for table, new_id in second if table == "users")
     assert Store(spark, store_dir).counters["users"] == highest + 1
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "statement", "log", "trail"),
+    [
+        (updates.apply_user_updates, "user_updates", "updated_users", "user_audit_log", "user_audit_trail"),
+        (
+            updates.apply_device_updates,
+            "device_updates",
+            "updated_devices",
+            "device_usage_audit",
+            "device_audit_trail",
+        ),
+    ],
+)
+def test_late_updates_lose_to_newer_ones(
+    spark, awkward, tmp_path, store_dir, job, feed, statement, log, trail
+):
+    tables, chance = awkward_tables(seed=1), random.Random(3)
+    for run in range(2):
+        job(
+            spark,
+            write_delivery(tmp_path / str(run), tables | {feed: chance.sample(tables[feed], 60)}),
+            store_dir,
+        )
+    assert_matches_sql(job(spark, awkward, store_dir), awkward, reference_sql("plans", statement))
+    audited = [(row[1], row[-1]) for row in tuples(Store(spark, store_dir)[log])]
+    assert bag(audited) == bag(
+        (row[1], row[-1]) for row in run_sql(awkward, reference_sql("plans", trail))[1]
+    )
+
+
+def test_reports_that_were_refused_as_inserts_are_still_merged(spark, sample, store_dir):
+    inserts.load_append(spark, sample, store_dir)
+    merged = upserts.upsert_device_command_counts(spark, sample, store_dir)
+    expected = run_sql(sample, reference_sql("plans", "merged_device_commands"))[1]
+    assert bag(row[:3] for row in tuples(merged)) == bag(row[:3] for row in expected)
+
+
+def test_an_append_after_a_merge_reports_only_its_own_verdicts(spark, tmp_path, store_dir):
+    feed = [
+        {"row_id": number, "batch_id": batch, "issued_at": datetime(2026, 6, 1), "table_name": "user_skills"}
+        | {"column_names": ["user_id", "skill_id"], "literals": ["1", skill]}
+        for number, (batch, skill) in enumerate([(1, "5"), (2, "6"), (2, "404")])
+    ]
+    tables = {"users": [{"user_id": 1}], "skills": [{"skill_id": 5}, {"skill_id": 6}], "insert_rows": feed}
+    delivery = write_delivery(tmp_path, tables)
+    merged = bag(upserts.upsert_user_skills(spark, delivery, store_dir).drop("outcome"))
+    assert tuples(inserts.load_append(spark, delivery, store_dir)) == [(2, 1, 1, 2, False)]
+    store = Store(spark, store_dir)
+    assert bag(store["user_skills"]) == merged and merged.total() == 2
+    assert len(store.folders("user_skills")) == len(store.folders("users")) == 1
