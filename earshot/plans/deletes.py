@@ -14,8 +14,7 @@ from earshot.functions.keys import row_key
 from earshot.functions.times import instant
 from earshot.operators.cascade import affected_tables, removals_by_step
 from earshot.operators.frames import count_rows, from_rows, union_all
-from earshot.operators.joins import unmatched
-from earshot.plans.statements import delete_keys
+from earshot.plans.statements import delete_keys, delete_where
 from earshot.schema import (
     BUSINESS_TABLES,
     ENTITY_TABLES,
@@ -83,10 +82,9 @@ def purge_expired_commands(
     tables = affected_tables([VOICE_COMMANDS])
     store = open_store(spark, source, store_dir, tables)
     before = {f"{table.name} before": store[table.name] for table in tables}
-    old = store[VOICE_COMMANDS.name].where(F.col("command_ts") < instant(retained_from))
-    expired = unmatched(old, read_requests(spark, source, HOLD, VOICE_COMMANDS), "command_id")
+    held = read_requests(spark, source, HOLD, VOICE_COMMANDS)
     with store.change() as change:
-        delete_keys(change, {VOICE_COMMANDS: expired})
+        delete_where(change, VOICE_COMMANDS, F.col("command_ts") < instant(retained_from), spared=held)
     counts = count_rows(before | {table.name: store[table.name] for table in tables})
     sizes = [(table.name, counts[f"{table.name} before"], counts[table.name]) for table in tables]
     return from_rows(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.frames import union_all
+from earshot.operators.joins import lookup
 from earshot.operators.ordering import number_groups
 from earshot.schema import AUDIT_TABLES, BUSINESS_TABLES, ENTITY_TABLES, INTERACTIONS, Table
 from earshot.sources.store import Store
@@ -37,7 +38,7 @@ def renumber_keys(spark: SparkSession, source: Source, store_dir: str | None = N
     store = Store(spark, store_dir)
     with store.change(from_scratch=True) as change:
         for table in BUSINESS_TABLES:
-            change.replace(table.name, _renumbered(table, tables[table.name], maps))
+            change.replace(table.name, renumbered(table, tables[table.name], maps))
         for table in ENTITY_TABLES:
             change.replace(key_map_of(table), maps[table.name])
         for table in AUDIT_TABLES:
@@ -49,12 +50,14 @@ def renumber_keys(spark: SparkSession, source: Source, store_dir: str | None = N
     return interactions.select("old_interaction_id", *INTERACTIONS.columns)
 
 
-def _renumbered(table: Table, rows: DataFrame, maps: Mapping[str, DataFrame]) -> DataFrame:
-    mapped_by = {key.column: key.parent for key in table.foreign_keys}
+def renumbered(table: Table, rows: DataFrame, maps: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with every key replaced through its table's map of (old_id, new_id)."""
     if table.has_sequence:
-        # The table's own key comes first, as dropping the copies has just partitioned by it.
-        rows, mapped_by = rows.dropDuplicates([table.key]), {table.key: table.name} | mapped_by
-    for column, name in mapped_by.items():
-        rows = rows.join(maps[name].toDF(column, "new_id"), column, "left")
-        rows = rows.withColumn(column, F.col("new_id")).select(table.columns)
+        # The table's own key cannot be hot, and dropping the copies has just partitioned by it.
+        own = maps[table.name].toDF(table.key, "new_id")
+        rows = rows.dropDuplicates([table.key]).join(own, table.key, "left")
+        rows = rows.withColumn(table.key, F.col("new_id")).select(table.columns)
+    for key in table.foreign_keys:
+        rows = lookup(rows, maps[key.parent].toDF(key.column, "new_id"), key.column)
+        rows = rows.withColumn(key.column, F.col("new_id")).select(table.columns)
     return rows

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from earshot.analytics import accounts, conversation, devices, growth, history, service, skills
 from earshot.jobs import JOBS
+from earshot.operators.cascade import Cascade
+from earshot.operators.claims import stored_addresses
 from earshot.operators.joins import flag_known, lookup, matching, unmatched
+from earshot.plans.refresh import screen
+from earshot.plans.renumber import renumbered
 from earshot.plans.updates import audit_device_usage
 from earshot.quality import consistency, violations
 from earshot.reference_sql import reference_sql
 from earshot.reports import standard
-from earshot.schema import BUSINESS_TABLES
-from earshot.sources.tables import read_table
+from earshot.schema import BUSINESS_TABLES, DEVICE_COMMANDS, DEVICES, INTERACTIONS, VOICE_COMMANDS
+from earshot.sources.tables import read_business_tables, read_table
 from tests.support import assert_matches_sql, settings
 
 SPLIT_EAGERLY = {
@@ -135,6 +139,35 @@ def test_jobs_split_a_key_that_holds_a_third_of_the_rows(scattered, lopsided, jo
         assert "skew=true" in final_plan_of(job(scattered, lopsided))
 
 
+def test_cascades_and_renumbering_split_a_hot_foreign_key(scattered, lopsided):
+    tables = read_business_tables(scattered, lopsided)
+    cascade = Cascade(tables, {VOICE_COMMANDS: tables["voice_commands"].where("command_id % 7 = 0")})
+    maps = {
+        table.name: tables[table.name].select(table.key, table.key) for table in (DEVICES, VOICE_COMMANDS)
+    }
+    with settings(scattered, SPLIT_EAGERLY):
+        assert "skew=true" in final_plan_of(cascade.remaining(DEVICE_COMMANDS))
+        assert "skew=true" in final_plan_of(renumbered(DEVICE_COMMANDS, tables["device_commands"], maps))
+
+
+def test_a_load_shuffles_only_the_rows_of_contested_keys(spark, data_dir):
+    """The threshold is below the size of the large parents, so only the suspect keys can be broadcast."""
+    tables = read_business_tables(spark, str(data_dir / "sf0.1"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        screened = screen(INTERACTIONS, tables["interactions"], tables)
+        plan = plan_of(screened)
+    assert "SortMergeJoin" not in plan
+    assert plan.index("isnull(contested") < plan.index("Window") < plan.index("Exchange hash")
+
+
+def test_inserts_read_only_their_own_tables_and_join_on_typed_keys(spark, sample):
+    tables = read_business_tables(spark, sample)
+    new = spark.range(3).selectExpr("id AS device_id", "id AS user_id")
+    plan = plan_of(stored_addresses(tables, new, [DEVICES]))
+    assert plan.count("FileScan") == 2
+    assert sorted(re.findall(r"Join \[(\w+)#\d+L\]", plan)) == ["device_id", "user_id"]
+
+
 def test_numbered_results_survive_the_loss_of_shuffle_output(scattered, awkward):
     tracker = scattered.sparkContext._jsc.sc().env().mapOutputTracker()
     executor = scattered.conf.get("spark.executor.id")
