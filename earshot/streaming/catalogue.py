@@ -1,7 +1,7 @@
 """Live copies of the devices and skills tables, kept current from streams of their use.
 
 Both are laid out in hash buckets of their key, so a small micro-batch rewrites few rows. The number
-of buckets is fixed by the first run; on a cluster, choose it so that a bucket is about one file.
+of buckets is fixed by the first run, from the size of the table unless `buckets` gives it.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from earshot.operators.updates import UPDATE_ORDER, assigns, judge_updates
 from earshot.schema import DEVICE_UPDATES, DEVICES, INTERACTIONS, SKILLS, USERS
 from earshot.sources.store import Change, Store
 from earshot.sources.tables import read_table, stream_table
-from earshot.streaming.runner import Pace, by_hash, by_week, first_deliveries, run_stream, touched
+from earshot.streaming.runner import Pace, by_hash, by_week, first_deliveries, run_stream
 
 LIVE_DEVICES = "live_devices"
 LIVE_SKILLS = "live_skills"
-BUCKETS = 16
+ROWS_PER_BUCKET = 50_000
+BUCKET_RANGE = (4, 1 << 15)
 
 
 def stream_device_last_used(
@@ -25,7 +26,7 @@ def stream_device_last_used(
     source: str,
     store_dir: str | None = None,
     pace: Pace = Pace(),
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each device's last-used time current, without letting a late update undo a newer one."""
     store = Store(spark, store_dir)
@@ -65,7 +66,7 @@ def stream_skill_launch_counts(
     source: str,
     store_dir: str | None = None,
     pace: Pace = Pace(),
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep each skill's launch count current, counting every interaction exactly once."""
     store = Store(spark, store_dir)
@@ -95,15 +96,17 @@ def stream_skill_launch_counts(
     return store[LIVE_SKILLS].select("skill_id", "new_launches", "launch_count", "last_launch_date")
 
 
-def _start(store: Store, table: str, rows: DataFrame, key: str, buckets: int) -> None:
+def _start(store: Store, table: str, rows: DataFrame, key: str, buckets: int | None) -> None:
     if table not in store:
+        fewest, most = BUCKET_RANGE
+        buckets = buckets or min(max(rows.count() // ROWS_PER_BUCKET, fewest), most)
         with store.change() as change:
             change.replace(table, rows, by_hash(key, buckets))
 
 
 def _update(change: Change, table: str, news: DataFrame, key: str, values: dict[str, Column]) -> None:
     """Set `values` in the buckets that `news` touches; for a row without news, its columns are null."""
-    buckets = touched(change.store, table, news)
+    buckets = change.store.partitions_of(table, news)
     rows = change.store.read(table, buckets)
     updated = rows.join(news, key, "left").withColumns(values).select(rows.columns)
     change.replace(table, updated, partitions=buckets)

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import day_of
 from earshot.operators.frames import union_all
-from earshot.operators.joins import unmatched
+from earshot.operators.joins import matching, unmatched
 from earshot.schema import INTERACTIONS, VOICE_COMMANDS
+from earshot.session import materialize
 from earshot.sources.store import Change, Store
 from earshot.sources.tables import stream_table
 from earshot.streaming.runner import (
     Pace,
+    by_day,
     by_week,
     first_deliveries,
+    revise,
     run_stream,
     stored_or_empty,
-    touched,
-    with_stored,
 )
 
 HANDLING = "command_handling"
@@ -50,7 +51,7 @@ def stream_command_interaction_join(
 
 
 def _rematch(change: Change, batch: DataFrame) -> None:
-    """Join anew the weeks of commands that a new row of either side can belong to."""
+    """Match anew the commands that are new, or that a new interaction can belong to."""
     store = change.store
     spoken = batch.select(*_COMMAND).dropna(subset="command_ts")
     handled = batch.drop("user_id", "command_ts").dropna(subset="interaction_date")
@@ -59,16 +60,25 @@ def _rematch(change: Change, batch: DataFrame) -> None:
         change, _INTERACTIONS, handled, "interaction_id", by_week("interaction_date")
     )
 
-    possible_days = f"explode(array(interaction_date, interaction_date - {MAX_DELAY_DAYS}))"
-    days = commands.select(day_of("command_ts")).union(interactions.selectExpr(possible_days))
-    weeks = touched(store, HANDLING, days.toDF("command_ts"))
-    commands = with_stored(store, _COMMANDS, commands, weeks)
-    # The interactions of a week's last commands can fall into the next week.
-    reach = days.toDF("day").selectExpr("explode(array(day, day + 7)) AS interaction_date")
-    interactions = with_stored(store, _INTERACTIONS, interactions, touched(store, _INTERACTIONS, reach))
+    outdated = None
+    if HANDLING in store:
+        earlier = _days_from(interactions, F.col("interaction_date") - MAX_DELAY_DAYS, "command_ts")
+        known = store.read(_COMMANDS, store.partitions_of(_COMMANDS, earlier))
+        commands = materialize(commands.unionByName(matching(known, interactions, "command_id")))
+        later = _days_from(commands, day_of("command_ts"), "interaction_date")
+        known = store.read(_INTERACTIONS, store.partitions_of(_INTERACTIONS, later))
+        interactions = interactions.unionByName(matching(known, commands, "command_id"))
+        paired = store.read(HANDLING, store.partitions_of(HANDLING, commands))
+        outdated = matching(paired, commands, "command_id")
 
     delay = F.datediff("interaction_date", day_of("command_ts"))
     # An outer join could not split a command with very many interactions; an inner one can.
     matches = commands.join(interactions, "command_id").where(delay.between(0, MAX_DELAY_DAYS))
     pairs = union_all([matches, unmatched(commands, matches, "command_id")])
-    change.replace(HANDLING, pairs.select(*_COMMAND, *_INTERACTION), by_week("command_ts"), weeks)
+    revise(change, HANDLING, outdated, pairs.select(*_COMMAND, *_INTERACTION), by_day("command_ts"))
+
+
+def _days_from(rows: DataFrame, first: Column, name: str) -> DataFrame:
+    """For each row, the days from `first` to the longest delay after it."""
+    days = F.array(*(first + delay for delay in range(MAX_DELAY_DAYS + 1)))
+    return rows.select(F.explode(days).alias(name))

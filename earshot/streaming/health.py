@@ -13,13 +13,13 @@ from earshot.sources.store import Change, Store
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.runner import (
     Pace,
+    by_day,
     by_week,
     first_deliveries,
     merge_into,
+    revise,
     run_stream,
     stored_or_empty,
-    touched,
-    with_stored,
 )
 
 HOURLY_HEALTH = "hourly_health"
@@ -87,30 +87,31 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a user has three failures within a sliding ten-minute window.
 
-    Only alerts and the commands themselves are stored. A micro-batch counts anew the windows of the
-    users it brings, around the times it brings.
+    Only alerts and the commands themselves are stored. A micro-batch counts anew just those windows of
+    a user in which one of its commands lies.
     """
     store, seen = Store(spark, store_dir), f"{FAILURE_ALERTS}_commands"
-    window = F.window(
-        "command_ts", f"{ALERT_WINDOW_MINUTES} minutes", f"{ALERT_SLIDE_MINUTES} minutes"
-    )
+    key = ["user_id", "window_start"]
+
+    def in_windows(commands: DataFrame) -> DataFrame:
+        window = F.window("command_ts", f"{ALERT_WINDOW_MINUTES} minutes", f"{ALERT_SLIDE_MINUTES} minutes")
+        return commands.select("user_id", window.start.alias("window_start"), "failed")
 
     def recount(change: Change, batch: DataFrame) -> None:
         fresh = first_deliveries(change, seen, batch, "command_id", by_week("command_ts"))
-        reach = [F.col("command_ts") + minutes(side * ALERT_WINDOW_MINUTES) for side in (-1, 1)]
-        weeks = touched(store, seen, fresh.select(F.explode(F.array(*reach)).alias("command_ts")))
-        commands = fresh
-        if seen in store:
-            commands = fresh.unionByName(matching(store.read(seen, weeks), fresh, "user_id"))
+        counted, outdated = in_windows(fresh), None
+        if FAILURE_ALERTS in store:
+            days = store.partitions_of(FAILURE_ALERTS, counted)
+            outdated = matching(store.read(FAILURE_ALERTS, days), counted, key)
+            reach = [F.col("command_ts") + minutes(side * ALERT_WINDOW_MINUTES) for side in (-1, 1)]
+            weeks = store.partitions_of(seen, fresh.select(F.explode(F.array(*reach)).alias("command_ts")))
+            counted = counted.union(matching(in_windows(store.read(seen, weeks)), counted, key))
         alerts = (
-            commands.groupBy("user_id", window.start.alias("window_start"))
+            counted.groupBy(key)
             .agg(F.count("*").alias("n_commands"), F.count_if("failed").alias("n_failed"))
             .where(F.col("n_failed") >= ALERT_FAILURES)
         )
-        # Counts only grow, so the greater one is right, also for a window cut off by `weeks`.
-        merged = with_stored(store, FAILURE_ALERTS, alerts, weeks).groupBy("user_id", "window_start")
-        latest = merged.agg(*(F.max(name).alias(name) for name in ("n_commands", "n_failed")))
-        change.replace(FAILURE_ALERTS, latest, by_week("window_start"), weeks)
+        revise(change, FAILURE_ALERTS, outdated, alerts, by_day("window_start"))
 
     run_stream(store, FAILURE_ALERTS, stream_outcomes(spark, source, pace), recount, pace)
     return stored_or_empty(store, FAILURE_ALERTS, _ALERTS)

@@ -13,10 +13,11 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.operators.frames import from_rows
 from earshot.operators.joins import matching
-from earshot.session import materialize
+from earshot.session import materialize, temporary_scratch
 from earshot.sources.store import Change, Layout, Store
 
 
@@ -58,7 +59,8 @@ def run_stream(
 
     Spark's checkpoint knows which files make up a batch, and repeats the last batch after a stop.
     The store knows whether that batch was published. It also names the checkpoint, so after a full
-    refresh, which drops the stream's tables, the stream starts over.
+    refresh, which drops the stream's tables, the stream starts over. A batch's scratch files go as soon
+    as it is published.
     """
     checkpoint_id, last_batch = f"checkpoint_of_{name}", f"last_batch_of_{name}"
     if checkpoint_id not in store.progress:
@@ -70,7 +72,7 @@ def run_stream(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > store.progress.get(last_batch, -1):
-            with store.change() as change:
+            with temporary_scratch(store.spark), store.change() as change:
                 step(change, batch)
                 change.progress[last_batch] = number
 
@@ -79,19 +81,6 @@ def run_stream(
     writer.start(queryName=f"{name} into {store.root}", checkpointLocation=checkpoint).awaitTermination()
 
 
-def touched(store: Store, table: str, rows: DataFrame) -> list[str] | None:
-    """The partitions of a stored table into which `rows` fall; None if it has no partitions yet."""
-    layout = store.contents[table].layout if table in store else None
-    return layout and [row[0] for row in rows.selectExpr(layout.label).distinct().collect()]
-
-
-def with_stored(
-    store: Store, table: str, rows: DataFrame, partitions: Collection[str] | None
-) -> DataFrame:
-    """`rows` together with what the given partitions of a table hold, if it exists yet."""
-    return rows.unionByName(store.read(table, partitions)) if table in store else rows
-
-
 def not_in(store: Store, tables: Collection[str], rows: DataFrame, key: str) -> DataFrame:
     """One copy of each row whose key none of the tables has.
 
@@ -101,7 +90,7 @@ def not_in(store: Store, tables: Collection[str], rows: DataFrame, key: str) ->
     fresh = rows.distinct()
     for table in tables:
         if table in store:
-            stored = matching(store.read(table, touched(store, table, rows)), rows, key)
+            stored = matching(store.read(table, store.partitions_of(table, rows)), rows, key)
             fresh = fresh.join(stored, key, "left_anti")
     return fresh.select(rows.columns)
 
@@ -121,9 +110,32 @@ def merge_into(
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Rewrite the partitions into which `rows` fall as `combine` of their old rows and the new."""
-    partitions = touched(change.store, table, rows)
-    combined = combine(with_stored(change.store, table, rows, partitions))
-    change.replace(table, combined, layout, partitions)
+    partitions = change.store.partitions_of(table, rows)
+    if table in change.store:
+        rows = rows.unionByName(change.store.read(table, partitions))
+    change.replace(table, combine(rows), layout, partitions)
+
+
+def revise(
+    change: Change, table: str, outdated: DataFrame | None, current: DataFrame, layout: Layout
+) -> None:
+    """Put the `current` rows in the place of the stored `outdated` ones. A new table has none.
+
+    Rows that come out the same stay where they are. Only the partitions that lose a row are rewritten;
+    all others just gain a folder.
+    """
+    if outdated is None:
+        change.replace(table, current, layout)
+        return
+    store, columns = change.store, current.columns
+    sides = current.withColumn("_gain", F.lit(1)).unionByName(outdated.withColumn("_gain", F.lit(-1)))
+    changes = materialize(sides.groupBy(columns).agg(F.sum("_gain").alias("_gain")).where("_gain != 0"))
+    lost, gained = (changes.where(side).select(columns) for side in ("_gain < 0", "_gain > 0"))
+    partitions = [*store.partitions_of(table, lost), *store.fragmented(table)]
+    whole = F.struct(*columns)
+    stored = store.read(table, partitions)
+    kept = stored.join(lost.select(whole.alias("_lost")), whole == F.col("_lost"), "left_anti")
+    change.replace(table, kept.unionByName(gained), partitions=partitions)
 
 
 def stored_or_empty(store: Store, table: str, ddl: str) -> DataFrame:

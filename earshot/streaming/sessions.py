@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import floor_time, minutes
+from earshot.operators.joins import matching
 from earshot.sources.store import Change, Store
 from earshot.streaming.health import stream_outcomes
 from earshot.streaming.runner import (
     Pace,
+    by_day,
     by_week,
     first_deliveries,
+    revise,
     run_stream,
     stored_or_empty,
-    touched,
-    with_stored,
 )
 
 SESSIONS = "command_sessions"
@@ -32,8 +33,8 @@ def stream_command_sessions(
 ) -> DataFrame:
     """Group each user's commands into sessions that end after more than 30 silent minutes.
 
-    A late command may extend a stored session or join two. Sessions are laid out by their end, and
-    one that ended more than the gap before every new command is not read again.
+    A late command may extend a stored session or join two. Only the sessions of a batch's own users are
+    formed anew, and one that ended more than the gap before every new command is not read again.
     """
     store = Store(spark, store_dir)
 
@@ -41,11 +42,14 @@ def stream_command_sessions(
         fresh = first_deliveries(
             change, f"{SESSIONS}_commands", batch, "command_id", by_week("command_ts")
         )
-        reach = fresh.select((F.col("command_ts") - minutes(GAP_MINUTES)).alias("session_end"))
-        if weeks := touched(store, SESSIONS, reach):
-            weeks = [week for week in store.partitions(SESSIONS) if week >= min(weeks)]
-        spans = with_stored(store, SESSIONS, _fragments(fresh), weeks)
-        change.replace(SESSIONS, _joined(spans), by_week("session_end"), weeks)
+        spans, outdated = _fragments(fresh), None
+        if SESSIONS in store:
+            reach = fresh.select((F.col("command_ts") - minutes(GAP_MINUTES)).alias("session_end"))
+            if days := store.partitions_of(SESSIONS, reach):
+                days = [day for day in store.partitions(SESSIONS) if day >= min(days)]
+            outdated = matching(store.read(SESSIONS, days), fresh, "user_id")
+            spans = spans.unionByName(outdated)
+        revise(change, SESSIONS, outdated, _joined(spans), by_day("session_end"))
 
     run_stream(store, SESSIONS, stream_outcomes(spark, source, pace), extend, pace)
     return stored_or_empty(store, SESSIONS, _COLUMNS)
