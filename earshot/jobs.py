@@ -19,9 +19,13 @@ from earshot.analytics import (
 from earshot.models import commands, forecast, recommend, topics, users
 from earshot.plans import (
     business_cases,
+    conditions,
     deletes,
     device_upkeep,
+    erasure,
     inserts,
+    key_changes,
+    merges,
     refresh,
     renumber,
     replay,
@@ -29,7 +33,7 @@ from earshot.plans import (
     updates,
     upserts,
 )
-from earshot.quality import consistency, gate, violations
+from earshot.quality import consistency, differences, gate, violations
 from earshot.reports import standard, views
 from earshot.streaming import catalogue, handling, health, ingest, sessions
 
@@ -60,6 +64,11 @@ JOBS: tuple[Job, ...] = (
     deletes.delete_set_null,
     deletes.delete_all_rows,
     deletes.purge_expired_commands,
+    conditions.update_by_condition,
+    conditions.delete_by_condition,
+    erasure.erase_deleted_users,
+    merges.merge_duplicate_accounts,
+    key_changes.apply_key_changes,
     renumber.renumber_keys,
     replay.replay_statement_log,
     views.user_devices,
@@ -86,6 +95,7 @@ JOBS: tuple[Job, ...] = (
     violations.check_key_update,
     consistency.check_owner_consistency,
     consistency.reconcile_skill_links,
+    differences.diff_store_versions,
     devices.top_model_per_location,
     devices.top_commands_by_device_model,
     devices.user_device_engagement,

@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include: (?:(\w+)\.)?(\w+)$", re.MULTILINE)
 
 
 def reference_sql(package: str, name: str) -> str:
     """The statement in `<package>/sql/<name>.sql`, with its `-- include:` lines filled in."""
     text = (files("earshot") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda line: reference_sql(package, line[1]), text)
+    return _INCLUDE.sub(lambda line: reference_sql(line[1] or package, line[2]), text)
