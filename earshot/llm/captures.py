@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, matching, unmatched
 from earshot.session import materialize
 
 _ANSWERS = ("response", "revisit", "resource")
@@ -37,7 +37,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     responses = parts.where(kind.isin(*_ANSWERS)).select(
         F.col("record_id").alias("capture_id"), F.col("record").alias("response")
     )
-    captures = _with_originals(responses).dropDuplicates(["capture_id"]).join(companions, "capture_id", "full")
+    responses = _with_originals(responses).dropDuplicates(["capture_id"])
+    captures = responses.join(companions, "capture_id", "full")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata"))
     return captures.select("capture_id", "response", *lists, "original")
 
@@ -63,7 +64,7 @@ def _memberships(parts: DataFrame) -> DataFrame:
         .distinct()
     )
     direct = links.where("rank = 0").select("record_id", F.col("parent").alias("capture_id"))
-    via_request = lookup(links.where("rank = 1"), direct.select("record_id").distinct(), "record_id", "left_anti")
+    via_request = unmatched(links.where("rank = 1"), direct, "record_id")
     followed = lookup(via_request, direct.withColumnRenamed("record_id", "parent"), "parent")
     return direct.union(followed.select("record_id", F.coalesce("capture_id", "parent")))
 
@@ -73,7 +74,7 @@ def _with_originals(responses: DataFrame) -> DataFrame:
     refers = F.col("response.refers_to").isNotNull()
     revisits = responses.where(refers).withColumn("original_id", F.col("response.refers_to"))
     stored = responses.where(~refers).toDF("original_id", "original")
-    cited = lookup(stored, revisits.select("original_id").distinct(), "original_id", "left_semi")
+    cited = matching(stored, revisits, "original_id")
     resolved = lookup(revisits, cited.dropDuplicates(["original_id"]), "original_id").drop("original_id")
     return responses.where(~refers).unionByName(resolved, allowMissingColumns=True)
 
@@ -81,5 +82,9 @@ def _with_originals(responses: DataFrame) -> DataFrame:
 def _gathered(kind: str) -> Column:
     """A capture's records of one type, in the order of their ids, and each id once."""
     own = F.when(F.col("record_type") == kind, F.struct("record_id", "record"))
-    records = F.sort_array(F.collect_set(own))["record"]
-    return F.filter(records, lambda one, place: ~one["record_id"].eqNullSafe(F.get(records, place - 1)["record_id"]))
+    entries = F.sort_array(F.collect_set(own))
+
+    def is_first(entry: Column, place: Column) -> Column:
+        return ~entry["record_id"].eqNullSafe(F.get(entries, place - 1)["record_id"])
+
+    return F.filter(entries, is_first)["record"]

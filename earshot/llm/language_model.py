@@ -170,7 +170,8 @@ def _train_wave(passages: DataFrame, network: Gru, schedule: Schedule) -> Gru:
         own = Gru(network.shape, network.parameters)
         own.train(symbols, schedule.window, schedule.updates, schedule.rate)
         places = np.arange(len(own.parameters))
-        return pa.table({"place": places, "value": own.parameters, "tokens": np.full_like(places, len(symbols))})
+        tokens = np.full_like(places, len(symbols))
+        return pa.table({"place": places, "value": own.parameters, "tokens": tokens})
 
     trained = passages.groupBy("shard").applyInArrow(train_shard, "place bigint, value float, tokens bigint")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")

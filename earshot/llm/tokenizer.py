@@ -31,7 +31,7 @@ _WORD_END = byte_classes(rb"[0-9A-Za-z]").astype(bool)
 _SPACE, _PUNCTUATION = 1, 2
 _CUT_BYTES = byte_classes(rb"[ \n]", rb"[.,;:!?]")
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = "It's a  test of\n 12 spaced words, in New York \u00e9t\u00e9 \u4e2d\u6587 and so on.\n\nAt 3.5: end! "
+_PROBE = "It's a  test of\n 12 words, in New York \u00e9t\u00e9 \u4e2d\u6587 and so on.\n\nAt 3.5: end! "
 _MEMO_BYTES = 32 << 20
 _CALLS_AT_ONCE = 1 << 14
 
@@ -82,7 +82,8 @@ class FragmentTokenizer:
         if any(one.lstrip or one.rstrip or re.search(r"^\w|\s\w|\w[.,;:!?]", one.content) for one in added):
             return False
         expected = self._library.encode(_PROBE, add_special_tokens=False).ids
-        return self._library.pre_tokenizer is not None and self.encode(pa.array([_PROBE]))[0].tolist() == expected
+        splits = self._library.pre_tokenizer is not None
+        return splits and self.encode(pa.array([_PROBE]))[0].tolist() == expected
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -101,7 +102,8 @@ class FragmentTokenizer:
         spellings = {letter: "".join(self._split(letter)) for letter in _LETTERS}
         spellings[" "] = "".join(self._split(" a")).removesuffix(spellings["a"])
         table = str.maketrans(spellings)
-        return table if all(self._split(one) == [one.translate(table)] for one in (_LETTERS, f" {_LETTERS}")) else None
+        whole = all(self._split(word) == [word.translate(table)] for word in (_LETTERS, f" {_LETTERS}"))
+        return table if whole else None
 
     def _split(self, text: str) -> list[str]:
         normalizer = self._library.normalizer

@@ -223,7 +223,8 @@ def _describe(header: dict[str, list[str]], block: bytes) -> dict[str, Any]:
     if content_type.startswith("application/http"):
         head, *body = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
         first, _, rest = head.partition(b"\n")
-        start_line, fields, payload = first.decode(errors="replace").rstrip(), _named_fields(rest), b"".join(body)
+        start_line = first.decode(errors="replace").rstrip()
+        fields, payload = _named_fields(rest), b"".join(body)
     elif content_type.startswith("application/warc-fields"):
         fields, payload = _named_fields(block), b""
     return {

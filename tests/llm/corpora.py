@@ -72,7 +72,9 @@ def odd_documents() -> list[Document]:
     ]
 
 
-def corpus_of(spark: SparkSession, rows: Iterable[Sequence], ddl: str = "doc_id bigint, text string") -> DataFrame:
+def corpus_of(
+    spark: SparkSession, rows: Iterable[Sequence], ddl: str = "doc_id bigint, text string"
+) -> DataFrame:
     """The rows in three partitions, with extra columns under clashing names."""
     return from_rows(spark, rows, ddl).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 

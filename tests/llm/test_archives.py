@@ -32,8 +32,8 @@ PAGES = [
 
 def record(kind, name, *names, block=b"", more=""):
     links = "".join(f"WARC-Concurrent-To: <urn:{other}>\r\n" for other in names)
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\n{links}{more}Content-Length: {len(block)}"
-    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\n{links}{more}"
+    return head.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
 
 
 def test_payloads_survive_the_round_trip(scattered, tmp_path):
@@ -68,7 +68,10 @@ def test_the_report_matches_its_sql(spark, sample):
 
 
 def test_transactions_are_assembled_across_files_and_link_directions(scattered, tmp_path):
-    http = {"block": b"HTTP/1.1 200 OK\r\nX-Long: one\r\n two\r\n\r\nbody", "more": "Content-Type: application/http\r\n"}
+    http = {
+        "block": b"HTTP/1.1 200 OK\r\nX-Long: one\r\n two\r\n\r\nbody",
+        "more": "Content-Type: application/http\r\n",
+    }
     plain = [
         record("warcinfo", "info"),
         record("response", "a", "a-request", **http),
@@ -92,7 +95,8 @@ def test_transactions_are_assembled_across_files_and_link_directions(scattered,
         return [one.record_id.removeprefix("urn:") for one in records if one]
 
     captures = sorted(assemble_captures(read_records(scattered, str(tmp_path))).collect())
-    assert [[names([row.response, row.original]), names(row.requests), names(row.metadata)] for row in captures] == [
+    parts = [[[row.response, row.original], row.requests, row.metadata] for row in captures]
+    assert [list(map(names, capture)) for capture in parts] == [
         [["a"], ["a-request"], ["a-notes"]],
         [["b", "a"], ["b-request"], ["b-links", "b-notes"]],
         [["c"], [], []],

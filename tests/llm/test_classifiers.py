@@ -16,7 +16,9 @@ from tests.support import bag
 
 # Made-up examples: every fourth text is defaced with symbols and an invented insult.
 EXAMPLES = [
-    (number, prose(number, 80).replace(" ", "$$$ grobnik ", 0 if number % 4 else 20)) for number in range(100, 260)
+    (
+        number, prose(number, 80).replace(" ", "$$$ grobnik ", 0 if number % 4 else 20)
+    ) for number in range(100, 260)
 ]
 
 
@@ -49,11 +51,18 @@ def test_held_out_accuracy(spark, data_dir, query, column, folds, remainder, rec
     [(queries.quality_scores, queries.QUALITY_HOLDOUT), (queries.toxicity_scores, queries.TOXICITY_HOLDOUT)],
 )
 def test_scores_ignore_held_out_labels_other_columns_and_layout(spark, sample, tmp_path, query, holdout):
-    flipped = {name: F.when(holdout.column(), 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
-    queries.read_corpus_table(spark, sample, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = {
+        name: F.when(holdout.column(), 1 - F.col(name)).otherwise(F.col(name))
+        for name in ("quality", "toxic")
+    }
+    queries.read_corpus_table(spark, sample, "labels").withColumns(flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     docs = queries.read_corpus_table(spark, sample).select("doc_id", "text")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = ([row.score for row in sorted(query(spark, str(one)).collect())] for one in (sample, tmp_path))
+    before, after = (
+        [row.score for row in sorted(query(spark, str(one)).collect())] for one in (sample, tmp_path)
+    )
     assert after == pytest.approx(before, abs=1e-9)
 
 
@@ -80,12 +89,16 @@ def test_too_little_to_learn_from(spark, score, default):
     docs = corpus_of(spark, [(1, None), (2, ""), (3, "words")])
     assert score(corpus_of(spark, []), labels_of(spark, [(1, 0), (2, 1)])).collect() == []
     assert {row.score for row in score(docs, labels_of(spark, [])).collect()} == {default}
-    assert {row.score for row in score(docs, labels_of(spark, [(3, 1 - int(default))])).collect()} == {1 - default}
+    assert {
+        row.score for row in score(docs, labels_of(spark, [(3, 1 - int(default))])).collect()
+    } == {1 - default}
     assert score(docs, labels_of(spark, [(1, 0), (2, 1)])).where("score BETWEEN 0 AND 1").count() == 3
 
 
 def test_the_sample_keeps_within_both_bounds(spark):
-    sample = LabelledSample.draw(corpus_of(spark, EXAMPLES), defaced(spark, 1), SampleBound(rows=12, bytes=6000))
+    sample = LabelledSample.draw(
+        corpus_of(spark, EXAMPLES), defaced(spark, 1), SampleBound(rows=12, bytes=6000)
+    )
     sizes = sorted(sample.rows.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).collect())
     assert sample.population == (90, 30)
     assert sample.sizes == (sizes[0][1], sizes[1][1]) and sizes[0][1] == 12 > sizes[1][1]

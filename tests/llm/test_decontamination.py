@@ -66,7 +66,9 @@ def test_findings_equal_brute_force_however_the_benchmark_is_sharded(spark, shar
             row.item_ids,
             row.contaminated,
         )
-        for row in find_contamination(corpus_of(spark, ROWS), benchmark(spark), shard_bytes=shard_bytes).collect()
+        for row in find_contamination(
+            corpus_of(spark, ROWS), benchmark(spark), shard_bytes=shard_bytes
+        ).collect()
     ]
     assert bag(found) == bag((doc_id, *brute_force(text)) for doc_id, text in ROWS)
 
@@ -97,4 +99,6 @@ def test_empty_tables(spark):
 
 
 def test_the_report_matches_its_sql(spark, sample):
-    assert_matches_statement(queries.benchmark_contamination(spark, sample), sample, "benchmark_contamination")
+    assert_matches_statement(
+        queries.benchmark_contamination(spark, sample), sample, "benchmark_contamination"
+    )

@@ -20,11 +20,15 @@ SMALL = Architecture(classes=3, class_size=4, embedding=5, hidden=6)
 
 def baseline(rows, held_out):
     texts = [[*re.findall(r"[^\x20\x09-\x0D]+", lowered(text)), None] for _, text in rows]
-    counts = Counter(token for (doc_id, _), own in zip(rows, texts, strict=True) if not held_out(doc_id) for token in own)
+    counts = Counter(
+        token for (doc_id, _), own in zip(rows, texts, strict=True) if not held_out(doc_id) for token in own
+    )
     mass = counts.total() + 0.5 * (len(counts) + 1)
     for (doc_id, _), own in zip(rows, texts, strict=True):
         score = math.fsum(math.log10((counts[token] + 0.5) / mass) for token in own)
-        yield doc_id, held_out(doc_id), len(own), sum(token in counts for token in own), counts.total(), round(score, 4)
+        yield doc_id, held_out(doc_id), len(own), sum(
+            token in counts for token in own
+        ), counts.total(), round(score, 4)
 
 
 def rounded(scores):
@@ -83,7 +87,9 @@ def test_backpropagation_matches_finite_differences():
 def test_the_report_has_exact_counts_and_beats_them_on_held_out_text(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     scores = queries.language_model_scores(spark, folder).collect()
-    assert rounded(scores) == bag(baseline(sample_documents(folder), lambda one: zlib.crc32(b"%d" % one) % 5 == 1))
+    assert rounded(scores) == bag(
+        baseline(sample_documents(folder), lambda one: zlib.crc32(b"%d" % one) % 5 == 1)
+    )
     held_out = [row for row in scores if row.held_out]
     assert sum(row.score - row.base_score for row in held_out) > 0.1 * sum(row.n_tokens for row in held_out)
 
@@ -108,4 +114,6 @@ def test_averaged_shards_learn_that_a_text_keeps_to_its_language(spark):
 
 def test_nothing_to_train_on(spark):
     assert score_documents(corpus_of(spark, [])).collect() == []
-    assert bag(score_documents(corpus_of(spark, [(1, "a b")]), F.lit(True))) == bag([(1, True, 3, 0, 0, 0.0, 0.0)])
+    assert bag(score_documents(corpus_of(spark, [(1, "a b")]), F.lit(True))) == bag(
+        [(1, True, 3, 0, 0, 0.0, 0.0)]
+    )

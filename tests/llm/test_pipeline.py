@@ -11,14 +11,20 @@ QUESTION = prose(999, 40, prefix="q")
 CLEAN = [(number, prose(number, 900 if number == 1 else 150)) for number in range(1, 90)]
 # Made-up junk, an exact copy, a near copy, and a text that quotes the benchmark.
 JUNK = [(number, prose(number, 150).upper().replace(" ", "!! ")) for number in range(100, 130)]
-PLANTED = [(200, CLEAN[4][1].capitalize()), (201, CLEAN[0][1] + " ka"), (202, f"{prose(202, 150)} {QUESTION}")]
+PLANTED = [
+    (200, CLEAN[4][1].capitalize()),
+    (201, CLEAN[0][1] + " ka"),
+    (202, f"{prose(202, 150)} {QUESTION}"),
+]
 
 
 def write_tables(spark, folder, rows):
     corpus_of(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in CLEAN + JUNK]
     from_rows(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
-    from_rows(spark, [(1, QUESTION)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    from_rows(spark, [(1, QUESTION)], "item_id bigint, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

@@ -41,16 +41,24 @@ def brute_force(rows, rule):
                 if words >= rule.long_words or (words >= rule.min_words and len(run) >= rule.sentences):
                     removed.update(range(first, stop) if run in seen else ())
                     seen.add(run)
-        kept[doc_id] = [word for at, sentence in enumerate(sentences) if at not in removed for word in sentence]
+        kept[doc_id] = [
+            word for at, sentence in enumerate(sentences) if at not in removed for word in sentence
+        ]
     return kept
 
 
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 9), SpanRule(4, 12, 15)])
 def test_equals_brute_force_on_shuffled_sentences(scattered, rule):
     chance = random.Random(0)
-    stock = [" ".join(f"s{number}w{word}" for word in range(size)) + "." for number, size in enumerate([1, 2, 5, 9, 14, 31])]
+    stock = [
+        " ".join(f"s{number}w{word}" for word in range(size)) + "."
+        for number, size in enumerate([1, 2, 5, 9, 14, 31])
+    ]
     rows = [
-        (doc_id, "".join(one + chance.choice([" ", "\n", "  "]) for one in chance.choices(stock, k=doc_id % 15)))
+        (
+            doc_id,
+            "".join(one + chance.choice([" ", "\n", "  "]) for one in chance.choices(stock, k=doc_id % 15)),
+        )
         for doc_id in range(80)
     ]
     cleaned = remove_repeated_spans(corpus_of(scattered, rows), rule).collect()

@@ -61,18 +61,24 @@ def frame_of(spark, values):
 
 def test_groups_equal_brute_force_on_odd_rows(scattered):
     groups = near_copy_groups(corpus_of(scattered, ROWS)).collect()
-    assert bag((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == bag(brute_force(ROWS))
+    assert bag(
+        (row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups
+    ) == bag(brute_force(ROWS))
 
 
 def test_the_report_equals_brute_force(spark, sample):
-    expected = [(doc_id, f"{value:016x}", lowest) for doc_id, value, lowest in brute_force(sample_documents(sample))]
+    expected = [
+        (doc_id, f"{value:016x}", lowest) for doc_id, value, lowest in brute_force(sample_documents(sample))
+    ]
     assert bag(queries.near_duplicate_groups(spark, sample)) == bag(expected)
 
 
 def test_the_first_document_of_each_group_stays(spark):
     docs = corpus_of(spark, ROWS)
     kept = drop_near_copies(docs)
-    expected = [row for row, (doc_id, _, lowest) in zip(ROWS, brute_force(ROWS), strict=True) if doc_id == lowest]
+    expected = [
+        row for row, (doc_id, _, lowest) in zip(ROWS, brute_force(ROWS), strict=True) if doc_id == lowest
+    ]
     assert kept.dtypes == docs.dtypes
     assert bag(kept.select("doc_id", "text")) == bag(expected)
     assert len(expected) < len(ROWS) - 15

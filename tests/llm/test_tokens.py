@@ -26,11 +26,15 @@ def library_ids(name, texts):
 
 def expected_counts(rows):
     ids = library_ids(COUNTING_TOKENIZER, [text for _, text in rows])
-    return [(doc_id, len((text or "").encode()), len(own)) for (doc_id, text), own in zip(rows, ids, strict=True)]
+    return [
+        (doc_id, len((text or "").encode()), len(own)) for (doc_id, text), own in zip(rows, ids, strict=True)
+    ]
 
 
 def expected_pieces(rows, size):
-    for (doc_id, _), ids in zip(rows, library_ids(PACKING_TOKENIZER, [text for _, text in rows]), strict=True):
+    for (doc_id, _), ids in zip(
+        rows, library_ids(PACKING_TOKENIZER, [text for _, text in rows]), strict=True
+    ):
         ids = np.array([*ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), size)):
             yield doc_id, piece, start, len(ids[start : start + size]), ids[start : start + size].tobytes()
