@@ -74,7 +74,7 @@ def score_documents(
     mass = tokens + _ADDED_COUNT * (distinct_words + (ends > 0) + 1)
 
     head, tail = terms.split_head(vocabulary, head_terms)
-    rows = terms.with_row_numbers(corpus.map_batches(texts, partial(_encode, head, ends), _ENCODED))
+    rows = corpus.with_row_numbers(corpus.map_batches(texts, partial(_encode, head, ends), _ENCODED))
     unigrams = _symbol_masses(head["count"].to_numpy(), ends, mass, shape.symbols) / mass
     if ends:
         network = _train(rows.where(~F.col("held_out")), tokens, Gru.from_unigrams(shape, unigrams), schedule)

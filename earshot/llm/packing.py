@@ -17,13 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earshot.llm import corpus
 from earshot.llm.arrays import bounds_of, owners, ranges
 from earshot.llm.tokenizer import FragmentTokenizer, load_tokenizer
 from earshot.operators.ordering import number_rows
-from earshot.session import materialize
 
 SEQUENCE_TOKENS = 2048
 
@@ -77,11 +75,12 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
 
     Pieces are dealt in order of length, like cards, to shards of at most `shard_pieces`. All shards
     thus have the lengths of the whole corpus, and packing them apart costs about one sequence each.
-    Ties go by `doc_id` and `piece`, and to the older sequence. No pieces give no rows.
+    Ties go by `doc_id` and `piece`, and to the older sequence. No pieces give no rows. Only lengths are
+    sorted and dealt; the other columns are shuffled once, to meet their places.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
-    order = [F.desc("row.length"), F.col("row.doc_id"), F.col("row.piece")]
-    ranked, count = number_rows(pieces, "rank", order, start=0)
+    rows = corpus.with_row_numbers(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("whole")))
+    sizes = rows.select("row", "whole.length", "whole.doc_id", "whole.piece")
+    ranked, count = number_rows(sizes, "rank", [F.desc("length"), "doc_id", "piece"], start=0)
     shards = max(1, -(-count // shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -89,13 +88,12 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
         opener, offsets = best_fit(shard["length"].to_numpy(), capacity)
         return pa.table({"row": shard["row"], "sequence_id": shard["rank"].take(opener), "offset": offsets})
 
-    schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
-    return (
-        ranked.select("*", "row.length", (F.col("rank") % shards).alias("shard"))
+    places = (
+        ranked.select("row", "rank", "length", (F.col("rank") % shards).alias("shard"))
         .groupBy("shard")
-        .applyInArrow(pack_shard, schema)
-        .select("row.*", "sequence_id", "offset")
+        .applyInArrow(pack_shard, "row bigint, sequence_id bigint, offset bigint")
     )
+    return rows.join(places, "row").select("whole.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

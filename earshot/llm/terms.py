@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from earshot.llm import corpus
 from earshot.llm.arrays import owners
 from earshot.operators.joins import lookup
-from earshot.session import materialize
 
 HEAD_TERMS = 1 << 19
 TAIL_COLUMN = "tail array<struct<term: string, frequency: bigint>>"
@@ -76,11 +75,6 @@ def split_head(vocabulary: DataFrame, head_terms: int = HEAD_TERMS) -> tuple[pa.
     return head.combine_chunks(), vocabulary.where(~in_head)
 
 
-def with_row_numbers(rows: DataFrame) -> DataFrame:
-    """The rows with a unique `row`. They are written down, so a retried task cannot renumber them."""
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-
-
 def tail_sums(rows: DataFrame, tail: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
     """For each `row` with a `tail`, the sums of weight times frequency.
 

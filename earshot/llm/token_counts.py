@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, head_terms: int = terms.H
 
     schema = f"doc_id bigint, n_bytes bigint, in_head bigint, {terms.TAIL_COLUMN}"
     join_head = partial(_join_head, tokenizer, head.select(["term", "pieces"]))
-    rows = terms.with_row_numbers(corpus.map_batches(texts, join_head, schema))
+    rows = corpus.with_row_numbers(corpus.map_batches(texts, join_head, schema))
     counted = rows.join(terms.tail_sums(rows, tail, {"in_tail": F.col("pieces")}), "row", "left")
     n_tokens = F.col("in_head") + F.zeroifnull("in_tail")
     return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))

@@ -55,7 +55,8 @@ def write_archives(
     pages with equal payloads of at least `revisit_from_bytes`, the one with the smallest id is stored
     and the others revisit it. Null html is an empty payload, a null url has no target, and a null id
     ranks last. Control characters and spaces in a url are percent-encoded. Record ids follow from the
-    page, so the repeats of a row are the same records again.
+    page, so the repeats of a row are the same records again. Each file is one gzip stream, and has the
+    name that Spark's text writer gives it.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload)
