@@ -27,6 +27,7 @@ FLAGGED_FROM = 0.7
 _WORD_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]")
 _BOUNDARY = 0
 _PRIOR_TOKENS = 20
+_EXAMPLES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -137,11 +138,12 @@ def fit_toxicity_model(sample: LabelledSample, smoothing: Smoothing = Smoothing(
     total = counts.sum(axis=0, dtype=np.int32)
     held_out = []
     for fold in range(FOLDS):
-        weigh = partial(_weigh_examples, KneserNeyPair(words, bigrams, total - counts[fold], smoothing))
-        examples = sample.rows.where(F.col("fold") == fold)
-        held_out.append(corpus.map_batches(examples, weigh, "label int, evidence double").toArrow())
-    scored = pa.concat_tables(held_out).sort_by([("evidence", "ascending"), ("label", "ascending")])
-    labels, evidence = (column.to_numpy() for column in scored.columns)
+        # A fold's texts are smaller than its model, so they come here rather than the model going out.
+        examples = sample.rows.where(F.col("fold") == fold).select("label", "text").toArrow()
+        others = KneserNeyPair(words, bigrams, total - counts[fold], smoothing)
+        for batch in examples.to_batches(_EXAMPLES_AT_ONCE):
+            held_out += zip(others.evidence(batch["text"]), batch["label"].to_pylist(), strict=True)
+    evidence, labels = map(np.array, zip(*sorted(held_out), strict=True))
     features = np.column_stack([_tempered(evidence), np.ones(len(labels))])
     slope, intercept = calibrate(features, labels, sample.weights(labels))
     if slope <= 0:
@@ -200,10 +202,6 @@ def _list_bigrams(batch: pa.RecordBatch) -> corpus.Columns:
     return {name: distinct[name].to_numpy() for name in ("before", "after", "cell")}
 
 
-def _weigh_examples(models: KneserNeyPair, batch: pa.RecordBatch) -> corpus.Columns:
-    return {"label": batch["label"], "evidence": models.evidence(batch["text"])}
-
-
 def _score_batch(model: ToxicityModel, batch: pa.RecordBatch) -> corpus.Columns:
     scores = model.probabilities(batch["text"])
     return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "score": scores}
