@@ -59,6 +59,9 @@ def map_batches(
         for batch in batches:
             for part in portions(pc.binary_length(batch[sized_by]).to_numpy(), batch_bytes):
                 yield pa.record_batch(dict(work(batch[part])), schema=arrow_schema)
+            # Python workers outlive their tasks, so memory that the allocators kept would stay taken.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     return rows.mapInArrow(run, result)
 

@@ -29,8 +29,7 @@ def exact_copy_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     table gives no rows. `max_filter_words` bounds what is broadcast and never changes the result.
     """
     digests = materialize(docs.select(corpus.doc_id(), _digest()))
-    repeats = BloomFilter.of_repeated_keys(digests, "digest", digests.count(), max_filter_words)
-    unique, suspects = repeats.split(digests, "digest")
+    unique, suspects = _repeats(digests, max_filter_words).split(digests, "digest")
     groups = suspects.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -45,12 +44,16 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     """Exactly one row for each text, with all its columns, even where rows repeat whole."""
     rank = F.struct(corpus.doc_id(), corpus.text_hash()).alias("rank")
     rows = docs.select(F.struct("*").alias("row"), rank, _digest())
-    repeats = BloomFilter.of_repeated_keys(rows, "digest", docs.count(), max_filter_words)
-    unique, suspects = repeats.split(rows, "digest")
+    unique, suspects = _repeats(materialize(rows.select("digest")), max_filter_words).split(rows, "digest")
     winners = suspects.groupBy("digest").agg(F.max_by("row", "rank").alias("row"))
     return unique.select("row").unionByName(winners.select("row")).select("row.*")
 
 
+def _repeats(digests: DataFrame, max_filter_words: int) -> BloomFilter:
+    """The digests are written down first, or each task would keep a second Python process for them."""
+    return BloomFilter.of_repeated_keys(digests, "digest", digests.count(), max_filter_words)
+
+
 def _digest() -> Column:
     def digests(texts: pa.Array) -> pa.Array:
         lowered = pc.ascii_lower(texts)
