@@ -25,8 +25,8 @@ from earshot.sources.tables import Source, read_distinct, read_table
 
 CUTOFF = datetime(2026, 11, 1)
 
-WORD_SLOTS = 2**17
-CONTEXT_SLOTS = 2**14
+WORD_SLOTS = 2**16
+CONTEXT_SLOTS = 2**12
 ADDED_COUNT = 0.05
 
 
