@@ -8,6 +8,7 @@ Activations are laid out as (features, lanes), where a lane is one sequence of a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import numpy as np
 from earshot.llm.training import Adam, views
 
 END = 0
-_SYMBOLS_AT_ONCE = 4096
+_SYMBOLS_AT_ONCE = 3000
 _LONGEST_WINDOW = 256
 
 
@@ -135,7 +136,7 @@ class Gru:
             carried = (at_state * update + weights.from_state.T @ through_state) * (inputs[step] != END)
 
         slopes.gate_bias[:, 0] = at_gates.sum(axis=(0, 2))
-        slopes.from_input[:] = (at_gates @ weights.embedding[inputs]).sum(axis=0)
+        slopes.from_input[:] = (at_gates @ weights.embedding.take(inputs, axis=0)).sum(axis=0)
         at_embedding = (weights.from_input.T @ at_gates).transpose(1, 0, 2)
         used = inputs.ravel().astype(np.intp)
         for place, values in enumerate(at_embedding):
@@ -145,7 +146,8 @@ class Gru:
     def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """The state after each step, and what backpropagation needs. Reading `END` clears the state."""
         weights, size = self.weights, self.shape.hidden
-        driven = weights.from_input @ weights.embedding[inputs].transpose(0, 2, 1) + weights.gate_bias
+        driven = weights.from_input @ weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        driven += weights.gate_bias
         states, tape = np.empty((len(inputs), *state.shape), state.dtype), []
         for step, continues in enumerate((inputs != END).astype(state.dtype)):
             previous = state * continues
@@ -166,34 +168,40 @@ class Gru:
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         classes, members = np.divmod(targets.ravel()[order], self.shape.class_size)
-        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1))
-        groups = [(one, slice(*bounds[one : one + 2])) for one in np.flatnonzero(np.diff(bounds))]
-        features = np.ones((len(order), size + 1), states.dtype)
-        features[:, :size] = states.transpose(0, 2, 1).reshape(-1, size)[order]
+        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
+        groups = [(one, slice(*ends)) for one, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]]
+        features = np.ones((*targets.shape, size + 1), states.dtype)
+        features[:, :, :size] = states.transpose(0, 2, 1)
+        features = features.reshape(-1, size + 1).take(order, axis=0)
 
         of_class = weights.to_class @ features.T
+        chances = _log_softmax(of_class, classes, leave_gradient=slopes is not None)
         of_member = np.empty((self.shape.class_size, len(order)), states.dtype)
         for one, rows in groups:
-            of_member[:, rows] = weights.to_member[one] @ features[rows].T
-        chances = (_softmax_errors(of_class, classes) + _softmax_errors(of_member, members))[back]
+            np.matmul(weights.to_member[one], features[rows].T, out=of_member[:, rows])
+        chances += _log_softmax(of_member, members, leave_gradient=slopes is not None)
+        chances = chances.take(back).reshape(targets.shape)
         if slopes is None:
-            return chances.reshape(targets.shape), None
+            return chances, None
 
         slopes.to_class[:] = of_class @ features
-        at_features = of_class.T @ weights.to_class
+        at_features = np.empty_like(features)
         for one, rows in groups:
-            slopes.to_member[one] = of_member[:, rows] @ features[rows]
-            at_features[rows] += of_member[:, rows].T @ weights.to_member[one]
-        at_states = at_features[back, :size].reshape(*targets.shape, size).transpose(0, 2, 1)
-        return chances.reshape(targets.shape), at_states
+            errors = of_member[:, rows]
+            np.matmul(errors, features[rows], out=slopes.to_member[one])
+            np.matmul(errors.T, weights.to_member[one], out=at_features[rows])
+        at_features += of_class.T @ weights.to_class
+        at_features = at_features.take(back, axis=0).reshape(*targets.shape, size + 1)
+        return chances, at_features.transpose(0, 2, 1)[:, :size]
 
 
-def _softmax_errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of each column's chosen row. Leaves the loss's gradient in `logits`."""
-    columns = np.arange(len(chosen))
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray, leave_gradient: bool) -> np.ndarray:
+    """The log-probability of each column's chosen row. Overwrites `logits`, if asked with the gradient."""
+    flat, places = logits.reshape(-1), chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
     logits -= logits.max(axis=0)
-    picked = logits[chosen, columns]
+    picked = flat.take(places)
     totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    logits[chosen, columns] -= 1
+    if leave_gradient:
+        logits *= 1 / totals
+        flat[places] -= 1
     return picked - np.log(totals)
