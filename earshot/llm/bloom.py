@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from earshot.llm.arrays import frequent_bits, run_bounds, whole_groups
 from earshot.session import materialize
 
-MAX_FILTER_WORDS = 1 << 22
+MAX_FILTER_WORDS = 1 << 21
 _BITS_PER_KEY = 4
 _PARTIAL_FILTER = "word bigint, once bigint, twice bigint"
 
