@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ from earshot.session import materialize
 Columns = Mapping[str, Any]
 
 BATCH_BYTES = 4 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def doc_id() -> Column:
@@ -44,20 +45,29 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(doc_id(), text(), *more)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have rows sent to Python in pieces that fit one batch, unless the session has a limit of its own.
+
+    Spark's default is 64 MB, and the executor and its Python workers each hold several copies of a piece.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, BATCH_BYTES * 15 // 16)
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
     sized_by: str = "text",
-    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Run `work` on batches with at most `batch_bytes` in one column; a larger row comes alone."""
+    """Run `work` on batches with at most `BATCH_BYTES` in one column; a larger row comes alone."""
+    limit_transfers(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(pc.binary_length(batch[sized_by]).to_numpy(), batch_bytes):
+            for part in portions(pc.binary_length(batch[sized_by]).to_numpy(), BATCH_BYTES):
                 yield pa.record_batch(dict(work(batch[part])), schema=arrow_schema)
             # Python workers outlive their tasks, so memory that the allocators kept would stay taken.
             for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

@@ -28,7 +28,7 @@ def exact_copy_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     A repeated row counts each time in `group_size`, and its repeats get the same verdict. An empty
     table gives no rows. `max_filter_words` bounds what is broadcast and never changes the result.
     """
-    digests = materialize(docs.select(corpus.doc_id(), _digest()))
+    digests = materialize(docs.select(corpus.doc_id(), _digest(docs)))
     unique, suspects = _repeats(digests, max_filter_words).split(digests, "digest")
     groups = suspects.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -43,7 +43,7 @@ def exact_copy_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
 def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """Exactly one row for each text, with all its columns, even where rows repeat whole."""
     rank = F.struct(corpus.doc_id(), corpus.text_hash()).alias("rank")
-    rows = docs.select(F.struct("*").alias("row"), rank, _digest())
+    rows = docs.select(F.struct("*").alias("row"), rank, _digest(docs))
     unique, suspects = _repeats(materialize(rows.select("digest")), max_filter_words).split(rows, "digest")
     winners = suspects.groupBy("digest").agg(F.max_by("row", "rank").alias("row"))
     return unique.select("row").unionByName(winners.select("row")).select("row.*")
@@ -54,7 +54,9 @@ def _repeats(digests: DataFrame, max_filter_words: int) -> BloomFilter:
     return BloomFilter.of_repeated_keys(digests, "digest", digests.count(), max_filter_words)
 
 
-def _digest() -> Column:
+def _digest(docs: DataFrame) -> Column:
+    corpus.limit_transfers(docs.sparkSession)
+
     def digests(texts: pa.Array) -> pa.Array:
         lowered = pc.ascii_lower(texts)
         return pa.array([hashlib.sha256(one.as_buffer()).digest() for one in lowered], pa.binary())

@@ -79,9 +79,7 @@ def score_documents(
     if ends:
         network = _train(rows.where(~F.col("held_out")), tokens, Gru.from_unigrams(shape, unigrams), schedule)
         gain = partial(_gain_over_unigrams, network, unigrams)
-        gains = corpus.map_batches(
-            rows.select("row", "symbols"), gain, "row bigint, gain double", "symbols", 16 << 20
-        )
+        gains = corpus.map_batches(rows.select("row", "symbols"), gain, "row bigint, gain double", "symbols")
     else:
         gains = rows.select("row", F.lit(0.0).alias("gain"))
 
