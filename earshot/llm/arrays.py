@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -58,6 +59,20 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[places] == wanted, places, -1)
 
 
+def find_strings(keys: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """The place of each wanted string among the keys, or -1. Neither side may hold a string twice.
+
+    Building a hash table costs more than probing one, so it is built from the shorter side.
+    """
+    if len(keys) <= len(wanted):
+        return pc.index_in(wanted, keys).fill_null(-1).to_numpy().copy()
+    matches = pc.index_in(keys, wanted).fill_null(-1).to_numpy()
+    matched = np.flatnonzero(matches >= 0)
+    places = np.full(len(wanted), -1, matches.dtype)
+    places[matches[matched]] = matched
+    return places
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most `limit`. A larger item is a slice alone."""
     bounds, start = bounds_of(sizes), 0

@@ -13,12 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import corpus
-from earshot.llm.arrays import owners
+from earshot.llm.arrays import find_strings, owners
 from earshot.operators.joins import lookup
 
 HEAD_TERMS = 1 << 19
@@ -36,7 +35,7 @@ class Terms:
 
     def places_in(self, head: pa.Table) -> np.ndarray:
         """For each occurrence, its row of the head, or -1."""
-        return pc.index_in(self.distinct, head["term"]).fill_null(-1).to_numpy()[self.codes]
+        return find_strings(head["term"], self.distinct)[self.codes]
 
     def frequencies(self, chosen: np.ndarray) -> pa.Array:
         """For each text, the (term, frequency) pairs of the chosen occurrences."""

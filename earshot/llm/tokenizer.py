@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from earshot.llm.arrays import bounds_of, ranges
+from earshot.llm.arrays import bounds_of, find_strings, ranges
 from earshot.llm.terms import Terms
 from earshot.llm.words import as_strings, byte_classes, text_bytes
 from earshot.sources.filesystem import FileSystem
@@ -147,7 +147,7 @@ class _Memo:
     def apply(self, function: Callable[[pa.Array], pa.Array], distinct: pa.Array) -> pa.Array:
         if self._strings.nbytes + self._results.nbytes > _MEMO_BYTES:
             self._strings, self._results = self._strings[:0], self._results[:0]
-        places = pc.index_in(distinct, self._strings).fill_null(-1).to_numpy().copy()
+        places = find_strings(self._strings, distinct)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._strings) + np.arange(len(new))
         results = (function(new[at : at + _CALLS_AT_ONCE]) for at in range(0, len(new), _CALLS_AT_ONCE))
