@@ -1,9 +1,9 @@
 """Exact results of a `tokenizers` file, with the library called once for each distinct fragment.
 
-Texts are cut into fragments before each space or line break that precedes a word, and before punctuation
-that follows one. Tokenizers that split into words before they merge never look across such a place, so a
-text's tokens are those of its fragments in a row. Special strings inside a text count as special tokens,
-as by the library's default.
+Texts are cut into fragments before the space, or around the line break, that precedes a word, and before
+the space, line break or punctuation that follows one. Tokenizers that split into words before they merge
+never look across such a place, so a text's tokens are those of its fragments in a row. Special strings
+inside a text count as special tokens, as by the library's default.
 """
 
 from __future__ import annotations
@@ -28,10 +28,13 @@ from earshot.sources.filesystem import FileSystem
 # ASCII letters and digits, and the first bytes of those UTF-8 blocks that hold no white space.
 _WORD_START = byte_classes(rb"[0-9A-Za-z\xC3-\xE0\xE4-\xED]").astype(bool)
 _WORD_END = byte_classes(rb"[0-9A-Za-z]").astype(bool)
-_SPACE, _PUNCTUATION = 1, 2
-_CUT_BYTES = byte_classes(rb"[ \n]", rb"[.,;:!?]")
+# In UTF-8, an accented Latin-1 letter is this byte and any other but those of the times and division signs.
+_ACCENTED_START, _ACCENTED_END = 0xC3, byte_classes(rb"[^\x97\xB7]").astype(bool)
+# Some tokenizers count the apostrophe or the underscore as part of a word.
+_MARKS = frozenset(string.punctuation) - set("'_")
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = "It's a  test of\n 12 words, in New York \u00e9t\u00e9 \u4e2d\u6587 and so on.\n\nAt 3.5: end! "
+_PROBE += "".join(f"the{mark}{mark}s \u00e9{mark} 1{mark}0 {mark}\n" for mark in sorted(_MARKS))
 _MEMO_BYTES = 32 << 20
 _CALLS_AT_ONCE = 1 << 14
 
@@ -64,7 +67,7 @@ class FragmentTokenizer:
 
     def pre_tokenize(self, texts: pa.Array) -> Terms:
         """The strings that the tokenizer would hand to its model, and the special strings."""
-        fragments = _fragments(texts)
+        fragments = _fragments(texts, self._separators)
         pre_tokens = self._pre_tokens.apply(self._pre_tokenize_all, fragments.distinct)
         coded = pre_tokens.flatten().dictionary_encode()
         places, bounds = _expanded(fragments, pre_tokens)
@@ -79,7 +82,7 @@ class FragmentTokenizer:
     def splits_at_spaces(self) -> bool:
         """Whether fragments can be tokenized apart, going by the added tokens and a trial text."""
         added = self._library.get_added_tokens_decoder().values()
-        if any(one.lstrip or one.rstrip or re.search(r"^\w|\s\w|\w[.,;:!?]", one.content) for one in added):
+        if any(one.lstrip or one.rstrip or re.search(r"^\w|\s\w|\w\s", one.content) for one in added):
             return False
         expected = self._library.encode(_PROBE, add_special_tokens=False).ids
         splits = self._library.pre_tokenizer is not None
@@ -96,6 +99,12 @@ class FragmentTokenizer:
     def _special_ids(self) -> dict[str, int]:
         return {token.content: number for number, token in self._library.get_added_tokens_decoder().items()}
 
+    @cached_property
+    def _separators(self) -> bytes:
+        """For each byte, whether a fragment may end before it. Special strings are never cut."""
+        marks = _MARKS - set(re.findall(r"\w(\W)", " ".join(self._special_ids)))
+        return bytes(chr(byte) in marks or chr(byte) in " \n" for byte in range(256))
+
     @cached_property
     def _spellings(self) -> dict[int, str] | None:
         """How the library spells a space and each Latin letter, if it keeps a word of them in one piece."""
@@ -156,14 +165,22 @@ class _Memo:
         return self._results.take(places)
 
 
-def _fragments(texts: pa.Array) -> Terms:
+def _fragments(texts: pa.Array, separators: bytes) -> Terms:
     data, byte_bounds = text_bytes(texts)
-    kinds = np.frombuffer(data[1:-1].tobytes().translate(_CUT_BYTES.tobytes()), np.uint8)
-    spaces, marks = (np.flatnonzero(kinds == kind) + 1 for kind in (_SPACE, _PUNCTUATION))
+    places = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(separators), bool)) + 1
+    found, before_word = data[places], _WORD_START[data[places + 1]]
+    starts_line = before_word & (found == ord("\n"))
+    leads = starts_line | (before_word & (found == ord(" ")))
+    others = places[~leads]
+    last = data[others - 1]
+    after_word = _WORD_END[last] | ((data[others - 2] == _ACCENTED_START) & _ACCENTED_END[last])
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[_WORD_START[data[spaces + 1]]]] = True
+    is_cut[places] = leads
+    # A text's last space does not lead the next text's first word.
     is_cut[byte_bounds - 1] = False
-    is_cut[marks[_WORD_END[data[marks - 1]]]] = True
+    is_cut[places[starts_line] + 1] = True
+    is_cut[others[after_word]] = True
     is_cut[byte_bounds] = True
     cuts = np.flatnonzero(is_cut)
     coded = as_strings(data, cuts).dictionary_encode()

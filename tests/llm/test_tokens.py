@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import zlib
 from collections import defaultdict
 
@@ -54,6 +55,9 @@ def test_fragments_tokenize_as_whole_texts_do(spark, name):
     parts = [*"aZ9'.<|é中Σİ\n\t\r\x00\x1c\x85\xa0́ 　\U0001f600", *[" "] * 8, "'s", "'ll", "<|endoftext|>"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(4000)]
+    parts += [*string.punctuation, *"×÷ßÿ\u0338\n\n", *["word", "é", "7"] * 6]
+    parts += ["<|ENDOFTEXT|>", "<|startoftext|>"]
+    texts += ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(12_000)]
     expected, tokenizer = library_ids(name, texts), load_tokenizer(spark, name)
     ids, bounds = tokenizer.encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
