@@ -26,6 +26,10 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(entry.getPath().toString() for entry in found)
 
+    def children(self, folder: str) -> list[str]:
+        """The paths directly in a folder, sorted."""
+        return sorted(entry.getPath().toString() for entry in self._hadoop.listStatus(self._path(folder)))
+
     def size(self, path: str) -> int:
         """The bytes in a file or folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
@@ -39,6 +43,11 @@ class FileSystem:
         """Remove a folder that the caller has made, with all that is in it."""
         self._hadoop.delete(self._path(folder), True)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file that the caller has made another name. An existing file is an error."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -48,11 +57,10 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file that appears whole or not at all. An existing file is an error."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
