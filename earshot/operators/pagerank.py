@@ -35,11 +35,7 @@ def pagerank(
     while True:
         before = scores.toDF("vertex", "before")
         for _ in range(STEPS_PER_JOB):
-            scores = (
-                links.join(scores, F.expr("source <=> vertex"))
-                .groupBy(F.expr("target AS vertex"))
-                .agg(F.expr("sum(score * share) AS score"))
-            )
+            scores = pass_scores_on(scores, links)
         scores = materialize(scores)
         compared = scores.join(before, "vertex")
         total, change = compared.selectExpr("sum(score)", "max(abs(1 - before / score))").collect()[0]
@@ -47,6 +43,17 @@ def pagerank(
             return scores.dropna(subset="vertex").withColumn("score", F.col("score") / total)
 
 
+def pass_scores_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """One step of (vertex, score) along (source, target, share).
+
+    The hub has a link to every vertex, so the join must be one that can be split. A struct around the
+    key lets its null match.
+    """
+    by_source = scores.select(F.struct(F.col("vertex").alias("source")).alias("key"), "score")
+    flows = lookup(links.withColumn("key", F.struct("source")), by_source, "key", "inner")
+    return flows.groupBy(F.expr("target AS vertex")).agg(F.expr("sum(score * share) AS score"))
+
+
 def _links(vertices: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """(source, target, share), where the shares of each source add up to 1."""
     outflows = edges.groupBy("vertex").agg(F.sum("weight").alias("outflow"))

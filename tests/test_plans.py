@@ -11,6 +11,7 @@ from earshot.jobs import JOBS
 from earshot.operators.cascade import Cascade
 from earshot.operators.claims import stored_addresses
 from earshot.operators.joins import flag_known, lookup, matching, unmatched
+from earshot.operators.pagerank import pass_scores_on
 from earshot.plans.refresh import screen
 from earshot.plans.renumber import renumbered
 from earshot.plans.updates import audit_device_usage
@@ -150,6 +151,15 @@ def test_cascades_and_renumbering_split_a_hot_foreign_key(scattered, lopsided):
         assert "skew=true" in final_plan_of(renumbered(DEVICE_COMMANDS, tables["device_commands"], maps))
 
 
+def test_the_links_of_the_pagerank_hub_are_split(scattered):
+    vertices = scattered.range(0, 20_000, numPartitions=8)
+    links = vertices.selectExpr("stack(2, id, NULL, 1D, NULL, id, 1D / 20000) AS (source, target, share)")
+    scores = pass_scores_on(pass_scores_on(vertices.selectExpr("id AS vertex", "1D AS score"), links), links)
+    with settings(scattered, SPLIT_EAGERLY):
+        assert "skew=true" in final_plan_of(scores)
+    assert [row.score for row in scores.collect()] == pytest.approx([1] * 20_000)
+
+
 def test_a_load_shuffles_only_the_rows_of_contested_keys(spark, data_dir):
     """The threshold is below the size of the large parents, so only the suspect keys can be broadcast."""
     tables = read_business_tables(spark, str(data_dir / "sf0.1"))
