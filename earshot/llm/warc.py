@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot.llm.bloom import BloomFilter
-from earshot.llm.corpus import BATCH_BYTES
+from earshot.llm.corpus import BATCH_BYTES, limit_transfers
 from earshot.operators.joins import lookup
-from earshot.session import materialize
+from earshot.session import in_parallel, materialize
+from earshot.sources.filesystem import FileSystem
 
 REVISIT_FROM_BYTES = 100
 RECORD_COLUMNS = (
@@ -36,6 +37,8 @@ RECORD_COLUMNS = (
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CRLF = "\r\n"
 _LONGEST_LINE = 1 << 26
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_ROW_END = b"\x00"
 
 
 class WarcError(ValueError):
@@ -55,8 +58,8 @@ def write_archives(
     pages with equal payloads of at least `revisit_from_bytes`, the one with the smallest id is stored
     and the others revisit it. Null html is an empty payload, a null url has no target, and a null id
     ranks last. Control characters and spaces in a url are percent-encoded. Record ids follow from the
-    page, so the repeats of a row are the same records again. Each file is one gzip stream, and has the
-    name that Spark's text writer gives it.
+    page, so the repeats of a row are the same records again. The files end in `.warc.gz`, and each
+    record is a gzip member of its own, so that indexers and replay tools can seek to it.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload)
@@ -71,10 +74,7 @@ def write_archives(
     captures = unique.unionByName(lookup(suspects, originals, "digest"), allowMissingColumns=True)
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    options = {"maxRecordsPerFile": pages_per_file, "zlib.compress.level": "BEST_SPEED"}
-    captures.select(_capture_records(date).cast("string")).write.options(**options).text(
-        folder, compression="gzip", lineSep=2 * _CRLF
-    )
+    _write_members(captures.select(*_capture_records(date)), folder, pages_per_file)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -97,8 +97,37 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse_files, schema)
 
 
-def _capture_records(date: str) -> Column:
-    """A capture's three records, without the blank lines that end the last."""
+def _write_members(records: DataFrame, folder: str, rows_per_file: int) -> None:
+    """Write rows of records through Spark's text writer, and give its files the ending of archives."""
+    spark = records.sparkSession
+    limit_transfers(spark)
+    members = records.mapInArrow(_compress_rows, "members binary").select(F.col("members").cast("string"))
+    writer = members.write.option("maxRecordsPerFile", rows_per_file)
+    writer.text(folder, compression="none", lineSep=_ROW_END.decode())
+
+    files = FileSystem(spark, folder)
+    parts = [path for path in files.children(folder) if path.endswith(".txt")]
+    in_parallel(spark, lambda path: files.rename(path, path.removesuffix(".txt") + ".warc.gz"), parts)
+
+
+def _compress_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        yield pa.record_batch({"members": pa.array(map(_members, rows), pa.binary())})
+
+
+def _members(records: tuple[bytes, ...]) -> bytes:
+    """A gzip member for each record, less the last byte, which the writer adds as the row's end.
+
+    That is the highest byte of the last record's size, and so zero: a capture ends with short metadata.
+    """
+    ended = (record + 2 * _CRLF.encode() for record in records)
+    packed = b"".join(zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP_FRAMING) for record in ended)
+    return packed.removesuffix(_ROW_END)
+
+
+def _capture_records(date: str) -> list[Column]:
+    """A capture's three records, without the blank lines that end them."""
     capture, original = F.col("capture"), F.col("original")
     revisit = F.coalesce(original["capture"] != capture, F.lit(False))
     url, response_id = _escaped(F.col("url")), _record_id(capture, "response")
@@ -139,8 +168,7 @@ def _capture_records(date: str) -> Column:
     get = _head(F.concat_ws("", F.lit("GET /"), target, F.lit(" HTTP/1.1")), {"Host": host})
     request = companion("request", "application/http; msgtype=request", get)
     metadata = companion("metadata", "application/warc-fields", _lines({"page-id": F.col("page_id")}))
-    gap = F.lit(2 * _CRLF.encode())
-    return F.concat(request, gap, response, gap, metadata)
+    return [request.alias("request"), response.alias("response"), metadata.alias("metadata")]
 
 
 def _lines(fields: dict[str, Column]) -> Column:

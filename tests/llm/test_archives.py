@@ -1,6 +1,7 @@
 """Web archives: an exact round trip, archives of other writers, and transaction assembly."""
 
 import gzip
+import zlib
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
@@ -36,6 +37,14 @@ def record(kind, name, *names, block=b"", more=""):
     return head.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
 
 
+def gzip_members(content):
+    while content:
+        stream = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        yield stream.decompress(content)
+        assert stream.eof
+        content = stream.unused_data
+
+
 def test_payloads_survive_the_round_trip(scattered, tmp_path):
     rows = [*PAGES, PAGES[0], PAGES[1], (None, None, "é" * 50), (None, "https://example.org/", "other")]
     folder = tmp_path / "archives"
@@ -52,8 +61,12 @@ def test_payloads_survive_the_round_trip(scattered, tmp_path):
     assert by_page[1].response.date == "2026-05-04T00:00:00Z"
     assert (by_page[2].response.payload, by_page[2].original.record_id) == (b"", by_page[1].capture_id)
     assert by_page[8].response.target_uri == "https://example.org/%0D%0AWARC-Type:%20revisit"
-    for content in filter(None, (gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))):
-        assert content.startswith(b"WARC/1.1\r\n") and content.endswith(b"\r\n\r\n")
+
+    files = list(folder.glob("part-*"))
+    members = [member for file in files for member in gzip_members(file.read_bytes())]
+    assert all(file.name.endswith(".warc.gz") for file in files)
+    assert len(members) == 3 * len(rows)
+    assert all(member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n") for member in members)
 
 
 @pytest.mark.parametrize("rows", [PAGES, []])
