@@ -4,6 +4,9 @@ One model describes toxic texts and one ordinary texts. Each interpolates discou
 continuation counts (Kneser and Ney, 1995). At both orders the classes back off to counts that they
 share, so an expression that is rare, or about as common in both, gets the same probability from both.
 Chance differences in topic or language thus cancel. The evidence is the log-likelihood ratio per token.
+
+A long word is predicted in two steps, as in a class-based model (Brown et al., 1992): first its stem,
+then the word itself. So rare forms pool their evidence, and a form that no example holds shares in it.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import corpus
-from earshot.llm.arrays import find, group_sums, owners
+from earshot.llm.arrays import bounds_of, find, group_sums, owners
 from earshot.llm.training import FOLDS, LabelledSample, SampleBound, calibrate, sigmoid
 from earshot.llm.words import Words, byte_classes, string_hashes
 
@@ -26,6 +29,7 @@ FLAGGED_FROM = 0.7
 
 _WORD_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]")
 _BOUNDARY = 0
+_STEM_LETTERS = 5
 _PRIOR_TOKENS = 20
 _EXAMPLES_AT_ONCE = 256
 
@@ -89,12 +93,14 @@ class KneserNeyPair:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Each text's toxic less its ordinary log-likelihood, per token.
 
-        A few neutral tokens are counted in, so that chance does not decide on a very short text.
+        A few neutral tokens are counted in, so that chance does not decide on a very short text. A token
+        that neither class has seen is neutral too, or a new form would cancel the evidence of its stem.
         """
         hashes, codes, bounds = _tokens(texts)
         after = (find(self.words, hashes) % (len(self.words) + 1))[codes]
         ordinary, toxic = self.probabilities(np.roll(after, 1), after)
-        return group_sums(np.log(toxic / ordinary), bounds) / (np.diff(bounds) + _PRIOR_TOKENS)
+        ratios = np.log(toxic / ordinary) * (after < len(self.words))
+        return group_sums(ratios, bounds) / (np.diff(bounds) + _PRIOR_TOKENS)
 
 
 @dataclass(frozen=True)
@@ -166,15 +172,21 @@ def _tempered(evidence: np.ndarray) -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word hashes, the place of each token among them, and the texts' bounds.
+    """Hashes of stems and words, the place of each token among them, and the texts' bounds.
 
-    Every text ends with a boundary, so the token before a text's first is always a boundary too.
+    A word that is no longer than a stem is one token. Every text ends with a boundary, so the token
+    before a text's first is always a boundary too.
     """
     words = Words.of(texts, _WORD_BYTES)
     coded = words.strings().dictionary_encode()
-    hashes = np.append(string_hashes(pc.utf8_lower(coded.dictionary)), _BOUNDARY)
-    codes = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(hashes) - 1)
-    return hashes, codes, words.bounds + np.arange(len(words.bounds))
+    forms, codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy()
+    stems, wholes = string_hashes(pc.utf8_slice_codeunits(forms, 0, _STEM_LETTERS)), string_hashes(forms)
+    hashes = np.concatenate([stems, wholes, [_BOUNDARY]])
+
+    long = (stems != wholes)[codes]
+    codes = np.insert(codes, np.flatnonzero(long) + 1, codes[long] + len(forms))
+    bounds = words.bounds + bounds_of(group_sums(long, words.bounds))
+    return hashes, np.insert(codes, bounds[1:], len(hashes) - 1), bounds + np.arange(len(bounds))
 
 
 def _count_bigrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

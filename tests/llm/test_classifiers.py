@@ -16,10 +16,10 @@ from tests.support import bag
 
 # Made-up examples: every fourth text is defaced with symbols and an invented insult.
 EXAMPLES = [
-    (
-        number, prose(number, 80).replace(" ", "$$$ grobnik ", 0 if number % 4 else 20)
-    ) for number in range(100, 260)
+    (number, prose(number, 80).replace(" ", "$$$ grobnik ", 0 if number % 4 else 20))
+    for number in range(100, 260)
 ]
+UNSEEN_WORDS = ["grobniks", "GROBNISH", "lanterns"]
 
 
 def labels_of(spark, rows):
@@ -31,6 +31,12 @@ def defaced(spark, label):
     return labels_of(spark, [*rows, *rows[:3], (None, 1), (101, None), (102, 7), (5, 1), (9000, 1)])
 
 
+def scores_of_unseen_words(spark, examples):
+    unseen = enumerate(prose(7, 80).replace(" ", f" {word} ", 20) for word in UNSEEN_WORDS)
+    scored = score_toxicity(corpus_of(spark, [*examples, *unseen]), defaced(spark, label=1))
+    return [row.score for row in sorted(scored.collect())[: len(UNSEEN_WORDS)]]
+
+
 @pytest.mark.parametrize(
     ("query", "column", "folds", "remainder", "recall"),
     [(queries.quality_scores, "quality", 4, 2, 0.95), (queries.toxicity_scores, "toxic", 3, 1, 0.85)],
@@ -77,6 +83,17 @@ def test_every_odd_row_gets_a_score_from_its_text(scattered, score):
     assert [scores[number] > 0.5 for number, _ in EXAMPLES[120:]] == [True, False, False, False] * 10
 
 
+def test_rare_forms_of_an_insult_teach_their_stem(spark):
+    """No two examples share a form, so whole words alone would teach nothing."""
+    varied = [(doc_id, text.replace("grobnik", f"grobnik{doc_id}")) for doc_id, text in EXAMPLES]
+    assert [score >= 0.7 for score in scores_of_unseen_words(spark, varied)] == [True, True, False]
+
+
+def test_a_single_known_form_raises_the_score_of_its_relatives(spark):
+    *relatives, unrelated = scores_of_unseen_words(spark, EXAMPLES)
+    assert min(relatives) > 2 * unrelated
+
+
 def test_rejected_documents_go(spark):
     docs = corpus_of(spark, EXAMPLES)
     kept = drop_low_quality(docs, defaced(spark, label=0))
