@@ -19,6 +19,9 @@ END = 0
 _SYMBOLS_AT_ONCE = 3000
 _LONGEST_WINDOW = 256
 
+# Within this range, exponentials and their sums fit single precision without being shifted first.
+_SAFE_LOGIT = 60
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -152,10 +155,15 @@ class Gru:
         for step, continues in enumerate((inputs != END).astype(state.dtype)):
             previous = state * continues
             recurrent = weights.from_state @ previous
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[step, : 2 * size] + recurrent[: 2 * size]))
-            update, reset, recalled = gates[:size], gates[size:], recurrent[2 * size :]
-            candidate = np.tanh(driven[step, 2 * size :] + reset * recalled)
-            state = states[step] = candidate + update * (previous - candidate)
+            gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
+            gates += driven[step, : 2 * size]
+            _squash(gates)
+            update, reset, candidate = gates[:size], gates[size:], driven[step, 2 * size :]
+            candidate += reset * recalled
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(previous, candidate, out=states[step])
+            state *= update
+            state += candidate
             tape.append((previous, update, reset, recalled, candidate))
         return states, tape
 
@@ -195,11 +203,21 @@ class Gru:
         return chances, at_features.transpose(0, 2, 1)[:, :size]
 
 
+def _squash(values: np.ndarray) -> None:
+    """The logistic function, in place."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray, leave_gradient: bool) -> np.ndarray:
     """The log-probability of each column's chosen row. Overwrites `logits`, if asked with the gradient."""
     flat, places = logits.reshape(-1), chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
-    logits -= logits.max(axis=0)
     picked = flat.take(places)
+    if logits.max() > _SAFE_LOGIT or picked.min() < -_SAFE_LOGIT:
+        logits -= logits.max(axis=0)
+        picked = flat.take(places)
     totals = np.exp(logits, out=logits).sum(axis=0)
     if leave_gradient:
         logits *= 1 / totals

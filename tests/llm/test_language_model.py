@@ -70,6 +70,15 @@ def test_the_factored_softmax_is_a_distribution():
     assert chances.sum() == pytest.approx(np.exp(step_by_step(network, [5, 7])))
 
 
+@pytest.mark.parametrize("shift", [-200, -50, 50, 200])
+def test_extreme_logits_give_the_same_probabilities(shift):
+    network, symbols = Gru(SMALL, random_network().parameters.astype(np.float32)), np.array([5, 7, 11, END])
+    network.weights.to_class[:, -1] += shift
+    network.weights.to_member[:, :, -1] += shift
+    found = network.log_likelihoods(symbols, np.array([0, len(symbols)]))
+    assert found == pytest.approx([step_by_step(random_network(), symbols)], rel=1e-4)
+
+
 def test_backpropagation_matches_finite_differences():
     network = random_network()
     targets = np.array([[3, 9], [7, END], [11, 2], [1, 2], [END, 6]])
