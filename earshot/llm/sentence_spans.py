@@ -2,6 +2,10 @@
 
 A sentence ends with its line, or with a word that ends in `.`, `!` or `?` and perhaps a closing quote
 or bracket. Spans are equal if they have the same words, whatever white space is between them.
+
+A long passage may begin or end inside a sentence, so every window of a fixed number of words is a span
+too. To spare the shuffle a row for each word, windows are first compared a stretch at a time (see
+`winnowing`), and one by one only where unequal stretches share an anchor. No repeat is lost by that.
 """
 
 from __future__ import annotations
@@ -15,13 +19,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm import corpus
-from earshot.llm.arrays import group_sums, owners, run_bounds
+from earshot.llm import corpus, winnowing
+from earshot.llm.arrays import group_sums, owners, ranges, run_bounds
 from earshot.llm.words import Words, byte_classes
+from earshot.operators.joins import lookup
+from earshot.session import materialize
 
 _STOP, _CLOSER = 1, 2
 _MARKS = byte_classes(rb"[.!?]", rb"[\"')\]]")
 _SPANS = "high bigint, low bigint, doc_id bigint, text_hash bigint, first int, stop int, seen boolean"
+_STRETCHES = f"{_SPANS}, anchor bigint"
 _CLEANED = (
     "doc_id bigint, text string, n_sentences bigint, n_removed_sentences bigint, "
     "n_removed_words bigint, removed_bytes array<struct<start: bigint, stop: bigint>>"
@@ -33,37 +40,60 @@ class SpanRule:
     """A run of consecutive sentences is a span if it has `sentences` sentences and `min_words` words.
 
     The floor on words keeps short sentences from matching by chance. Where sentences are long, fewer
-    will do: any run of `long_words` words is a span.
+    will do: any run of `long_words` words is a span. And any `passage_words` consecutive words are a
+    span, wherever their sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    passage_words: int = 51
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every row's `doc_id` and its `text` without the sentences of spans that came earlier.
+    """Every row's `doc_id` and its `text` without the words of spans that came earlier.
 
     Earlier means in a document with a lower id, or further up in the same one. Null ids come last, and
     repeats of a whole row are one document with one result. A text that loses nothing is unchanged,
     one that loses everything is empty, and so is a null text. An empty table gives no rows.
 
-    Also returns `n_sentences`, `n_removed_sentences`, `n_removed_words` and `removed_bytes`, the
-    ranges [start, stop) of the original UTF-8 text that were cut.
+    Also returns `n_sentences`, `n_removed_sentences` (cut wholly or in part), `n_removed_words` and
+    `removed_bytes`, the ranges [start, stop) of the original UTF-8 text that were cut.
     """
     texts = corpus.texts_of(docs)
-    spans = corpus.map_batches(texts.select("*", corpus.text_hash()), partial(_hash_spans, rule), _SPANS)
+    spans = corpus.map_batches(texts.select("*", corpus.text_hash()), partial(_hash_sentences, rule), _SPANS)
+    passages = _repeated_windows(texts, max(1, rule.passage_words))
+    repeats = _with_seen(spans).where("seen").unionByName(passages)
+    return corpus.map_batches(_with_spans(texts, repeats), _cut_spans, _CLEANED)
+
+
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Spans that cover exactly the runs of `window` words that came earlier."""
+    keyed = texts.select("*", corpus.text_hash())
+    stretches = corpus.map_batches(keyed, partial(_hash_stretches, window), _STRETCHES)
+    stretches = materialize(_with_seen(stretches))
+
+    # A stretch that came earlier is cut whole, and cannot hold the first occurrence of any window.
+    new = stretches.where(~F.col("seen"))
+    shared = new.groupBy("anchor").count().where(F.col("count") > 1)
+    unsettled = _with_spans(texts, lookup(new, shared, "anchor", "left_semi"))
+    unsettled = unsettled.where(F.col("spans").isNotNull()).select("*", corpus.text_hash())
+    windows = _with_seen(corpus.map_batches(unsettled, partial(_hash_windows, window), _SPANS))
+    return stretches.drop("anchor").unionByName(windows).where("seen")
+
+
+def _with_seen(spans: DataFrame) -> DataFrame:
+    """The spans without their hashes, and with `seen` true for all but the first of equal ones."""
     occurrence = F.rank().over(
         Window.partitionBy("high", "low").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "first")
     )
-    cuts = (
-        spans.withColumn("occurrence", occurrence)
-        .where(F.col("seen") | (F.col("occurrence") > 1))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("first", "stop")).alias("cuts"))
-    )
-    marked = corpus.with_notes(texts, cuts).select("row.*", "cuts")
-    return corpus.map_batches(marked, _cut_sentences, _CLEANED)
+    return spans.withColumn("seen", F.col("seen") | (occurrence > 1)).drop("high", "low")
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text with the list of its `spans`, which is null if it has none."""
+    listed = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "stop")).alias("spans"))
+    return corpus.with_notes(texts, listed).select("row.*", "spans")
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -98,56 +128,90 @@ def _shortest_spans(sentences: np.ndarray, text_bounds: np.ndarray, rule: SpanRu
     return np.stack(np.divmod(packed[run_bounds(packed)[:-1]], len(sentences)))
 
 
-def _hash_spans(rule: SpanRule, batch: pa.RecordBatch) -> corpus.Columns:
-    """The spans of a batch, under 128-bit hashes.
+def _hash_sentences(rule: SpanRule, batch: pa.RecordBatch) -> corpus.Columns:
+    batch, words = _documents_in_order(batch)
+    sentences = _sentence_bounds(words)
+    first, stop = sentences[_shortest_spans(sentences, np.searchsorted(sentences, words.bounds), rule)]
+    return _hash_spans(batch, words, first, stop)
 
-    Spans that repeat within the batch are settled here, as `seen`, and lose their hash. So however
-    common a passage is, each batch sends its first occurrence alone to the task that holds it.
-    """
+
+def _hash_stretches(window: int, batch: pa.RecordBatch) -> corpus.Columns:
+    batch, words = _documents_in_order(batch)
+    first, stop, anchors = winnowing.stretches(words, window)
+    return _hash_spans(batch, words, first, stop, anchor=anchors)
+
+
+def _hash_windows(window: int, batch: pa.RecordBatch) -> corpus.Columns:
+    batch, words = _documents_in_order(batch)
+    first, stop = _listed_spans(batch, words)
+    starts = np.sort(ranges(first, stop - first - window + 1))
+    return _hash_spans(batch, words, starts, starts + window)
+
+
+def _documents_in_order(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, Words]:
+    """One row for each document of the batch, the earliest first, and their words."""
     batch = batch.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
     keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), strict=True)
     batch = batch.take(list({key: row for row, key in enumerate(keys)}.values()))
+    return batch, Words.of(batch["text"])
+
+
+def _listed_spans(batch: pa.RecordBatch, words: Words) -> list[np.ndarray]:
+    """`first` and `stop` of the column `spans`, counted from the batch's first word."""
+    bases = np.repeat(words.bounds[:-1], batch["spans"].value_lengths().fill_null(0).to_numpy())
+    return [bases + ends.to_numpy() for ends in batch["spans"].flatten().flatten()]
 
-    words = Words.of(batch["text"])
-    sentences = _sentence_bounds(words)
-    text_bounds = np.searchsorted(sentences, words.bounds)
-    first, stop = _shortest_spans(sentences, text_bounds, rule)
-    text = owners(text_bounds)[first]
-    digests = b"".join(map(xxhash.xxh3_128_digest, words.runs(sentences[first], sentences[stop])))
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
+def _hash_spans(
+    batch: pa.RecordBatch, words: Words, first: np.ndarray, stop: np.ndarray, **more: np.ndarray
+) -> corpus.Columns:
+    """The words [first, stop) of a batch, sorted by `first`, as spans under 128-bit hashes.
+
+    Spans that repeat within the batch are settled here, as `seen`, and lose their hash. So however
+    common a passage is, each batch sends its first occurrence alone to the task that holds it.
+    """
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.runs(first, stop)))
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     order = np.lexsort((low, high))
     seen = np.zeros(len(first), bool)
     seen[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
+
+    # Settled spans that overlap are sent as one, or a word said over and over would give a row each time.
+    settled, sent, stop = np.flatnonzero(seen), ~seen, stop.copy()
+    opening = np.flatnonzero(first[settled] >= np.maximum.accumulate(np.append(0, stop[settled]))[:-1])
+    stop[settled[opening]] = np.maximum.reduceat(stop[settled], opening)
+    sent[settled[opening]] = True
+    first, stop, high, low, seen = (column[sent] for column in (first, stop, high, low, seen))
+
+    text = np.searchsorted(words.bounds, first, "right") - 1
     own_key = batch["text_hash"].to_numpy() + batch["doc_id"].fill_null(0).to_numpy()
     return {
         "high": np.where(seen, own_key[text] + first, high),
         "low": np.where(seen, 0, low),
         "doc_id": batch["doc_id"].take(text),
         "text_hash": batch["text_hash"].take(text),
-        "first": first - text_bounds[text],
-        "stop": stop - text_bounds[text],
+        "first": first - words.bounds[text],
+        "stop": stop - words.bounds[text],
         "seen": seen,
+        **{name: column[sent] for name, column in more.items()},
     }
 
 
-def _cut_sentences(batch: pa.RecordBatch) -> corpus.Columns:
+def _cut_spans(batch: pa.RecordBatch) -> corpus.Columns:
     words = Words.of(batch["text"])
     sentences = _sentence_bounds(words)
     text_bounds = np.searchsorted(sentences, words.bounds)
-    cut_counts = batch["cuts"].value_lengths().fill_null(0).to_numpy()
-    bases = np.repeat(text_bounds[:-1], cut_counts)
     opened, closed = (
-        np.bincount(bases + ends.to_numpy(), minlength=len(sentences))
-        for ends in batch["cuts"].flatten().flatten()
+        np.bincount(ends, minlength=len(words.starts) + 1) for ends in _listed_spans(batch, words)
     )
     covered = np.cumsum(opened - closed)[:-1] > 0
+    removed_words = group_sums(covered, words.bounds)
 
     texts = batch["text"].cast(pa.large_binary()).to_pylist()
     removed = [[]] * batch.num_rows
-    for row in np.flatnonzero(cut_counts):
-        low, high = text_bounds[row : row + 2]
-        edges = sentences[low + np.flatnonzero(np.diff(covered[low:high], prepend=False, append=False))]
+    for row in np.flatnonzero(removed_words):
+        low, high = words.bounds[row : row + 2]
+        edges = low + np.flatnonzero(np.diff(covered[low:high], prepend=False, append=False))
         starts = words.starts[edges[::2]] - words.byte_bounds[row]
         stops = words.ends[edges[1::2] - 1] - words.byte_bounds[row]
         removed[row] = list(zip(starts.tolist(), stops.tolist(), strict=True))
@@ -156,8 +220,8 @@ def _cut_sentences(batch: pa.RecordBatch) -> corpus.Columns:
         "doc_id": batch["doc_id"],
         "text": texts,
         "n_sentences": np.diff(text_bounds),
-        "n_removed_sentences": group_sums(covered, text_bounds),
-        "n_removed_words": group_sums(covered * np.diff(sentences), text_bounds),
+        "n_removed_sentences": group_sums(group_sums(covered, sentences) > 0, text_bounds),
+        "n_removed_words": removed_words,
         "removed_bytes": removed,
     }
 

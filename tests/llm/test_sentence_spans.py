@@ -1,7 +1,8 @@
-"""Removal of repeated sentence spans against a pass that remembers every run of sentences."""
+"""Removal of repeated spans against a pass that remembers every run of sentences and window of words."""
 
 import random
 import re
+from itertools import compress
 
 import pytest
 
@@ -41,9 +42,14 @@ def brute_force(rows, rule):
                 if words >= rule.long_words or (words >= rule.min_words and len(run) >= rule.sentences):
                     removed.update(range(first, stop) if run in seen else ())
                     seen.add(run)
-        kept[doc_id] = [
-            word for at, sentence in enumerate(sentences) if at not in removed for word in sentence
-        ]
+        words, size = words_of(text), rule.passage_words
+        stays = [at not in removed for at, sentence in enumerate(sentences) for _ in sentence]
+        for first in range(len(words) - size + 1):
+            window = tuple(words[first : first + size])
+            if window in seen:
+                stays[first : first + size] = [False] * size
+            seen.add(window)
+        kept[doc_id] = list(compress(words, stays))
     return kept
 
 
@@ -65,6 +71,34 @@ def test_equals_brute_force_on_shuffled_sentences(scattered, rule):
     assert {row.doc_id: words_of(row.text) for row in cleaned} == brute_force(rows, rule)
 
 
+@pytest.mark.parametrize("stops", [(), (20, 40), (17, 22, 27, 32)])
+def test_a_long_passage_is_cut_wherever_its_sentences_end(spark, stops):
+    words = [f"w{at}" + "." * (at in stops) for at in range(51)]
+    passage, shorter = " ".join(words), " ".join(words[:50])
+    rows = [(1, f"One {passage} two."), (2, f"Thrée {passage} four."), (3, f"Five {shorter} six.")]
+    cleaned = sorted(remove_repeated_spans(corpus_of(spark, rows)).collect())
+    assert [row.text for row in cleaned] == [rows[0][1], "Thrée four.", rows[2][1]]
+    assert (cleaned[1].n_removed_sentences, cleaned[1].n_removed_words) == (len(stops) + 1, 51)
+    (cut,) = cleaned[1].removed_bytes
+    assert rows[1][1].encode()[cut.start : cut.stop] == passage.encode()
+
+
+@pytest.mark.parametrize("passage_words", [1, 7, 51])
+def test_equals_brute_force_on_excerpts_without_sentences(scattered, passage_words):
+    chance, rule = random.Random(0), SpanRule(passage_words=passage_words)
+    # Made up for the test: plain words, and words that repeat with short periods.
+    sources = [prose(0, 900).replace(".", "").split(), ["a"] * 200, list("abc") * 70, list("abcdefghi") * 20]
+
+    def excerpt():
+        (source,) = chance.choices(sources, [9, 1, 1, 1])
+        first = chance.randrange(len(source))
+        return " ".join(source[first : first + chance.randrange(30, 130)])
+
+    rows = [(doc_id, " ".join(excerpt() for _ in range(doc_id % 5))) for doc_id in range(80)]
+    cleaned = remove_repeated_spans(corpus_of(scattered, rows), rule).collect()
+    assert {row.doc_id: words_of(row.text) for row in cleaned} == brute_force(rows, rule)
+
+
 def test_the_report_equals_brute_force(spark, sample):
     rows = sample_documents(sample)
     cleaned = queries.texts_without_repeats(spark, sample).collect()
