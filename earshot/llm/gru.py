@@ -27,7 +27,7 @@ _SAFE_LOGIT = 60
 class Architecture:
     """The sizes of the network. It predicts `classes * class_size` symbols."""
 
-    classes: int = 64
+    classes: int = 80
     class_size: int = 64
     embedding: int = 16
     hidden: int = 16

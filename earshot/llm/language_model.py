@@ -1,9 +1,10 @@
 """Scoring whole documents with a recurrent language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, lower-cased in A-Z, and then one end token. The network
-predicts the end, the most frequent words, and one symbol for all other words. That symbol's probability
-is shared among them by their exact corpus counts, with half a count added to each and to the unknown
-word. So the model is a distribution over the same tokens as the unigram baseline, and the two compare.
+reads and predicts the end, the most frequent words, and for every other word its class (Brown et al.,
+1992). A fifth of the symbols are such classes, and a hash of a word's last three characters picks one.
+A class's probability is shared among its words by their exact corpus counts, with half a count added to
+each and to the class's unknown word. The unigram baseline counts alike, so the two compare.
 
 The network sees every training token once. Shards are trained side by side from common weights and
 then averaged (McDonald et al., 2010), in waves that grow eightfold, so a corpus of any size needs few.
@@ -21,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import corpus, terms
-from earshot.llm.arrays import group_sums
+from earshot.llm.arrays import find_strings, group_sums
 from earshot.llm.gru import END, Architecture, Gru
 from earshot.llm.terms import Terms
-from earshot.llm.words import Words, text_bytes
+from earshot.llm.words import Words, string_hashes, text_bytes
 from earshot.session import materialize
 
-_OTHER, _FIRST_WORD = 1, 2
+_FIRST_WORD, _FEWEST_SYMBOLS = 1, 2
+_ENDING_CHARACTERS = 3
 _SYMBOL = np.dtype("<u2")
 _ADDED_COUNT = 0.5
 _PASSAGE_BYTES = _SYMBOL.itemsize << 16
@@ -62,8 +64,8 @@ def score_documents(
     A null or blank text is the end token alone. Without training rows the unknown word is the only
     token, so both scores are 0. An empty table gives no rows.
     """
-    if not _FIRST_WORD <= shape.symbols <= np.iinfo(_SYMBOL).max:
-        raise ValueError(f"the network must have from {_FIRST_WORD} to {np.iinfo(_SYMBOL).max} symbols")
+    if not _FEWEST_SYMBOLS <= shape.symbols <= np.iinfo(_SYMBOL).max:
+        raise ValueError(f"the network must have from {_FEWEST_SYMBOLS} to {np.iinfo(_SYMBOL).max} symbols")
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = corpus.texts_of(docs, held_out.alias("held_out"))
     training = texts.where(~F.col("held_out"))
@@ -74,9 +76,9 @@ def score_documents(
     mass = tokens + _ADDED_COUNT * (distinct_words + (ends > 0) + 1)
 
     head, tail = terms.split_head(vocabulary, head_terms)
-    rows = corpus.with_row_numbers(corpus.map_batches(texts, partial(_encode, head, ends), _ENCODED))
-    unigrams = _symbol_masses(head["count"].to_numpy(), ends, mass, shape.symbols) / mass
+    rows = corpus.with_row_numbers(corpus.map_batches(texts, partial(_encode, head, ends, shape), _ENCODED))
     if ends:
+        unigrams = _symbol_masses(vocabulary, head, ends, shape) / mass
         network = _train(rows.where(~F.col("held_out")), tokens, Gru.from_unigrams(shape, unigrams), schedule)
         gain = partial(_gain_over_unigrams, network, unigrams)
         gains = corpus.map_batches(rows.select("row", "symbols"), gain, "row bigint, gain double", "symbols")
@@ -108,13 +110,27 @@ def _split_words(texts: pa.Array) -> Terms:
     return Terms(coded.dictionary, coded.indices.to_numpy(), words.bounds)
 
 
-def _encode(head: pa.Table, ends: int, batch: pa.RecordBatch) -> corpus.Columns:
-    """Each text as frequency ranks, with the baseline's sums over the head and the end token."""
+def _own_words(shape: Architecture) -> int:
+    """How many words can have a symbol to themselves. The word classes come after those."""
+    return shape.symbols - _FIRST_WORD - max(1, shape.symbols // 5)
+
+
+def _symbols_of(words: pa.Array, ranks: np.ndarray, shape: Architecture) -> np.ndarray:
+    """The symbol of each word, given its rank by frequency or -1."""
+    own = _own_words(shape)
+    endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARACTERS).dictionary_encode()
+    classes = own + string_hashes(endings.dictionary) % (shape.symbols - _FIRST_WORD - own)
+    symbols = np.where((ranks >= 0) & (ranks < own), ranks, classes[endings.indices.to_numpy()])
+    return (_FIRST_WORD + symbols).astype(_SYMBOL)
+
+
+def _encode(head: pa.Table, ends: int, shape: Architecture, batch: pa.RecordBatch) -> corpus.Columns:
+    """Each text as the network's symbols, with the baseline's sums over the head and the end token."""
     words = _split_words(batch["text"])
-    places = words.places_in(head)
+    ranks = find_strings(head["term"], words.distinct)
+    places = ranks[words.codes]
     log_counts = np.append(np.log10(head["count"].to_numpy() + _ADDED_COUNT), 0)[places]
-    ranks = np.where(places < 0, _OTHER, (places + _FIRST_WORD).clip(max=np.iinfo(_SYMBOL).max))
-    symbols = np.insert(ranks.astype(_SYMBOL), words.bounds[1:], END)
+    symbols = np.insert(_symbols_of(words.distinct, ranks, shape)[words.codes], words.bounds[1:], END)
     bounds = words.bounds + np.arange(len(words.bounds))
     buffers = [None, pa.py_buffer(bounds * _SYMBOL.itemsize), pa.py_buffer(symbols)]
     return {
@@ -128,19 +144,27 @@ def _encode(head: pa.Table, ends: int, batch: pa.RecordBatch) -> corpus.Columns:
     }
 
 
-def _decode(encoded: pa.Array, shape: Architecture) -> tuple[np.ndarray, np.ndarray]:
+def _decode(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The network's symbols, end to end, and the bounds of each text."""
     data, bounds = text_bytes(encoded)
-    ranks = data.view(_SYMBOL)
-    return np.where(ranks < shape.symbols, ranks, _OTHER), bounds // _SYMBOL.itemsize
+    return data.view(_SYMBOL), bounds // _SYMBOL.itemsize
+
+
+def _symbol_masses(vocabulary: DataFrame, head: pa.Table, ends: int, shape: Architecture) -> np.ndarray:
+    """For each symbol, the smoothed counts of all tokens that it stands for."""
+    frequent = pa.array(head["term"][: _own_words(shape)].to_pylist(), pa.string())
 
+    def weigh(batch: pa.RecordBatch) -> corpus.Columns:
+        symbols = _symbols_of(batch["term"], find_strings(frequent, batch["term"]), shape)
+        sums = np.bincount(symbols, batch["count"].to_numpy() + _ADDED_COUNT)
+        return {"symbol": np.flatnonzero(sums), "mass": sums[sums > 0]}
 
-def _symbol_masses(counts: np.ndarray, ends: int, mass: float, symbols: int) -> np.ndarray:
-    masses = np.zeros(symbols)
-    frequent = counts[: symbols - _FIRST_WORD]
-    masses[_FIRST_WORD : _FIRST_WORD + len(frequent)] = frequent + _ADDED_COUNT
+    parts = corpus.map_batches(vocabulary, weigh, "symbol bigint, mass double", "term")
+    totals = parts.groupBy("symbol").agg(F.sum("mass").alias("mass")).toArrow()
+    masses = np.zeros(shape.symbols)
+    masses[totals["symbol"].to_numpy()] = totals["mass"].to_numpy()
     masses[END] = ends + _ADDED_COUNT
-    masses[_OTHER] = mass - masses.sum()
+    masses[_FIRST_WORD + _own_words(shape) :] += _ADDED_COUNT
     return masses
 
 
@@ -164,7 +188,7 @@ def _train(rows: DataFrame, tokens: int, network: Gru, schedule: Schedule) -> Gr
 
 def _train_wave(passages: DataFrame, network: Gru, schedule: Schedule) -> Gru:
     def train_shard(shard: pa.Table) -> pa.Table:
-        symbols, _ = _decode(shard.sort_by("key")["symbols"].combine_chunks(), network.shape)
+        symbols, _ = _decode(shard.sort_by("key")["symbols"].combine_chunks())
         own = Gru(network.shape, network.parameters)
         own.train(symbols, schedule.window, schedule.updates, schedule.rate)
         places = np.arange(len(own.parameters))
@@ -179,6 +203,6 @@ def _train_wave(passages: DataFrame, network: Gru, schedule: Schedule) -> Gru:
 
 def _gain_over_unigrams(network: Gru, unigrams: np.ndarray, batch: pa.RecordBatch) -> corpus.Columns:
     """Both models share out a symbol among its words alike, so they differ only in the symbols."""
-    symbols, bounds = _decode(batch["symbols"], network.shape)
+    symbols, bounds = _decode(batch["symbols"])
     baseline = group_sums(np.log(unigrams.clip(min=1e-300))[symbols], bounds)
     return {"row": batch["row"], "gain": (network.log_likelihoods(symbols, bounds) - baseline) / np.log(10)}

@@ -121,6 +121,29 @@ def test_averaged_shards_learn_that_a_text_keeps_to_its_language(spark):
     assert all(row.score > row.base_score + 0.15 * row.n_tokens for row in scores[1:21])
 
 
+@pytest.mark.parametrize("head_terms", [0, 1000])
+def test_the_order_of_rare_words_counts(spark, head_terms):
+    # Made up for the test: more frequent words than there are symbols, and a phrase of rarer ones.
+    frequent, phrase = " ".join(f"w{number}" for number in range(150)), "walking slowly homeward"
+    rows = [(number, f"{frequent} {phrase} {frequent}") for number in range(200)]
+    rows += [(-2, f"{frequent} {phrase}"), (-1, f"{frequent} homeward slowly walking")]
+    docs = corpus_of(spark, rows)
+    scores = score_documents(docs, F.col("doc_id") < 0, Architecture(12, 12), head_terms=head_terms)
+    in_order, backwards = sorted(scores.where("held_out").collect())
+    assert in_order.base_score == pytest.approx(backwards.base_score)
+    assert in_order.score > backwards.score + 1
+
+
+def test_word_classes_share_out_their_probability_by_exact_counts(spark):
+    docs = corpus_of(spark, [*((number, prose(number, 80)) for number in range(20)), (-1, "unseen wörds")])
+    scores = score_documents(docs, F.col("doc_id") < 0, SMALL, Schedule(rate=0), head_terms=30).collect()
+    # Untrained, the model is the baseline with one more unknown word, since it has two word classes.
+    mass = 20 * 81 + 0.5 * (len({word for number in range(20) for word in prose(number, 80).split()}) + 2)
+    for row in scores:
+        gain = (row.score - row.base_score) / row.n_tokens
+        assert gain == pytest.approx(math.log10(mass / (mass + 0.5)), abs=1e-6)
+
+
 def test_nothing_to_train_on(spark):
     assert score_documents(corpus_of(spark, [])).collect() == []
     assert bag(score_documents(corpus_of(spark, [(1, "a b")]), F.lit(True))) == bag(
