@@ -16,6 +16,9 @@ REPORTS = (
     queries.document_token_counts,
     queries.packing_plan,
     queries.archived_pages,
+    queries.repeating_passages,
+    queries.whitened_embeddings,
+    queries.byte_pair_round_trip,
 )
 
 if __name__ == "__main__":

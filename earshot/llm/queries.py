@@ -1,33 +1,39 @@
 """Reports that run each corpus operator on a folder of tables and sum up its result, row by row.
 
-The folder holds `documents`, `benchmark`, `labels` and `pages`, each as `<name>.parquet`.
+The folder holds `documents`, `benchmark`, `labels`, `pages` and `embeddings`, each as `<name>.parquet`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import (
+    byte_pairs,
     captures,
     decontamination,
     exact_dedup,
     language_model,
     packing,
+    periodic_runs,
     quality,
     sentence_spans,
     simhash,
     token_counts,
     toxicity,
     warc,
+    whitening,
 )
 from earshot.operators.joins import lookup
 from earshot.session import materialize, scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+REPORTED_COMPONENTS = 8
 
 
 @dataclass(frozen=True)
@@ -161,6 +167,73 @@ def archived_pages(spark: SparkSession, folder: str, archive_dir: str | None = N
     return listed.drop("capture_id", "original_id")
 
 
+def repeating_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document falls into a loop, and its longest one."""
+    return summarize_runs(read_corpus_table(spark, folder))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the first of its longest ones or nulls, and two digests.
+
+    `runs_sha256` is that of a line `start,length,period` for each run. `collapsed_sha256` is that of the
+    words that stay, joined by single spaces.
+    """
+    found = periodic_runs.collapse_runs(docs)
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    lines = F.expr("transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))")
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = REPORTED_COMPONENTS) -> DataFrame:
+    """Each embedding's leading whitened components, and how much of the variance they explain."""
+    embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return list_components(embeddings, whitening.fit_whitening(embeddings, components=components))
+
+
+def list_components(embeddings: DataFrame, fitted: whitening.Whitening) -> DataFrame:
+    """The other columns of each row with a usable `embedding`, once for each `component` from 1.
+
+    Beside them are its `whitened` value and the variance `explained`. `identity_error` is measured on all
+    whitened vectors: the largest absolute entry of their covariance minus the identity.
+    """
+    others = [name for name in embeddings.columns if name != "embedding"]
+    rows = embeddings.select(F.struct(*others).alias("row"), "embedding")
+    whitened = materialize(fitted.apply(rows).drop("embedding"))
+    covariance = whitening.measure(whitened, "whitened").covariance
+    error = np.abs(covariance - np.eye(len(covariance))).max(initial=0)
+    figures = {
+        "component": F.col("pos") + 1,
+        "whitened": F.col("col"),
+        "explained": F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "pos"),
+        "identity_error": F.lit(float(error)),
+    }
+    return whitened.select("row", F.posexplode("whitened")).select(
+        *(F.col("row")[name].alias(name) for name in others if name not in figures),
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, ranks_path: str = BYTE_RANKS) -> DataFrame:
+    """Encode each document and decode it again: its number of tokens, and digests of the ids and bytes."""
+    codec = byte_pairs.load_codec(spark, ranks_path)
+    encoded = byte_pairs.encode_texts(read_corpus_table(spark, folder), codec)
+    return byte_pairs.decode_ids(encoded, codec).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _predictions(scores: DataFrame, holdout: Holdout, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", holdout.column(), "score", predicted.alias("predicted"))

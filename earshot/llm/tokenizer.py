@@ -39,12 +39,17 @@ _MEMO_BYTES = 32 << 20
 _CALLS_AT_ONCE = 1 << 14
 
 
-def load_tokenizer(spark: SparkSession, path: str) -> FragmentTokenizer:
+def read_vocabulary_file(spark: SparkSession, path: str) -> str:
     """Read a local file or a URI. A bare file name is looked up in the folder `TOKENIZER_DIR`."""
     if "/" not in path:
         path = os.path.join(os.environ.get("TOKENIZER_DIR", "."), path)
     uri = path if ":/" in path else f"file://{os.path.abspath(path)}"
-    definition = FileSystem(spark, uri).read_text(uri)
+    return FileSystem(spark, uri).read_text(uri)
+
+
+def load_tokenizer(spark: SparkSession, path: str) -> FragmentTokenizer:
+    """The tokenizer in a JSON file, which is found as by `read_vocabulary_file`."""
+    definition = read_vocabulary_file(spark, path)
     if not FragmentTokenizer(definition).splits_at_spaces():
         raise ValueError(f"{path} forms tokens across spaces, which is not supported")
     return FragmentTokenizer(definition)
