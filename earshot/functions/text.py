@@ -15,7 +15,12 @@ def too_long(text: Column | str, limit: int) -> Column:
 
 def cut_excess_spaces(column: str, limit: int) -> Column:
     """Text as it is stored: cut to `limit` if only spaces stick out, otherwise unchanged."""
-    return F.expr(
+    return F.expr(cut_excess_spaces_sql(column, limit))
+
+
+def cut_excess_spaces_sql(column: str, limit: int) -> str:
+    """The same, for use within a larger SQL expression."""
+    return (
         f"IF(octet_length({column}) > {limit} AND length(rtrim({column})) <= {limit},"
         f" left({column}, {limit}), {column})"
     )

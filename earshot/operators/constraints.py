@@ -32,6 +32,11 @@ def unique_key_name(table: Table, column: str) -> str:
     return f"{table.name}_{column}_key"
 
 
+def key_names(table: Table) -> list[str]:
+    """The constraints that a duplicate breaks: the primary key, and then each unique column."""
+    return [primary_key_name(table), *(unique_key_name(table, column) for column in table.unique_columns)]
+
+
 def missing_values(table: Table, columns: Collection[str] | None = None) -> dict[str, Column]:
     """By constraint name, the condition under which a row lacks a required value."""
     return {
