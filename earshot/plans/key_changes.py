@@ -3,16 +3,23 @@
 Foreign keys never change, so whether a key is cited is fixed, and only which keys are held varies. All
 requests that could move a row are first taken to succeed, and are then judged against those moves
 until the verdicts stand. A verdict depends on earlier requests alone, so that is the sequential outcome.
+
+A chain of requests that each depend on the one before would take a pass for every link. So if two passes
+do not suffice, the requests are split into groups that share no key, and each group that fits a task is
+played through in order. Only a larger group can need further passes.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.components import connected_components
 from earshot.operators.frames import union_all
-from earshot.operators.joins import flag_known, lookup, matching
+from earshot.operators.joins import flag_known, lookup, matching, unmatched
 from earshot.operators.ordering import along_counter, last_before, number_rows
 from earshot.schema import (
     ADMIN_REQUESTS,
@@ -30,6 +37,7 @@ from earshot.sources.tables import Source, read_table
 
 KEY_CHANGES = "key_changes"
 REQUESTS_PER_SLICE = 1_000_000
+REQUESTS_PER_GROUP = 500_000
 
 _VACANT = -1
 
@@ -89,10 +97,37 @@ def _with_facts(store: Store, requests: DataFrame) -> DataFrame:
 
 def _settled(requests: DataFrame, end: int) -> DataFrame:
     moves = movable = requests.where("NOT cited AND new_id != old_id")
-    while True:
+    for passes in count(1):
         earlier, moves = moves, materialize(_judged(movable, moves, end).where("outcome = 'changed'"))
         if earlier.select("at").union(moves.select("at")).groupBy("at").count().where("count = 1").isEmpty():
-            return materialize(_judged(requests, moves, end))
+            break
+        if passes == 2:
+            moves = materialize(_played_through(movable, moves, end))
+    return materialize(_judged(requests, moves, end))
+
+
+def _played_through(movable: DataFrame, moves: DataFrame, end: int) -> DataFrame:
+    """The `at` of the moves: exactly for the groups that fit a task, and as in `moves` for the others."""
+
+    def play(requests: pa.Table) -> pa.Table:
+        held, made = {}, []
+        for one in requests.sort_by("at").to_pylist():
+            old, new = (one["table_name"], one["old_id"]), (one["table_name"], one["new_id"])
+            if held.get(old, one["old_held"]) and not held.get(new, one["new_held"]):
+                held[old], held[new] = False, True
+                made.append(one["at"])
+        return pa.table({"at": pa.array(made, pa.int64())})
+
+    # Keys whose hashes collide merely end up in one group.
+    ends = [F.xxhash64("table_name", column) for column in ("old_id", "new_id")]
+    linked = movable.withColumn("vertex", ends[0])
+    grouped = lookup(linked, connected_components(movable.select(ends)), "vertex")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "vertex")))
+    large = grouped.groupBy("component").count().where(F.col("count") > REQUESTS_PER_GROUP)
+    lot = F.pmod(F.xxhash64("component"), F.lit(end // REQUESTS_PER_GROUP + 1))
+    lots = unmatched(grouped, large, "component").withColumn("lot", lot).groupBy("lot")
+    guessed = matching(moves.select("at"), matching(grouped, large, "component"), "at")
+    return lots.applyInArrow(play, "at bigint").union(guessed)
 
 
 def _judged(requests: DataFrame, moves: DataFrame, end: int) -> DataFrame:
