@@ -1,32 +1,34 @@
 """Live copies of the devices and skills tables, kept current from streams of their use.
 
-Both are laid out in hash buckets of their key, so a small micro-batch rewrites few rows. The number
-of buckets is fixed by the first run, from the size of the table unless `buckets` gives it.
+A micro-batch boils down to one row of *news* for each key that it touches, and appends only those. Readers
+fold the news into the table. Both folds are associative, so once the news amounts to a tenth of the table
+it is folded in for good. Over time, a batch thus writes in proportion to its own size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.frames import count_rows
 from earshot.operators.updates import UPDATE_ORDER, assigns, judge_updates
 from earshot.schema import DEVICE_UPDATES, DEVICES, INTERACTIONS, SKILLS, USERS
+from earshot.session import materialize
 from earshot.sources.store import Change, Store
 from earshot.sources.tables import read_table, stream_table
-from earshot.streaming.runner import Pace, by_hash, by_week, first_deliveries, run_stream
+from earshot.streaming.runner import Pace, by_week, first_deliveries, run_stream
 
 LIVE_DEVICES = "live_devices"
 LIVE_SKILLS = "live_skills"
-ROWS_PER_BUCKET = 50_000
-BUCKET_RANGE = (4, 1 << 15)
+ROWS_PER_NEWS = 10
+
+_TRACKED = (*UPDATE_ORDER, "last_used")
 
 
 def stream_device_last_used(
-    spark: SparkSession,
-    source: str,
-    store_dir: str | None = None,
-    pace: Pace = Pace(),
-    buckets: int | None = None,
+    spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each device's last-used time current, without letting a late update undo a newer one."""
     store = Store(spark, store_dir)
@@ -37,36 +39,28 @@ def stream_device_last_used(
         "CAST(NULL AS bigint) AS update_id",
         "0L AS n_updates",
     )
-    _start(store, LIVE_DEVICES, untouched, DEVICES.key, buckets)
-    tracked = [*UPDATE_ORDER, "last_used"]
+    _start(store, LIVE_DEVICES, untouched)
 
     def merge(change: Change, batch: DataFrame) -> None:
         valid = judge_updates(DEVICES, batch, tables).where(F.isnull("reason"))
-        uses = valid.select("device_id", *tracked)
+        uses = valid.select("device_id", *_TRACKED)
         fresh = first_deliveries(
             change, f"{LIVE_DEVICES}_updates", uses, "update_id", by_week("issued_at")
         )
         news = fresh.groupBy("device_id").agg(
-            F.max(F.struct(*tracked)).alias("newest"), F.count("*").alias("n")
+            F.max(F.struct(*_TRACKED)).alias("newest"), F.count("*").alias("n")
         )
-        winner = F.greatest(F.struct(*tracked), "newest")
-        values = {name: winner[name] for name in tracked}
-        values["n_updates"] = F.col("n_updates") + F.zeroifnull("n")
-        _update(change, LIVE_DEVICES, news, DEVICES.key, values)
+        _record(change, LIVE_DEVICES, news)
 
     updates = stream_table(spark, source, DEVICE_UPDATES, pace.files_per_batch)
     run_stream(store, LIVE_DEVICES, updates.where(assigns("last_used")), merge, pace)
-    return store[LIVE_DEVICES].selectExpr(
+    return read_live(store, LIVE_DEVICES).selectExpr(
         "device_id", "last_used", "update_id AS last_update_id", "n_updates"
     )
 
 
 def stream_skill_launch_counts(
-    spark: SparkSession,
-    source: str,
-    store_dir: str | None = None,
-    pace: Pace = Pace(),
-    buckets: int | None = None,
+    spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each skill's launch count current, counting every interaction exactly once."""
     store = Store(spark, store_dir)
@@ -77,36 +71,70 @@ def stream_skill_launch_counts(
             "last_launch_date": F.lit(None).cast("date"),
         }
     )
-    _start(store, LIVE_SKILLS, unlaunched, SKILLS.key, buckets)
+    _start(store, LIVE_SKILLS, unlaunched)
 
     def merge(change: Change, batch: DataFrame) -> None:
         fresh = first_deliveries(
             change, f"{LIVE_SKILLS}_launches", batch, "interaction_id", by_week("interaction_date")
         )
         news = fresh.groupBy("skill_id").agg(
-            F.count("*").alias("n"), F.max("interaction_date").alias("latest")
+            F.max("interaction_date").alias("newest"), F.count("*").alias("n")
         )
-        values = {name: F.col(name) + F.zeroifnull("n") for name in ("launch_count", "new_launches")}
-        values["last_launch_date"] = F.greatest("last_launch_date", "latest")
-        _update(change, LIVE_SKILLS, news, SKILLS.key, values)
+        _record(change, LIVE_SKILLS, news)
 
     interactions = stream_table(spark, source, INTERACTIONS, pace.files_per_batch)
     launches = interactions.select("interaction_id", "skill_id", "interaction_date")
     run_stream(store, LIVE_SKILLS, launches.dropna(subset="skill_id"), merge, pace)
-    return store[LIVE_SKILLS].select("skill_id", "new_launches", "launch_count", "last_launch_date")
+    skills = read_live(store, LIVE_SKILLS)
+    return skills.select("skill_id", "new_launches", "launch_count", "last_launch_date")
+
+
+def read_live(store: Store, table: str) -> DataFrame:
+    """`live_devices` or `live_skills`, with all the news that has been published."""
+    return _FOLDS[table](store[table], store[news_of(table)]) if news_of(table) in store else store[table]
 
 
-def _start(store: Store, table: str, rows: DataFrame, key: str, buckets: int | None) -> None:
+def news_of(table: str) -> str:
+    """The name under which a store keeps what is not yet folded into a live table."""
+    return f"{table}_news"
+
+
+def _start(store: Store, table: str, rows: DataFrame) -> None:
     if table not in store:
-        fewest, most = BUCKET_RANGE
-        buckets = buckets or min(max(rows.count() // ROWS_PER_BUCKET, fewest), most)
         with store.change() as change:
-            change.replace(table, rows, by_hash(key, buckets))
+            change.replace(table, rows)
+
+
+def _record(change: Change, table: str, news: DataFrame) -> None:
+    store, news = change.store, materialize(news)
+    pending = news.unionByName(store[news_of(table)]) if news_of(table) in store else news
+    sizes = count_rows({"table": store[table], "pending": pending})
+    if sizes["pending"] * ROWS_PER_NEWS < sizes["table"]:
+        change.append(news_of(table), news)
+    else:
+        change.replace(table, _FOLDS[table](store[table], pending))
+        change.replace(news_of(table), news.limit(0))
+
+
+def _beside_news(rows: DataFrame, news: DataFrame, key: str) -> DataFrame:
+    """Add each key's `newest` value and its number `n` of events, which is 0 without news."""
+    totals = news.groupBy(key).agg(F.max("newest").alias("newest"), F.sum("n").alias("n"))
+    return rows.join(totals, key, "left").withColumn("n", F.zeroifnull("n"))
+
+
+def _fold_uses(devices: DataFrame, news: DataFrame) -> DataFrame:
+    winner = F.greatest(F.struct(*_TRACKED), "newest")
+    values = {name: winner[name] for name in _TRACKED} | {"n_updates": F.col("n_updates") + F.col("n")}
+    return _beside_news(devices, news, DEVICES.key).withColumns(values).select(devices.columns)
+
+
+def _fold_launches(skills: DataFrame, news: DataFrame) -> DataFrame:
+    values = {name: F.col(name) + F.col("n") for name in ("launch_count", "new_launches")}
+    values["last_launch_date"] = F.greatest("last_launch_date", "newest")
+    return _beside_news(skills, news, SKILLS.key).withColumns(values).select(skills.columns)
 
 
-def _update(change: Change, table: str, news: DataFrame, key: str, values: dict[str, Column]) -> None:
-    """Set `values` in the buckets that `news` touches; for a row without news, its columns are null."""
-    buckets = change.store.partitions_of(table, news)
-    rows = change.store.read(table, buckets)
-    updated = rows.join(news, key, "left").withColumns(values).select(rows.columns)
-    change.replace(table, updated, partitions=buckets)
+_FOLDS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    LIVE_DEVICES: _fold_uses,
+    LIVE_SKILLS: _fold_launches,
+}
