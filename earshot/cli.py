@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 
 from earshot.jobs import JOBS, Job
 from earshot.operators.constraints import ConstraintError
+from earshot.plans.scripts import ScriptError
 from earshot.session import get_session, temporary_scratch
 from earshot.sources.store import MissingTableError, Store
 from earshot.sources.tables import SchemaError
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) ->
                 result.write.parquet(chosen.save)
             else:
                 result.show(chosen.show, truncate=60)
-    except (AnalysisException, ConstraintError, MissingTableError, SchemaError) as error:
+    except (AnalysisException, ConstraintError, MissingTableError, SchemaError, ScriptError) as error:
         print(f"earshot: {error}", file=sys.stderr)
         return 1
     return 0

@@ -23,17 +23,21 @@ from earshot.plans import (
     deletes,
     device_upkeep,
     erasure,
+    extracts,
     inserts,
     key_changes,
     merges,
+    recovery,
     refresh,
     renumber,
     replay,
+    reverts,
+    scripts,
     typed_inserts,
     updates,
     upserts,
 )
-from earshot.quality import consistency, differences, gate, violations
+from earshot.quality import consistency, differences, gate, profile, violations
 from earshot.reports import standard, views
 from earshot.streaming import catalogue, handling, health, ingest, sessions
 
@@ -66,7 +70,12 @@ JOBS: tuple[Job, ...] = (
     deletes.purge_expired_commands,
     conditions.update_by_condition,
     conditions.delete_by_condition,
+    scripts.run_change_script,
+    reverts.revert_audited_changes,
+    recovery.reload_quarantined_rows,
+    extracts.extract_closed_store,
     erasure.erase_deleted_users,
+    erasure.list_obsolete_folders,
     merges.merge_duplicate_accounts,
     key_changes.apply_key_changes,
     renumber.renumber_keys,
@@ -85,6 +94,7 @@ JOBS: tuple[Job, ...] = (
     standard.device_lookup,
     standard.model_counts_by_location,
     standard.users_by_command,
+    profile.profile_delivery,
     gate.check_all_constraints,
     violations.check_primary_key,
     violations.check_composite_key,

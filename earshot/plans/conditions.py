@@ -1,16 +1,14 @@
-"""Updating and deleting by any condition, as jobs. Conditions and values are Spark SQL expressions.
-
-Each statement is published with a note of the request that it belongs to. Repeating a request, with no
-other job in between, therefore only finishes what is left of it.
-"""
+"""Updating and deleting by any condition, as jobs. Conditions and values are Spark SQL expressions."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.keys import row_key
@@ -18,10 +16,11 @@ from earshot.operators.cascade import affected_tables
 from earshot.operators.frames import union_all
 from earshot.operators.updates import AUDIT_RULES
 from earshot.plans.refresh import open_validated
-from earshot.plans.statements import delete_where, update_where
-from earshot.schema import BUSINESS_TABLES, TABLES, Table, citing
+from earshot.plans.scripts import REASSIGNED_KEYS, Update, business_table, run_statements
+from earshot.plans.statements import delete_where
+from earshot.schema import Table
 from earshot.sources.store import Change, Store, open_store
-from earshot.sources.tables import SchemaError, Source
+from earshot.sources.tables import Source
 
 TOUCHED_ROWS = "touched_rows"
 
@@ -34,29 +33,33 @@ def update_by_condition(
     condition: str = "name != trim(name) OR location != trim(location)",
     assignments: Sequence[str] = ("name = trim(name)", "location = trim(location)"),
     at: datetime | None = None,
+    request_id: str | None = None,
 ) -> DataFrame:
     """Update the rows of a business table that meet a condition; by default, trim names and cities.
 
     Each assignment reads `column = expression`, and sees the row as it was. A value that would break a
     constraint refuses the whole statement. A table that the store lacks is first loaded and validated.
-    Returns the table, and for users and devices each row's audit entry from this statement, if any.
+
+    Every call applies and audits the update anew, except that it only finishes an equal call that was
+    stopped. With a `request_id`, the update is applied once for that id, however often it is sent.
+
+    Returns the table. For users and devices, each row comes with its audit entry from this statement,
+    unless the table has been changed again since.
     """
-    table = _business_table(table_name)
-    values = {name.strip(): F.expr(value) for name, _, value in (one.partition("=") for one in assignments)}
-    rule = AUDIT_RULES.get(table)
-    needed = [table, *([rule.log] if rule else [])]
-    needed += [child for child, key in citing(table) if key.column in values]
-    store = open_validated(spark, source, store_dir, needed)
-
-    statement = partial(update_where, table=table, condition=F.expr(condition), assignments=values, at=at)
-    request = f"UPDATE {table.name} SET {', '.join(assignments)} WHERE {condition}"
-    start = _run_once(store, request, [statement])
-    if rule is None:
-        return store[table.name]
-    first_audit_id = Store(spark, store.root, start).next_id(rule.log)
-    entries = store[rule.log.name].where(F.col(rule.log.key) >= first_audit_id)
-    entries = entries.select(table.key, rule.log.key, f"old_{rule.watched}", f"new_{rule.watched}")
-    return store[table.name].join(entries, table.key, "left")
+    table = business_table(table_name)
+    values = {name.strip(): value for name, _, value in (one.partition("=") for one in assignments)}
+    statement = Update(request_id, table, condition, values)
+    store = open_validated(spark, source, store_dir, statement.tables)
+    if request_id:
+        return _with_audit_entries(store, statement, run_statements(store, [statement], at).first())
+
+    # Calls are numbered by the receipts that the finished ones have left, so a stopped one keeps its id.
+    request = _digest(table.name, condition, *assignments)
+    finished = len(store.files.matching(f"{store.root}/receipts/{request}/*.done"))
+    statement = replace(statement, id=f"{request}-{finished + 1}")
+    updated = _with_audit_entries(store, statement, run_statements(store, [statement], at).first())
+    store.files.create_text(f"{store.root}/receipts/{request}/{finished + 1}.done", "")
+    return updated
 
 
 def delete_by_condition(
@@ -75,19 +78,34 @@ def delete_by_condition(
     The default clears out poorly rated skills, guests' failed commands and old accounts without an
     email. Returns each key that a statement `deleted`, `cascaded` to or `cleared` a reference in, with
     its number of rows. The store's `touched_rows` keeps these accounts under the version that each made.
+    Repeating a request, with no other job in between, only finishes what is left of it.
     """
-    statements = list(zip(map(_business_table, table_names), conditions, strict=True))
+    statements = list(zip(map(business_table, table_names), conditions, strict=True))
     store = open_store(spark, source, store_dir, affected_tables({table for table, _ in statements}))
-    request = "; ".join(f"DELETE FROM {table.name} WHERE {condition}" for table, condition in statements)
+    request = _digest(*table_names, *conditions)
     start = _run_once(store, request, [partial(_delete_and_account, *statement) for statement in statements])
     numbered = store[TOUCHED_ROWS].withColumn("statement_no", F.col("version") - start)
     return numbered.where("statement_no > 0").select("statement_no", "table_name", "row_key", "action", "n")
 
 
-def _business_table(name: str) -> Table:
-    if TABLES.get(name) not in BUSINESS_TABLES:
-        raise SchemaError(f"{name} is not one of {', '.join(table.name for table in BUSINESS_TABLES)}")
-    return TABLES[name]
+def _digest(*parts: str) -> str:
+    """A name for a request. Its text is not kept, since it may name a person who is erased later."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
+
+
+def _with_audit_entries(store: Store, statement: Update, applied: Row) -> DataFrame:
+    table, rule = statement.table, AUDIT_RULES.get(statement.table)
+    if rule is None:
+        return store[table.name]
+    own = F.col(rule.log.key).between(applied.first_audit_id, applied.last_audit_id)
+    left = Store(store.spark, store.root, applied.version).contents[applied.table_name]
+    entries = store[rule.log.name].where(own & F.lit(left == store.contents[table.name]))
+    if REASSIGNED_KEYS in store:
+        moves = store[REASSIGNED_KEYS].where(F.col("statement_id") == statement.id)
+        entries = entries.join(moves.withColumnRenamed("old_id", table.key), table.key, "left")
+        entries = entries.withColumn(table.key, F.coalesce("new_id", table.key))
+    entries = entries.select(table.key, rule.log.key, f"old_{rule.watched}", f"new_{rule.watched}")
+    return store[table.name].join(entries, table.key, "left")
 
 
 def _run_once(store: Store, request: str, statements: Sequence[Callable[[Change], object]]) -> int:

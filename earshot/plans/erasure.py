@@ -1,25 +1,24 @@
-"""Erasing the names and emails that outlive a deleted account in the audit log and the quarantines."""
+"""Erasing the names and emails that outlive a deleted account in audit logs, quarantines and reports."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from earshot.operators.cascade import affected_tables
+from earshot.operators.erased import ERASED, ERASED_USERS, blanked, is_personal
 from earshot.operators.frames import from_rows, union_all
-from earshot.operators.joins import flag_known, matching
-from earshot.plans.refresh import open_validated
+from earshot.operators.joins import flag_known, unmatched
+from earshot.plans.business_cases import CaseParameters
+from earshot.plans.refresh import REPORT_FOLDERS, open_validated
 from earshot.plans.statements import delete_keys
-from earshot.schema import INSERT_ROWS, USER_AUDIT_LOG, USER_UPDATES, USERS
+from earshot.schema import USER_AUDIT_LOG, USER_UPDATES, USERS
 from earshot.session import in_parallel, materialize
-from earshot.sources.insert_feed import with_values
 from earshot.sources.requests import DELETE, read_requests
 from earshot.sources.store import Change, Store, quarantine_of
-from earshot.sources.tables import Source
-
-ERASED_USERS = "erased_users"
-PERSONAL_COLUMNS = ("name", "email", "old_name", "new_name")
+from earshot.sources.tables import Source, has_table
 
 # How the rows of each table appear in the report.
 _REPORTED = {
@@ -32,54 +31,97 @@ _REPORT = "source string, record_id bigint, user_id bigint, old_name string, nam
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Erasure:
+    """What is stored after an erasure, and the folders that its caller must still remove to complete it."""
+
+    report: DataFrame
+    folders_to_remove: list[str]
+
+
 def erase_deleted_users(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
     """Delete the accounts that delete requests name, and blank what the store still keeps about them.
 
     Returns the stored audit rows, rejected users and skipped updates, each with whether it is `erased`.
+    The erasure is complete once the folders that `list_obsolete_folders` then names have been removed.
+    """
+    erasure = erase_requested(spark, source, store_dir)
+    if left := erasure.folders_to_remove:
+        _log.warning("%d obsolete folders may still hold erased data; see list_obsolete_folders", len(left))
+    return erasure.report
+
+
+def list_obsolete_folders(spark: SparkSession, source: Source) -> DataFrame:
+    """List the folders that a store and its reports no longer use, for their owner to remove.
+
+    They hold earlier versions, and so all that has been deleted or erased.
     """
-    store = open_validated(spark, source, store_dir, [USERS, USER_AUDIT_LOG])
+    store = source if isinstance(source, Store) else Store(spark, source, views=False)
+    return from_rows(spark, [(folder,) for folder in _obsolete_folders(store)], "folder string")
+
+
+def erase_requested(spark: SparkSession, source: Source, store_dir: str | None) -> Erasure:
+    """Erase the accounts that the source's delete requests name.
+
+    Every delivered table that depends on users is loaded first, if the store lacks it. A later job would
+    otherwise take it from the delivery, with the erased accounts' rows.
+    """
+    reached = [table for table in affected_tables([USERS]) if has_table(spark, source, table)]
+    store = open_validated(spark, source, store_dir, [USERS, USER_AUDIT_LOG, *reached])
     return erase_accounts(store, read_requests(spark, source, DELETE, USERS))
 
 
-def erase_accounts(store: Store, accounts: DataFrame) -> DataFrame:
-    """Erase the given `user_id` values, and again all that were erased before; report as the job does.
+def erase_accounts(store: Store, accounts: DataFrame) -> Erasure:
+    """Erase the given `user_id` values, and again all that were erased before.
 
-    The deletes and the blanked tables are published together, with no record dropped or audited. Then the
-    unblanked files that were written through this `store` object are removed. The library never removes
-    files of earlier runs: it logs a warning until their owner has removed `store.obsolete_folders()`.
+    The deletes and the blanked tables are published together, with no record dropped or audited. The store
+    keeps the ids, so that later loads refuse these accounts. Then its reports are written anew without
+    them, and the unblanked files that were written through this `store` object are removed. The library
+    never removes the files of earlier runs; it returns their folders.
     """
     known = [store[ERASED_USERS]] if ERASED_USERS in store else []
     erased = materialize(union_all([accounts.select(USERS.key), *known]).dropna().distinct())
-    keeping = [name for name in (*_REPORTED, quarantine_of(INSERT_ROWS)) if name in store]
+    keeping = [name for name in store if name != USERS.name and is_personal(store[name])]
     with store.change() as change:
         delete_keys(change, {USERS: erased})
         in_parallel(store.spark, lambda name: _blank(change, name, erased), keeping)
         change.replace(ERASED_USERS, erased)
 
+    for folder, selection in _report_folders(store).items():
+        _rewrite_reports(store, Store(store.spark, folder, views=False), CaseParameters(**selection))
     store.remove_own_obsolete_folders()
-    if left := store.obsolete_folders():
-        _log.warning(
-            "%d obsolete folders of %s may still hold erased data; remove them", len(left), store.root
-        )
-    return _report(store)
+    return Erasure(_report(store), _obsolete_folders(store))
 
 
 def _blank(change: Change, name: str, erased: DataFrame) -> None:
-    rows = stored = change.store[name]
-    blanks: dict[str, Column] = {column: F.lit(None) for column in PERSONAL_COLUMNS if column in rows.columns}
-    if name == quarantine_of(INSERT_ROWS):
-        rows = with_values(rows, [USERS.field(USERS.key)])
-        blanks["literals"] = F.transform("literals", _unless_personal)
-    if not matching(rows, erased, USERS.key).isEmpty():
-        flagged = flag_known(rows, erased, USERS.key, "erased")
-        for column, blank in blanks.items():
-            flagged = flagged.withColumn(column, F.when(F.col("erased"), blank).otherwise(F.col(column)))
-        change.replace(name, flagged.select(stored.columns))
+    rows = change.store[name]
+    if USERS.key in rows.columns or "literals" in rows.columns:
+        rows = blanked(rows, erased)
+        if not rows.where(ERASED).isEmpty():
+            change.replace(name, rows.drop(ERASED))
+
+
+def _report_folders(store: Store) -> dict[str, dict]:
+    return {f"{store.root}/reports": {}} | store.progress.get(REPORT_FOLDERS, {})
+
+
+def _rewrite_reports(store: Store, output: Store, parameters: CaseParameters) -> None:
+    """A report with user ids loses the erased users' rows. One with names alone is made again."""
+    reports = {name: make for part in parameters.reports() for name, make in part.items() if name in output}
+    if not reports or output.progress.get(ERASED_USERS) == (count := store[ERASED_USERS].count()):
+        return
+    with output.change() as change:
+        for name, make in reports.items():
+            if USERS.key in output[name].columns:
+                change.replace(name, unmatched(output[name], store[ERASED_USERS], USERS.key))
+            elif is_personal(output[name]):
+                change.replace(name, make(store.spark, store))
+        change.progress[ERASED_USERS] = count
 
 
-def _unless_personal(literal: Column, place: Column) -> Column:
-    """A literal without a column name could be anything, so it goes too."""
-    return F.when(~F.get("column_names", place).isin(*PERSONAL_COLUMNS), literal)
+def _obsolete_folders(store: Store) -> list[str]:
+    outputs = (Store(store.spark, folder, views=False) for folder in _report_folders(store))
+    return [folder for owner in (store, *outputs) for folder in owner.obsolete_folders()]
 
 
 def _report(store: Store) -> DataFrame:
@@ -89,4 +131,4 @@ def _report(store: Store) -> DataFrame:
         if name in store
     )
     records = union_all([from_rows(store.spark, [], _REPORT), *stored])
-    return flag_known(records, store[ERASED_USERS], USERS.key, "erased")
+    return flag_known(records, store[ERASED_USERS], USERS.key, ERASED)

@@ -12,8 +12,13 @@ WITH
     FROM device_commands
     WHERE device_id IS NOT NULL AND command_id IS NOT NULL
     GROUP BY device_id, command_id
+), totals AS (
+    SELECT device_id, command_id, sum(used) AS total, max(used) FILTER (NOT reported) AS stored,
+           count(*) FILTER (reported) AS reports, bool_and(reported) AS unseen,
+           (total NOT BETWEEN -2147483648 AND 2147483647) IS TRUE AS refused
+    FROM counts
+    GROUP BY device_id, command_id
 )
-SELECT device_id, command_id, sum(used)::BIGINT AS usage_count,
-       count(*) FILTER (reported) AS reports, bool_and(reported) AS inserted
-FROM counts
-GROUP BY ALL
+SELECT device_id, command_id, if(refused, stored, total)::INT AS usage_count, reports,
+       unseen AND NOT refused AS inserted, refused
+FROM totals

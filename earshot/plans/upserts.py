@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.constraints import first_broken, flag_stored
+from earshot.operators.joins import lookup, matching
 from earshot.plans.inserts import UPSERT, open_rows, record_taken
 from earshot.schema import DEVICE_COMMANDS, TABLES, USER_SKILLS, Table
 from earshot.session import materialize
 from earshot.sources.insert_feed import read_inserts, supplies, typed_rows
-from earshot.sources.store import open_store
+from earshot.sources.store import Store, open_store
 from earshot.sources.tables import Source
 
 
@@ -23,7 +22,8 @@ def upsert_user_skills(
 
     A stored pair starts with its earliest date. The last inserted row that names a date sets it.
     """
-    return _upsert(spark, source, store_dir, USER_SKILLS, _merge_enabled)
+    store, stored, rows = _open(spark, source, store_dir, USER_SKILLS)
+    return _publish(store, USER_SKILLS, _merge_enabled(stored, rows.where(F.isnull("reason"))), rows)
 
 
 def upsert_device_command_counts(
@@ -31,9 +31,16 @@ def upsert_device_command_counts(
 ) -> DataFrame:
     """Add newly reported usage to each (device, command) pair, counting every report once.
 
-    A stored pair starts with its greatest count. The sums are stored as 64-bit numbers.
+    A stored pair starts with its greatest count. If a pair's total would not fit the column, all its
+    reports are `refused` and quarantined: it keeps its count, or stays out of the table.
     """
-    return _upsert(spark, source, store_dir, DEVICE_COMMANDS, _merge_counts)
+    store, stored, rows = _open(spark, source, store_dir, DEVICE_COMMANDS)
+    pair, reports = DEVICE_COMMANDS.primary_key, rows.where(F.isnull("reason"))
+    refused = materialize(_merge_counts(matching(stored, reports, pair), reports).where("refused"))
+    rows = lookup(rows, refused.select(*pair, "refused"), pair)
+    rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("refused"), "usage_count_range")))
+    merged = _merge_counts(stored, reports).where("known OR inserted").drop("known")
+    return _publish(store, DEVICE_COMMANDS, merged, rows).union(refused.where("NOT known").drop("known"))
 
 
 def _merge_enabled(stored: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -57,32 +64,35 @@ def _merge_counts(stored: DataFrame, inserted: DataFrame) -> DataFrame:
     pair = list(DEVICE_COMMANDS.primary_key)
     old = stored.groupBy(pair).agg(F.max("usage_count").alias("old"), F.lit(True).alias("known"))
     new = inserted.groupBy(pair).agg(F.sum("usage_count").alias("new"), F.count("*").alias("rows"))
+    total = F.coalesce(F.col("old") + F.col("new"), "old", "new")
+    refused = total.isNotNull() & total.try_cast("int").isNull()
     return old.join(new, pair, "full").select(
         *pair,
-        F.coalesce(F.col("old") + F.col("new"), "old", "new").alias("usage_count"),
+        F.coalesce(total.try_cast("int"), "old").alias("usage_count"),
         F.zeroifnull("rows").alias("reports"),
-        F.isnull("known").alias("inserted"),
+        (F.isnull("known") & ~refused).alias("inserted"),
+        refused.alias("refused"),
+        F.isnotnull("known").alias("known"),
     )
 
 
-def _upsert(
-    spark: SparkSession,
-    source: Source,
-    store_dir: str | None,
-    table: Table,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge the feed rows not taken yet, one by one; those unusable or orphaned are quarantined."""
+def _open(
+    spark: SparkSession, source: Source, store_dir: str | None, table: Table
+) -> tuple[Store, DataFrame, DataFrame]:
+    """The store, the table's whole pairs, and its open feed rows with the `reason` of any that is unfit."""
     parents = [TABLES[key.parent] for key in table.foreign_keys]
     store = open_store(spark, source, store_dir, [table, *parents])
     rows = typed_rows(open_rows(store, UPSERT, read_inserts(spark, source, table)), table)
     for key in table.foreign_keys:
         rows = flag_stored(rows, TABLES[key.parent], store[key.parent], key.name)
     orphaned = first_broken({key.name: ~F.col(key.name) for key in table.foreign_keys})
-    judged = materialize(rows.withColumn("reason", F.coalesce("flaw", orphaned))).withColumns(
-        {"accepted": F.isnull("reason"), "id": F.lit(None).cast("bigint")}
-    )
-    merged = merge(store[table.name].dropna(subset=table.primary_key), judged.where("accepted"))
+    judged = materialize(rows.withColumn("reason", F.coalesce("flaw", orphaned)))
+    return store, store[table.name].dropna(subset=table.primary_key), judged
+
+
+def _publish(store: Store, table: Table, merged: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the merged pairs, enter the feed rows in the ledger, and quarantine those with a `reason`."""
+    judged = rows.withColumns({"accepted": F.isnull("reason"), "id": F.lit(None).cast("bigint")})
     annotated = f"last_merge_of_{table.name}"
     with store.change() as change:
         change.replace_annotated(table, merged, annotated)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `limit` is in characters; a `running_total` may be stored as bigint."""
+    """A column. `limit` is in characters."""
 
     name: str
     type: str
@@ -18,7 +18,6 @@ class Field:
     required: bool = False
     unique: bool = False
     defaults_to_now: bool = False
-    running_total: bool = False
 
 
 @dataclass(frozen=True)
@@ -104,7 +103,7 @@ SKILLS = Table(
         Field("skill_id", "bigint"),
         Field("skill_name", "string", limit=100),
         Field("skill_category", "string", limit=50),
-        Field("launch_count", "int", running_total=True),
+        Field("launch_count", "int"),
         Field("user_rating", "double"),
         Field("developer", "string", limit=100),
     ),
@@ -183,7 +182,7 @@ DEVICE_COMMANDS = Table(
     (
         Field("device_id", "bigint", required=True),
         Field("command_id", "bigint", required=True),
-        Field("usage_count", "int", running_total=True),
+        Field("usage_count", "int"),
     ),
     primary_key=("device_id", "command_id"),
     foreign_keys=(

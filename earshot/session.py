@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Starting a task takes longer than listing a folder, so a year of days is listed without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A job runs many similar stages, so reuse their generated code and describe them briefly.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.schema import AUDIT_TABLES, TABLES, Table
+from earshot.schema import AUDIT_TABLES, TABLES, VOICE_COMMANDS, Table
 from earshot.session import in_parallel, scratch_folder
 from earshot.sources.filesystem import FileSystem
 from earshot.sources.tables import Source, read_verified, table_path, verify_schema
-from earshot.sources.views import VIEWED_TABLES, define_views
+from earshot.sources.views import NARROW_VIEW, VIEWED_TABLES, WIDE_VIEW, CatalogViews, define_view
 
 NULL_PARTITION = "none"
 MAX_FOLDERS_PER_PARTITION = 32
@@ -61,6 +61,15 @@ class Layout:
         return f"coalesce(CAST({self.expression} AS string), '{NULL_PARTITION}')"
 
 
+def by_day(column: str) -> Layout:
+    """One partition for each calendar day."""
+    return Layout("day", f"CAST({column} AS date)")
+
+
+# How tables are laid out when they are loaded. Commands arrive and expire by the day.
+LOADED_LAYOUTS = {VOICE_COMMANDS: by_day("command_ts")}
+
+
 @dataclass(frozen=True)
 class Contents:
     """A table's schema and folders. Each folder maps to its partition, or to None if it has all."""
@@ -91,8 +100,8 @@ class Store(Mapping[str, DataFrame]):
     `counters` holds the next id of each sequence. `progress` holds what jobs have noted about their
     own work. Without a `root`, the store is a new one in the session's shared folder.
 
-    Opening the latest version of a store with a `root` defines its `views` in the session, and so does
-    every change to their tables that is published through this object.
+    Opening the latest version of a store with a `root` attaches its `views` to the session. From then on
+    they show whatever any session publishes; see `earshot.sources.views`.
     """
 
     def __init__(
@@ -108,6 +117,7 @@ class Store(Mapping[str, DataFrame]):
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        self.views = CatalogViews(spark, self.root)
         self.version = self._latest_version() if version is None else version
         self.contents: dict[str, Contents] = {}
         self.counters: dict[str, int] = {}
@@ -119,7 +129,8 @@ class Store(Mapping[str, DataFrame]):
             saved = json.loads(self.files.read_text(self._version_path(self.version)))
             self.contents = {name: Contents.from_json(one) for name, one in saved["tables"].items()}
             self.counters, self.progress = saved["counters"], saved["progress"]
-        self._update_views(before={})
+        if self._keeps_views:
+            self._update_views(before={})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -192,6 +203,10 @@ class Store(Mapping[str, DataFrame]):
             if self._own_folders & {folder, folder.rpartition("/")[0]}:
                 self.files.remove(folder)
 
+    def staging(self, request: str) -> Store:
+        """A store in which to prepare the next version step by step. A restarted request finds it again."""
+        return Store(self.spark, f"{self.root}/loads/{self.version}-{request}", views=False)
+
     def new_folder(self, name: str) -> str:
         """A path for one write to a table."""
         folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
@@ -248,10 +263,32 @@ class Store(Mapping[str, DataFrame]):
             self.version += 1
             self._update_views(before)
 
+    def view(self, name: str) -> DataFrame:
+        """Read a view. A store that keeps no views, such as a dry run's, defines it for the moment."""
+        kept = self._keeps_views and all(table in self for table in VIEWED_TABLES)
+        return self.views.read(name) if kept else define_view(self.spark, self, name)
+
+    def define_views(self) -> None:
+        """Make sure that the session can query both views of this store."""
+        if not self._keeps_views:
+            for name in (NARROW_VIEW, WIDE_VIEW):
+                define_view(self.spark, self, name)
+
+    def share_views(self) -> None:
+        """Point the views in the catalog at the latest version, and again if a writer has overtaken that."""
+        shown = self
+        while all(name in shown for name in VIEWED_TABLES):
+            self.views.show({name: shown.folders(name) for name in VIEWED_TABLES})
+            if not self.files.exists(self._version_path(shown.version + 1)):
+                return
+            shown = Store(self.spark, self.root, views=False)
+
     def _update_views(self, before: Mapping[str, Contents]) -> None:
-        viewable = self._keeps_views and all(name in self for name in VIEWED_TABLES)
-        if viewable and any(self.contents[name] != before.get(name) for name in VIEWED_TABLES):
-            define_views(self.spark, self)
+        old, new = ([contents.get(name) for name in VIEWED_TABLES] for contents in (before, self.contents))
+        if self.lasting and all(new) and new != old and (self._keeps_views or self.views.exist()):
+            self.share_views()
+            if self._keeps_views and not all(old):
+                self.views.attach()
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
@@ -315,29 +352,34 @@ class Change:
 
     def replace_annotated(self, table: Table, rows: DataFrame, annotated_name: str) -> None:
         """Replace a table by rows with extra columns, which show only under `annotated_name`."""
+        layout = LOADED_LAYOUTS.get(table)
 
         def write() -> dict[str, Contents]:
-            folders = self._write(table.name, rows)
+            folders = self._write_table(table.name, rows, layout)
             return {
-                table.name: Contents(_schema_of(table.name, rows.select(table.columns)), folders),
-                annotated_name: Contents(_schema_of(annotated_name, rows), folders),
+                table.name: Contents(_schema_of(table.name, rows.select(table.columns)), folders, layout),
+                annotated_name: Contents(_schema_of(annotated_name, rows), folders, layout),
             }
 
         self._plan(table.name, write)
 
     def replace_screened(self, table: Table, rows: DataFrame) -> None:
         """In one pass, write rows without a `reason` as the table and the rest as its quarantine."""
+        layout, quarantine = LOADED_LAYOUTS.get(table), quarantine_of(table)
+        label = layout.label if layout else "'loaded'"
+        routes = Layout("part", f"IF(reason IS NULL, {label}, 'refused')")
 
         def write() -> dict[str, Contents]:
-            routed = rows.withColumn("refused", F.col("reason").isNotNull())
-            folders = self._write(table.name, routed, partition_by="refused")
-
-            def side(name: str, shown: DataFrame, refused: str) -> dict[str, Contents]:
-                own = {path: None for path, value in folders.items() if value == refused}
-                return {name: Contents(_schema_of(name, shown), own or self._write(name, shown))}
-
-            loaded = side(table.name, rows.select(table.columns).limit(0), "false")
-            return loaded | side(quarantine_of(table), rows.limit(0), "true")
+            loaded = rows.select(table.columns)
+            folders = self._write(table.name, rows, routes, gathered=bool(layout))
+            refused = {path: None for path, part in folders.items() if part == "refused"}
+            kept = {path: part if layout else None for path, part in folders.items() if path not in refused}
+            kept = kept or self._write(table.name, loaded.limit(0))
+            refused = refused or self._write(quarantine, rows.limit(0))
+            return {
+                table.name: Contents(_schema_of(table.name, loaded), kept, layout),
+                quarantine: Contents(_schema_of(quarantine, rows), refused),
+            }
 
         self._plan(table.name, write)
 
@@ -351,11 +393,11 @@ class Change:
         def write() -> dict[str, Contents]:
             rows = read_verified(spark, source, table)
             self.move_sequence_past(table, rows)
+            schema, layout = _schema_of(table.name, rows), LOADED_LAYOUTS.get(table)
             if self.store.lasting or isinstance(source, Mapping):
-                folders = self._write(table.name, rows)
-            else:
-                folders = {FileSystem(spark, str(source)).qualified(table_path(source, table)): None}
-            return {table.name: Contents(_schema_of(table.name, rows), folders)}
+                return {table.name: Contents(schema, self._write_table(table.name, rows, layout), layout)}
+            delivered = FileSystem(spark, str(source)).qualified(table_path(source, table))
+            return {table.name: Contents(schema, {delivered: None})}
 
         self._plan(table.name, write)
 
@@ -396,24 +438,26 @@ class Change:
         self, name: str, rows: DataFrame, layout: Layout | None, kept: dict[str, str | None]
     ) -> None:
         schema = _schema_of(name, rows)
-        if layout:
-            # Rebalancing gathers each partition into few files, yet splits one that is very large.
-            rows = rows.withColumn(layout.name, F.expr(layout.label)).hint("rebalance", layout.name)
+        writing = self._write_table if name in TABLES and not kept else self._write
+        self._plan(name, lambda: {name: Contents(schema, kept | writing(name, rows, layout), layout)})
 
-        def write() -> dict[str, Contents]:
-            folders = self._write(name, rows, layout and layout.name)
-            return {name: Contents(schema, kept | folders, layout)}
-
-        self._plan(name, write)
+    def _write_table(self, name: str, rows: DataFrame, layout: Layout | None) -> dict[str, str | None]:
+        """Write a whole table. Even an empty one gets a file, from which other tools can tell its schema."""
+        return self._write(name, rows, layout) or self._write(name, rows.limit(0))
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None = None
+        self, name: str, rows: DataFrame, layout: Layout | None = None, gathered: bool = True
     ) -> dict[str, str | None]:
         folder = self.store.new_folder(name)
-        rows.write.parquet(folder, partitionBy=partition_by)
-        if not partition_by:
+        if not layout:
+            rows.write.parquet(folder)
             return {folder: None}
-        parts = self.store.files.matching(f"{folder}/{partition_by}=*")
+        rows = rows.withColumn(layout.name, F.expr(layout.label))
+        if gathered:
+            # Rebalancing gathers each partition into few files, yet splits one that is very large.
+            rows = rows.hint("rebalance", layout.name)
+        rows.write.parquet(folder, partitionBy=layout.name)
+        parts = self.store.files.matching(f"{folder}/{layout.name}=*")
         return {part: part.rpartition("=")[2] for part in parts}
 
 

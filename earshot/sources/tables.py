@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earshot.schema import BUSINESS_TABLES, Table
+from earshot.sources.filesystem import FileSystem
 
 Source = str | Mapping[str, DataFrame]
 
@@ -25,6 +26,13 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, source: Source, table: Table) -> bool:
+    """Whether a source offers a table."""
+    if isinstance(source, Mapping):
+        return table.name in source
+    return FileSystem(spark, str(source)).exists(table_path(source, table))
+
+
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """A table under its declared schema, repeated deliveries included."""
     if isinstance(source, Mapping):
@@ -62,11 +70,7 @@ def read_verified(spark: SparkSession, source: Source, table: Table) -> DataFram
 def verify_schema(table: Table, schema: StructType) -> None:
     """Raise `SchemaError` unless `schema` has exactly the table's columns and types."""
     found = {field.name: field.dataType.simpleString() for field in schema}
-    fits = len(schema) == len(table.fields) and all(
-        found.get(field.name) in (field.type, "bigint" if field.running_total else field.type)
-        for field in table.fields
-    )
-    if not fits:
+    if len(schema) != len(table.fields) or found != {field.name: field.type for field in table.fields}:
         raise SchemaError(f"{table.name} must have ({table.ddl}), not {schema.simpleString()}")
 
 

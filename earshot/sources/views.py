@@ -1,32 +1,46 @@
-"""The named views of owners and their devices, which a store keeps current for SQL users."""
+"""The named views of owners and their devices, which a store keeps current for SQL users.
+
+A store has a namespace of its own in Spark's catalog. Whoever publishes new users or devices points the
+wide view there at their folders. The narrow view is defined on the wide one, so both change in one step.
+Opening a store *attaches* it to the session: the plain view names then stand for those in its namespace,
+and are resolved anew by every query. All sessions that share the catalog thus see each published change.
+
+Rows that are in no named store get a view in their session alone, and never take an attached store's names.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import re
 import threading
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.schema import DEVICES, USERS
+from earshot.schema import DEVICES, USERS, Table
 from earshot.sources.tables import Source, read_table
 
+NARROW_VIEW = "user_devices"
+WIDE_VIEW = "user_device_info"
+UNSTORED_PREFIX = "unstored_"
+
 VIEWED_TABLES = (USERS.name, DEVICES.name)
-VIEWS = {
-    "user_devices": ["name", "email", "device_type", "location", "device_name", "device_model"],
-    "user_device_info": [
-        "user_id",
-        "name AS user_name",
-        "email",
-        "device_type",
-        "location",
-        "registration_date",
-        "device_id",
-        "device_name",
-        "device_model",
-        "last_used",
-        "purchase_date",
-    ],
-}
+_WIDE_COLUMNS = (
+    "user_id",
+    "name AS user_name",
+    "email",
+    "device_type",
+    "location",
+    "registration_date",
+    "device_id",
+    "device_name",
+    "device_model",
+    "last_used",
+    "purchase_date",
+)
+_NARROW_COLUMNS = ("user_name AS name", "email", "device_type", "location", "device_name", "device_model")
 
+_ATTACHED = "spark.earshot.attachedNamespace"
 _DEFINING = threading.Lock()
 
 
@@ -36,14 +50,71 @@ def owned_devices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def define_view(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Point a view at `source` and read it. Threads share view names, so the two go together."""
-    rows = owned_devices(spark, source).selectExpr(*VIEWS[name])
+    """Point a session's view at `source` as it is now, and read it.
+
+    While a store is attached, the view is named `unstored_<name>`. Threads share view names, so defining
+    and reading go together.
+    """
+    rows = owned_devices(spark, source).selectExpr(*_WIDE_COLUMNS)
+    if name == NARROW_VIEW:
+        rows = rows.selectExpr(*_NARROW_COLUMNS)
     with _DEFINING:
+        if rows.sparkSession.conf.get(_ATTACHED, None):
+            name = UNSTORED_PREFIX + name
         rows.createOrReplaceTempView(name)
         return rows.sparkSession.table(name)
 
 
-def define_views(spark: SparkSession, source: Source) -> None:
-    """Point all views at `source` as it is now."""
-    for name in VIEWS:
-        define_view(spark, source, name)
+class CatalogViews:
+    """The two views in the `namespace` of the store at `root`."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root = spark, root
+        label = re.sub(r"[^a-z0-9]+", "_", root.rpartition("/")[2].lower())[:40]
+        self.namespace = f"earshot_{label}_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+        self._wide, self._narrow = (f"{self.namespace}.{name}" for name in (WIDE_VIEW, NARROW_VIEW))
+
+    def exist(self) -> bool:
+        """Whether any session of this catalog has defined them."""
+        catalog = self._spark.catalog
+        return catalog.databaseExists(self.namespace) and catalog.tableExists(self._narrow)
+
+    def show(self, folders: Mapping[str, Sequence[str]]) -> None:
+        """Have the views read the given folders of each viewed table. If they do, nothing is written."""
+        devices, users = (_relation(table, folders[table.name]) for table in (DEVICES, USERS))
+        query = f"SELECT {', '.join(_WIDE_COLUMNS)} FROM ({devices}) JOIN ({users}) USING (user_id)"
+        run = self._spark.sql
+        if not self.exist():
+            run(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_literal(self._root + '/views')}")
+            run(f"CREATE OR REPLACE VIEW {self._wide} AS {query}")
+            narrowed = f"SELECT {', '.join(_NARROW_COLUMNS)} FROM {self._wide}"
+            run(f"CREATE VIEW IF NOT EXISTS {self._narrow} AS {narrowed}")
+        elif not any(query in row for row in run(f"DESCRIBE EXTENDED {self._wide}").collect()):
+            # Replacing a view drops it first, which a reader could notice. Altering it does not.
+            run(f"ALTER VIEW {self._wide} AS {query}")
+
+    def attach(self) -> None:
+        """Let the plain view names of the session stand for these views."""
+        with _DEFINING:
+            if self._spark.conf.get(_ATTACHED, None) != self.namespace:
+                for name in (NARROW_VIEW, WIDE_VIEW):
+                    shared = f"SELECT * FROM {self.namespace}.{name}"
+                    self._spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {shared}")
+                self._spark.conf.set(_ATTACHED, self.namespace)
+
+    def read(self, name: str) -> DataFrame:
+        """What a view shows now."""
+        return self._spark.table(f"{self.namespace}.{name}")
+
+
+def _relation(table: Table, folders: Sequence[str]) -> str:
+    """SQL for the rows of a table that lie in some folders."""
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+        return f"SELECT {nulls} WHERE false"
+    paths = (folder.replace("`", "``") for folder in folders)
+    return " UNION ALL ".join(f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in paths)
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

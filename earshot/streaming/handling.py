@@ -10,11 +10,10 @@ from earshot.operators.frames import union_all
 from earshot.operators.joins import matching, unmatched
 from earshot.schema import INTERACTIONS, VOICE_COMMANDS
 from earshot.session import materialize
-from earshot.sources.store import Change, Store
+from earshot.sources.store import Change, Store, by_day
 from earshot.sources.tables import stream_table
 from earshot.streaming.runner import (
     Pace,
-    by_day,
     by_week,
     first_deliveries,
     revise,

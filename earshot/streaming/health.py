@@ -9,11 +9,10 @@ from earshot.functions.outcomes import failed, measured
 from earshot.functions.times import floor_time, minutes
 from earshot.operators.joins import matching
 from earshot.schema import USERS, VOICE_COMMANDS
-from earshot.sources.store import Change, Store
+from earshot.sources.store import Change, Store, by_day
 from earshot.sources.tables import read_table, stream_table
 from earshot.streaming.runner import (
     Pace,
-    by_day,
     by_week,
     first_deliveries,
     merge_into,

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.constraints import as_stored, first_broken, overlong_values
+from earshot.operators.erased import ERASED_USERS
 from earshot.schema import USERS, VOICE_COMMANDS
 from earshot.session import materialize
 from earshot.sources.command_files import UNPARSED, stream_command_files
-from earshot.sources.store import Change, Store
+from earshot.sources.store import Change, Store, by_day
 from earshot.sources.tables import read_table, stream_table
-from earshot.streaming.runner import Pace, by_day, by_week, not_in, run_stream, stored_or_empty
+from earshot.streaming.runner import Pace, by_week, not_in, run_stream, stored_or_empty
 
 COMMANDS = VOICE_COMMANDS.name
 REFUSED_COMMANDS = "refused_commands"
@@ -27,6 +28,7 @@ def stream_ingest_commands(
     """
     store = Store(spark, store_dir)
     users = read_table(spark, source, USERS).select("user_id", F.lit(True).alias("known"))
+    users = store.unseen(users, ERASED_USERS, USERS.key)
     verdict = first_broken(
         {
             "no_user": F.isnull("user_id"),

@@ -33,21 +33,11 @@ class Pace:
     interval: str | None = None
 
 
-def by_day(column: str) -> Layout:
-    """One partition for each calendar day."""
-    return Layout("day", f"CAST({column} AS date)")
-
-
 def by_week(column: str) -> Layout:
     """One partition for each week, named after its Monday."""
     return Layout("week", f"trunc(CAST({column} AS date), 'week')")
 
 
-def by_hash(column: str, buckets: int) -> Layout:
-    """A fixed number of partitions of about the same size."""
-    return Layout("bucket", f"pmod(xxhash64({column}), {buckets})")
-
-
 def run_stream(
     store: Store,
     name: str,

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import floor_time, minutes
 from earshot.operators.joins import matching
-from earshot.sources.store import Change, Store
+from earshot.sources.store import Change, Store, by_day
 from earshot.streaming.health import stream_outcomes
 from earshot.streaming.runner import (
     Pace,
-    by_day,
     by_week,
     first_deliveries,
     revise,

@@ -10,7 +10,6 @@ from earshot.quality.violations import check_foreign_keys
 from earshot.reference_sql import reference_sql
 from earshot.schema import BUSINESS_TABLES, STORED_TABLES, VOICE_COMMANDS
 from earshot.sources.store import Store, open_store
-from earshot.streaming.runner import by_day
 from tests.support import assert_matches_sql, bag, snapshot, stopping_at_publish, tuples
 
 NAMES = [table.name for table in STORED_TABLES]
@@ -59,8 +58,6 @@ def test_a_wipe_leaves_ten_readable_tables_and_the_counters(spark, awkward, stor
 
 def test_a_purge_leaves_the_folders_of_unexpired_days_alone(spark, awkward, store_dir):
     before = open_store(spark, awkward, store_dir, [VOICE_COMMANDS])
-    with before.change() as change:
-        change.replace("voice_commands", before["voice_commands"], by_day("command_ts"))
     account = deletes.purge_expired_commands(spark, awkward, store_dir)
     assert_matches_sql(account, awkward, reference_sql("plans", "purge_account"))
     kept = [day for day in before.partitions("voice_commands") if day >= "2026-09-01"]

@@ -18,6 +18,7 @@ ROWS_WITHOUT_INPUT = {
     "delete_all_rows": 64,
     "purge_expired_commands": 4,
     "check_all_constraints": 42,
+    "profile_delivery": 40,
 }
 MODELS = [job for job in JOBS if job.__module__.startswith("earshot.models")]
 

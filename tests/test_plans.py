@@ -12,13 +12,12 @@ from earshot.operators.cascade import Cascade
 from earshot.operators.claims import stored_addresses
 from earshot.operators.joins import flag_known, lookup, matching, unmatched
 from earshot.operators.pagerank import pass_scores_on
-from earshot.plans.refresh import screen
 from earshot.plans.renumber import renumbered
 from earshot.plans.updates import audit_device_usage
 from earshot.quality import consistency, violations
 from earshot.reference_sql import reference_sql
 from earshot.reports import standard
-from earshot.schema import BUSINESS_TABLES, DEVICE_COMMANDS, DEVICES, INTERACTIONS, VOICE_COMMANDS
+from earshot.schema import BUSINESS_TABLES, DEVICE_COMMANDS, DEVICES, VOICE_COMMANDS
 from earshot.sources.tables import read_business_tables, read_table
 from tests.support import assert_matches_sql, settings
 
@@ -160,16 +159,6 @@ def test_the_links_of_the_pagerank_hub_are_split(scattered):
     assert [row.score for row in scores.collect()] == pytest.approx([1] * 20_000)
 
 
-def test_a_load_shuffles_only_the_rows_of_contested_keys(spark, data_dir):
-    """The threshold is below the size of the large parents, so only the suspect keys can be broadcast."""
-    tables = read_business_tables(spark, str(data_dir / "sf0.1"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
-        screened = screen(INTERACTIONS, tables["interactions"], tables)
-        plan = plan_of(screened)
-    assert "SortMergeJoin" not in plan
-    assert plan.index("isnull(contested") < plan.index("Window") < plan.index("Exchange hash")
-
-
 def test_inserts_read_only_their_own_tables_and_join_on_typed_keys(spark, sample):
     tables = read_business_tables(spark, sample)
     new = spark.range(3).selectExpr("id AS device_id", "id AS user_id")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from earshot.plans.deletes import purge_expired_commands
 from earshot.plans.refresh import load_full_refresh
 from earshot.plans.renumber import key_map_of, renumber_keys
 from earshot.plans.updates import apply_user_updates
@@ -45,6 +46,17 @@ def test_every_row_is_loaded_or_quarantined_with_a_reason(spark, awkward, refres
     assert trimmed(tuples(refreshed[table.name]) + repeated) == trimmed(delivered)
 
 
+def test_commands_are_loaded_by_day_and_a_purge_spares_recent_days(spark, awkward, refreshed, store_dir):
+    days = {str(row["command_ts"]).lower()[:10] for row in records(refreshed["voice_commands"])}
+    recent = [day for day in days if day >= "2026-09-01"]
+    assert refreshed.partitions("voice_commands") == days > set(recent)
+
+    Store(spark, store_dir).publish(refreshed.contents, refreshed.counters, {})
+    assert tuples(purge_expired_commands(spark, awkward, store_dir))[0][2] > 0
+    purged = Store(spark, store_dir)
+    assert purged.folders("voice_commands", recent) == refreshed.folders("voice_commands", recent)
+
+
 def test_of_rows_that_differ_under_one_key_a_valid_one_loads(spark, tmp_path, store_dir):
     rows = [{"skill_id": 1, "skill_name": name} for name in ("A" * 101, "B", "C")] + [{}]
     summary = load_full_refresh(spark, write_delivery(tmp_path, {"skills": rows}), store_dir)

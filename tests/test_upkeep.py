@@ -11,12 +11,14 @@ import pytest
 from earshot.cli import main
 from earshot.operators.constraints import ConstraintError
 from earshot.plans import key_changes
+from earshot.plans.business_cases import rebuild_and_report
 from earshot.plans.conditions import delete_by_condition, update_by_condition
-from earshot.plans.erasure import erase_accounts, erase_deleted_users
-from earshot.plans.inserts import SIGNUP, append_batches
+from earshot.plans.erasure import erase_accounts, erase_deleted_users, erase_requested, list_obsolete_folders
+from earshot.plans.inserts import SIGNUP, append_batches, append_user_signups
 from earshot.plans.merges import merge_duplicate_accounts
-from earshot.plans.refresh import open_validated
-from earshot.plans.updates import merge_feed
+from earshot.plans.recovery import reload_quarantined_rows
+from earshot.plans.refresh import load_full_refresh, open_validated
+from earshot.plans.updates import apply_device_updates, apply_user_updates, merge_feed
 from earshot.quality.differences import diff_store_versions
 from earshot.quality.violations import check_foreign_keys
 from earshot.reference_sql import reference_sql
@@ -135,6 +137,21 @@ def test_key_changes_end_as_if_made_one_at_a_time(scattered, tmp_path, store_dir
     assert store["quarantine_admin_requests"].count() == sum("changed" not in row[4] for row in outcomes)
 
 
+def test_a_long_chain_of_refused_key_changes_takes_a_few_passes(spark, tmp_path, monkeypatch):
+    """Each request wants the key that the one before it would have freed. Two chains never get going."""
+    chains = [(number + 1, number) for number in (*range(200), *range(300, 305), *range(400, 405))]
+    tables = {table.name: [] for table in BUSINESS_TABLES}
+    tables["devices"] = [{"device_id": number} for number in range(406) if number != 400]
+    tables["admin_requests"] = [
+        {"request_id": old, "issued_at": NOON, "kind": "rekey", "device_id": old, "new_id": new}
+        for old, new in chains
+    ]
+    passes, judged = [], key_changes._judged
+    monkeypatch.setattr(key_changes, "_judged", lambda *given: passes.append(1) or judged(*given))
+    found = key_changes.apply_key_changes(spark, write_delivery(tmp_path, tables))
+    assert bag(found) == bag(one_at_a_time(tables)[0]) and len(passes) == 4
+
+
 def test_a_stopped_update_is_applied_once_and_a_bad_one_not_at_all(spark, tmp_path, store_dir):
     def update(*assignments):
         return update_by_condition(spark, delivery, store_dir, "devices", "user_id = 2", assignments)
@@ -192,7 +209,8 @@ def folders_with_secrets(store_dir):
 def test_an_erasure_leaves_no_copy_that_its_run_has_written(spark, tmp_path, store_dir):
     delivery = write_delivery(tmp_path / "in", PEOPLE)
     store = filled_store(spark, delivery, store_dir)
-    report = sorted(tuples(erase_accounts(store, read_requests(spark, delivery, DELETE, USERS))))
+    erasure = erase_accounts(store, read_requests(spark, delivery, DELETE, USERS))
+    report = sorted(tuples(erasure.report))
     assert report == [
         ("audit_log", 1, 1, None, None, None, True),
         ("audit_log", 2, 2, "Bo", "Bob", None, False),
@@ -200,7 +218,7 @@ def test_an_erasure_leaves_no_copy_that_its_run_has_written(spark, tmp_path, sto
         ("skipped_update", 3, 3, None, None, None, True),
     ]
     assert records(store["quarantine_insert_rows"])[0]["literals"] == [None, " 1", "Esk"]
-    assert not folders_with_secrets(store_dir)
+    assert not folders_with_secrets(store_dir) and not erasure.folders_to_remove
     assert sorted(tuples(erase_deleted_users(spark, delivery, store_dir))) == report
 
 
@@ -214,6 +232,39 @@ def test_files_of_earlier_runs_are_listed_for_removal_and_not_removed(spark, tmp
     assert "may still hold erased data" in caplog.text
 
 
+def test_an_erasure_reaches_the_reports_and_returns_all_that_is_left(spark, tmp_path):
+    devices = [*PEOPLE["devices"], {"device_id": 8, "user_id": 1}]
+    delivery = write_delivery(tmp_path / "in", PEOPLE | {"devices": devices})
+    store_dir, output_dir = (str(tmp_path / "kept" / name) for name in ("store", "reports"))
+    rebuild_and_report(spark, delivery, store_dir, output_dir)
+    apply_user_updates(spark, delivery, store_dir)
+    left = erase_requested(spark, delivery, store_dir).folders_to_remove
+
+    secrets = folders_with_secrets(tmp_path / "kept")
+    assert any(output_dir in folder for folder in secrets)
+    assert all(folder.startswith(tuple(left)) for folder in secrets)
+    assert [folder for (folder,) in tuples(list_obsolete_folders(spark, store_dir))] == left
+    reports = Store(spark, output_dir)
+    for name in ("case_02_marketing_contacts", "case_03_user_device_info"):
+        assert tuples(reports[name].select("email")) == [("bo@mail.example",)]
+
+
+def test_no_later_job_brings_an_erased_account_back(spark, tmp_path, store_dir):
+    def assert_erased():
+        store = Store(spark, store_dir)
+        assert [tuples(store[name].select("user_id")) for name in ("users", "devices")] == [[(2,)]] * 2
+        assert all(one.startswith(tuple(store.obsolete_folders())) for one in folders_with_secrets(store_dir))
+
+    devices = [*PEOPLE["devices"], {"device_id": 8, "user_id": 1}, {"device_id": 9, "user_id": 3}]
+    delivery = write_delivery(tmp_path / "in", PEOPLE | {"devices": devices})
+    for job in (erase_deleted_users, apply_device_updates, apply_user_updates, append_user_signups):
+        job(spark, delivery, store_dir)
+    assert_erased()
+    for job in (load_full_refresh, reload_quarantined_rows):
+        job(spark, delivery, store_dir)
+    assert_erased()
+
+
 def test_two_unrelated_deliveries_are_compared_as_by_brute_force(scattered, awkward, tmp_path):
     tables, others = awkward_tables(seed=1), awkward_tables(seed=2)
     for table in BUSINESS_TABLES:
