@@ -10,7 +10,8 @@ compatible sequence spells a given prefix, so no place is reached twice. Bytes a
 since the automaton works on strings.
 
     codec = load_codec(spark, "ranks.tiktoken")
-    decode_ids(encode_texts(docs, codec), codec)
+    encode_texts(docs, codec).write.parquet(folder)
+    decode_ids(spark.read.parquet(folder), codec)
 """
 
 from __future__ import annotations
@@ -18,10 +19,9 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial
-from itertools import accumulate, pairwise
+from functools import cached_property
+from itertools import accumulate, chain, pairwise
 from math import inf
-from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -33,10 +33,12 @@ from pyspark.sql import functions as F
 
 from earshot.llm import corpus
 from earshot.llm.arrays import bounds_of
-from earshot.llm.tokenizer import read_vocabulary_file
+from earshot.llm.terms import Terms
+from earshot.llm.tokenizer import Memo, expanded, fragments_of, read_vocabulary_file, separator_table
 
 # How the 50,000-token byte-level vocabularies cut a text into pieces that are encoded apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The letters and numbers that Unicode has added since version 16.0. They are split as the symbols that
 # they were until then, as `tiktoken` splits them, so that a newer `regex` does not change any ids.
@@ -50,8 +52,10 @@ _ADDED_SINCE_UNICODE_16 = """
 """
 _RECENT_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _ADDED_SINCE_UNICODE_16) + "]"
 
-_MEMO_BYTES = 64 << 20
-_ENTRY_BYTES = 160
+# No byte is this character, so no token reaches across it from one piece to the next.
+_PIECE_END = "\u0100"
+_NO_TOKEN = -1
+_MEMO_PAIRS = 1 << 19
 
 
 def load_codec(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -60,18 +64,26 @@ def load_codec(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) ->
     return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_texts(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """For every row: `doc_id` and the `ids` of its whole text. Special strings are ordinary text.
 
     A null text counts as empty, and has no ids. Time and memory are linear in the length of a text, even of
     one endless word. Repeated rows and null ids give a row each, and nothing is shuffled. Other columns are
     left behind, and an empty table gives no rows.
+
+    With `round_trip`, the same Python worker also decodes the ids into `decoded`. Prefer that to calling
+    `decode_ids` on unwritten ids, which chains two workers in each task with whole texts queued between them.
     """
+    # A Python worker keeps a broadcast value from task to task, and so the codec with all that it has learnt.
+    shelf = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batch: pa.RecordBatch) -> corpus.Columns:
-        return {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
+        practised = shelf.value.setdefault("codec", codec)
+        columns = {"doc_id": batch["doc_id"], "ids": practised.encode(batch["text"])}
+        return columns | ({"decoded": practised.decode(columns["ids"])} if round_trip else {})
 
-    return corpus.map_batches(corpus.texts_of(docs), encode, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", decoded binary" if round_trip else "")
+    return corpus.map_batches(corpus.texts_of(docs), encode, schema)
 
 
 def decode_ids(
@@ -108,50 +120,79 @@ class BytePairCodec:
         self._halves = {rank: last for one, rank in self._ranks.items() if (last := self._last_merge(one))}
         if any(half > rank and half in self._halves for rank, last in self._halves.items() for half in last):
             raise ValueError("a token ranks before one that it is merged from")
+        self._known_ids = Memo(pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. No text may be null."""
-        ids_of = self._ids_of_pieces.__getitem__
-        unusual = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
-        packed = [b"".join(map(ids_of, pieces)) for pieces in map(self._split, texts.to_pylist(), unusual)]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(bounds_of([len(one) for one in packed]) // ids.itemsize, ids)
+        pieces = self._pieces(texts)
+        ids = self._known_ids.apply(self._encode_all, pieces.distinct)
+        places, bounds = expanded(pieces, ids)
+        return pa.ListArray.from_arrays(bounds, ids.flatten().to_numpy()[places])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids, as in `decode_ids`."""
         return _spell(self.spellings, ids)
 
-    def _split(self, text: str, has_recent_characters: bool) -> list[str]:
-        if not has_recent_characters:
-            return self._pattern.findall(text)
-        masked = pc.replace_substring_regex(text, _RECENT_CHARACTER, "\ufffd").as_py()
-        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
-
-    def _encode_piece(self, compatible: Mapping[tuple[int, int], bool], text: str) -> bytes:
-        """The ids of one piece, as 32-bit numbers. A piece that is a token is that token."""
-        piece = text.encode().decode("latin-1")
-        if piece in self._ranks or not piece:
-            return array("i", [self._ranks[piece]] if piece else []).tobytes()
-        sizes, shorter = self._sizes, self._shorter
-        longest = [0] * len(piece)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - sizes[token]] = token
-
-        tokens, place = array("i"), 0
-        while place < len(piece):
-            token = longest[place]
-            while tokens and not compatible[tokens[-1], token]:
-                while sizes[token] == 1:
-                    token = tokens.pop()
-                    place -= sizes[token]
-                token = shorter[token]
-            tokens.append(token)
-            place += sizes[token]
-        return tokens.tobytes()
-
-    def _compatible(self, pair: tuple[int, int]) -> bool:
-        """Undo the merges beside the seam, latest first, and see if one across it was due sooner."""
-        (left, right), undone = pair, inf
+    def _pieces(self, texts: pa.Array) -> Terms:
+        """The matches of the pattern. The standard one is spared the plain words, which it never splits."""
+        if self._pattern.pattern == SPLIT_PATTERN:
+            fragments = fragments_of(texts, separator_table())
+            plain = pc.match_substring_regex(fragments.distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        else:
+            fragments = Terms(texts.cast(pa.large_string()), np.arange(len(texts)), np.arange(len(texts) + 1))
+            plain = np.zeros(len(texts), bool)
+        words = pa.ListArray.from_arrays(np.arange(plain.sum() + 1), fragments.distinct.filter(plain))
+        split = pa.concat_arrays([words, self._split_all(fragments.distinct.filter(~plain))])
+        split = split.take(np.argsort(np.argsort(~plain, kind="stable")))
+        coded = split.flatten().dictionary_encode()
+        places, bounds = expanded(fragments, split)
+        return Terms(coded.dictionary, coded.indices.to_numpy()[places], bounds)
+
+    def _split_all(self, fragments: pa.Array) -> pa.Array:
+        def split(text: str, masked: str) -> list[str]:
+            if text == masked:
+                return self._pattern.findall(text)
+            return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
+        masks = pc.replace_substring_regex(fragments, _RECENT_CHARACTER, "\ufffd")
+        texts = (column.to_numpy(zero_copy_only=False) for column in (fragments, masks))
+        return pa.array(map(split, *texts), pa.list_(pa.large_string()), size=len(fragments))
+
+    def _encode_all(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, by backtracking. A piece that is a token is that token."""
+        sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
+        spelled = [piece.decode("latin-1") for piece in pieces.cast(pa.large_binary()).to_numpy(False)]
+        longest = self._longest_tokens(_PIECE_END.join([*spelled, ""]))
+        ids, bounds, place = [], [0], 0
+        for piece in spelled:
+            first = len(ids)
+            if piece and piece in self._ranks:
+                longest[place] = self._ranks[piece]
+            while (token := longest[place]) != _NO_TOKEN:
+                while len(ids) > first and not compatible[ids[-1] * len(sizes) + token]:
+                    while sizes[token] == 1:
+                        token = ids.pop()
+                        place -= sizes[token]
+                    token = shorter[token]
+                ids.append(token)
+                place += sizes[token]
+            bounds.append(len(ids))
+            place += 1
+        return pa.ListArray.from_arrays(bounds, np.array(ids, np.int32))
+
+    def _longest_tokens(self, text: str) -> memoryview:
+        """The longest token that starts at each place. Matches come in the order of their ends."""
+        matches = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32)
+        lasts, tokens = matches.reshape(-1, 2).T
+        singles = [*(self._ranks[chr(byte)] for byte in range(256)), _NO_TOKEN]
+        latest = np.frombuffer(text.encode("utf-16-le"), "<u2").astype(np.int64)
+        starts = lasts + 1 - np.asarray(self._sizes)[tokens]
+        np.maximum.at(latest, starts, len(singles) + np.arange(len(starts)))
+        return np.append(singles, tokens)[latest].data
+
+    def _stay_apart(self, pair: int) -> bool:
+        """Undo the merges beside the seam, latest first, and see that none across it was due sooner."""
+        (left, right), undone = divmod(pair, len(self._sizes)), inf
         ranks, tokens, halves = self._ranks, self._tokens, self._halves
         while ranks.get(tokens[left] + tokens[right], inf) >= undone:
             if right in halves and (right >= left or left not in halves):
@@ -180,8 +221,8 @@ class BytePairCodec:
         return {rank: token for token, rank in self._ranks.items() if len(token) == 1 or rank in self._halves}
 
     @cached_property
-    def _sizes(self) -> list[int]:
-        return pc.binary_length(self.spellings).to_pylist()
+    def _sizes(self) -> array:
+        return array("i", pc.binary_length(self.spellings).fill_null(0).to_numpy().tobytes())
 
     @cached_property
     def _shorter(self) -> dict[int, int]:
@@ -195,30 +236,30 @@ class BytePairCodec:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """It leaves out single bytes, which match everywhere, unless there is nothing else."""
         automaton = ahocorasick.Automaton()
-        for rank, token in self._tokens.items():
-            automaton.add_word(token, rank)
+        for rank in self._halves or self._tokens:
+            automaton.add_word(self._tokens[rank], rank)
         automaton.make_automaton()
         return automaton
 
     @cached_property
-    def _ids_of_pieces(self) -> _Memo:
-        return _Memo(partial(self._encode_piece, _Memo(self._compatible)))
+    def _compatible(self) -> Mapping[int, bool]:
+        """Whether two tokens are compatible, by the left one times the number of ids plus the right one."""
+        return _Verdicts(self._stay_apart)
 
 
-class _Memo(dict):
-    """What a function gave for the keys that a task has met. It starts afresh when it is full."""
+class _Verdicts(dict):
+    """What a test gave for the pairs that a task has met. It starts afresh when it is full."""
 
-    def __init__(self, function: Callable[[Any], Any]) -> None:
-        self._function, self._room = function, _MEMO_BYTES
+    def __init__(self, test: Callable[[int], bool]) -> None:
+        self._test = test
 
-    def __missing__(self, key: Any) -> Any:
-        if self._room < 0:
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _MEMO_PAIRS:
             self.clear()
-            self._room = _MEMO_BYTES
-        self._room -= _ENTRY_BYTES + 4 * len(key)
-        value = self[key] = self._function(key)
-        return value
+        verdict = self[pair] = self._test(pair)
+        return verdict
 
 
 def _spell(spellings: pa.Array, ids: pa.Array) -> pa.Array:

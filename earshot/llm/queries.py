@@ -225,8 +225,7 @@ def list_components(embeddings: DataFrame, fitted: whitening.Whitening) -> DataF
 def byte_pair_round_trip(spark: SparkSession, folder: str, ranks_path: str = BYTE_RANKS) -> DataFrame:
     """Encode each document and decode it again: its number of tokens, and digests of the ids and bytes."""
     codec = byte_pairs.load_codec(spark, ranks_path)
-    encoded = byte_pairs.encode_texts(read_corpus_table(spark, folder), codec)
-    return byte_pairs.decode_ids(encoded, codec).select(
+    return byte_pairs.encode_texts(read_corpus_table(spark, folder), codec, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -60,22 +60,22 @@ class FragmentTokenizer:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._ids = _Memo(pa.list_(pa.uint32()))
-        self._pre_tokens = _Memo(pa.list_(pa.large_string()))
+        self._ids = Memo(pa.list_(pa.uint32()))
+        self._pre_tokens = Memo(pa.list_(pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text in them."""
         pre_tokens = self.pre_tokenize(texts)
         ids = self._ids.apply(self._merge_all, pre_tokens.distinct)
-        places, bounds = _expanded(pre_tokens, ids)
+        places, bounds = expanded(pre_tokens, ids)
         return ids.flatten().to_numpy()[places], bounds
 
     def pre_tokenize(self, texts: pa.Array) -> Terms:
         """The strings that the tokenizer would hand to its model, and the special strings."""
-        fragments = _fragments(texts, self._separators)
+        fragments = fragments_of(texts, self._separators)
         pre_tokens = self._pre_tokens.apply(self._pre_tokenize_all, fragments.distinct)
         coded = pre_tokens.flatten().dictionary_encode()
-        places, bounds = _expanded(fragments, pre_tokens)
+        places, bounds = expanded(fragments, pre_tokens)
         return Terms(coded.dictionary, coded.indices.to_numpy()[places], bounds)
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
@@ -106,9 +106,8 @@ class FragmentTokenizer:
 
     @cached_property
     def _separators(self) -> bytes:
-        """For each byte, whether a fragment may end before it. Special strings are never cut."""
-        marks = _MARKS - set(re.findall(r"\w(\W)", " ".join(self._special_ids)))
-        return bytes(chr(byte) in marks or chr(byte) in " \n" for byte in range(256))
+        """Special strings are never cut."""
+        return separator_table(_MARKS - set(re.findall(r"\w(\W)", " ".join(self._special_ids))))
 
     @cached_property
     def _spellings(self) -> dict[int, str] | None:
@@ -151,7 +150,7 @@ class FragmentTokenizer:
         return pa.concat_arrays([words, others]).take(np.argsort(np.argsort(~plain, kind="stable")))
 
 
-class _Memo:
+class Memo:
     """What a function gave for the strings that a task has met. It starts afresh when it is full."""
 
     def __init__(self, result_type: pa.DataType) -> None:
@@ -170,7 +169,13 @@ class _Memo:
         return self._results.take(places)
 
 
-def _fragments(texts: pa.Array, separators: bytes) -> Terms:
+def separator_table(marks: frozenset[str] = _MARKS) -> bytes:
+    """For each byte, whether a fragment may end before it."""
+    return bytes(chr(byte) in marks or chr(byte) in " \n" for byte in range(256))
+
+
+def fragments_of(texts: pa.Array, separators: bytes) -> Terms:
+    """The texts, cut at those of the `separators` that touch a word."""
     data, byte_bounds = text_bytes(texts)
     places = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(separators), bool)) + 1
     found, before_word = data[places], _WORD_START[data[places + 1]]
@@ -192,7 +197,7 @@ def _fragments(texts: pa.Array, separators: bytes) -> Terms:
     return Terms(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, byte_bounds))
 
 
-def _expanded(fragments: Terms, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def expanded(fragments: Terms, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Put a list in place of each fragment: the places in the flattened lists, and the texts' bounds."""
     sizes = lists.value_lengths().to_numpy()
     used = sizes[fragments.codes]

@@ -1,6 +1,7 @@
 """The backtracking encoder gives the ids that merging gives, and decoding gives the text back."""
 
 import base64
+import copy
 import hashlib
 import os
 import random
@@ -75,7 +76,7 @@ def test_a_vocabulary_that_would_give_wrong_ids_is_refused(ranks, pattern):
 
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_public_vocabularies_encode_as_in_their_library(monkeypatch, name):
-    monkeypatch.setattr(byte_pairs, "_MEMO_BYTES", 1 << 16)
+    monkeypatch.setattr(byte_pairs, "_MEMO_PAIRS", 500)
     codec, library = codec_and_library(name)
     chance = random.Random(2)
     texts = [library.decode(chance.choices(range(library.n_vocab), k=12)) for _ in range(3000)]
@@ -100,13 +101,18 @@ def test_an_endless_word_takes_a_few_trials_a_byte():
 
         def __missing__(self, pair):
             self.trials += 1
-            return codec._compatible(pair)
+            return codec._stay_apart(pair)
 
-    codec, _ = codec_and_library()
+    codec = copy.copy(codec_and_library()[0])
     for word in ("x" * 50_000, "-" * 50_001, "".join(random.Random(3).choices("ab", k=50_000))):
-        counter = Counting()
-        codec._encode_piece(counter, word)
-        assert counter.trials < 4 * len(word)
+        codec._compatible = Counting()
+        codec.encode(pa.array([word]))
+        assert 0 < codec._compatible.trials < 4 * len(word)
+
+
+def test_another_pattern_may_join_words():
+    codec = BytePairCodec(BYTES | {b"a ": 256}, r"[^,]*")
+    assert codec.encode(pa.array(["a a, a", "", "a a, a"])).to_pylist()[1:] == [[], [256, 97, 32, 97]]
 
 
 def test_odd_rows_make_the_round_trip(spark):
