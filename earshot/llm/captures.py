@@ -25,6 +25,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A request or metadata record belongs to every response that it names or that names it. Metadata that
     is linked only to a request follows that request. Whatever is left forms a capture with a null
     `response`. Records with one id count once. Those without an id, and other types, are left out.
+    No records give no rows.
     """
     kind = F.col("record_type")
     parts = records.where(kind.isin(*_ANSWERS, "request", "metadata") & F.col("record_id").isNotNull())

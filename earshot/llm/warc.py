@@ -12,6 +12,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -39,6 +41,7 @@ _CRLF = "\r\n"
 _LONGEST_LINE = 1 << 26
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _ROW_END = b"\x00"
+_PART_END = b"WARC/"
 
 
 class WarcError(ValueError):
@@ -58,13 +61,16 @@ def write_archives(
     pages with equal payloads of at least `revisit_from_bytes`, the one with the smallest id is stored
     and the others revisit it. Null html is an empty payload, a null url has no target, and a null id
     ranks last. Control characters and spaces in a url are percent-encoded. Record ids follow from the
-    page, so the repeats of a row are the same records again. The files end in `.warc.gz`, and each
-    record is a gzip member of its own, so that indexers and replay tools can seek to it.
+    page and `captured_at`, so the repeats of a row are the same records again, while another crawl of it is
+    another capture. Other columns are ignored, and an empty table gives a folder without records. The files
+    end in `.warc.gz`, and each record is a gzip member of its own, so that replay tools can seek to it.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload)
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    rows = rows.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
+    moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
+    identity = F.struct("page_id", "url", "digest", F.lit(moment.isoformat()).alias("captured_at"))
+    rows = rows.withColumn("capture", F.md5(F.to_json(identity)))
     large = F.length("payload") >= revisit_from_bytes
 
     first = F.min_by(F.struct("capture", "url"), F.struct(F.isnull("page_id"), "page_id", "capture"))
@@ -73,28 +79,51 @@ def write_archives(
     unique, suspects = BloomFilter.of_keys(originals, "digest").split(rows, "digest")
     captures = unique.unionByName(lookup(suspects, originals, "digest"), allowMissingColumns=True)
 
-    date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    _write_members(captures.select(*_capture_records(date)), folder, pages_per_file)
+    _write_members(captures.select(*_capture_records(f"{moment:%Y-%m-%dT%H:%M:%SZ}")), folder, pages_per_file)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row with `RECORD_COLUMNS` for each record of the plain or gzipped archives at a path.
 
     For an HTTP message, `start_line` and `fields` are its head and `payload` is its body as it was
-    sent. A block of named fields has only `fields`, and any other block is all `payload`. A task holds
-    one compressed file, of at most 2 GB, and unpacks it record by record. A damaged file is an error.
+    sent. A block of named fields has only `fields`, and any other block is all `payload`.
+
+    A file that ends in `.gz` may have any size: it streams through its task, which holds a few records at a
+    time. Any other file is held whole, and may have 2 GB. A damaged file is an error.
     """
     schema = StructType.fromDDL(RECORD_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for records in _parse_file(file, content.as_buffer()):
-                    yield pa.RecordBatch.from_pylist(records, arrow_schema)
+        parts = (part for batch in batches for part in zip(*batch.to_pydict().values(), strict=True))
+        for file, own in groupby(parts, itemgetter(0)):
+            for records in _parse_file(file, io.BufferedReader(_Rejoined(map(itemgetter(1), own)))):
+                yield pa.RecordBatch.from_pylist(records, arrow_schema)
+
+    # Spark's text reader unpacks a gzipped file as it goes, and never splits it, so its parts come in order.
+    limit_transfers(spark)
+    file, gzipped = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(path, lineSep=_PART_END.decode()).where(gzipped)
+    whole = spark.read.format("binaryFile").load(path).where(~gzipped)
+    parts = streamed.select(file, F.col("value").cast("binary")).union(whole.select(file, "content"))
+    return parts.mapInArrow(parse_files, schema)
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the parts into which a reader has cut it."""
+
+    def __init__(self, parts: Iterator[bytes]) -> None:
+        self._parts, self._unread = parts, memoryview(next(parts))
+
+    def readable(self) -> bool:
+        return True
 
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", "content").mapInArrow(parse_files, schema)
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._unread and (part := next(self._parts, None)) is not None:
+            self._unread = memoryview(_PART_END + part)
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        return size
 
 
 def _write_members(records: DataFrame, folder: str, rows_per_file: int) -> None:
@@ -197,9 +226,8 @@ def _escaped(url: Column) -> Column:
     return F.when(url.rlike(unsafe), F.array_join(F.transform(F.split(url, ""), escape), "")).otherwise(url)
 
 
-def _parse_file(file: str, content: pa.Buffer) -> Iterator[list[dict[str, Any]]]:
-    stream: BinaryIO = io.BufferedReader(pa.BufferReader(content))
-    if bytes(memoryview(content)[:2]) == b"\x1f\x8b":
+def _parse_file(file: str, stream: io.BufferedReader) -> Iterator[list[dict[str, Any]]]:
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     records, size = [], 0
     try:

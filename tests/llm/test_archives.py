@@ -1,6 +1,10 @@
 """Web archives: an exact round trip, archives of other writers, and transaction assembly."""
 
 import gzip
+import hashlib
+import io
+import random
+import tracemalloc
 import zlib
 from datetime import UTC, datetime
 
@@ -8,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.llm import queries
+from earshot.llm import queries, warc
 from earshot.llm.captures import assemble_captures, field
 from earshot.llm.warc import read_records, write_archives
+from earshot.session import materialize
 from tests.llm.corpora import assert_matches_statement, corpus_of, prose
 from tests.support import bag
 
@@ -45,6 +50,15 @@ def gzip_members(content):
         content = stream.unused_data
 
 
+def one_page_at_a_time(pages):
+    stored = {}
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first = stored.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
+
+
 def test_payloads_survive_the_round_trip(scattered, tmp_path):
     rows = [*PAGES, PAGES[0], PAGES[1], (None, None, "é" * 50), (None, "https://example.org/", "other")]
     folder = tmp_path / "archives"
@@ -73,7 +87,38 @@ def test_payloads_survive_the_round_trip(scattered, tmp_path):
 def test_the_report_matches_its_sql_on_odd_pages(spark, tmp_path, rows):
     pages = corpus_of(spark, rows, PAGE_COLUMNS)
     pq.write_table(pages.toArrow(), tmp_path / "pages.parquet")
-    assert_matches_statement(queries.archived_pages(spark, str(tmp_path)), str(tmp_path), "archived_pages")
+    report = materialize(queries.archived_pages(spark, str(tmp_path)))
+    assert_matches_statement(report, str(tmp_path), "archived_pages")
+    assert bag(report) == bag(one_page_at_a_time(rows))
+
+
+def test_two_crawls_of_an_unchanged_page_are_two_captures(spark, tmp_path):
+    pages = corpus_of(spark, PAGES[:2], PAGE_COLUMNS)
+    for month in (1, 6):
+        write_archives(pages, str(tmp_path / f"crawl{month}"), datetime(2026, month, 1, tzinfo=UTC))
+    captures = assemble_captures(read_records(spark, f"{tmp_path}/crawl*"))
+    found = captures.selectExpr("left(response.date, 7)", "left(original.date, 7)", "size(requests)")
+    assert bag(found) == bag((month, one, 1) for month in ("2026-01", "2026-06") for one in (None, month))
+
+
+def test_any_bytes_stream_through_a_gzipped_archive(spark, tmp_path):
+    chance = random.Random(1)
+    parts = [b"WARC/", b"WARC", b"W", b"\r\n", b"\xff\xfe\x00", chance.randbytes(999)]
+    blocks = [b"".join(chance.choices(parts, k=chance.randrange(400))) for _ in range(300)]
+    members = (gzip.compress(record("resource", "a", block=block)) for block in blocks)
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(members))
+    assert [row.payload for row in read_records(spark, str(tmp_path)).collect()] == blocks
+
+
+def test_the_parser_holds_a_few_records_of_an_archive_of_any_size():
+    part = record("resource", "a", block=bytes(100_000)).removeprefix(b"WARC/")
+    stream = io.BufferedReader(warc._Rejoined(iter([b"", *[part] * 2000])))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, warc._parse_file("endless", stream))) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 12 << 20
+    finally:
+        tracemalloc.stop()
 
 
 def test_the_report_matches_its_sql(spark, sample):
