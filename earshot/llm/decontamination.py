@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm import corpus
 from earshot.llm.arrays import bounds_of, owners, ranges, run_bounds
-from earshot.llm.words import Words, byte_classes
+from earshot.llm.words import Words, byte_classes, string_hashes
 from earshot.operators.frames import union_all
 from earshot.session import materialize
 
@@ -38,46 +38,97 @@ class ContaminationRule:
     one_in: int = 20
 
 
+@dataclass(frozen=True)
+class SearchMemory:
+    """What a process may hold: tables for `shard_bytes` of benchmark text, or a filter of `filter_bytes`.
+
+    Neither changes a result. The filter stays selective with four bytes for each word of the benchmark.
+    """
+
+    shard_bytes: int = 4 << 20
+    filter_bytes: int = 128 << 20
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: ContaminationRule = ContaminationRule(),
-    shard_bytes: int = 4 << 20,
+    memory: SearchMemory = SearchMemory(),
 ) -> DataFrame:
     """For every row: `doc_id`, `text_hash`, `n_words`, `spans`, `item_ids`, `n_hit`, `contaminated`.
 
     `benchmark` has `item_id` and `text`. `spans` are the longest runs [start, stop) of words that lie
     in an occurrence, and `item_ids` the distinct ids, as sorted strings, of the items that occur. Null
     and empty texts have no words, on either side. An item without an id hits words but is not listed.
-    An empty benchmark leaves all documents clean.
+    An empty benchmark leaves all documents clean, and an empty corpus gives no rows. Each row is searched
+    whole, however long or often repeated; other columns are left behind.
 
-    Search tables are built for about `shard_bytes` of benchmark text at a time, which bounds the
-    memory of every process. Each further shard costs one more scan of the corpus.
+    The corpus is scanned once. If the benchmark is larger than a shard, that scan sets aside the documents
+    in which a filter of all windows finds any, and each shard then searches only those.
     """
     items = benchmark.select(F.col("item_id").cast("string"), corpus.text()).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    shards = -(-total_bytes // shard_bytes)
+    shards = -(-total_bytes // memory.shard_bytes)
     texts = corpus.texts_of(docs, corpus.text_hash())
-
-    def search(shard: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = BenchmarkIndex(own.toArrow(), rule.window)
-        return corpus.map_batches(texts, partial(_findings, index), _FINDINGS)
-
-    found = search(0)
-    if shards > 1:
-        more = (materialize(search(shard).where(F.size("spans") > 0)) for shard in range(1, shards))
-        found = _combined(found, union_all(more))
+    if shards == 1:
+        found = _search(texts, items, rule)
+    else:
+        items = materialize(items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))))
+        windows = WindowFilter(items, rule.window, min(memory.filter_bytes, 4 * total_bytes))
+        sifted = materialize(corpus.map_batches(texts, partial(_sift, windows), f"{_FINDINGS}, text string"))
+        suspects = sifted.where(F.isnotnull("text"))
+        searches = (_search(suspects, items.where(F.col("shard") == one), rule) for one in range(shards))
+        hits = union_all(materialize(one.where(F.size("spans") > 0)) for one in searches)
+        found = _combined(sifted.drop("text"), hits)
     n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)")
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * rule.one_in >= F.col("n_words"))
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: ContaminationRule = ContaminationRule(),
+    memory: SearchMemory = SearchMemory(),
 ) -> DataFrame:
-    """The rows that are not contaminated, with all their columns."""
-    return corpus.without(docs, find_contamination(docs, benchmark, rule).where("contaminated"))
+    """The rows that are not contaminated, with all their columns, whatever these are named.
+
+    Null and empty texts stay, the repeats of a row share its fate, and an empty table gives no rows.
+    """
+    return corpus.without(docs, find_contamination(docs, benchmark, rule, memory).where("contaminated"))
+
+
+class WindowFilter:
+    """A Bloom filter of the windows of all items. Each window sets four bits in each of two words."""
+
+    def __init__(self, items: DataFrame, window: int, size_bytes: int) -> None:
+        size = max(1, size_bytes // 8)
+
+        def mark(batch: pa.RecordBatch) -> corpus.Columns:
+            words = Words.of(pc.ascii_lower(batch["text"]), _WORD_BYTES)
+            lengths = np.minimum(words.counts, window)
+            hashes = [
+                all_starts[ranges(words.bounds[:-1], (lengths == length) * (words.counts - length + 1))]
+                for length, all_starts in enumerate(_window_hashes(words, window), start=1)
+            ]
+            places, masks = _filter_bits(np.concatenate(hashes), size)
+            of_hashes = np.tile(1 + owners(bounds_of([len(one) for one in hashes])), 2)
+            return {"place": places.ravel(), "mask": masks.ravel(), "length": of_hashes}
+
+        marks = materialize(corpus.map_batches(items, mark, "place bigint, mask bigint, length bigint"))
+        places, masks = marks.groupBy("place").agg(F.bit_or("mask")).toArrow().columns
+        self.lengths = {length for (length,) in marks.select("length").distinct().collect()}
+        self.bits = np.zeros(size, np.int64)
+        self.bits[places.to_numpy()] = masks.to_numpy()
+
+    def might_occur(self, words: Words) -> np.ndarray:
+        """For each text, False if it certainly holds no window."""
+        found, texts = np.zeros(len(words.counts), bool), owners(words.bounds)
+        for length, hashes in enumerate(_window_hashes(words, max(self.lengths, default=0)), start=1):
+            if length in self.lengths:
+                places, masks = _filter_bits(hashes, len(self.bits))
+                found[texts[np.flatnonzero((self.bits[places] & masks == masks).all(axis=0))]] = True
+        return found
 
 
 class WuManber:
@@ -182,6 +233,40 @@ class BenchmarkIndex:
         return sorted({self.item_ids[item] for item in items} - {None})
 
 
+def _window_hashes(words: Words, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1, a hash of the window that starts at each word."""
+    coded = words.strings().dictionary_encode()
+    hashes = of_words = string_hashes(coded.dictionary).view(np.uint64)[coded.indices.to_numpy()]
+    for length in range(1, longest + 1):
+        yield hashes
+        hashes = hashes[:-1] * _MIXER + of_words[length:]
+
+
+def _filter_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """In two rows, each hash's words of a filter and its bits in them."""
+    mixed = np.stack([hashes, (hashes ^ hashes >> 29) * _MIXER])
+    masks = np.bitwise_or.reduce([np.uint64(1) << (mixed >> shift & 63) for shift in range(0, 24, 6)])
+    return ((mixed >> 24) % size).astype(np.int64), masks.view(np.int64)
+
+
+def _sift(windows: WindowFilter, batch: pa.RecordBatch) -> corpus.Columns:
+    """Findings without any hit, and the text of only those documents that may have one."""
+    words = Words.of(pc.ascii_lower(batch["text"]), _WORD_BYTES)
+    return {
+        "doc_id": batch["doc_id"],
+        "text_hash": batch["text_hash"],
+        "n_words": words.counts,
+        "spans": [[]] * batch.num_rows,
+        "item_ids": [[]] * batch.num_rows,
+        "text": pc.if_else(windows.might_occur(words), batch["text"], None),
+    }
+
+
+def _search(texts: DataFrame, items: DataFrame, rule: ContaminationRule) -> DataFrame:
+    index = BenchmarkIndex(items.toArrow(), rule.window)
+    return corpus.map_batches(texts, partial(_findings, index), _FINDINGS)
+
+
 def _findings(index: BenchmarkIndex, batch: pa.RecordBatch) -> corpus.Columns:
     words = Words.of(pc.ascii_lower(batch["text"]), _WORD_BYTES)
     occurrences = index.occurrences(words)
@@ -202,7 +287,7 @@ def _findings(index: BenchmarkIndex, batch: pa.RecordBatch) -> corpus.Columns:
 
 
 def _combined(found: DataFrame, more: DataFrame) -> DataFrame:
-    """Add to each document's findings those of the other shards."""
+    """Add to each document's findings those of the shards."""
     key = F.struct("doc_id", "text_hash").alias("key")
     others = more.groupBy(key).agg(
         F.flatten(F.collect_set("spans")).alias("more_spans"),

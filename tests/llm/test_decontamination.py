@@ -6,8 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from earshot.llm import queries
-from earshot.llm.decontamination import WuManber, drop_contaminated, find_contamination
+from earshot.llm import decontamination, queries
+from earshot.llm.decontamination import SearchMemory, WuManber, drop_contaminated, find_contamination
 from tests.llm.corpora import assert_matches_statement, corpus_of, lowered, odd_documents, prose
 from tests.support import bag
 
@@ -55,8 +55,8 @@ def benchmark(spark, items=ITEMS):
     return corpus_of(spark, items, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("shard_bytes", [300, 1 << 20])
-def test_findings_equal_brute_force_however_the_benchmark_is_sharded(spark, shard_bytes):
+@pytest.mark.parametrize("memory", [SearchMemory(100), SearchMemory(500, filter_bytes=8), SearchMemory()])
+def test_findings_equal_brute_force_however_the_benchmark_is_sharded(spark, memory):
     found = [
         (
             row.doc_id,
@@ -66,13 +66,31 @@ def test_findings_equal_brute_force_however_the_benchmark_is_sharded(spark, shar
             row.item_ids,
             row.contaminated,
         )
-        for row in find_contamination(
-            corpus_of(spark, ROWS), benchmark(spark), shard_bytes=shard_bytes
-        ).collect()
+        for row in find_contamination(corpus_of(spark, ROWS), benchmark(spark), memory=memory).collect()
     ]
     assert bag(found) == bag((doc_id, *brute_force(text)) for doc_id, text in ROWS)
 
 
+def test_the_corpus_is_scanned_once_and_shards_search_only_the_suspects(spark, monkeypatch):
+    scanned, searched, search = spark.sparkContext.accumulator(0), [], decontamination._search
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def counted_search(texts, *others):
+        searched.append(texts.count())
+        return search(texts, *others)
+
+    monkeypatch.setattr(decontamination, "_search", counted_search)
+    docs = corpus_of(spark, ROWS)
+    docs = docs.mapInArrow(counting, docs.schema)
+    found = find_contamination(docs, benchmark(spark), memory=SearchMemory(300))
+    assert len(searched) > 2 and set(searched) == {found.where("n_hit > 0").count()}
+    assert scanned.value == len(ROWS)
+
+
 def test_only_contaminated_rows_are_dropped(scattered):
     docs = corpus_of(scattered, ROWS)
     kept = drop_contaminated(docs, benchmark(scattered))
