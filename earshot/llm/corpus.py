@@ -2,6 +2,9 @@
 
 A null text counts as empty. A document is known by its id and text together, so rows with a null or
 reused id are still told apart, and rows that repeat both are one document with one fate.
+
+No operator cuts a very long text short. It comes to its task in a batch of its own, and that task needs
+memory in proportion to it.
 """
 
 from __future__ import annotations

@@ -67,7 +67,11 @@ def drop_low_quality(
     accepted_from: float = ACCEPTED_FROM,
     bound: SampleBound = SampleBound(),
 ) -> DataFrame:
-    """The rows that score at least `accepted_from`, with all their columns."""
+    """The rows that score at least `accepted_from`, with all their columns, whatever these are named.
+
+    The longest text is scored whole, and a null one as empty. The repeats of a row share its fate, and an
+    empty table gives no rows.
+    """
     return corpus.without(docs, score_quality(docs, labels, bound).where(F.col("score") < accepted_from))
 
 

@@ -71,7 +71,11 @@ def near_copy_groups(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows whose `doc_id` is their group's `component_id`, with all their columns."""
+    """The rows whose `doc_id` is their group's `component_id`, with all their columns, however named.
+
+    The longest text is fingerprinted whole, and null and blank texts are copies of each other. The repeats
+    of a row share its fate, and an empty table gives no rows.
+    """
     groups = near_copy_groups(docs, shingle_words, max_distance)
     return corpus.without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

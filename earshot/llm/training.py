@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import corpus
-from earshot.operators.frames import union_all
+from earshot.operators.frames import from_rows, union_all
 from earshot.operators.joins import matching
 from earshot.session import materialize
 
@@ -40,7 +40,8 @@ class LabelledSample:
         """Draw by hash, so that the sample does not depend on how the rows are laid out.
 
         `labels` has `doc_id` and `label`. Labels other than 0 and 1, and those of no document, are
-        ignored. Copies of a text count once for each label that they have, and share a fold.
+        ignored. Copies of a text count once for each label that they have, and share a fold. A text that
+        would overstep the bound on bytes is passed over, and the draw goes on.
         """
         known = labels.select(corpus.doc_id(), F.col("label").cast("int")).where("label IN (0, 1)")
         known = materialize(matching(known.distinct(), docs.select(corpus.doc_id()), "doc_id"))
@@ -55,13 +56,14 @@ class LabelledSample:
             texts.where(size <= bound.bytes).distinct().withColumn("example", F.xxhash64("text"))
         )
 
-        sizes, spent, last = [0, 0], [0, 0], [None, None]
+        taken, sizes, spent = [], [0, 0], [0, 0]
         for example, label, length in sorted(rows.select("example", "label", size).collect()):
-            spent[label] += length
-            if spent[label] <= bound.bytes:
-                sizes[label], last[label] = sizes[label] + 1, example
-        within = F.col("example") <= F.when(F.col("label") == 1, last[1]).otherwise(last[0])
-        rows = rows.where(within).withColumn("fold", F.pmod("example", F.lit(FOLDS)).cast("int"))
+            if spent[label] + length <= bound.bytes:
+                taken.append((example, label))
+                sizes[label], spent[label] = sizes[label] + 1, spent[label] + length
+        within = F.broadcast(from_rows(docs.sparkSession, taken, "example bigint, label int"))
+        rows = rows.join(within, ["example", "label"], "left_semi")
+        rows = rows.withColumn("fold", F.pmod("example", F.lit(FOLDS)).cast("int"))
         return cls(rows, (sizes[0], sizes[1]), (population.get(0, 0), population.get(1, 0)))
 
     def weights(self, labels: np.ndarray) -> np.ndarray:

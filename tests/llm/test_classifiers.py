@@ -1,13 +1,19 @@
 """The quality and toxicity classifiers: held-out accuracy, their mathematics, and odd input."""
 
+import math
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from earshot.llm import queries
+from earshot.llm import quality, queries, toxicity
 from earshot.llm.quality import TwoLayerNetwork, drop_low_quality, score_quality
 from earshot.llm.toxicity import KneserNeyPair, Smoothing, score_toxicity
 from earshot.llm.training import LabelledSample, SampleBound, calibrate, sigmoid
@@ -20,6 +26,7 @@ EXAMPLES = [
     for number in range(100, 260)
 ]
 UNSEEN_WORDS = ["grobniks", "GROBNISH", "lanterns"]
+TRIALS = [*(text for _, text in EXAMPLES[118:126]), "", "Été 42,\n\nGROBNIKS!? ka"]
 
 
 def labels_of(spark, rows):
@@ -122,6 +129,84 @@ def test_the_sample_keeps_within_both_bounds(spark):
     assert all(size <= 6000 for _, _, size in sizes)
 
 
+def test_a_text_that_does_not_fit_does_not_end_the_sample(spark):
+    long = [(number, prose(number, 5000)) for number in range(4)]
+    labels = labels_of(spark, [(doc_id, 0) for doc_id, _ in long + EXAMPLES[:20]])
+    room = max(len(text) for _, text in long) + sum(len(text) for _, text in EXAMPLES[:20])
+    sample = LabelledSample.draw(corpus_of(spark, long + EXAMPLES), labels, SampleBound(bytes=room))
+    assert sample.sizes == (21, 0) and sample.rows.count() == 21
+
+
+def test_quality_scores_equal_a_word_by_word_computation(spark):
+    def tokens(text):
+        for word in re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+|\n+|[^\w\s]+", text):
+            shape = sum(len(word) >= length for length in (2, 3, 4, 8, 20))
+            for test in (str.islower, str.isupper, str.isalpha, str.isdigit, str.isalnum):
+                shape = 2 * shape + test(word)
+            yield xxhash.xxh3_64_intdigest(word.lower().encode()) % 2**15, shape
+
+    sample = LabelledSample.draw(corpus_of(spark, EXAMPLES), defaced(spark, 0), SampleBound())
+    index, shapes = quality._index_vectors(2**15, 48), quality._index_vectors(256, 32)
+    contexts, counts = np.zeros((2**15, 48)), np.zeros(2**15)
+    for row in sample.rows.collect():
+        slots = [slot for slot, _ in tokens(row.text)]
+        for place, slot in enumerate(slots):
+            counts[slot] += 1
+            for distance in (-2, -1, 1, 2):
+                if 0 <= place + distance < len(slots):
+                    contexts[slot] += np.roll(index[slots[place + distance]], distance)
+    vectors = contexts / np.linalg.norm(contexts, axis=1, keepdims=True).clip(min=1)
+    vectors[counts > 0] -= counts @ vectors / counts.sum()
+
+    def pooled(text):
+        own = np.array([[*vectors[slot], *shapes[shape]] for slot, shape in tokens(text)]).reshape(-1, 80)
+        size, kinds = len(own) + 20, len(set(tokens(text))) + 20
+        mean = own.sum(axis=0) / size
+        return [*mean, *((own**2).sum(axis=0) / size - mean**2), math.log(size), math.log(kinds / size)]
+
+    model = quality.fit_quality_model(sample)
+    expected = sigmoid(model.network.logits(np.array(list(map(pooled, TRIALS)))) / model.temperature)
+    assert model.probabilities(pa.array(TRIALS)) == pytest.approx(expected, abs=1e-3)
+
+
+def test_toxicity_evidence_equals_plain_kneser_ney_models(spark):
+    def bigrams(text):
+        words = [word.lower() for word in re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+", text)]
+        return list(pairwise(["", *(part for word in words for part in dict.fromkeys([word[:5], word])), ""]))
+
+    def with_shared(counts):
+        sizes, shared = [own.total() + 1 for own in counts], [Counter(), Counter()]
+        for key in counts[0] | counts[1]:
+            expected = [(counts[1 - side][key] + 1) * sizes[side] / sizes[1 - side] for side in (0, 1)]
+            own = [max(0, counts[side][key] - 5 * expected[side] - 1.25) for side in (0, 1)]
+            for side in (0, 1):
+                common = counts[0][key] + counts[1][key] - sum(own)
+                shared[side][key] = common + own[side] * sum(sizes) / sizes[side]
+        return shared
+
+    def discounted(counts, key, lower):
+        taken = sum(min(count, 0.75) for count in counts.values())
+        return (max(0, counts[key] - 0.75) + taken * lower) / counts.total() if counts else lower
+
+    sample = LabelledSample.draw(corpus_of(spark, EXAMPLES), defaced(spark, 1), SampleBound())
+    seen = [Counter(), Counter()]
+    for row in sample.rows.collect():
+        seen[row.label].update(set(bigrams(row.text)))
+    pairs, continuations = with_shared(seen), with_shared([Counter(word for _, word in own) for own in seen])
+
+    def chance(side, before, word):
+        following = Counter({second: n for (first, second), n in pairs[side].items() if first == before})
+        lower = discounted(continuations[side], word, 1 / (len(continuations[side]) + 1))
+        return discounted(following, word, lower)
+
+    def evidence(text):
+        known = [pair for pair in bigrams(text) if pair[1] in continuations[0]]
+        return sum(math.log(chance(1, *one) / chance(0, *one)) for one in known) / (len(bigrams(text)) + 20)
+
+    found = toxicity.fit_toxicity_model(sample).models.evidence(pa.array(TRIALS))
+    assert found == pytest.approx(list(map(evidence, TRIALS)), abs=1e-6)
+
+
 def test_calibration_recovers_a_temperature():
     random = np.random.default_rng(0)
     logits = random.normal(0, 6, 20_000)

@@ -117,6 +117,25 @@ def test_a_piece_goes_where_the_least_is_left():
     assert best_fit(np.array([80, 45, 45, 10]), Capacity(100, weights=(0, 0, 1)))[0].tolist() == [0, 1, 1, 0]
 
 
+@pytest.mark.parametrize(
+    "capacity", [Capacity(64), Capacity(64, 4, 2048, (1, 1, 1)), Capacity(64, 8, 2048, (0, 2, 1))]
+)
+def test_placement_equals_trying_every_open_sequence(capacity):
+    lengths, sequences, expected = random.Random(1).choices(range(1, 46), k=400), {}, []
+
+    def residuals(held):
+        used = sum(held), len(held), sum(length**2 for length in held)
+        return [1 - part / limit for part, limit in zip(used, capacity.limits.tolist(), strict=True)]
+
+    for piece, length in enumerate(lengths):
+        left = {opener: residuals([*held, length]) for opener, held in sequences.items()}
+        norms = {one: np.dot(capacity.weights, np.square(own)) for one, own in left.items() if min(own) >= 0}
+        held = sequences.setdefault(opener := min(norms, key=norms.get, default=piece), [])
+        expected.append((opener, sum(held)))
+        held.append(length)
+    assert list(zip(*best_fit(np.array(lengths), capacity), strict=True)) == expected
+
+
 def test_packing_does_not_depend_on_the_partitioning(spark):
     docs = corpus_of(spark, [(number, prose(number % 7, 200)) for number in range(60)])
     assert bag(queries.plan_sequences(docs)) == bag(queries.plan_sequences(docs.coalesce(1)))
