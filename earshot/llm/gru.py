@@ -2,6 +2,12 @@
 
 The unit is that of Cho et al. (2014). Symbols are numbered by frequency and cut into classes of equal
 size, so a prediction costs one softmax over the classes and one within a class (Goodman, 2001).
+
+A symbol may stand for any number of words, which a third level tells apart by a *code* of octal digits.
+A word is read as its symbol's vector plus those of its digits. Among the words of its symbol, it is
+predicted in proportion to its count times the sum of its digits' exponentiated logits. That is normalised
+exactly from the share that each digit has of the symbol, so cost grows with the logarithm of the vocabulary.
+
 Activations are laid out as (features, lanes), where a lane is one sequence of a batch.
 """
 
@@ -16,6 +22,8 @@ import numpy as np
 from earshot.llm.training import Adam, views
 
 END = 0
+RADIX = 8
+_SYMBOL_BITS, _DIGIT_BITS = 16, 3
 _SYMBOLS_AT_ONCE = 3000
 _LONGEST_WINDOW = 256
 
@@ -25,17 +33,33 @@ _SAFE_LOGIT = 60
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the network. It predicts `classes * class_size` symbols."""
+    """The sizes of the network. It predicts `classes * class_size` symbols, and codes of `digits` digits."""
 
     classes: int = 80
     class_size: int = 64
     embedding: int = 16
     hidden: int = 16
+    digits: int = 0
 
     @property
     def symbols(self) -> int:
         return self.classes * self.class_size
 
+    @property
+    def token_type(self) -> np.dtype:
+        """A token holds its symbol in the low bits, then a bit that says if it has a code, then the code."""
+        return np.dtype("<u4" if _SYMBOL_BITS + 1 + _DIGIT_BITS * self.digits <= 32 else "<u8")
+
+    def coded(self, symbols: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Tokens with the last digits of any whole numbers as their codes."""
+        return symbols + (codes % RADIX**self.digits * 2 + 1 << _SYMBOL_BITS)
+
+    def digits_of(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the tokens that have a code, and a row of digits for each."""
+        places = np.flatnonzero(tokens >= 1 << _SYMBOL_BITS)
+        shifts = (_SYMBOL_BITS + 1 + _DIGIT_BITS * np.arange(self.digits)).astype(tokens.dtype)
+        return places, ((tokens.take(places) >> shifts[:, None]) & RADIX - 1).astype(np.intp).T
+
 
 class _Weights(NamedTuple):
     """The gates are stacked: update, reset, candidate. An output layer's last column is its bias."""
@@ -46,12 +70,19 @@ class _Weights(NamedTuple):
     from_state: np.ndarray
     to_class: np.ndarray
     to_member: np.ndarray
+    from_digit: np.ndarray
+    to_digit: np.ndarray
 
 
 class Gru:
-    """A network whose weights are views of the flat array `parameters`."""
+    """A network whose weights are views of the flat array `parameters`.
+
+    For each symbol, `shares` tells how much of its count has each value at each digit of its code.
+    """
 
-    def __init__(self, shape: Architecture, parameters: np.ndarray | None = None) -> None:
+    def __init__(
+        self, shape: Architecture, parameters: np.ndarray | None = None, shares: np.ndarray | None = None
+    ) -> None:
         gates, outputs = 3 * shape.hidden, shape.hidden + 1
         layout = [
             (shape.symbols, shape.embedding),
@@ -60,19 +91,21 @@ class Gru:
             (gates, shape.hidden),
             (shape.classes, outputs),
             (shape.classes, shape.class_size, outputs),
+            (shape.digits * RADIX, shape.embedding),
+            (outputs, shape.digits * RADIX),
         ]
         size = sum(np.prod(part) for part in layout)
-        self.shape = shape
+        self.shape, self.shares = shape, shares
         self.parameters = np.zeros(size, np.float32) if parameters is None else parameters.copy()
         self.weights = _Weights(*views(self.parameters, layout))
 
     def __reduce__(self) -> tuple:
-        return type(self), (self.shape, self.parameters)
+        return type(self), (self.shape, self.parameters, self.shares)
 
     @classmethod
-    def from_unigrams(cls, shape: Architecture, chances: np.ndarray) -> Gru:
+    def from_unigrams(cls, shape: Architecture, chances: np.ndarray, shares: np.ndarray) -> Gru:
         """An untrained network that predicts the given probabilities, whatever came before."""
-        network, random = cls(shape), np.random.default_rng(0)
+        network, random = cls(shape, shares=shares.astype(np.float32)), np.random.default_rng(0)
         weights = network.weights
         for matrix, gain in ((weights.embedding, 0.5), (weights.from_input, 1.5), (weights.from_state, 0.5)):
             matrix[:] = random.normal(0, gain / np.sqrt(matrix.shape[1]), matrix.shape)
@@ -84,7 +117,10 @@ class Gru:
         return network
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each sequence. Its state is carried from window to window."""
+        """The natural log-probability of each sequence. Its state is carried from window to window.
+
+        For a token with a code, this leaves out the factor that is its word's share of its symbol's count.
+        """
         order = np.argsort(-np.diff(bounds), kind="stable")
         starts, lengths = bounds[order], np.diff(bounds)[order]
         totals = np.zeros(len(order))
@@ -93,7 +129,8 @@ class Gru:
             width = min(max(1, _SYMBOLS_AT_ONCE // lanes), _LONGEST_WINDOW, lengths[0] - done)
             steps = done + np.arange(width)[:, None]
             places = starts[:lanes] + np.minimum(steps, lengths[:lanes] - 1)
-            states, _ = self._unroll(np.where(steps > 0, symbols[places - 1], END), state[:, :lanes])
+            inputs = np.where(steps > 0, symbols[places - 1], END)
+            states, _ = self._unroll(inputs, self._embed(inputs, *self._spell(inputs)), state[:, :lanes])
             chances = self._predict(states, symbols[places])[0]
             totals[order[:lanes]] += chances.sum(axis=0, dtype=np.float64, where=steps < lengths[:lanes])
             state, done = states[-1], done + width
@@ -121,7 +158,9 @@ class Gru:
         """The gradient of the mean cross-entropy of a window (steps, lanes), and its last state."""
         result = Gru(self.shape, np.zeros_like(self.parameters))
         weights, slopes, size = self.weights, result.weights, self.shape.hidden
-        states, tape = self._unroll(inputs, state)
+        coded, spelling = self._spell(inputs)
+        vectors = self._embed(inputs, coded, spelling)
+        states, tape = self._unroll(inputs, vectors, state)
         at_states = self._predict(states, targets, slopes)[1]
 
         at_gates = np.empty((len(inputs), 3 * size, inputs.shape[1]), states.dtype)
@@ -139,17 +178,32 @@ class Gru:
             carried = (at_state * update + weights.from_state.T @ through_state) * (inputs[step] != END)
 
         slopes.gate_bias[:, 0] = at_gates.sum(axis=(0, 2))
-        slopes.from_input[:] = (at_gates @ weights.embedding.take(inputs, axis=0)).sum(axis=0)
-        at_embedding = (weights.from_input.T @ at_gates).transpose(1, 0, 2)
-        used = inputs.ravel().astype(np.intp)
+        slopes.from_input[:] = (at_gates @ vectors).sum(axis=0)
+        at_embedding = (weights.from_input.T @ at_gates).transpose(1, 0, 2).reshape(-1, inputs.size)
+        used = inputs.astype(np.uint16).ravel().astype(np.intp)
         for place, values in enumerate(at_embedding):
-            slopes.embedding[:, place] = np.bincount(used, values.ravel(), self.shape.symbols)
-        return result.parameters / inputs.size, states[-1]
-
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+            slopes.embedding[:, place] = np.bincount(used, values, self.shape.symbols)
+        slopes.from_digit[:] = (at_embedding.take(coded, axis=1) @ spelling).T
+        result.parameters /= inputs.size
+        return result.parameters, states[-1]
+
+    def _spell(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the tokens that have a code, and for each a row with a 1 at each digit's value."""
+        coded, digits = self.shape.digits_of(tokens)
+        spelling = np.eye(RADIX, dtype=self.parameters.dtype).take(digits, axis=0)
+        return coded, spelling.reshape(len(coded), self.shape.digits * RADIX)
+
+    def _embed(self, tokens: np.ndarray, coded: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        vectors = self.weights.embedding.take(tokens.astype(np.uint16), axis=0)
+        vectors.reshape(tokens.size, -1)[coded] += spelling @ self.weights.from_digit
+        return vectors
+
+    def _unroll(
+        self, inputs: np.ndarray, vectors: np.ndarray, state: np.ndarray
+    ) -> tuple[np.ndarray, list[tuple]]:
         """The state after each step, and what backpropagation needs. Reading `END` clears the state."""
         weights, size = self.weights, self.shape.hidden
-        driven = weights.from_input @ weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        driven = weights.from_input @ vectors.transpose(0, 2, 1)
         driven += weights.gate_bias
         states, tape = np.empty((len(inputs), *state.shape), state.dtype), []
         for step, continues in enumerate((inputs != END).astype(state.dtype)):
@@ -172,10 +226,11 @@ class Gru:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log-probabilities. Given `slopes`, fills them in and also returns the states'."""
         weights, size = self.weights, self.shape.hidden
-        order = np.argsort(targets.ravel(), kind="stable")
+        symbols = targets.astype(np.uint16).ravel()
+        order = np.argsort(symbols, kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        classes, members = np.divmod(targets.ravel()[order], self.shape.class_size)
+        classes, members = np.divmod(symbols[order], self.shape.class_size)
         bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
         groups = [(one, slice(*ends)) for one, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]]
         features = np.ones((*targets.shape, size + 1), states.dtype)
@@ -188,6 +243,12 @@ class Gru:
         for one, rows in groups:
             np.matmul(weights.to_member[one], features[rows].T, out=of_member[:, rows])
         chances += _log_softmax(of_member, members, leave_gradient=slopes is not None)
+        coded, spelling = self._spell(targets.take(order))
+        if len(coded):
+            of_words = features.take(coded, axis=0)
+            shares = self.shares.take(symbols[order[coded]], axis=0)
+            of_digit = of_words @ weights.to_digit
+            chances[coded] += _log_preference(of_digit, spelling, shares, leave_gradient=slopes is not None)
         chances = chances.take(back).reshape(targets.shape)
         if slopes is None:
             return chances, None
@@ -199,6 +260,9 @@ class Gru:
             np.matmul(errors, features[rows], out=slopes.to_member[one])
             np.matmul(errors.T, weights.to_member[one], out=at_features[rows])
         at_features += of_class.T @ weights.to_class
+        if len(coded):
+            slopes.to_digit[:] = of_words.T @ of_digit
+            at_features[coded] += of_digit @ weights.to_digit.T
         at_features = at_features.take(back, axis=0).reshape(*targets.shape, size + 1)
         return chances, at_features.transpose(0, 2, 1)[:, :size]
 
@@ -223,3 +287,16 @@ def _log_softmax(logits: np.ndarray, chosen: np.ndarray, leave_gradient: bool) -
         logits *= 1 / totals
         flat[places] -= 1
     return picked - np.log(totals)
+
+
+def _log_preference(
+    logits: np.ndarray, spelling: np.ndarray, shares: np.ndarray, leave_gradient: bool
+) -> np.ndarray:
+    """How much each row's word is preferred to the average of its symbol. Overwrites all three arrays."""
+    np.exp(logits.clip(-_SAFE_LOGIT, _SAFE_LOGIT, out=logits), out=logits)
+    own, average = (np.einsum("ij,ij->i", logits, weights) for weights in (spelling, shares))
+    if leave_gradient:
+        shares *= (1 / average)[:, None]
+        spelling *= (1 / own)[:, None]
+        logits *= np.subtract(shares, spelling, out=shares)
+    return np.log(own) - np.log(average)

@@ -1,10 +1,13 @@
 """Scoring whole documents with a recurrent language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, lower-cased in A-Z, and then one end token. The network
-reads and predicts the end, the most frequent words, and for every other word its class (Brown et al.,
-1992). A fifth of the symbols are such classes, and a hash of a word's last three characters picks one.
-A class's probability is shared among its words by their exact corpus counts, with half a count added to
-each and to the class's unknown word. The unigram baseline counts alike, so the two compare.
+reads and predicts every word as itself. The end and the most frequent words have a symbol each. A fifth of
+the symbols are classes of the other words (Brown et al., 1992), picked by a hash of the last three
+characters. Within its class a word has a code: one digit from its first letter, and the rest from a hash of
+it all. Codes get longer with the vocabulary, so that there are always several for each word.
+
+Counts are exact, with half a count added to each word and to each class's unknown word. The unigram
+baseline counts alike, so the two compare.
 
 The network sees every training token once. Shards are trained side by side from common weights and
 then averaged (McDonald et al., 2010), in waves that grow eightfold, so a corpus of any size needs few.
@@ -12,7 +15,7 @@ then averaged (McDonald et al., 2010), in waves that grow eightfold, so a corpus
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,16 +26,16 @@ from pyspark.sql import functions as F
 
 from earshot.llm import corpus, terms
 from earshot.llm.arrays import find_strings, group_sums
-from earshot.llm.gru import END, Architecture, Gru
+from earshot.llm.gru import END, RADIX, Architecture, Gru
 from earshot.llm.terms import Terms
 from earshot.llm.words import Words, string_hashes, text_bytes
 from earshot.session import materialize
 
-_FIRST_WORD, _FEWEST_SYMBOLS = 1, 2
+_FIRST_WORD, _FEWEST_SYMBOLS, _MOST_SYMBOLS = 1, 2, 65_535
 _ENDING_CHARACTERS = 3
-_SYMBOL = np.dtype("<u2")
+_FEWEST_DIGITS, _CODES_PER_WORD = 5, 8
 _ADDED_COUNT = 0.5
-_PASSAGE_BYTES = _SYMBOL.itemsize << 16
+_PASSAGE_TOKENS = 1 << 16
 _WAVE_GROWTH = 8
 _ENCODED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, known_in_head bigint, log_counts_in_head double, "
@@ -62,10 +65,11 @@ def score_documents(
     Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and
     the text's log10 probability under the unigram baseline, `base_score`, and under the model, `score`.
     A null or blank text is the end token alone. Without training rows the unknown word is the only
-    token, so both scores are 0. An empty table gives no rows.
+    token, so both scores are 0. An empty table gives no rows. A text of any length is scored whole, in one
+    pass, though a lone long one gains nothing from batching. Other columns are left behind.
     """
-    if not _FEWEST_SYMBOLS <= shape.symbols <= np.iinfo(_SYMBOL).max:
-        raise ValueError(f"the network must have from {_FEWEST_SYMBOLS} to {np.iinfo(_SYMBOL).max} symbols")
+    if not _FEWEST_SYMBOLS <= shape.symbols <= _MOST_SYMBOLS:
+        raise ValueError(f"the network must have from {_FEWEST_SYMBOLS} to {_MOST_SYMBOLS} symbols")
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = corpus.texts_of(docs, held_out.alias("held_out"))
     training = texts.where(~F.col("held_out"))
@@ -75,11 +79,14 @@ def score_documents(
     tokens = words + ends
     mass = tokens + _ADDED_COUNT * (distinct_words + (ends > 0) + 1)
 
+    shape = with_codes_for(distinct_words, shape)
     head, tail = terms.split_head(vocabulary, head_terms)
     rows = corpus.with_row_numbers(corpus.map_batches(texts, partial(_encode, head, ends, shape), _ENCODED))
     if ends:
-        unigrams = _symbol_masses(vocabulary, head, ends, shape) / mass
-        network = _train(rows.where(~F.col("held_out")), tokens, Gru.from_unigrams(shape, unigrams), schedule)
+        masses, shares = _symbol_masses(vocabulary, head, ends, shape)
+        unigrams = masses / mass
+        untrained = Gru.from_unigrams(shape, unigrams, shares)
+        network = _train(rows.where(~F.col("held_out")), tokens, untrained, schedule)
         gain = partial(_gain_over_unigrams, network, unigrams)
         gains = corpus.map_batches(rows.select("row", "symbols"), gain, "row bigint, gain double", "symbols")
     else:
@@ -104,6 +111,14 @@ def score_documents(
     )
 
 
+def with_codes_for(distinct_words: int, shape: Architecture) -> Architecture:
+    """The architecture with at least as many digits as a vocabulary of this size needs."""
+    word_classes, digits = shape.symbols - _FIRST_WORD - _own_words(shape), max(shape.digits, _FEWEST_DIGITS)
+    while word_classes * RADIX**digits < _CODES_PER_WORD * distinct_words:
+        digits += 1
+    return replace(shape, digits=digits)
+
+
 def _split_words(texts: pa.Array) -> Terms:
     words = Words.of(pc.ascii_lower(texts))
     coded = words.strings().dictionary_encode()
@@ -115,13 +130,18 @@ def _own_words(shape: Architecture) -> int:
     return shape.symbols - _FIRST_WORD - max(1, shape.symbols // 5)
 
 
-def _symbols_of(words: pa.Array, ranks: np.ndarray, shape: Architecture) -> np.ndarray:
-    """The symbol of each word, given its rank by frequency or -1."""
+def _tokens_of(words: pa.Array, ranks: np.ndarray, shape: Architecture) -> np.ndarray:
+    """The network's token for each word, given its rank by frequency or -1."""
+
+    def hashes_of_part(start: int, stop: int | None) -> np.ndarray:
+        parts = pc.utf8_slice_codeunits(words, start, stop).dictionary_encode()
+        return string_hashes(parts.dictionary)[parts.indices.to_numpy()]
+
     own = _own_words(shape)
-    endings = pc.utf8_slice_codeunits(words, -_ENDING_CHARACTERS).dictionary_encode()
-    classes = own + string_hashes(endings.dictionary) % (shape.symbols - _FIRST_WORD - own)
-    symbols = np.where((ranks >= 0) & (ranks < own), ranks, classes[endings.indices.to_numpy()])
-    return (_FIRST_WORD + symbols).astype(_SYMBOL)
+    classes = own + hashes_of_part(-_ENDING_CHARACTERS, None) % (shape.symbols - _FIRST_WORD - own)
+    codes = string_hashes(words) * RADIX + hashes_of_part(0, 1) % RADIX
+    tokens = np.where((ranks >= 0) & (ranks < own), ranks, shape.coded(classes, codes))
+    return (_FIRST_WORD + tokens).astype(shape.token_type)
 
 
 def _encode(head: pa.Table, ends: int, shape: Architecture, batch: pa.RecordBatch) -> corpus.Columns:
@@ -130,9 +150,9 @@ def _encode(head: pa.Table, ends: int, shape: Architecture, batch: pa.RecordBatc
     ranks = find_strings(head["term"], words.distinct)
     places = ranks[words.codes]
     log_counts = np.append(np.log10(head["count"].to_numpy() + _ADDED_COUNT), 0)[places]
-    symbols = np.insert(_symbols_of(words.distinct, ranks, shape)[words.codes], words.bounds[1:], END)
+    symbols = np.insert(_tokens_of(words.distinct, ranks, shape)[words.codes], words.bounds[1:], END)
     bounds = words.bounds + np.arange(len(words.bounds))
-    buffers = [None, pa.py_buffer(bounds * _SYMBOL.itemsize), pa.py_buffer(symbols)]
+    buffers = [None, pa.py_buffer(bounds * symbols.itemsize), pa.py_buffer(symbols)]
     return {
         "doc_id": batch["doc_id"],
         "held_out": batch["held_out"],
@@ -144,37 +164,45 @@ def _encode(head: pa.Table, ends: int, shape: Architecture, batch: pa.RecordBatc
     }
 
 
-def _decode(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The network's symbols, end to end, and the bounds of each text."""
+def _decode(encoded: pa.Array, shape: Architecture) -> tuple[np.ndarray, np.ndarray]:
+    """The network's tokens, end to end, and the bounds of each text."""
     data, bounds = text_bytes(encoded)
-    return data.view(_SYMBOL), bounds // _SYMBOL.itemsize
+    return data.view(shape.token_type), bounds // shape.token_type.itemsize
 
 
-def _symbol_masses(vocabulary: DataFrame, head: pa.Table, ends: int, shape: Architecture) -> np.ndarray:
-    """For each symbol, the smoothed counts of all tokens that it stands for."""
+def _symbol_masses(
+    vocabulary: DataFrame, head: pa.Table, ends: int, shape: Architecture
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each symbol, the smoothed counts of all its words, and each digit's shares of them."""
     frequent = pa.array(head["term"][: _own_words(shape)].to_pylist(), pa.string())
+    masses = np.zeros((shape.symbols, 1 + shape.digits * RADIX))
+    width = masses.shape[1]
 
     def weigh(batch: pa.RecordBatch) -> corpus.Columns:
-        symbols = _symbols_of(batch["term"], find_strings(frequent, batch["term"]), shape)
-        sums = np.bincount(symbols, batch["count"].to_numpy() + _ADDED_COUNT)
-        return {"symbol": np.flatnonzero(sums), "mass": sums[sums > 0]}
-
-    parts = corpus.map_batches(vocabulary, weigh, "symbol bigint, mass double", "term")
-    totals = parts.groupBy("symbol").agg(F.sum("mass").alias("mass")).toArrow()
-    masses = np.zeros(shape.symbols)
-    masses[totals["symbol"].to_numpy()] = totals["mass"].to_numpy()
-    masses[END] = ends + _ADDED_COUNT
-    masses[_FIRST_WORD + _own_words(shape) :] += _ADDED_COUNT
-    return masses
+        tokens = _tokens_of(batch["term"], find_strings(frequent, batch["term"]), shape)
+        cells, counts = tokens.astype(np.uint16) * np.intp(width), batch["count"].to_numpy() + _ADDED_COUNT
+        coded, digits = shape.digits_of(tokens)
+        of_digits = cells[coded, None] + 1 + RADIX * np.arange(shape.digits) + digits
+        sums = np.bincount(np.append(cells, of_digits), np.append(counts, counts[coded].repeat(shape.digits)))
+        return {"cell": np.flatnonzero(sums), "mass": sums[sums > 0]}
+
+    parts = corpus.map_batches(vocabulary, weigh, "cell bigint, mass double", "term")
+    totals = parts.groupBy("cell").agg(F.sum("mass").alias("mass")).toArrow()
+    masses.flat[totals["cell"].to_numpy()] = totals["mass"].to_numpy()
+    masses[END, 0] = ends + _ADDED_COUNT
+    # An unknown word is equally likely to have any code.
+    masses[_FIRST_WORD + _own_words(shape) :] += np.append(1, np.full(width - 1, 1 / RADIX)) * _ADDED_COUNT
+    return masses[:, 0], masses[:, 1:] / masses[:, :1].clip(min=_ADDED_COUNT)
 
 
 def _train(rows: DataFrame, tokens: int, network: Gru, schedule: Schedule) -> Gru:
     """Deal the texts to shards by hash. Long texts are cut and repeated rows merged, to keep them even."""
     shards = -(-tokens // schedule.shard_tokens)
-    starts = F.explode(F.sequence(F.lit(1), F.length("symbols"), F.lit(_PASSAGE_BYTES)))
+    passage_bytes = _PASSAGE_TOKENS * network.shape.token_type.itemsize
+    starts = F.explode(F.sequence(F.lit(1), F.length("symbols"), F.lit(passage_bytes)))
     passages = (
         rows.withColumn("start", starts)
-        .withColumn("symbols", F.substring("symbols", F.col("start"), _PASSAGE_BYTES))
+        .withColumn("symbols", F.substring("symbols", F.col("start"), passage_bytes))
         .select("symbols", F.xxhash64("doc_id", "start", "symbols").alias("key"))
         .withColumn("shard", F.pmod("key", F.lit(shards)))
     )
@@ -188,8 +216,8 @@ def _train(rows: DataFrame, tokens: int, network: Gru, schedule: Schedule) -> Gr
 
 def _train_wave(passages: DataFrame, network: Gru, schedule: Schedule) -> Gru:
     def train_shard(shard: pa.Table) -> pa.Table:
-        symbols, _ = _decode(shard.sort_by("key")["symbols"].combine_chunks())
-        own = Gru(network.shape, network.parameters)
+        symbols, _ = _decode(shard.sort_by("key")["symbols"].combine_chunks(), network.shape)
+        own = Gru(network.shape, network.parameters, network.shares)
         own.train(symbols, schedule.window, schedule.updates, schedule.rate)
         places = np.arange(len(own.parameters))
         tokens = np.full_like(places, len(symbols))
@@ -198,11 +226,12 @@ def _train_wave(passages: DataFrame, network: Gru, schedule: Schedule) -> Gru:
     trained = passages.groupBy("shard").applyInArrow(train_shard, "place bigint, value float, tokens bigint")
     mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
     averaged = trained.groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
-    return Gru(network.shape, averaged.sort_by("place")["value"].to_numpy()) if len(averaged) else network
+    parameters = averaged.sort_by("place")["value"].to_numpy()
+    return Gru(network.shape, parameters, network.shares) if len(parameters) else network
 
 
 def _gain_over_unigrams(network: Gru, unigrams: np.ndarray, batch: pa.RecordBatch) -> corpus.Columns:
-    """Both models share out a symbol among its words alike, so they differ only in the symbols."""
-    symbols, bounds = _decode(batch["symbols"])
-    baseline = group_sums(np.log(unigrams.clip(min=1e-300))[symbols], bounds)
+    """A word's share of its symbol's count is a factor in both models, so it cancels."""
+    symbols, bounds = _decode(batch["symbols"], network.shape)
+    baseline = group_sums(np.log(unigrams.clip(min=1e-300))[symbols.astype(np.uint16)], bounds)
     return {"row": batch["row"], "gain": (network.log_likelihoods(symbols, bounds) - baseline) / np.log(10)}

@@ -6,12 +6,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.llm import queries
-from earshot.llm.gru import END, Architecture, Gru
-from earshot.llm.language_model import Schedule, score_documents
+from earshot.llm import language_model, queries
+from earshot.llm.gru import END, RADIX, Architecture, Gru
+from earshot.llm.language_model import Schedule, score_documents, with_codes_for
 from tests.llm.corpora import corpus_of, lowered, odd_documents, prose, sample_documents
 from tests.support import bag
 
@@ -144,6 +145,78 @@ def test_word_classes_share_out_their_probability_by_exact_counts(spark):
         assert gain == pytest.approx(math.log10(mass / (mass + 0.5)), abs=1e-6)
 
 
+def word_by_word(network, vocabulary, words):
+    """The log-probability of some words, normalised by a sum over every (token, count) in the vocabulary."""
+    shape, weights = network.shape, network.weights
+
+    def units(token):
+        digits = range(shape.digits if token >> 16 else 0)
+        return [RADIX * place + (token >> 17) // RADIX**place % RADIX for place in digits]
+
+    total, previous, state = 0.0, END, np.zeros(shape.hidden)
+    for token, count in map(vocabulary.__getitem__, words):
+        vector = weights.embedding[previous % 2**16] + weights.from_digit[units(previous)].sum(axis=0)
+        driven = np.split(weights.from_input @ vector + weights.gate_bias[:, 0], 3)
+        recalled = np.split(weights.from_state @ state, 3)
+        update, reset = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+        group, member = divmod(token % 2**16, shape.class_size)
+        for layer, chosen in ((weights.to_class, group), (weights.to_member[group], member)):
+            logits = layer @ np.append(state, 1)
+            total += logits[chosen] - np.log(np.exp(logits).sum())
+        if units(token):
+            liking = np.exp(np.append(state, 1) @ weights.to_digit)
+            rivals = [(one, n) for one, n in vocabulary.values() if one % 2**16 == token % 2**16]
+            own, *weighed = (n * liking[units(one)].sum() for one, n in [(token, count), *rivals])
+            total += np.log(own / sum(weighed))
+        previous = token
+    return total
+
+
+def test_backpropagation_reaches_the_digits():
+    shape, random = Architecture(2, 2, embedding=3, hidden=3, digits=6), np.random.default_rng(2)
+    tokens = np.append([END, 1], shape.coded(np.array([2, 3, 3, 3]), random.integers(1 << 40, size=4)))
+    shares, (_, codes) = np.zeros((4, 6 * RADIX)), shape.digits_of(tokens)
+    for symbol, share, digits in zip([2, 3, 3, 3], [1, 0.5, 0.3, 0.2], codes, strict=True):
+        shares[symbol, RADIX * np.arange(6) + digits] += share
+    vocabulary = dict(enumerate(zip(tokens.tolist(), [1, 1, 1, 5, 3, 2], strict=True)))
+    parameters, words = random.normal(0, 0.5, len(Gru(shape).parameters)), [3, 1, 5, 2, 4, 0]
+    lane = tokens.astype(shape.token_type)[[0, *words], None]
+    gradient, _ = Gru(shape, parameters, shares).gradient(lane[:-1], lane[1:], np.zeros((3, 1)))
+
+    def loss(shift):
+        return -word_by_word(Gru(shape, parameters + shift), vocabulary, words) / len(words)
+
+    differences = [(loss(shift) - loss(-shift)) / 2e-6 for shift in np.eye(len(gradient)) * 1e-6]
+    assert gradient == pytest.approx(differences, abs=1e-7)
+
+
+def test_scores_are_the_trained_networks_and_tell_rare_words_with_one_ending_apart(spark, monkeypatch):
+    # Made up for the test: nine frequent words take all the symbols, and three rare ones share a class.
+    frequent, rare = list("abcdefghi"), ["walking", "talking", "wasting"]
+    rows = [(number, " ".join(frequent + rare + frequent)) for number in range(40)]
+    trials = [frequent + rare, frequent + rare[::-1]]
+    networks, train = [], language_model._train
+    monkeypatch.setattr(language_model, "_train", lambda *args: networks.append(train(*args)) or networks[0])
+    docs = corpus_of(spark, rows + list(enumerate(map(" ".join, trials), start=-2)))
+    scores = [row.score for row in sorted(score_documents(docs, F.col("doc_id") < 0, SMALL).collect())[:2]]
+    assert scores[0] > scores[1] + 1
+
+    shape = networks[0].shape
+    tokens = language_model._tokens_of(pa.array(frequent + rare), np.array([*range(9), -1, -1, -1]), shape)
+    counted = zip(tokens.tolist(), [80.5] * 9 + [40.5] * 3, strict=True)
+    vocabulary = dict(zip(frequent + rare, counted, strict=True)) | {None: (END, 40.5)}
+    for digit in range(RADIX):
+        unknown = shape.coded(int(tokens[-1]) % 2**16, int(str(digit) * shape.digits, RADIX))
+        vocabulary[digit] = unknown, 0.5 / RADIX
+    expected = [word_by_word(networks[0], vocabulary, [*words, None]) / math.log(10) for words in trials]
+    assert scores == pytest.approx(expected, abs=1e-3)
+
+
+def test_codes_grow_with_the_vocabulary():
+    assert [with_codes_for(10**power, Architecture()).digits for power in (3, 6, 9, 12)] == [5, 5, 8, 11]
+
+
 def test_nothing_to_train_on(spark):
     assert score_documents(corpus_of(spark, [])).collect() == []
     assert bag(score_documents(corpus_of(spark, [(1, "a b")]), F.lit(True))) == bag(
