@@ -2,6 +2,9 @@
 
 The filters are register-blocked (Putze, Sanders and Singler, 2007): a key sets four bits of one
 64-bit word. A filter is a table of its non-zero words, so probing is a broadcast join.
+
+A filter stays selective up to about ten keys a word. For more repeated or rejected documents than the
+default then allows, raise `spark.earshot.llm.filterWords` on the session, as far as a broadcast may grow.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from earshot.llm.arrays import frequent_bits, run_bounds, whole_groups
 from earshot.session import materialize
 
 MAX_FILTER_WORDS = 1 << 21
+FILTER_WORDS_SETTING = "spark.earshot.llm.filterWords"
 _BITS_PER_KEY = 4
 _PARTIAL_FILTER = "word bigint, once bigint, twice bigint"
 
@@ -30,13 +34,14 @@ class BloomFilter:
     size: int
 
     @classmethod
-    def of_keys(cls, rows: DataFrame, key: str, size: int = MAX_FILTER_WORDS) -> BloomFilter:
+    def of_keys(cls, rows: DataFrame, key: str, size: int | None = None) -> BloomFilter:
         """A filter of all values of a column."""
+        size = size or _configured_size(rows)
         return cls._folded(rows.select(_word(key, size).alias("word"), _mask(key).alias("bits")), size)
 
     @classmethod
     def of_repeated_keys(
-        cls, rows: DataFrame, key: str, row_count: int, max_size: int = MAX_FILTER_WORDS
+        cls, rows: DataFrame, key: str, row_count: int, max_size: int | None = None
     ) -> BloomFilter:
         """A filter of the values that may occur more than once.
 
@@ -44,7 +49,7 @@ class BloomFilter:
         merged word by word across the cluster. Only words that have enough bits set twice can hold a
         repeated key, and those few are folded into at most `max_size`.
         """
-        size = min(max_size, max(1, row_count))
+        size = min(max_size or _configured_size(rows), max(1, row_count))
         full_size = size * max(1, -(-row_count // size))
         merged = (
             rows.select(_word(key, full_size), _mask(key))
@@ -68,6 +73,10 @@ class BloomFilter:
         return probed.where(~found).select(rows.columns), probed.where(found).select(rows.columns)
 
 
+def _configured_size(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, None) or MAX_FILTER_WORDS)
+
+
 def _word(key: str, size: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(size))
 

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import corpus
-from earshot.llm.bloom import MAX_FILTER_WORDS, BloomFilter
+from earshot.llm.bloom import BloomFilter
 from earshot.operators.joins import lookup
 from earshot.session import materialize
 
 
-def exact_copy_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
+def exact_copy_groups(docs: DataFrame, max_filter_words: int | None = None) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and the binary SHA-256 `digest`.
 
     A repeated row counts each time in `group_size`, and its repeats get the same verdict. An empty
@@ -40,7 +40,7 @@ def exact_copy_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     )
 
 
-def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, max_filter_words: int | None = None) -> DataFrame:
     """Exactly one row for each text, with all its columns, even where rows repeat whole."""
     rank = F.struct(corpus.doc_id(), corpus.text_hash()).alias("rank")
     rows = docs.select(F.struct("*").alias("row"), rank, _digest(docs))
@@ -49,7 +49,7 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     return unique.select("row").unionByName(winners.select("row")).select("row.*")
 
 
-def _repeats(digests: DataFrame, max_filter_words: int) -> BloomFilter:
+def _repeats(digests: DataFrame, max_filter_words: int | None) -> BloomFilter:
     """The digests are written down first, or each task would keep a second Python process for them."""
     return BloomFilter.of_repeated_keys(digests, "digest", digests.count(), max_filter_words)
 

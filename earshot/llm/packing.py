@@ -71,7 +71,7 @@ def cut_pieces(
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces: int = 8192) -> DataFrame:
-    """The pieces, with all their columns, and each one's `sequence_id` and gapless `offset` in it.
+    """The pieces with each one's `sequence_id` and gapless `offset`, in place of any such columns.
 
     Pieces are dealt in order of length, like cards, to shards of at most `shard_pieces`. All shards
     thus have the lengths of the whole corpus, and packing them apart costs about one sequence each.
@@ -97,14 +97,19 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: its `ids` end to end, and the `doc_ids` and `lengths` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    """One row for each sequence: its `ids` end to end, and the `doc_ids`, `pieces` and `lengths` in it.
+
+    A group holds one sequence, so the capacity bounds it however long a document is. Pieces of repeated rows
+    and of null ids are listed like any other. Other columns are left behind, and no pieces give no rows.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.piece").alias("pieces"),
             F.col("parts.length").alias("lengths"),
             F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         )

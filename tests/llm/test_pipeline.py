@@ -1,11 +1,18 @@
 """The pipeline: each stage drops what was planted for it, and nothing else."""
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from earshot.llm.bloom import FILTER_WORDS_SETTING, BloomFilter
+from earshot.llm.queries import PACKING_TOKENIZER
 from earshot.operators.frames import from_rows
 from earshot.session import materialize
-from tests.llm.corpora import corpus_of, odd_documents, prose
+from tests.llm.corpora import corpus_of, lowered, odd_documents, prose
+from tests.llm.test_tokens import library_ids
+from tests.support import bag
 
 QUESTION = prose(999, 40, prefix="q")
 CLEAN = [(number, prose(number, 900 if number == 1 else 150)) for number in range(1, 90)]
@@ -28,19 +35,59 @@ def write_tables(spark, folder, rows):
     return str(folder)
 
 
-def test_each_stage_drops_its_own_cases(spark, tmp_path):
+def documents_in(sequences):
+    """(doc_id, token ids) for each document that the sequences hold, put together again."""
+    pieces = defaultdict(dict)
+    for row in sequences.collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == sum(row.lengths) <= 2048
+        parts = np.split(ids, np.cumsum(row.lengths)[:-1])
+        for doc_id, piece, part in zip(row.doc_ids, row.pieces, parts, strict=True):
+            pieces[doc_id][piece] = part.tolist()
+    return [(doc_id, sum((own[piece] for piece in range(len(own))), [])) for doc_id, own in pieces.items()]
+
+
+def test_each_stage_drops_its_own_cases_and_the_rest_becomes_token_ids(spark, tmp_path):
     folder = write_tables(spark, tmp_path, CLEAN + JUNK + PLANTED)
     docs, dropped = spark.read.parquet(f"{folder}/documents.parquet"), []
-    for _, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == corpus_of(spark, []).dtypes
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for _, stage in filters:
         kept = materialize(stage(spark, docs, folder))
+        assert kept.dtypes == corpus_of(spark, []).dtypes
         dropped.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
         docs = kept
-    assert dropped == [set(dict(JUNK)), {5}, {201}, {202}, set()]
+    assert dropped == [set(dict(JUNK)), {5}, {201}, {202}]
+
+    docs = docs.union(corpus_of(spark, [(300, prose(300, 3000))]))
+    doc_ids, texts = zip(*docs.select("doc_id", "text").collect(), strict=True)
+    expected = zip(doc_ids, ([*ids, 0] for ids in library_ids(PACKING_TOKENIZER, texts)), strict=True)
+    assert bag(documents_in(pack(spark, docs, folder))) == bag(expected)
+
+
+def test_each_stage_takes_the_odd_rows(spark, tmp_path):
+    """No odd row has a label or quotes the benchmark, so only their copies go."""
+    rows = odd_documents()
+    folder, docs = write_tables(spark, tmp_path, []), corpus_of(spark, rows)
+    spark.conf.set(FILTER_WORDS_SETTING, "2")
+    try:
+        assert BloomFilter.of_keys(docs, "text").size == 2
+        *filtered, sequences = (stage(spark, docs, folder).collect() for _, stage in corpus_pipeline.STAGES)
+    finally:
+        spark.conf.unset(FILTER_WORDS_SETTING)
+    assert all(set(row[2:]) == {"extra"} for kept in filtered for row in kept)
+    good, distinct, unlike, clean = (bag(row[:2] for row in kept) for kept in filtered)
+
+    assert good == clean == bag(rows)
+    by_rising_id = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0))
+    assert distinct == bag({lowered(text): (doc_id, text) for doc_id, text in by_rising_id}.values())
+    gone = [9001, 9002, 9004, 2**63 - 1, None, None]
+    assert bag([doc_id] for doc_id, _ in (bag(rows) - unlike).elements()) == bag([one] for one in gone)
+    tokens = [len(ids) + 1 for ids in library_ids(PACKING_TOKENIZER, [text or "" for _, text in rows])]
+    assert sum(len(row.ids) for row in sequences) == 4 * sum(tokens)
 
 
 @pytest.mark.parametrize("rows", [[], odd_documents()], ids=["empty", "odd"])
 def test_odd_tables_run_through(spark, tmp_path, rows):
-    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect()
-    assert {row.doc_id for row in pieces} <= {doc_id for doc_id, _ in rows}
-    assert bool(pieces) == bool(rows)
+    sequences = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} <= {doc_id for doc_id, _ in rows}
+    assert bool(sequences) == bool(rows)
