@@ -1,15 +1,17 @@
 """From raw documents to packed training sequences, with the operators of `earshot.llm`.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
-All but the last return those documents that stay, with their columns unchanged. Null texts count as
-empty, and a stage that gets no rows returns none.
+All but the last return those documents that stay, with their columns unchanged, whatever these are named.
+Null texts count as empty, and the longest text is still judged whole. Rows without an id are told apart by
+their text. Repeats of a row share its fate, until the exact deduplication leaves one of them. A stage that
+gets no rows returns none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.llm import decontamination, exact_dedup, quality, queries, simhash
+from earshot.llm import decontamination, exact_dedup, packing, quality, queries, simhash
 from earshot.session import materialize
 
 
@@ -35,8 +37,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return queries.plan_sequences(docs)
+    """One row for each training sequence: its token ids, and which pieces of which documents they are."""
+    pieces = packing.cut_pieces(docs, queries.PACKING_TOKENIZER)
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
 
 
 STAGES = [
