@@ -30,6 +30,12 @@ def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(frames, 0) | dict(labelled.groupBy("name").count().collect())
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the planner puts the size of a frame within the session's limit for broadcasts."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply; adaptive execution would merge them by size."""
     spark = rows.sparkSession
