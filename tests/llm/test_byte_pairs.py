@@ -110,6 +110,14 @@ def test_an_endless_word_takes_a_few_trials_a_byte():
         assert 0 < codec._compatible.trials < 4 * len(word)
 
 
+@pytest.mark.parametrize("texts", [[], [""], ["", ""], [" "], ["a", "", "\n"]])
+def test_batches_with_next_to_no_bytes(texts):
+    codec, library = codec_and_library()
+    encoded = codec.encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == list(map(library.encode_ordinary, texts))
+    assert codec.decode(encoded).to_pylist() == [text.encode() for text in texts]
+
+
 def test_another_pattern_may_join_words():
     codec = BytePairCodec(BYTES | {b"a ": 256}, r"[^,]*")
     assert codec.encode(pa.array(["a a, a", "", "a a, a"])).to_pylist()[1:] == [[], [256, 97, 32, 97]]
