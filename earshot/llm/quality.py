@@ -24,11 +24,12 @@ from earshot.llm.training import FOLDS, Adam, LabelledSample, SampleBound, calib
 from earshot.llm.words import Words, byte_classes, string_hashes
 
 ACCEPTED_FROM = 0.7
+WORD_SLOTS = 1 << 15
 
 _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"\n", rb"[^\x20\x09-\x0D]")
 _SHAPE_TESTS = ("utf8_is_lower", "utf8_is_upper", "utf8_is_alpha", "utf8_is_digit", "utf8_is_alnum")
 _SHAPE_LENGTHS = (2, 3, 4, 8, 20)
-_SLOTS = 1 << 15
+_MOST_SLOTS = 1 << 23
 _CONTEXT_DIMENSIONS, _SHAPE_DIMENSIONS, _NON_ZEROS = 48, 32, 4
 _NEIGHBOURS = (-2, -1, 1, 2)
 _PRIOR_WORDS = 20
@@ -47,7 +48,9 @@ class QualityModel:
         return sigmoid(self.network.logits(pooled_vectors(self.vectors, texts)) / self.temperature)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), word_slots: int = WORD_SLOTS
+) -> DataFrame:
     """For every row, repeated ones too: `doc_id`, `text_hash` and `score`, the probability of label 1.
 
     `labels` has `doc_id` and `label`; see `LabelledSample`. The score depends on the whole text and on
@@ -58,7 +61,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sampl
     if not all(sample.sizes):
         constant = F.lit(0.0 if sample.sizes[0] else 1.0)
         return docs.select(corpus.doc_id(), corpus.text_hash(), constant.alias("score"))
-    return apply_quality_model(docs, fit_quality_model(sample))
+    return apply_quality_model(docs, fit_quality_model(sample, word_slots))
 
 
 def drop_low_quality(
@@ -66,18 +69,22 @@ def drop_low_quality(
     labels: DataFrame,
     accepted_from: float = ACCEPTED_FROM,
     bound: SampleBound = SampleBound(),
+    word_slots: int = WORD_SLOTS,
 ) -> DataFrame:
     """The rows that score at least `accepted_from`, with all their columns, whatever these are named.
 
     The longest text is scored whole, and a null one as empty. The repeats of a row share its fate, and an
     empty table gives no rows.
     """
-    return corpus.without(docs, score_quality(docs, labels, bound).where(F.col("score") < accepted_from))
+    scores = score_quality(docs, labels, bound, word_slots)
+    return corpus.without(docs, scores.where(F.col("score") < accepted_from))
 
 
-def fit_quality_model(sample: LabelledSample) -> QualityModel:
+def fit_quality_model(sample: LabelledSample, word_slots: int = WORD_SLOTS) -> QualityModel:
     """Accumulate and pool the vectors in Spark, then fit the network on one short row per example."""
-    vectors = _context_vectors(sample.rows)
+    if not 1 <= word_slots <= _MOST_SLOTS:
+        raise ValueError(f"words must be hashed to between 1 and {_MOST_SLOTS} slots")
+    vectors = _context_vectors(sample.rows, word_slots)
     schema = "example bigint, fold int, label int, features array<float>"
     pooled = corpus.map_batches(sample.rows, partial(_pool_examples, vectors), schema).toArrow()
     pooled = pooled.sort_by([("example", "ascending"), ("label", "ascending")])
@@ -146,7 +153,7 @@ def pooled_vectors(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     Context vectors are centred, and the pools count some blank words, so a short text looks average
     rather than extreme.
     """
-    slots, shapes, bounds = _slots_and_shapes(texts)
+    slots, shapes, bounds = _slots_and_shapes(texts, len(vectors))
     shape_vectors = _index_vectors(256, _SHAPE_DIMENSIONS).astype(np.float32)
     pooled = np.zeros((len(texts), 2 * (_CONTEXT_DIMENSIONS + _SHAPE_DIMENSIONS) + 2), np.float32)
     for row, (start, stop) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
@@ -160,11 +167,11 @@ def pooled_vectors(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     return pooled
 
 
-def _slots_and_shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _slots_and_shapes(texts: pa.Array, word_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = Words.of(texts, _TOKEN_BYTES)
     coded = words.strings().dictionary_encode()
     distinct, codes = coded.dictionary, coded.indices.to_numpy()
-    slots = (string_hashes(pc.utf8_lower(distinct)) % _SLOTS).astype(np.int32)
+    slots = (string_hashes(pc.utf8_lower(distinct)) % word_slots).astype(np.int32)
     shapes = np.searchsorted(_SHAPE_LENGTHS, pc.utf8_length(distinct).to_numpy(), "right")
     for test in _SHAPE_TESTS:
         shapes = shapes << 1 | pc.call_function(test, [distinct]).to_numpy(zero_copy_only=False)
@@ -180,32 +187,31 @@ def _index_vectors(count: int, dimensions: int) -> np.ndarray:
     return vectors
 
 
-def _context_vectors(examples: DataFrame) -> np.ndarray:
+def _context_vectors(examples: DataFrame, word_slots: int) -> np.ndarray:
     """Unit context vectors, less their mean over all occurrences."""
-    partial_sums = corpus.map_batches(
-        examples.select("text"), _accumulate_contexts, "slot int, count bigint, context array<int>"
-    )
+    schema = "slot int, count bigint, context array<int>"
+    partial_sums = corpus.map_batches(examples.select("text"), partial(_sum_contexts, word_slots), schema)
     totals = (F.sum(F.col("context")[place]).cast("float") for place in range(_CONTEXT_DIMENSIONS))
     table = partial_sums.groupBy("slot").agg(F.sum("count"), F.array(*totals)).toArrow()
     slots, counts, contexts = table.sort_by("slot").columns
     seen = pc.list_flatten(contexts).to_numpy().reshape(-1, _CONTEXT_DIMENSIONS)
     seen = seen / np.linalg.norm(seen, axis=1, keepdims=True).clip(min=1)
     shares = counts.to_numpy() / max(1, counts.to_numpy().sum())
-    vectors = np.zeros((_SLOTS, _CONTEXT_DIMENSIONS), np.float32)
+    vectors = np.zeros((word_slots, _CONTEXT_DIMENSIONS), np.float32)
     vectors[slots.to_numpy()] = seen - shares @ seen
     return vectors
 
 
-def _accumulate_contexts(batch: pa.RecordBatch) -> corpus.Columns:
-    slots, _, bounds = _slots_and_shapes(batch["text"])
-    text, index = owners(bounds), _index_vectors(_SLOTS, _CONTEXT_DIMENSIONS)
-    contexts = np.zeros((_CONTEXT_DIMENSIONS, _SLOTS))
+def _sum_contexts(word_slots: int, batch: pa.RecordBatch) -> corpus.Columns:
+    slots, _, bounds = _slots_and_shapes(batch["text"], word_slots)
+    text, index = owners(bounds), _index_vectors(word_slots, _CONTEXT_DIMENSIONS)
+    contexts = np.zeros((_CONTEXT_DIMENSIONS, word_slots))
     for distance in _NEIGHBOURS:
         here = np.arange(max(0, -distance), len(slots) - max(0, distance))
         here = here[text[here] == text[here + distance]]
         own, neighbours = slots[here].astype(np.intp), slots[here + distance].astype(np.intp)
         for total, column in zip(contexts, np.roll(index, distance, axis=1).T.copy(), strict=True):
-            total += np.bincount(own, column[neighbours], _SLOTS)
+            total += np.bincount(own, column[neighbours], word_slots)
     seen, counts = np.unique(slots, return_counts=True)
     return {"slot": seen, "count": counts, "context": _as_lists(contexts.T[seen].astype(np.int32))}
 

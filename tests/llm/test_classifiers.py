@@ -143,11 +143,11 @@ def test_quality_scores_equal_a_word_by_word_computation(spark):
             shape = sum(len(word) >= length for length in (2, 3, 4, 8, 20))
             for test in (str.islower, str.isupper, str.isalpha, str.isdigit, str.isalnum):
                 shape = 2 * shape + test(word)
-            yield xxhash.xxh3_64_intdigest(word.lower().encode()) % 2**15, shape
+            yield xxhash.xxh3_64_intdigest(word.lower().encode()) % 512, shape
 
     sample = LabelledSample.draw(corpus_of(spark, EXAMPLES), defaced(spark, 0), SampleBound())
-    index, shapes = quality._index_vectors(2**15, 48), quality._index_vectors(256, 32)
-    contexts, counts = np.zeros((2**15, 48)), np.zeros(2**15)
+    index, shapes = quality._index_vectors(512, 48), quality._index_vectors(256, 32)
+    contexts, counts = np.zeros((512, 48)), np.zeros(512)
     for row in sample.rows.collect():
         slots = [slot for slot, _ in tokens(row.text)]
         for place, slot in enumerate(slots):
@@ -164,7 +164,7 @@ def test_quality_scores_equal_a_word_by_word_computation(spark):
         mean = own.sum(axis=0) / size
         return [*mean, *((own**2).sum(axis=0) / size - mean**2), math.log(size), math.log(kinds / size)]
 
-    model = quality.fit_quality_model(sample)
+    model = quality.fit_quality_model(sample, word_slots=512)
     expected = sigmoid(model.network.logits(np.array(list(map(pooled, TRIALS)))) / model.temperature)
     assert model.probabilities(pa.array(TRIALS)) == pytest.approx(expected, abs=1e-3)
 
