@@ -83,8 +83,9 @@ def purge_expired_commands(
     store = open_store(spark, source, store_dir, tables)
     before = {f"{table.name} before": store[table.name] for table in tables}
     held = read_requests(spark, source, HOLD, VOICE_COMMANDS)
+    days = [day for day in store.partitions(VOICE_COMMANDS.name) if day <= retained_from.date().isoformat()]
     with store.change() as change:
-        delete_where(change, VOICE_COMMANDS, F.col("command_ts") < instant(retained_from), spared=held)
+        delete_where(change, VOICE_COMMANDS, F.col("command_ts") < instant(retained_from), held, days)
     counts = count_rows(before | {table.name: store[table.name] for table in tables})
     sizes = [(table.name, counts[f"{table.name} before"], counts[table.name]) for table in tables]
     return from_rows(
