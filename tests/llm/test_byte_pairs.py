@@ -83,6 +83,8 @@ def test_public_vocabularies_encode_as_in_their_library(monkeypatch, name):
     texts += [text.replace(" ", "") for text in texts] + list(filter(None, ODD_TEXTS))
     texts += [unit * count for unit in ("-", "=", " ", "\n", "a", "ab", "0", "é") for count in range(150)]
     texts += ["".join(chance.choices("etaoin", k=20_000))]
+    parts = [*" \n\t\r'.-_s1é×中\xa0\u2003\u0558", "  ", "'ll", "re", "\n\n"]
+    texts += ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
     encoded = codec.encode(pa.array(texts))
     assert encoded.to_pylist() == list(map(library.encode_ordinary, texts))
     assert codec.decode(encoded).to_pylist() == [text.encode() for text in texts]
