@@ -9,6 +9,7 @@ from earshot.plans.refresh import create_store, load_full_refresh
 from earshot.plans.statements import delete_where, insert_values
 from earshot.reports.views import user_device_info, user_devices
 from earshot.schema import DEVICES, USERS
+from earshot.session import temporary_scratch
 from earshot.sources.store import Store, open_store
 from earshot.sources.views import CatalogViews
 from tests.support import SimulatedStop, write_delivery
@@ -87,6 +88,15 @@ def test_views_catch_up_after_a_stop_and_never_stay_behind(spark, owners, store_
     assert shown(spark) == "BC"
 
 
+def test_views_whose_files_are_gone_can_still_be_repointed(spark, owners, store_dir):
+    store = open_store(spark, owners, store_dir, [USERS, DEVICES])
+    with temporary_scratch(spark):
+        fleeting = open_store(spark, store, None, [USERS, DEVICES])
+        store.views.show({name: fleeting.folders(name) for name in fleeting})
+    Store(spark, store_dir)
+    assert shown(spark) == "ABC"
+
+
 def test_a_reader_always_finds_a_whole_version(spark, owners, store_dir):
     store = open_store(spark, owners, store_dir, [USERS, DEVICES])
     reader, counts = Store(spark.newSession(), store_dir).spark, []
