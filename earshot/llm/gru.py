@@ -24,8 +24,11 @@ from earshot.llm.training import Adam, views
 END = 0
 RADIX = 8
 _SYMBOL_BITS, _DIGIT_BITS = 16, 3
-_SYMBOLS_AT_ONCE = 3000
-_LONGEST_WINDOW = 256
+_SYMBOLS_AT_ONCE = 8000
+_LONGEST_WINDOW = 512
+
+# The logits of this many symbols stay in a processor's own cache.
+_CACHED_SYMBOLS = 1050
 
 # Within this range, exponentials and their sums fit single precision without being shifted first.
 _SAFE_LOGIT = 60
@@ -225,46 +228,52 @@ class Gru:
         self, states: np.ndarray, targets: np.ndarray, slopes: _Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log-probabilities. Given `slopes`, fills them in and also returns the states'."""
-        weights, size = self.weights, self.shape.hidden
-        symbols = targets.astype(np.uint16).ravel()
-        order = np.argsort(symbols, kind="stable")
+        size, order = self.shape.hidden, np.argsort(targets.astype(np.uint16).ravel(), kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        classes, members = np.divmod(symbols[order], self.shape.class_size)
-        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
-        groups = [(one, slice(*ends)) for one, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]]
         features = np.ones((*targets.shape, size + 1), states.dtype)
         features[:, :, :size] = states.transpose(0, 2, 1)
-        features = features.reshape(-1, size + 1).take(order, axis=0)
+        features, tokens = features.reshape(-1, size + 1).take(order, axis=0), targets.take(order)
+
+        blocks = (slice(at, at + _CACHED_SYMBOLS) for at in range(0, len(order), _CACHED_SYMBOLS))
+        chances = [self._predict_block(features[block], tokens[block], slopes) for block in blocks]
+        chances = np.concatenate(chances).take(back).reshape(targets.shape)
+        if slopes is None:
+            return chances, None
+        at_features = features.take(back, axis=0).reshape(*targets.shape, size + 1)
+        return chances, at_features.transpose(0, 2, 1)[:, :size]
+
+    def _predict_block(self, features: np.ndarray, tokens: np.ndarray, slopes: _Weights | None) -> np.ndarray:
+        """The same for tokens in symbol order. Given `slopes`, it overwrites `features` with theirs."""
+        weights, learning, symbols = self.weights, slopes is not None, tokens.astype(np.uint16)
+        classes, members = np.divmod(symbols, self.shape.class_size)
+        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
+        groups = [(one, slice(*ends)) for one, ends in enumerate(pairwise(bounds)) if ends[0] < ends[1]]
 
         of_class = weights.to_class @ features.T
-        chances = _log_softmax(of_class, classes, leave_gradient=slopes is not None)
-        of_member = np.empty((self.shape.class_size, len(order)), states.dtype)
+        chances = _log_softmax(of_class, classes, leave_gradient=learning)
+        of_member = np.empty((self.shape.class_size, len(tokens)), features.dtype)
         for one, rows in groups:
             np.matmul(weights.to_member[one], features[rows].T, out=of_member[:, rows])
-        chances += _log_softmax(of_member, members, leave_gradient=slopes is not None)
-        coded, spelling = self._spell(targets.take(order))
+        chances += _log_softmax(of_member, members, leave_gradient=learning)
+        coded, spelling = self._spell(tokens)
+        of_words = features.take(coded, axis=0)
+        of_digit = of_words @ weights.to_digit
         if len(coded):
-            of_words = features.take(coded, axis=0)
-            shares = self.shares.take(symbols[order[coded]], axis=0)
-            of_digit = of_words @ weights.to_digit
-            chances[coded] += _log_preference(of_digit, spelling, shares, leave_gradient=slopes is not None)
-        chances = chances.take(back).reshape(targets.shape)
-        if slopes is None:
-            return chances, None
+            shares = self.shares.take(symbols.take(coded), axis=0)
+            chances[coded] += _log_preference(of_digit, spelling, shares, leave_gradient=learning)
+        if not learning:
+            return chances
 
-        slopes.to_class[:] = of_class @ features
-        at_features = np.empty_like(features)
+        slopes.to_class[:] += of_class @ features
+        slopes.to_digit[:] += of_words.T @ of_digit
         for one, rows in groups:
-            errors = of_member[:, rows]
-            np.matmul(errors, features[rows], out=slopes.to_member[one])
-            np.matmul(errors.T, weights.to_member[one], out=at_features[rows])
-        at_features += of_class.T @ weights.to_class
-        if len(coded):
-            slopes.to_digit[:] = of_words.T @ of_digit
-            at_features[coded] += of_digit @ weights.to_digit.T
-        at_features = at_features.take(back, axis=0).reshape(*targets.shape, size + 1)
-        return chances, at_features.transpose(0, 2, 1)[:, :size]
+            errors, own = of_member[:, rows], features[rows]
+            slopes.to_member[one] += errors @ own
+            np.matmul(errors.T, weights.to_member[one], out=own)
+        features += of_class.T @ weights.to_class
+        features[coded] += of_digit @ weights.to_digit.T
+        return chances
 
 
 def _squash(values: np.ndarray) -> None:

@@ -15,6 +15,7 @@ then averaged (McDonald et al., 2010), in waves that grow eightfold, so a corpus
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -37,6 +38,7 @@ _FEWEST_DIGITS, _CODES_PER_WORD = 5, 8
 _ADDED_COUNT = 0.5
 _PASSAGE_TOKENS = 1 << 16
 _WAVE_GROWTH = 8
+_SCORED_BYTES = 12 << 20
 _ENCODED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, known_in_head bigint, log_counts_in_head double, "
     f"symbols binary, {terms.TAIL_COLUMN}"
@@ -87,8 +89,8 @@ def score_documents(
         unigrams = masses / mass
         untrained = Gru.from_unigrams(shape, unigrams, shares)
         network = _train(rows.where(~F.col("held_out")), tokens, untrained, schedule)
-        gain = partial(_gain_over_unigrams, network, unigrams)
-        gains = corpus.map_batches(rows.select("row", "symbols"), gain, "row bigint, gain double", "symbols")
+        gain = partial(_gains_over_unigrams, network, unigrams)
+        gains = rows.select("row", "symbols").mapInArrow(gain, "row bigint, gain double")
     else:
         gains = rows.select("row", F.lit(0.0).alias("gain"))
 
@@ -230,8 +232,25 @@ def _train_wave(passages: DataFrame, network: Gru, schedule: Schedule) -> Gru:
     return Gru(network.shape, parameters, network.shares) if len(parameters) else network
 
 
-def _gain_over_unigrams(network: Gru, unigrams: np.ndarray, batch: pa.RecordBatch) -> corpus.Columns:
+def _gains_over_unigrams(
+    network: Gru, unigrams: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A word's share of its symbol's count is a factor in both models, so it cancels."""
-    symbols, bounds = _decode(batch["symbols"], network.shape)
-    baseline = group_sums(np.log(unigrams.clip(min=1e-300))[symbols.astype(np.uint16)], bounds)
-    return {"row": batch["row"], "gain": (network.log_likelihoods(symbols, bounds) - baseline) / np.log(10)}
+    log_unigrams = np.log(unigrams.clip(min=1e-300))
+    for batch in _gathered(batches):
+        symbols, bounds = _decode(batch["symbols"], network.shape)
+        baseline = group_sums(log_unigrams[symbols.astype(np.uint16)], bounds)
+        gains = (network.log_likelihoods(symbols, bounds) - baseline) / np.log(10)
+        yield pa.record_batch({"row": batch["row"], "gain": gains})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches. Each takes a step for every token of its longest text, however many run beside it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(one.nbytes for one in held) >= _SCORED_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
