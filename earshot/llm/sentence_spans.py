@@ -6,6 +6,8 @@ or bracket. Spans are equal if they have the same words, whatever white space is
 A long passage may begin or end inside a sentence, so every window of a fixed number of words is a span
 too. To spare the shuffle a row for each word, windows are first compared a stretch at a time (see
 `winnowing`), and one by one only where unequal stretches share an anchor. No repeat is lost by that.
+
+Boilerplate does not crowd a task: nearly all its occurrences are settled by `witnesses` before the shuffle.
 """
 
 from __future__ import annotations
@@ -21,11 +23,15 @@ from pyspark.sql import functions as F
 
 from earshot.llm import corpus, winnowing
 from earshot.llm.arrays import group_sums, owners, ranges, run_bounds
+from earshot.llm.witnesses import Witnesses
 from earshot.llm.words import Words, byte_classes
 from earshot.operators.joins import lookup
 from earshot.session import materialize
 
+WITNESS_SHARE = 0.001
+
 _STOP, _CLOSER = 1, 2
+_LAST_ID = 2**63 - 1
 _MARKS = byte_classes(rb"[.!?]", rb"[\"')\]]")
 _SPANS = "high bigint, low bigint, doc_id bigint, text_hash bigint, first int, stop int, seen boolean"
 _STRETCHES = f"{_SPANS}, anchor bigint"
@@ -50,7 +56,9 @@ class SpanRule:
     passage_words: int = 51
 
 
-def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, rule: SpanRule = SpanRule(), witness_share: float = WITNESS_SHARE
+) -> DataFrame:
     """Every row's `doc_id` and its `text` without the words of spans that came earlier.
 
     Earlier means in a document with a lower id, or further up in the same one. Null ids come last, and
@@ -59,18 +67,29 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Also returns `n_sentences`, `n_removed_sentences` (cut wholly or in part), `n_removed_words` and
     `removed_bytes`, the ranges [start, stop) of the original UTF-8 text that were cut.
+
+    Common spans are looked for in `witness_share` of the rows. That evens out tasks and changes no result.
     """
     texts = corpus.texts_of(docs)
-    spans = corpus.map_batches(texts.select("*", corpus.text_hash()), partial(_hash_sentences, rule), _SPANS)
-    passages = _repeated_windows(texts, max(1, rule.passage_words))
+    known = _find_witnesses(texts, rule, witness_share)
+    keyed = texts.select("*", corpus.text_hash())
+    spans = corpus.map_batches(keyed, partial(_hash_sentences, rule, known), _SPANS)
+    passages = _repeated_windows(texts, max(1, rule.passage_words), known)
     repeats = _with_seen(spans).where("seen").unionByName(passages)
     return corpus.map_batches(_with_spans(texts, repeats), _cut_spans, _CLEANED)
 
 
-def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+def _find_witnesses(texts: DataFrame, rule: SpanRule, share: float) -> Witnesses:
+    """One table serves all kinds of span. Two kinds have equal words only from a passage's length on."""
+    sample = texts.sample(fraction=float(share), seed=0)
+    hashes = corpus.map_batches(sample, partial(_hash_all, rule), "high bigint, low bigint, doc_id bigint")
+    return Witnesses.among(hashes)
+
+
+def _repeated_windows(texts: DataFrame, window: int, known: Witnesses) -> DataFrame:
     """Spans that cover exactly the runs of `window` words that came earlier."""
     keyed = texts.select("*", corpus.text_hash())
-    stretches = corpus.map_batches(keyed, partial(_hash_stretches, window), _STRETCHES)
+    stretches = corpus.map_batches(keyed, partial(_hash_stretches, window, known), _STRETCHES)
     stretches = materialize(_with_seen(stretches))
 
     # A stretch that came earlier is cut whole, and cannot hold the first occurrence of any window.
@@ -78,7 +97,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     shared = new.groupBy("anchor").count().where(F.col("count") > 1)
     unsettled = _with_spans(texts, lookup(new, shared, "anchor", "left_semi"))
     unsettled = unsettled.where(F.col("spans").isNotNull()).select("*", corpus.text_hash())
-    windows = _with_seen(corpus.map_batches(unsettled, partial(_hash_windows, window), _SPANS))
+    windows = _with_seen(corpus.map_batches(unsettled, partial(_hash_windows, window, known), _SPANS))
     return stretches.drop("anchor").unionByName(windows).where("seen")
 
 
@@ -128,24 +147,45 @@ def _shortest_spans(sentences: np.ndarray, text_bounds: np.ndarray, rule: SpanRu
     return np.stack(np.divmod(packed[run_bounds(packed)[:-1]], len(sentences)))
 
 
-def _hash_sentences(rule: SpanRule, batch: pa.RecordBatch) -> corpus.Columns:
-    batch, words = _documents_in_order(batch)
+def _sentence_spans(words: Words, rule: SpanRule) -> np.ndarray:
     sentences = _sentence_bounds(words)
-    first, stop = sentences[_shortest_spans(sentences, np.searchsorted(sentences, words.bounds), rule)]
-    return _hash_spans(batch, words, first, stop)
+    return sentences[_shortest_spans(sentences, np.searchsorted(sentences, words.bounds), rule)]
+
+
+def _windows_within(first: np.ndarray, stop: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.sort(ranges(first, stop - first - window + 1))
+    return starts, starts + window
+
 
+def _digests(words: Words, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Rows `high` and `low` of each span's 128-bit hash."""
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.runs(first, stop)))
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
-def _hash_stretches(window: int, batch: pa.RecordBatch) -> corpus.Columns:
+
+def _hash_all(rule: SpanRule, batch: pa.RecordBatch) -> corpus.Columns:
+    words, window = Words.of(batch["text"]), max(1, rule.passage_words)
+    stretches = winnowing.stretches(words, window)[:2]
+    first, stop = np.hstack([_sentence_spans(words, rule), stretches, _windows_within(*stretches, window)])
+    high, low = _digests(words, first, stop)
+    text = np.searchsorted(words.bounds, first, "right") - 1
+    return {"high": high, "low": low, "doc_id": batch["doc_id"].take(text)}
+
+
+def _hash_sentences(rule: SpanRule, known: Witnesses, batch: pa.RecordBatch) -> corpus.Columns:
+    batch, words = _documents_in_order(batch)
+    return _hash_spans(batch, words, known, *_sentence_spans(words, rule))
+
+
+def _hash_stretches(window: int, known: Witnesses, batch: pa.RecordBatch) -> corpus.Columns:
     batch, words = _documents_in_order(batch)
     first, stop, anchors = winnowing.stretches(words, window)
-    return _hash_spans(batch, words, first, stop, anchor=anchors)
+    return _hash_spans(batch, words, known, first, stop, anchor=anchors)
 
 
-def _hash_windows(window: int, batch: pa.RecordBatch) -> corpus.Columns:
+def _hash_windows(window: int, known: Witnesses, batch: pa.RecordBatch) -> corpus.Columns:
     batch, words = _documents_in_order(batch)
-    first, stop = _listed_spans(batch, words)
-    starts = np.sort(ranges(first, stop - first - window + 1))
-    return _hash_spans(batch, words, starts, starts + window)
+    return _hash_spans(batch, words, known, *_windows_within(*_listed_spans(batch, words), window))
 
 
 def _documents_in_order(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, Words]:
@@ -163,27 +203,31 @@ def _listed_spans(batch: pa.RecordBatch, words: Words) -> list[np.ndarray]:
 
 
 def _hash_spans(
-    batch: pa.RecordBatch, words: Words, first: np.ndarray, stop: np.ndarray, **more: np.ndarray
+    batch: pa.RecordBatch,
+    words: Words,
+    known: Witnesses,
+    first: np.ndarray,
+    stop: np.ndarray,
+    **more: np.ndarray,
 ) -> corpus.Columns:
     """The words [first, stop) of a batch, sorted by `first`, as spans under 128-bit hashes.
 
-    Spans that repeat within the batch are settled here, as `seen`, and lose their hash. So however
-    common a passage is, each batch sends its first occurrence alone to the task that holds it.
+    Spans that repeat within the batch, or follow a `known` witness, are settled here, as `seen`. They lose
+    their hash, and so spread over all tasks.
     """
-    digests = b"".join(map(xxhash.xxh3_128_digest, words.runs(first, stop)))
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    high, low = _digests(words, first, stop)
+    text = np.searchsorted(words.bounds, first, "right") - 1
+    seen = known.precede(high, low, batch["doc_id"].fill_null(_LAST_ID).to_numpy()[text])
     order = np.lexsort((low, high))
-    seen = np.zeros(len(first), bool)
-    seen[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
+    seen[order[1:]] |= (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
 
     # Settled spans that overlap are sent as one, or a word said over and over would give a row each time.
     settled, sent, stop = np.flatnonzero(seen), ~seen, stop.copy()
     opening = np.flatnonzero(first[settled] >= np.maximum.accumulate(np.append(0, stop[settled]))[:-1])
     stop[settled[opening]] = np.maximum.reduceat(stop[settled], opening)
     sent[settled[opening]] = True
-    first, stop, high, low, seen = (column[sent] for column in (first, stop, high, low, seen))
+    first, stop, high, low, seen, text = (column[sent] for column in (first, stop, high, low, seen, text))
 
-    text = np.searchsorted(words.bounds, first, "right") - 1
     own_key = batch["text_hash"].to_numpy() + batch["doc_id"].fill_null(0).to_numpy()
     return {
         "high": np.where(seen, own_key[text] + first, high),

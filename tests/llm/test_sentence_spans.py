@@ -6,10 +6,10 @@ from itertools import compress
 
 import pytest
 
-from earshot.llm import queries
+from earshot.llm import corpus, queries, sentence_spans
 from earshot.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpora import corpus_of, odd_documents, prose, sample_documents
-from tests.support import bag
+from tests.support import bag, settings
 
 PASSAGE = prose(77, 70, prefix="p") + "."
 
@@ -99,6 +99,31 @@ def test_equals_brute_force_on_excerpts_without_sentences(scattered, passage_wor
     assert {row.doc_id: words_of(row.text) for row in cleaned} == brute_force(rows, rule)
 
 
+@pytest.mark.parametrize("witness_share", [0.3, 1])
+def test_witnesses_change_no_result(spark, witness_share):
+    chance, rule, source = random.Random(1), SpanRule(2, 6, 12, 12), prose(0, 400).split()
+    firsts = [chance.randrange(len(source)) for _ in range(60)]
+    rows = [(doc_id, " ".join(source[at : at + chance.randrange(60)])) for doc_id, at in enumerate(firsts)]
+    cleaned = remove_repeated_spans(corpus_of(spark, rows), rule, witness_share).collect()
+    assert {row.doc_id: words_of(row.text) for row in cleaned} == brute_force(rows, rule)
+
+
+def test_a_passage_of_every_batch_does_not_meet_in_one_task(spark, monkeypatch):
+    compared, with_seen = [], sentence_spans._with_seen
+    monkeypatch.setattr(sentence_spans, "_with_seen", lambda rows: compared.append(rows) or with_seen(rows))
+    text = f"concat('a', id, ' {PASSAGE} b', id) AS text"
+    docs = spark.range(300, numPartitions=3).selectExpr("299 - id AS doc_id", text)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        cleaned = remove_repeated_spans(docs, witness_share=0.2)
+        assert [row.doc_id for row in cleaned.where("n_removed_words != 70").collect()] == [0]
+        for spans in compared:
+            assert spans.groupBy("high", "low").count().where("count > 30").isEmpty()
+
+        compared.clear()
+        remove_repeated_spans(docs, witness_share=0)
+        assert not compared[-1].groupBy("high", "low").count().where("count > 100").isEmpty()
+
+
 def test_the_report_equals_brute_force(spark, sample):
     rows = sample_documents(sample)
     cleaned = queries.texts_without_repeats(spark, sample).collect()
@@ -123,13 +148,20 @@ def test_the_first_occurrence_stays_and_gaps_close(spark):
     assert rows[1][1].encode()[cut.start : cut.stop] == PASSAGE.encode()
 
 
-def test_odd_rows_keep_their_text_unless_it_came_earlier(spark):
+@pytest.mark.parametrize("witness_share", [sentence_spans.WITNESS_SHARE, 1])
+def test_odd_rows_keep_their_text_unless_it_came_earlier(spark, witness_share):
     later = [(None, prose(1, 60)), (2**63 - 1, prose(5, 40))]
     expected = [(doc_id, "" if (doc_id, text) in later else text or "") for doc_id, text in odd_documents()]
-    cleaned = remove_repeated_spans(corpus_of(spark, odd_documents()))
+    cleaned = remove_repeated_spans(corpus_of(spark, odd_documents()), witness_share=witness_share)
     assert bag(cleaned.select("doc_id", "text")) == bag(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a")]])
 def test_next_to_nothing(spark, rows):
     assert remove_repeated_spans(corpus_of(spark, rows)).where("n_removed_words = 0").count() == len(rows)
+
+
+@pytest.mark.parametrize("text", [None, " ", "a"])
+def test_a_sample_without_spans_has_no_witnesses(spark, text):
+    texts = corpus.texts_of(corpus_of(spark, [(1, text)]))
+    assert len(sentence_spans._find_witnesses(texts, SpanRule(), 1).high) == 0
