@@ -5,13 +5,15 @@ over many tasks, and each candidate is then measured:
 
 * Short sets may differ by one word each at most. They meet on what is left after dropping it, and
   everything that meets is a result.
-* Long sets meet on their rarest words (Xiao et al., "Efficient similarity joins", 2008).
+* Long sets meet on their rarest words (Xiao et al., "Efficient similarity joins", 2008). Many unrelated sets
+  meet there too, so each brings a sketch of its words, by which the join drops them before any shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 from earshot.operators.joins import lookup, tiled_join
 from earshot.session import materialize
 
+_SKETCH = [f"sketch{number}" for number in range(8)]
+# Comparing two sketches costs far less than sending one to a further tile, so these tiles are large.
+_sketch_join = partial(tiled_join, tile_rows=8192)
+
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """(label_a, label_b, similarity), with label_a < label_b, for pairs at or above `threshold`.
@@ -76,18 +82,29 @@ def _one_word_apart(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _sharing_a_rare_word(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair sets on their rarest words, taking one more than either set could lack in the other."""
+    """Pair sets on their rarest words, taking one more than either set could lack in the other.
+
+    Each word flips one bit of its set's sketch. Shared words cancel out, so two sets differ in at least as
+    many words as their sketches do in bits (Sandes et al., "Bitmap filter", 2020).
+    """
+    flips = (
+        f"bit_xor(IF(pmod(hash(word) >> 6, {len(_SKETCH)}) = {number}, 1L << (hash(word) & 63), 0)) AS {name}"
+        for number, name in enumerate(_SKETCH)
+    )
     words = sets.selectExpr("id", "size", "explode(words) AS word")
     rarest_first = materialize(
         lookup(words, words.groupBy("word").count(), "word", "inner")
         .groupBy("id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
+        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"), *map(F.expr, flips))
     )
 
     def rarest(side: str, unshared: Fraction) -> DataFrame:
         chosen = f"explode(slice(words, 1, {_part_of('size', unshared)} + 1)) AS word"
-        return rarest_first.selectExpr(f"id AS {side}", f"size AS size_{side}", chosen)
+        described = (f"{name} AS {name}_{side}" for name in ["size", *_SKETCH])
+        return rarest_first.selectExpr(f"id AS {side}", *described, chosen)
 
     larger, smaller = rarest("a", 1 - threshold), rarest("b", (1 - threshold) / (1 + threshold))
     close = f"size_a >= size_b AND size_b * {threshold.denominator}L >= size_a * {threshold.numerator}L"
-    return tiled_join(larger, smaller, "word").where(close).select("a", "b")
+    differing = " + ".join(f"bit_count({name}_a ^ {name}_b)" for name in _SKETCH)
+    alike = f"{differing} <= {_part_of('size_a + size_b', (1 - threshold) / (1 + threshold))}"
+    return _sketch_join(larger, smaller, "word").where(f"{close} AND {alike}").select("a", "b")

@@ -153,3 +153,15 @@ def test_similar_texts_ignore_only_spacing_and_ascii_case(spark, tmp_path):
         ("dim the hall lamps", "lamps the hall dim", 1.0),
         ("dim the hall lamps please", "lamps the hall dim", 0.8),
     ]
+
+
+def test_long_sets_that_merely_share_a_rare_word_never_leave_the_join(spark, monkeypatch):
+    met, meet = [], similarity._sharing_a_rare_word
+    monkeypatch.setattr(similarity, "_sharing_a_rare_word", lambda *args: met.append(meet(*args)) or met[-1])
+    chance = random.Random(3)
+    sets = {str(number): set(map(str, chance.sample(range(500), 45))) for number in range(300)}
+    sets["just enough"] = {*sorted(sets["0"])[5:], *"abcde"}
+    rows = [(label, sorted(words)) for label, words in sets.items()]
+    pairs = similar_sets(from_rows(spark, rows, "label string, words array<string>"), Fraction(4, 5))
+    assert tuples(pairs) == [("0", "just enough", 0.8)]
+    assert met[0].where("a < b").count() == 1
