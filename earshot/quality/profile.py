@@ -8,16 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.frames import from_rows, union_all
-from earshot.schema import BUSINESS_TABLES, Field, Table
+from earshot.operators.frames import from_rows
+from earshot.schema import BUSINESS_TABLES, Field
+from earshot.session import in_parallel
 from earshot.sources.store import Store
-from earshot.sources.tables import Source, read_table
+from earshot.sources.tables import Source, read_business_tables
 
 COLUMN_PROFILE = "column_profile"
 
 _COLUMNS = [(table, field) for table in BUSINESS_TABLES for field in table.fields]
-# Values of all columns share one stream of rows, where each type has a slot and so keeps its own order.
-_SLOTS = {field.type: f"as_{field.type}" for _, field in _COLUMNS}
 _PROFILE = (
     "table_name string, column_name string, n_rows bigint, n_null bigint, n_distinct bigint,"
     " min_value string, max_value string, top_value string, top_count bigint, max_length int, n_blank bigint"
@@ -28,15 +27,16 @@ def profile_delivery(spark: SparkSession, source: Source, output_dir: str | None
     """Profile each column exactly: nulls, distinct values, range, commonest value, and length of texts.
 
     Repeated rows count each time. Of equally common values the least is named; NaN is the greatest number.
-    `n_blank` counts texts that are empty or all spaces. Each table is scanned once, and equal values
-    collapse before the shuffle. The output folder keeps the result as `column_profile`.
+    `n_blank` counts texts that are empty or all spaces. Each column is read once, by a job of its own, so
+    a task holds values of one column only; equal values collapse before the shuffle. The output folder
+    keeps the result as `column_profile`.
     """
-    values = union_all(_values(read_table(spark, source, table), table) for table in BUSINESS_TABLES)
-    counted = values.groupBy("column_no", "known", *_SLOTS.values()).agg(F.count("*").alias("n"))
-    totals = {row.column_no: row for row in _totals(counted).collect()}
+    tables = read_business_tables(spark, source)
+    totals = [_totals(tables[table.name], field) for table, field in _COLUMNS]
+    found = in_parallel(spark, lambda total: total.collect()[0], totals)
     profile = [
-        (table.name, field.name, *_figures(field, totals.get(number)))
-        for number, (table, field) in enumerate(_COLUMNS)
+        (table.name, field.name, *_figures(field, row))
+        for (table, field), row in zip(_COLUMNS, found, strict=True)
     ]
     output = Store(spark, output_dir)
     with output.change() as change:
@@ -44,46 +44,34 @@ def profile_delivery(spark: SparkSession, source: Source, output_dir: str | None
     return output[COLUMN_PROFILE]
 
 
-def _values(rows: DataFrame, table: Table) -> DataFrame:
-    cells = []
-    for field in table.fields:
-        slots = (field.name if kind == field.type else f"CAST(NULL AS {kind})" for kind in _SLOTS)
-        cells += [str(_COLUMNS.index((table, field))), f"{field.name} IS NOT NULL", *slots]
-    names = ", ".join(["column_no", "known", *_SLOTS.values()])
-    return rows.selectExpr(f"stack({len(table.fields)}, {', '.join(cells)}) AS ({names})")
-
-
-def _totals(counted: DataFrame) -> DataFrame:
-    """One row for each column that has rows. Dates and times leave Spark as text, clear of any time zone."""
-    value = f"IF(known, struct({', '.join(_SLOTS.values())}), NULL)"
-    shown = ", ".join(f"{slot}: {kind if kind == 'double' else 'string'}" for kind, slot in _SLOTS.items())
-    totals = (
-        "sum(n) AS n_rows",
-        "sum(IF(known, 0, n)) AS n_null",
-        "count_if(known) AS n_distinct",
-        f"CAST(min({value}) AS struct<{shown}>) AS least",
-        f"CAST(max({value}) AS struct<{shown}>) AS greatest",
-        f"CAST(min(IF(known, struct(-n, {value} AS value), NULL)).value AS struct<{shown}>) AS top",
-        "max(IF(known, n, 0)) AS top_count",
-        "max(length(as_string)) AS max_length",
-        "sum(IF(trim(as_string) = '', n, 0)) AS n_blank",
-    )
-    return counted.groupBy("column_no").agg(*map(F.expr, totals))
+def _totals(rows: DataFrame, field: Field) -> DataFrame:
+    """One row of figures for a column. Dates and times leave Spark as text, clear of any time zone."""
+    counted = rows.groupBy(F.col(field.name).cast(field.type).alias("value")).agg(F.count("*").alias("n"))
+    shown = "double" if field.type == "double" else "string"
+    totals = [
+        "zeroifnull(sum(n)) AS n_rows",
+        "zeroifnull(sum(IF(value IS NULL, n, 0))) AS n_null",
+        "count(value) AS n_distinct",
+        f"CAST(min(value) AS {shown}) AS least",
+        f"CAST(max(value) AS {shown}) AS greatest",
+        f"CAST(min(IF(value IS NULL, NULL, struct(-n, value))).value AS {shown}) AS top",
+        "zeroifnull(max(IF(value IS NULL, 0, n))) AS top_count",
+    ]
+    if field.type == "string":
+        totals.append("max(length(value)) AS max_length")
+        totals.append("zeroifnull(sum(IF(trim(value) = '', n, 0))) AS n_blank")
+    return counted.selectExpr(*totals)
 
 
-def _figures(field: Field, totals: Row | None) -> tuple:
-    is_text = field.type == "string"
-    if totals is None:
-        return 0, 0, 0, None, None, None, 0, None, 0 if is_text else None
+def _figures(field: Field, totals: Row) -> tuple:
     named = (totals.least, totals.greatest, totals.top)
     return (
         totals.n_rows,
         totals.n_null,
         totals.n_distinct,
-        *(slots and _as_text(field, slots[_SLOTS[field.type]]) for slots in named),
+        *(None if value is None else _as_text(field, value) for value in named),
         totals.top_count,
-        totals.max_length,
-        totals.n_blank if is_text else None,
+        *((totals.max_length, totals.n_blank) if field.type == "string" else (None, None)),
     )
 
 
