@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.keys import row_key
 from earshot.functions.text import cut_excess_spaces, too_long
-from earshot.operators.frames import union_all
+from earshot.operators.frames import sum_by_key, tasks_for, union_all
 from earshot.operators.joins import lookup
+from earshot.operators.membership import KeySet
 from earshot.schema import TABLES, ForeignKey, Table, citing
+from earshot.session import materialize
 
 
 class ConstraintError(ValueError):
@@ -85,12 +87,12 @@ def primary_key_violations(table: Table, rows: DataFrame) -> DataFrame:
     """Keys that several rows share or that hold a null, each once."""
     key = table.primary_key
     bad = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in key)])
-    return _found(rows.groupBy(*key).count().where(bad), table, primary_key_name(table), key, "count")
+    return _found(_counted(rows, key).where(bad), table, primary_key_name(table), key, "count")
 
 
 def unique_violations(table: Table, rows: DataFrame, column: str) -> DataFrame:
     """Non-null values of a unique column that several rows share, each once."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
+    counts = _counted(rows.where(F.isnotnull(column)), [column]).where("count > 1")
     return _found(counts, table, unique_key_name(table, column), [column], "count")
 
 
@@ -104,9 +106,17 @@ def rule_violations(table: Table, rows: DataFrame, rules: Mapping[str, Column])
 
 
 def orphans(table: Table, rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """The rows that cite a parent which `parents` lacks. A null cites nothing."""
-    known = keys_of(TABLES[key.parent], parents)
-    lost = lookup(rows.where(F.isnotnull(key.column)), known, key.column, "left_anti")
+    """The rows that cite a parent which `parents` lacks. A null cites nothing.
+
+    Large tables compare their key columns alone, and only the rows with a missing key are then joined.
+    """
+    children = rows.where(F.isnotnull(key.column))
+    keys = children.selectExpr(key.column, "0L AS held").union(parents.selectExpr(key.column, "1L"))
+    if (tasks := tasks_for(keys)) > 1:
+        missing = sum_by_key(keys, [key.column], tasks).where("held = 0").drop("held")
+        lost = KeySet(materialize(missing), key.column).matching(children)
+    else:
+        lost = lookup(children, keys_of(TABLES[key.parent], parents), key.column, "left_anti")
     return _found(lost, table, key.name, table.primary_key)
 
 
@@ -135,6 +145,11 @@ def keys_of(table: Table, rows: DataFrame) -> DataFrame:
     return keys.distinct() if table.redelivered else keys
 
 
+def _counted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    keys = rows.selectExpr(*key, "1L AS count")
+    return sum_by_key(keys, key, tasks_for(keys))
+
+
 def _found(
     rows: DataFrame, table: Table, constraint: Column | str, key: Sequence[str], count: str = "1L"
 ) -> DataFrame:

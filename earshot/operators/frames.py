@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ROWS_PER_TASK = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
@@ -43,6 +46,34 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def tasks_for(rows: DataFrame | int) -> int:
+    """How many tasks hold some rows at `ROWS_PER_TASK` each. A frame is counted unless plainly small."""
+    if isinstance(rows, DataFrame):
+        rows = 0 if is_broadcastable(rows) else rows.count()
+    return max(1, math.ceil(rows / ROWS_PER_TASK))
+
+
+def dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Partition rows over at least `tasks` tasks, for a step that holds them in memory.
+
+    Adaptive execution merges partitions by their compressed size, which puts millions of narrow rows
+    into one hash table.
+    """
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def sum_by_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Sum all other columns for each of very many keys, of which each of `tasks` tasks holds its share.
+
+    A key is first summed for each partition that it comes from, so a hot one does not crowd a task.
+    """
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    if tasks > 1:
+        lots = dealt(rows.withColumn("_lot", F.spark_partition_id()), tasks, *keys, "_lot")
+        rows = dealt(lots.groupBy(*keys, "_lot").agg(*sums).drop("_lot"), tasks, *keys)
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

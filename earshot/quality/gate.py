@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from earshot.operators.constraints import (
 )
 from earshot.operators.frames import union_all
 from earshot.schema import BUSINESS_TABLES, Table
+from earshot.session import in_parallel
 from earshot.sources.store import Store
 from earshot.sources.tables import Source, read_business_tables
 
@@ -43,13 +46,14 @@ def check_all_constraints(
 
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, for each constraint on its own, the rows checked and the rows that break it."""
-    tallies = []
+    searches = []
     for table in BUSINESS_TABLES:
         rows = tables[table.name]
-        findings = [unique_violations(table, rows, column) for column in table.unique_columns]
-        findings += [orphans(table, rows, key, tables[key.parent]) for key in table.foreign_keys]
-        findings += [primary_key_violations(table, rows)]
-        tallies += [_tally_rows(table, rows), *findings]
+        searches += [partial(_tally_rows, table, rows)]
+        searches += [partial(unique_violations, table, rows, column) for column in table.unique_columns]
+        searches += [partial(orphans, table, rows, key, tables[key.parent]) for key in table.foreign_keys]
+        searches += [partial(primary_key_violations, table, rows)]
+    tallies = in_parallel(tables[BUSINESS_TABLES[0].name].sparkSession, operator.call, searches)
     return (
         union_all(tallies)
         .groupBy("table_name", "constraint_name")
