@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.frames import spread, top_per_group
+from earshot.operators.frames import dealt, tasks_for, top_per_group, union_all
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import count_before, in_order
 from earshot.schema import SKILLS, USER_SKILLS, USERS
@@ -25,7 +25,7 @@ HELD_OUT_FROM = date(2026, 10, 1)
 BLENDS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
 
 _OVERALL = "all"
-_PLACES_PER_ROW = 1000
+_PLACES_PER_PAGE = 32
 
 
 def recommend_skills(
@@ -43,12 +43,18 @@ def recommend_skills(
     blend = _best_blend(lookup(tastes, categories, "category", "inner"))
 
     taste = (F.zeroifnull("in_category") + blend * F.col("category_share")) / (F.col("owned") + blend)
+    depths = _depths_to_try(tastes, top)
+    tried, deepest = depths.selectExpr("zeroifnull(sum(depth))", "zeroifnull(max(depth))").collect()[0]
+    offers = _offers(depths, _charts(skills).where(F.col("place") < deepest)).select(
+        "user_id", "skill_id", (taste * F.col("share") / F.col("category_share")).alias("score")
+    )
+    # One shuffle by user serves to merge the offers, to strike out the enabled skills and to rank.
+    together = union_all([offers, enabled.selectExpr("user_id", "skill_id", "true AS enabled")])
     scored = (
-        _places_to_try(tastes, top)
-        .join(_charts(skills), ["chart", "place"])
+        dealt(together, tasks_for(tried + total), "user_id")
         .groupBy("user_id", "skill_id")
-        .agg(F.max(taste * F.col("share") / F.col("category_share")).alias("score"))
-        .join(enabled, ["user_id", "skill_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.max("enabled").alias("enabled"))
+        .where(F.isnull("enabled"))
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "skill_id"], top)
     return best.select("user_id", "rank", "skill_id", "score")
@@ -88,18 +94,23 @@ def _charts(skills: DataFrame) -> DataFrame:
     return ordered.scan("chart", place=count_before(F.lit(True))).rows
 
 
-def _places_to_try(tastes: DataFrame, top: int) -> DataFrame:
-    """For each user and chart, the places among which its `top` best unowned skills must lie.
+def _depths_to_try(tastes: DataFrame, top: int) -> DataFrame:
+    """For each user and chart, the `depth` of places within which its `top` best unowned skills must lie.
 
     A skill reached through the overall chart is scored as if its category were new to the user. If
     it is not and the skill can rank, the category's own chart brings the true, higher score.
     """
     own = tastes.selectExpr("user_id", "owned", "in_category", "category AS chart")
     overall = tastes.selectExpr("user_id", "owned", "CAST(NULL AS bigint)", f"'{_OVERALL}'")
-    last = f"coalesce(in_category, owned) + {top - 1}"
-    stretches = own.union(overall.distinct()).selectExpr(
-        "*", f"explode(sequence(0, {last}, {_PLACES_PER_ROW})) AS first"
+    return own.union(overall.distinct()).withColumn("depth", F.coalesce("in_category", "owned") + top)
+
+
+def _offers(depths: DataFrame, charts: DataFrame) -> DataFrame:
+    """A row for each place within each depth. Charts are joined by pages, before rows multiply."""
+    pages = charts.groupBy("chart", F.expr(f"place - place % {_PLACES_PER_PAGE} AS first")).agg(
+        F.expr("sort_array(collect_list(struct(place, skill_id, share, category_share))) AS entries")
     )
-    return spread(stretches, "user_id", "first").selectExpr(
-        *own.columns, f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) AS place"
+    wanted = depths.selectExpr("*", f"explode(sequence(0, depth - 1, {_PLACES_PER_PAGE})) AS first")
+    return lookup(wanted, materialize(pages), ["chart", "first"], "inner").selectExpr(
+        *depths.columns, f"inline(slice(entries, 1, int(least(depth - first, {_PLACES_PER_PAGE}))))"
     )

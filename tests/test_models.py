@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.models.commands import (
     CUTOFF,
@@ -17,6 +18,7 @@ from earshot.models.forecast import forecast_command_volume
 from earshot.models.recommend import recommend_skills
 from earshot.models.topics import discover_unmet_request_topics
 from earshot.models.users import predict_user_churn, segment_users
+from earshot.operators import frames
 from tests.awkward import awkward_tables
 from tests.support import records, run_sql, tuples, write_delivery
 
@@ -75,6 +77,15 @@ def test_users_who_own_nearly_everything_get_what_is_left(scattered, awkward):
     checked_suggestions(scattered, awkward)
 
 
+def test_suggestions_are_ranked_in_as_many_tasks_as_the_offers_need(spark, sample, monkeypatch):
+    usual = sorted(tuples(recommend_skills(spark, sample)))
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr("earshot.models.recommend._PLACES_PER_PAGE", 3)
+    found = tuples(recommend_skills(spark, sample).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:-1] for row in found) == usual
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 4
+
+
 def with_true(column, frame, delivery, sql):
     """The predictions whose outcome is known, after checking that outcome against SQL."""
     truth = dict(run_sql(delivery, sql)[1])
