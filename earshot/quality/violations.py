@@ -5,7 +5,9 @@ Every report has the columns (table_name, constraint_name, row_key, n), where n
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from earshot.operators import constraints
 from earshot.operators.frames import union_all
 from earshot.operators.joins import matching
 from earshot.schema import BUSINESS_TABLES, ENTITY_TABLES, LINK_TABLES, USERS, Table
+from earshot.session import in_parallel
 from earshot.sources.requests import REKEY, read_requests
 from earshot.sources.tables import Source, read_business_tables, read_table
 
@@ -46,11 +49,12 @@ def check_string_length(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find rows that cite a parent which does not exist."""
     tables = read_business_tables(spark, source)
-    return constraints.tally(
-        constraints.orphans(table, tables[table.name], key, tables[key.parent])
+    searches = [
+        partial(constraints.orphans, table, tables[table.name], key, tables[key.parent])
         for table in BUSINESS_TABLES
         for key in table.foreign_keys
-    )
+    ]
+    return constraints.tally(in_parallel(spark, operator.call, searches))
 
 
 def check_key_update(spark: SparkSession, source: Source) -> DataFrame:
